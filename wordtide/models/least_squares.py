@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-# Directions whose singular value is under this share of the largest count as collinear.
-_RANK_TOLERANCE = 1e-13
+# Among columns of length 1, a direction with a smaller singular value counts as collinear.
+_RANK_TOLERANCE = 1e-12
 
 _VECTOR = pa.list_(pa.float64())
 _MODEL_FIELDS = [("n_rows", pa.int64()), ("intercept", pa.float64()), ("slopes", _VECTOR)]
@@ -52,14 +52,28 @@ class _Summary:
         return _Summary(n_rows, self.mean + gap * (other.n_rows / n_rows), factor)
 
     def solve(self) -> dict:
-        features, label = self.factor[:, :-1], self.factor[:, -1]
-        varying = features.any(axis=0)
-        slopes = np.zeros(len(varying))
-        slopes[varying] = np.linalg.lstsq(features[:, varying], label, rcond=_RANK_TOLERANCE)[0]
+        slopes = _smallest_solution(self.factor[:, :-1], self.factor[:, -1])
         intercept = self.mean[-1] - self.mean[:-1] @ slopes
         return {"n_rows": self.n_rows, "intercept": intercept, "slopes": slopes}
 
 
+def _smallest_solution(features: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The least-squares slopes of smallest norm; exactly 0 for a column of zeros.
+
+    A common word can outnumber a rare one a billion times, which costs ``lstsq`` most of its
+    digits. So the independent directions are found among columns of equal length, and the norm is
+    then minimised at their true scale, longest column first.
+    """
+    lengths = np.linalg.norm(features, axis=0)
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    u, singular, vt = np.linalg.svd(features[:, order] / lengths[order], full_matrices=False)
+    rank = np.count_nonzero(singular > _RANK_TOLERANCE)
+    q, r = np.linalg.qr(vt[:rank].T * lengths[order, None])
+    slopes = np.zeros(len(lengths))
+    slopes[order] = q @ np.linalg.solve(r.T, label @ u[:, :rank] / singular[:rank])
+    return slopes
+
+
 def _compress(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
 

@@ -6,6 +6,7 @@ MLlib grows trees from histograms that all tasks contribute to, so a shard may b
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -16,11 +17,12 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.cluster import in_parallel
 from wordtide.defaults import SEED, SHARDS, TREES
 from wordtide.functions.vectors import constant
-from wordtide.operators.examples import deal_steps, shard_sizes
+from wordtide.operators.examples import deal_steps
 
 FULLY_GROWN = 30
 ROWS_PER_TASK = 20_000
@@ -38,11 +40,22 @@ def boosted_trees(trees: int = 10, max_depth: int = 3, step_size: float = 0.15)
     return GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=step_size, lossType="squared")
 
 
+class Member(NamedTuple):
+    """A shard's model of how far a label lies from ``centre``, the shard's typical label.
+
+    MLlib's bootstrap can leave a tree of a small shard without any rows, and such a tree predicts
+    0. Around the centre, that is a sensible guess instead of one outside all training labels.
+    """
+
+    model: RandomForestRegressionModel | GBTRegressionModel
+    centre: int
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """One fitted model per non-empty shard. Without any, it predicts no rows."""
 
-    members: Sequence[RandomForestRegressionModel | GBTRegressionModel]
+    members: Sequence[Member]
 
     @classmethod
     def fit(
@@ -54,30 +67,35 @@ class TreeEnsemble:
         The same seed then gives the same trees on any cluster and after any retry.
         """
 
-        def fit_shard(size: Row) -> RandomForestRegressionModel | GBTRegressionModel:
+        def fit_shard(summary: Row) -> Member:
+            shard, n_rows, centre = summary
             rows = (
-                train.where(f"shard = {size.shard}")
-                .repartition(math.ceil(size.n_rows / ROWS_PER_TASK), *key)
+                train.where(f"shard = {shard}")
+                .repartition(math.ceil(n_rows / ROWS_PER_TASK), *key)
                 .sortWithinPartitions(*key)
-                .select(array_to_vector("features").alias("vector"), "label")
+                .select(
+                    array_to_vector("features").alias("vector"),
+                    (F.col("label") - centre).alias("label"),
+                )
             )
             own = {
                 learner.featuresCol: "vector",
-                learner.predictionCol: f"member_{size.shard}",
-                learner.seed: seed * 1_000_003 + size.shard * 10_007,
+                learner.predictionCol: f"member_{shard}",
+                learner.seed: seed * 1_000_003 + shard * 10_007,
             }
-            return learner.fit(rows, own)
+            return Member(learner.fit(rows, own), centre)
 
-        return cls(in_parallel(train.sparkSession, fit_shard, sorted(shard_sizes(train).collect())))
+        summaries = train.groupBy("shard").agg(F.count("*"), F.floor(F.avg("label"))).collect()
+        return cls(in_parallel(train.sparkSession, fit_shard, sorted(summaries)))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction``, the mean of the members' predictions."""
         if not self.members:
             return examples.selectExpr("*", "CAST(NULL AS double) AS prediction").where("false")
         scored = examples.withColumn("vector", array_to_vector("features"))
-        for member in self.members:
-            scored = member.transform(scored)
-        total = " + ".join(member.getPredictionCol() for member in self.members)
+        for model, _ in self.members:
+            scored = model.transform(scored)
+        total = " + ".join(f"{model.getPredictionCol()} + {centre}" for model, centre in self.members)
         return scored.selectExpr(*examples.columns, f"({total}) / {len(self.members)} AS prediction")
 
     def importances(self, spark: SparkSession, terms: Sequence[str]) -> DataFrame:
@@ -86,8 +104,8 @@ class TreeEnsemble:
         The last row, without a term, is the day's value. Members without a split do not count.
         """
         total = np.zeros(len(terms) + 1)
-        for member in self.members:
-            total += member.featureImportances.toArray()
+        for model, _ in self.members:
+            total += model.featureImportances.toArray()
         shares = total / total.sum() if total.any() else total
         rows = [
             {"pos": pos, "term": term, "importance": share}

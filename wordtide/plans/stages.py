@@ -46,7 +46,7 @@ class Stages:
             before = self._names[place - 1]
             wanted["after"] = self._files.read_marker(self._marker(before)).get("attempt")
             if wanted["after"] is None:
-                raise RuntimeError(f"Stage {name} needs stage {before}, which has not finished.")
+                raise ValueError(f"Stage {name} needs stage {before}, which has not finished.")
         marker = self._marker(name)
         if self._only is None and self._files.read_marker(marker).get("settings") == wanted:
             return

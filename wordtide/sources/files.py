@@ -27,6 +27,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that a glob matches, in name order."""
+        system, location = self._locate(pattern)
+        return [match.getPath().toString() for match in system.globStatus(location) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that a glob matches."""
         system, location = self._locate(pattern)

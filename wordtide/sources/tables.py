@@ -27,6 +27,12 @@ def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFr
     in_parallel(spark, write, reports)
 
 
+def stored_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that ``write_reports`` stored in ``folder``, by name."""
+    paths = Files(spark).matches(f"{literal_path(folder)}/reports/*")
+    return {path.rsplit("/", 1)[-1]: spark.read.parquet(path) for path in paths}
+
+
 def publish(frame: DataFrame, folder: str) -> DataFrame:
     """Replace what ``folder`` offers its readers, all at once, and return the stored rows.
 
