@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_dataset import write_odd_dataset
+from tests.support import Stopped
 from wordtide.session import SETTINGS
+from wordtide.sources.files import Files
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,20 @@ def odd_folder(tmp_path_factory):
 def folder(request):
     """Each of the two datasets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Make the next write of a marker file whose path ends as given stop the job, once."""
+    write_marker = Files.write_marker
+
+    def arrange(ending: str) -> None:
+        def write_or_stop(files, path, content):
+            if path.endswith(ending):
+                monkeypatch.setattr(Files, "write_marker", write_marker)
+                raise Stopped(path)
+            write_marker(files, path, content)
+
+        monkeypatch.setattr(Files, "write_marker", write_or_stop)
+
+    return arrange

@@ -12,6 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def day(number: int) -> date:
     """The date ``number`` days after 1 March 2020."""
     return date(2020, 3, 1) + timedelta(days=number)

@@ -6,6 +6,8 @@ from tests.support import assert_matches_sql
 from wordtide.queries import (
     areas,
     areas_sql,
+    diagnostics,
+    diagnostics_sql,
     forecasts,
     forecasts_sql,
     quality,
@@ -30,17 +32,21 @@ STATEMENTS = {
     terms.merge_daily_bags: terms_sql.MERGED_BAGS,
     terms.daily_top_terms: terms_sql.DAILY_LEADERS,
     quality.series_gap_audit: quality_sql.SERIES_GAPS,
+    quality.row_status_audit: quality_sql.ROW_STATUSES,
     quality.day_coverage_audit: quality_sql.DAY_COVERAGE,
     quality.point_in_time_counts: quality_sql.COUNTS_KNOWN_NEXT_DAY,
     quality.relabel_after_revisions: quality_sql.LABEL_CHANGES,
     selection.select_features: selection_sql.SELECTED_TERMS,
     selection.select_features_train_only: selection_sql.TERMS_SELECTED_ON_TRAINING_DAYS,
     selection.term_f_scores: selection_sql.ALL_TERM_SCORES,
+    selection.current_value_f_score: selection_sql.VALUE_SCORE,
     selection.selection_stability: selection_sql.MONTHLY_SELECTIONS,
     selection.term_lead_correlations: selection_sql.LEAD_CORRELATIONS,
     forecasts.training_examples: forecasts_sql.TRAINING_EXAMPLES,
     forecasts.text_training_examples: forecasts_sql.TEXT_EXAMPLES,
     forecasts.forecast_ar1: forecasts_sql.BASELINE_FORECAST,
+    diagnostics.split_summary: diagnostics_sql.SPLIT_SUMMARY,
+    diagnostics.shard_sizes: diagnostics_sql.SHARD_SIZES,
     areas.area_next_day_labels: areas_sql.NEXT_DAY_LABELS,
     areas.area_split_summary: areas_sql.SPLIT_SUMMARY,
     areas.current_value_f_scores: areas_sql.VALUE_SCORES,

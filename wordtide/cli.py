@@ -76,7 +76,7 @@ OPTION_HELP = {
     "max_depth": "deepest level of a tree",
     "penalty": "weight of the L1 penalty",
     "strict": "fail on a malformed count instead of quarantining its row",
-    "stage": "run only this stage",
+    "stage": "run just this stage, after any earlier ones that are not finished",
     "period": "partition the stored tables by day, week or month",
     "labelled_only": "forecast only days whose next figure is known",
     "files_per_batch": "most files to read in one micro-batch",

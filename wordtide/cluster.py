@@ -65,6 +65,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal scanned rows out over all cores if their few files would leave most cores idle.
+
+    A multi-line CSV file is read by a single task, however large. An input with enough files or
+    splits is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows._jdf.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,16 +1,18 @@
 """Strict parsing of the dates and counts that arrive as text."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_day(timestamp: Column, separator: str) -> Column:
+def parse_day(timestamp: Column, separator: Literal[" ", "T"]) -> Column:
     """The ``yyyy-MM-dd`` day written before any ``separator``, or null if that is no real date.
 
     The time and its zone offset are ignored: a row belongs to the day that its source wrote.
     """
-    written = F.substring_index(timestamp, separator, 1)
-    return F.when(written.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), written.try_cast("date"))
+    well_formed = timestamp.rlike(rf"\A(?!0000)\d\d\d\d-\d\d-\d\d(?![^{separator}])")
+    return F.when(well_formed, timestamp.try_cast("date"))
 
 
 def parse_count(count: Column) -> Column:

@@ -14,10 +14,13 @@ def constant(value: object, data_type: str) -> Column:
 
 def dense_vector(bag: Column, terms: Sequence[str]) -> Column:
     """The counts that a term-to-count map gives ``terms``, in their order, with 0 where absent."""
-    return F.transform(
-        constant(list(terms), "array<string>"),
-        lambda term: F.coalesce(F.try_element_at(bag, term), F.lit(0.0)),
-    )
+    layout = constant(list(terms), "array<string>")
+
+    def counts_in(built: Column) -> Column:
+        return F.transform(layout, lambda term: F.coalesce(F.try_element_at(built, term), F.lit(0.0)))
+
+    # Binding the map to a lambda variable keeps Spark from building it anew for every term.
+    return F.transform(F.array(bag), counts_in)[0]
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

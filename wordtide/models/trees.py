@@ -27,17 +27,22 @@ from wordtide.operators.examples import deal_steps
 FULLY_GROWN = 30
 ROWS_PER_TASK = 20_000
 
+# Splits are exact in shards of up to this many rows; larger ones split at this many quantiles.
+SPLIT_POINTS = 256
+
 Learner = RandomForestRegressor | GBTRegressor
 
 
 def random_forest(trees: int = TREES, max_depth: int = FULLY_GROWN) -> RandomForestRegressor:
     """Bootstrap trees that may split on every feature, by default as deep as MLlib allows."""
-    return RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all")
+    return RandomForestRegressor(
+        numTrees=trees, maxDepth=max_depth, maxBins=SPLIT_POINTS, featureSubsetStrategy="all"
+    )
 
 
 def boosted_trees(trees: int = 10, max_depth: int = 3, step_size: float = 0.15) -> GBTRegressor:
     """Shallow trees that each correct the squared error of those before them."""
-    return GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=step_size, lossType="squared")
+    return GBTRegressor(maxIter=trees, maxDepth=max_depth, maxBins=SPLIT_POINTS, stepSize=step_size)
 
 
 class Member(NamedTuple):

@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.cleaning import dated_posts, dated_unigrams
+from wordtide.operators.cleaning import (
+    classify_posts,
+    classify_unigrams,
+    dated_posts,
+    dated_unigrams,
+)
 from wordtide.operators.series import AREA, case_series, with_next_report
 
 
@@ -32,6 +37,23 @@ def series_gaps(reports: DataFrame, by: Sequence[str] = AREA) -> DataFrame:
     )
 
 
+def row_statuses(posts: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """Per text ``source`` and ``status``: its rows, and one ``example`` of a malformed field."""
+    of_posts = classify_posts(posts).selectExpr(
+        "'posts' AS source", "status", "if(status = 'bad_date', post_date, NULL) AS example"
+    )
+    of_unigrams = classify_unigrams(unigrams).selectExpr(
+        "'unigrams' AS source",
+        "status",
+        "CASE status WHEN 'bad_date' THEN count_date WHEN 'bad_count' THEN raw_n END AS example",
+    )
+    return (
+        of_posts.unionByName(of_unigrams)
+        .groupBy("source", "status")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("min(example) AS example"))
+    )
+
+
 def day_coverage(posts: DataFrame, unigrams: DataFrame, reports: DataFrame) -> DataFrame:
     """Per day of any source: its usable rows, and whether its text is lost for lack of a label."""
     sources = [

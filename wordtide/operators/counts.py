@@ -115,14 +115,14 @@ def daily_bags(counts: DataFrame, minimum: int = DAILY_MINIMUM) -> DataFrame:
 
 def merge_counts(sources: Mapping[str, DataFrame], by: Sequence[str] = ("day",)) -> DataFrame:
     """Key-wise sum of several counts: one column per source, 0 where it lacks a term, then ``n``."""
-    spread = [
+    widened = [
         counts.selectExpr(
             *by, "term", *[f"{'n' if name == own else '0L'} AS {name}" for name in sources]
         )
         for own, counts in sources.items()
     ]
     return (
-        reduce(DataFrame.unionByName, spread)
+        reduce(DataFrame.unionByName, widened)
         .groupBy(*by, "term")
         .agg(*[F.sum(name).alias(name) for name in sources])
         .selectExpr("*", f"{' + '.join(sources)} AS n")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.cluster import broadcast_if_small
+from wordtide.cluster import broadcast_if_small, spread
 from wordtide.defaults import BAG_MIN_LENGTH
 from wordtide.functions.text import pieces_of, strip_edges, terms_of
 
@@ -31,7 +31,7 @@ def term_occurrences(
     terms = terms_of("text", min_length)
     if mark_posts:
         terms = F.concat(terms, F.expr("array(CAST(NULL AS string))"))
-    occurrences = posts.select(*keep, F.explode(terms).alias("term"), F.expr("1L AS n"))
+    occurrences = spread(posts).select(*keep, F.explode(terms).alias("term"), F.expr("1L AS n"))
     return drop_stop_words(occurrences, stop_words)
 
 
@@ -44,7 +44,8 @@ def annotated_tokens(
     """
     stops = broadcast_if_small(stop_words.selectExpr("word AS token", "true AS is_stop").distinct())
     return (
-        posts.select("post_id", F.posexplode(pieces_of("text")).alias("pos", "piece"))
+        spread(posts)
+        .select("post_id", F.posexplode(pieces_of("text")).alias("pos", "piece"))
         .where("piece RLIKE '[a-z0-9]'")
         .withColumn("token", strip_edges("piece"))
         .join(stops, "token", "left")
@@ -69,18 +70,18 @@ def bag_per_post(
 
     Each post's terms are sorted and the runs of equal terms measured, so nothing is shuffled.
     """
+    # An inner explode would make Spark add a filter that tokenizes the text again for every term.
     bags = (
-        posts.select(*keep, F.sort_array(terms_of("text", min_length)).alias("terms"))
-        .selectExpr(
-            "*",
-            """array_compact(transform(terms, (term, i) ->
-                if(term <=> get(terms, i + 1), NULL, i + 1))) AS run_ends""",
-        )
+        spread(posts)
+        .select(*keep, F.sort_array(terms_of("text", min_length)).alias("terms"))
+        .selectExpr("*", "transform(terms, (term, i) -> if(term = get(terms, i + 1), 0, i + 1)) AS ends")
+        .selectExpr(*keep, "terms", "array_remove(ends, 0) AS ends")
+        .selectExpr("*", "posexplode_outer(ends) AS (run, run_end)")
+        .where("run_end IS NOT NULL")
         .selectExpr(
             *keep,
-            """inline(transform(run_ends, (run_end, i) -> named_struct(
-                'term', terms[run_end - 1],
-                'n', bigint(run_end - coalesce(get(run_ends, i - 1), 0)))))""",
+            "terms[run_end - 1] AS term",
+            "bigint(run_end - coalesce(get(ends, run - 1), 0)) AS n",
         )
     )
     return drop_stop_words(bags, stop_words).selectExpr(*keep, "term", "n")

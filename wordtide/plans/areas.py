@@ -115,7 +115,7 @@ def forecast_pooled_forest(
     term_count: int = defaults.TEXT_FEATURE_COUNT,
     shards: int = defaults.SHARDS,
     tree_count: int = defaults.TREES,
-    max_depth: int = 6,
+    max_depth: int = 5,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Train one forest ensemble on the posts and cases of all areas, and forecast each area.

@@ -20,18 +20,18 @@ class Stages:
     """The stages of one run. Each stores its results in ``folder/<stage>``.
 
     A finished stage is skipped unless its settings, its input files or the stage before it have
-    changed since. With ``only``, just the named stage runs, whether or not it had finished.
+    changed since. With ``target``, the run ends at that stage and does it even if it had finished.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, names: Sequence[str], only: str | None = None
+        self, spark: SparkSession, folder: str, names: Sequence[str], target: str | None = None
     ) -> None:
-        if only is not None and only not in names:
+        if target is not None and target not in names:
             raise ValueError(f"stage must be one of {', '.join(names)}")
         self._files = Files(spark)
         self._folder = folder
-        self._names = list(names)
-        self._only = only
+        self._names = list(names[: names.index(target) + 1] if target else names)
+        self._target = target
 
     def path(self, name: str) -> str:
         """Where stage ``name`` stores its results."""
@@ -39,16 +39,13 @@ class Stages:
 
     def run(self, name: str, work: Callable[[str], object], **settings: object) -> None:
         """Call ``work`` with the stage's folder if the stage is due."""
-        if self._only not in (None, name):
+        if name not in self._names:
             return
         wanted = {key: str(value) for key, value in settings.items()}
         if place := self._names.index(name):
-            before = self._names[place - 1]
-            wanted["after"] = self._files.read_marker(self._marker(before)).get("attempt")
-            if wanted["after"] is None:
-                raise ValueError(f"Stage {name} needs stage {before}, which has not finished.")
+            wanted["after"] = self._files.read_marker(self._marker(self._names[place - 1]))["attempt"]
         marker = self._marker(name)
-        if self._only is None and self._files.read_marker(marker).get("settings") == wanted:
+        if name != self._target and self._files.read_marker(marker).get("settings") == wanted:
             return
         self._files.write_marker(marker, {})
         work(self.path(name))

@@ -2,35 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide import defaults
 from wordtide.cluster import materialize
 from wordtide.models import baseline, linear, ridge, trees
 from wordtide.operators import evaluation
-from wordtide.operators.counts import listed_unigram_counts
-from wordtide.operators.examples import count_examples
-from wordtide.operators.series import labelled_days, split_by_fraction
+from wordtide.operators.counts import sum_listed, zero_rare
+from wordtide.operators.examples import text_examples, with_value_feature
+from wordtide.operators.ranking import best_scoring
+from wordtide.operators.scoring import term_scores
 from wordtide.plans.forecast import by_model
 from wordtide.plans.selection import counts_and_split_days
-from wordtide.queries.study import START
+from wordtide.queries.study import START, split_examples
 from wordtide.sources.dataset import Dataset
 from wordtide.sources.term_lists import read_feature_terms
 
 
-def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    data = Dataset(spark, folder)
-    terms = read_feature_terms(spark, data.feature_terms)
-    counts = listed_unigram_counts(data.unigrams, terms)
-    days = labelled_days(data.daily_cases, start=START)
-    return materialize(split_by_fraction(count_examples(counts, days, terms)))
-
-
 def _linear_and_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    examples = _examples(spark, folder)
+    examples = split_examples(Dataset(spark, folder))
     return by_model({"linear": linear.forecast(examples), "ar1": baseline.forecast(examples)})
 
 
 def ensemble_member_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every linear member's prediction for every test day, to show how far they disagree."""
-    examples = _examples(spark, folder)
+    examples = split_examples(Dataset(spark, folder))
     ensemble = linear.LinearEnsemble.of(linear.fit_shards(examples.where("NOT is_test")))
     members = linear.member_spread(ensemble.predict_each(examples.where("is_test")))
     return members.selectExpr("day", "shard", "label", "member_prediction", "prediction", "spread")
@@ -49,18 +43,41 @@ def forecast_lag_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The linear ensemble's test error for several numbers of shards and of terms."""
-    examples = _examples(spark, folder)
+    examples = split_examples(Dataset(spark, folder))
     return linear.sweep(examples, shard_counts=(1, 2, 4, 8), term_counts=(10, 25, 50, 100))
 
 
 def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The linear ensemble as it would be used: refitted on all earlier days before each forecast."""
-    return linear.backtest(_examples(spark, folder))
+    return linear.backtest(split_examples(Dataset(spark, folder)))
+
+
+def selection_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear ensemble's test error with terms selected on all days, and on training days only.
+
+    The gap shows how much a selection that has seen the test days flatters the forecast.
+    """
+    data = Dataset(spark, folder)
+    counts, days = counts_and_split_days(
+        spark, data.unigrams, data.daily_cases, data.candidate_terms, START
+    )
+
+    def forecast_with_terms_from(scored_days: DataFrame) -> DataFrame:
+        scores = term_scores(zero_rare(counts), scored_days)
+        terms = read_feature_terms(spark, best_scoring(scores, "f_value", defaults.SELECTION_SIZE))
+        examples = text_examples(sum_listed(counts, terms), days, terms, daily_minimum=0)
+        return linear.forecast(materialize(with_value_feature(examples)))
+
+    samples = {"all_days": days, "training_days": days.where("NOT is_test")}
+    predictions = by_model({name: forecast_with_terms_from(own) for name, own in samples.items()})
+    return evaluation.accuracy(predictions, by=["model"]).selectExpr(
+        "model AS selected_on", "n_test", "bias", "rmse"
+    )
 
 
 def forecast_bootstrap_bagging(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and central range of 50 linear models, each fitted to resampled training days."""
-    predictions = linear.bagged_forecast(_examples(spark, folder), members=50, trimmed=2)
+    predictions = linear.bagged_forecast(split_examples(Dataset(spark, folder)), members=50, trimmed=2)
     return predictions.selectExpr("day", "label", "prediction", "lo", "hi")
 
 
@@ -76,20 +93,21 @@ def forecast_ridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The ensemble with gradient-boosted trees as its members, on training and test days."""
-    examples = _examples(spark, folder)
+    examples = split_examples(Dataset(spark, folder))
     predictions = trees.fit_shards(examples, trees.boosted_trees()).predict(examples)
     return predictions.selectExpr("day", "is_test", "value", "label", "prediction")
 
 
 def forest_term_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Which words the forest ensemble relies on, beside today's cases."""
-    forests = trees.fit_shards(_examples(spark, folder), trees.random_forest())
-    return forests.importances(spark, read_feature_terms(spark, Dataset(spark, folder).feature_terms))
+    data = Dataset(spark, folder)
+    forests = trees.fit_shards(split_examples(data), trees.random_forest())
+    return forests.importances(spark, read_feature_terms(spark, data.feature_terms))
 
 
 def forest_extrapolation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The forests' error on test days above, within and below the range that they trained on."""
-    examples = _examples(spark, folder)
+    examples = split_examples(Dataset(spark, folder))
     test = evaluation.with_label_band(examples).where("is_test")
     predictions = trees.fit_shards(examples, trees.random_forest()).predict(test)
     return evaluation.accuracy(predictions, by=["band", "train_lo", "train_hi"]).selectExpr(

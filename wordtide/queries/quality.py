@@ -12,6 +12,12 @@ def series_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.series_gaps(Dataset(spark, folder).area_cases)
 
 
+def row_status_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each text source the jobs use, and why they skip the others."""
+    data = Dataset(spark, folder)
+    return audits.row_statuses(data.posts, data.unigrams)
+
+
 def day_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which days the join of text to case labels loses, and which source lacks them."""
     data = Dataset(spark, folder)

@@ -5,8 +5,10 @@ from wordtide.queries.shared_sql import (
     NATIONAL_LABELS,
     REVISED_SERIES,
     TOKENS,
+    VALID_COUNT,
     WORD_COUNTS,
     labelled,
+    written_day,
 )
 
 SERIES_GAPS = f"""
@@ -22,6 +24,22 @@ SELECT area_id, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days,
     count(value + previous) FILTER (gap > 0) AS labels_across_gap
 FROM steps JOIN sizes USING (area_id) GROUP BY area_id, n_rows"""
 
+ROW_STATUSES = f"""
+WITH checked AS (
+    SELECT 'posts' AS source, post_date AS written, NULL AS n,
+        CASE WHEN text IS NULL THEN 'no_text' WHEN post_date IS NULL THEN 'no_date'
+            WHEN {written_day("post_date", " ")} IS NULL THEN 'bad_date' ELSE 'ok' END AS status
+    FROM posts
+    UNION ALL
+    SELECT 'unigrams', count_date, n,
+        CASE WHEN word1 || n || count_date IS NULL THEN 'missing_field'
+            WHEN NOT {VALID_COUNT} THEN 'bad_count'
+            WHEN {written_day("count_date", "T")} IS NULL THEN 'bad_date' ELSE 'ok' END
+    FROM unigrams)
+SELECT source, status, count(*) AS n_rows,
+    CASE status WHEN 'bad_date' THEN min(written) WHEN 'bad_count' THEN min(n) END AS example
+FROM checked GROUP BY source, status"""
+
 DAY_COVERAGE = f"""
 WITH {TOKENS}, {WORD_COUNTS}, {NATIONAL_LABELS}
 SELECT day, coalesce(p.n, 0) AS post_rows, coalesce(w.n, 0) AS unigram_rows,

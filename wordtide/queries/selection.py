@@ -54,6 +54,13 @@ def term_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.term_scores(counts, days)
 
 
+def current_value_f_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The F-test of today's national cases on the days that terms are scored on: their yardstick."""
+    data = Dataset(spark, folder)
+    days = scoring.days_with_input(labelled_days(data.daily_cases), dated_unigrams(data.unigrams))
+    return scoring.value_scores(days).where("n_days > 0")
+
+
 def selection_stability(spark: SparkSession, folder: str) -> DataFrame:
     """The selection at each month's end on all history so far, to see which terms stay in it."""
     data = Dataset(spark, folder)

@@ -6,6 +6,7 @@ from wordtide.queries.shared_sql import (
     P_VALUE,
     WORD_COUNTS,
     split,
+    sums,
     zeroed,
 )
 
@@ -44,6 +45,11 @@ ALL_TERM_SCORES = f"""
 WITH {_INPUTS}, {_scores(_ALL_DAYS, "uses")}
 SELECT term, active_days, f_value, {P_VALUE} AS p_value FROM scores"""
 
+VALUE_SCORE = f"""
+WITH {_INPUTS},
+score AS (SELECT m, {F_VALUE} AS f_value FROM (SELECT {sums("value", "label")} FROM days))
+SELECT m AS n_days, f_value, {P_VALUE} AS p_value FROM score WHERE m > 0"""
+
 TERMS_SELECTED_ON_TRAINING_DAYS = f"""
 WITH {_INPUTS}, {_scores("SELECT is_test AS part, day, label FROM split_days")}
 SELECT rank, term, ranked.f_value AS train_f, test.f_value AS test_f

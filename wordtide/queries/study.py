@@ -1,9 +1,26 @@
-"""The dates of the 2020 study."""
+"""The dates of the 2020 study, and the examples that its national models share."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from wordtide.cluster import materialize
+from wordtide.operators.counts import listed_unigram_counts
+from wordtide.operators.examples import count_examples
+from wordtide.operators.series import labelled_days, split_by_fraction
+from wordtide.sources.dataset import Dataset
+from wordtide.sources.term_lists import read_feature_terms
+
 # Case counts before this day were too low to learn from.
 START = date(2020, 3, 1)
 
 # The first test day for models of raw posts, which splits their shorter history about 4 to 1.
 POSTS_CUTOFF = date(2020, 8, 17)
+
+
+def split_examples(data: Dataset) -> DataFrame:
+    """The materialized, split examples of the feature terms' word counts, from ``START`` on."""
+    terms = read_feature_terms(data.spark, data.feature_terms)
+    counts = listed_unigram_counts(data.unigrams, terms)
+    days = labelled_days(data.daily_cases, start=START)
+    return materialize(split_by_fraction(count_examples(counts, days, terms)))

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps the running totals of a streaming vocabulary on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    # Splits inputs of a few megabytes over several tasks too; larger ones are not affected.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,8 +21,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_HEADER_BYTES = 8192
-
 
 @dataclass(frozen=True)
 class Header:
@@ -34,7 +32,7 @@ class Header:
     @classmethod
     def of(cls, files: Files, path: str) -> "Header":
         """Read the header of one file, and nothing more of it."""
-        start = files.head(path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        start = files.head(path).decode("utf-8-sig", errors="replace")
         line, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r\n|\r|\n)?", start).groups()
         return cls(tuple(name.strip() for name in next(csv.reader([line]))), line_end or "\n")
 
@@ -85,6 +83,12 @@ def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataF
     return reduce(DataFrame.unionByName, [scan.selectExpr(*shared) for scan in scans])
 
 
+def _unescaped(name: Column) -> Column:
+    """Undo the percent-encoding that a scan reports its paths in."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def _scan(spark: SparkSession, paths: list[str], header: Header, layout: Layout) -> DataFrame:
     in_header = replace(layout, required=[name for name in layout.required if name != "file_name"])
     columns = {
@@ -92,7 +96,7 @@ def _scan(spark: SparkSession, paths: list[str], header: Header, layout: Layout)
         for name, position in in_header.locate(header.names, paths[0]).items()
     }
     if "file_name" in layout.required:
-        columns["file_name"] = delivery_name("_metadata.file_path")
+        columns["file_name"] = _unescaped(delivery_name("_metadata.file_path"))
     reader = spark.read.schema(header.schema).options(**DIALECT, lineSep=header.line_end)
     return reader.csv([literal_path(path) for path in paths]).select(
         [column.alias(name) for name, column in columns.items()]

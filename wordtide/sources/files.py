@@ -47,8 +47,8 @@ class Files:
             paths += [e.getPath().toString() for e in entries if e.isFile() and e.getLen()]
         return [path for path in paths if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
 
-    def head(self, path: str, size: int) -> bytes:
-        """The first ``size`` bytes of a file, decompressed if its name says that it is compressed."""
+    def head(self, path: str) -> bytes:
+        """The start of a file up to some way past its first line, decompressed if need be."""
         if self._codecs is None:
             factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
             self._codecs = factory(self._settings)
@@ -58,7 +58,10 @@ class Files:
         try:
             if codec is not None:
                 stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(size))
+            start = b""
+            while not re.search(rb"(?s)\S[\r\n].", start) and (more := stream.readNBytes(512)):
+                start += more
+            return start
         finally:
             stream.close()
 

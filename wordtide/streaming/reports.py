@@ -33,24 +33,32 @@ def _linked_table(spark: SparkSession, output: str, period: str) -> DatedTable:
     return DatedTable(spark, f"{output}/linked_reports", _LABEL_SCHEMA, period)
 
 
-def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
-    """Add a batch of ``(area_id, day, value)`` to the linked reports; return the changed periods.
+def _history_to_relink(linked: DatedTable, arrived: DataFrame) -> DataFrame:
+    """The stored periods from the first one that the arrived reports can change.
 
-    Only a report whose link reaches past one of its area's new days can change, so the history
-    before the earliest such report is neither shuffled nor rewritten.
+    Only a report whose link reaches past one of its area's new days can change. Parquet statistics
+    skip most of the others, and the periods before the earliest such report are left alone.
     """
+    (first_new,) = arrived.selectExpr("min(day)").first()
+    if first_new is None:
+        return linked.read(periods=[])
+    (first_changed,) = (
+        linked.read()
+        .where(f"day < DATE '{first_new}' AND (label_day IS NULL OR label_day > DATE '{first_new}')")
+        .join(arrived.groupBy("area_id").agg(F.expr("min(day) AS earliest")), "area_id")
+        .where("label_day IS NULL OR label_day > earliest")
+        .selectExpr("min(day)")
+        .first()
+    )
+    return linked.read_from(first_changed or first_new)
+
+
+def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
+    """Add a batch of ``(area_id, day, value)`` to the linked reports; return the changed periods."""
 
     def relinked() -> DataFrame:
         arrived = materialize(series.select("area_id", "day", "value"))
-        earliest = arrived.groupBy("area_id").agg(F.expr("min(day) AS earliest"))
-        reaching = (
-            linked.read()
-            .join(earliest, "area_id")
-            .where("label_day IS NULL OR label_day > earliest")
-        )
-        (first,) = arrived.select("day").union(reaching.select("day")).agg(F.min("day")).first()
-        stored = linked.read_from(first) if first else linked.read(periods=[])
-        reports = stored.select(*arrived.columns).union(arrived)
+        reports = _history_to_relink(linked, arrived).select(*arrived.columns).union(arrived)
         distinct = reports.groupBy(*AREA_DAY).agg(F.expr("max(value) AS value"))
         return with_next_report(distinct, AREA)
 

@@ -111,5 +111,5 @@ def follow_forecasts(
         live_forecasts_table(session, output).upsert(number, forecasts, key=["day"])
 
     rows = read_stream(spark, unigrams, UNIGRAMS, files_per_batch)
-    so_far = listed_unigram_counts(rows, features).where(F.col("day") > last_trained)
+    so_far = listed_unigram_counts(rows, features).where(f"day > DATE '{last_trained}'")
     return for_each_batch(so_far, update, output, every, mode="complete")
