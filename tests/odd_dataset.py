@@ -56,7 +56,8 @@ def _posts(rng: random.Random) -> list[tuple]:
             text = {14: None, 16: "the !"}.get(place, text)
             written = rng.choice(_ODD_DATES) if rng.random() < 0.05 else f"{when} 23:59:59"
             area = rng.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99, None])
-            rows.append((rng.randrange(600), "someone", "1", area, written, text, _arrival(rng, when)))
+            post_id = rng.randrange(600)
+            rows.append((post_id, "someone", "1", area, written, text, _arrival(rng, when)))
     return _with_copies(rng, rows)
 
 

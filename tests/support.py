@@ -65,7 +65,7 @@ def _close(actual, expected, tolerance: float, floor: float) -> bool:
 
 
 def assert_rows(actual, expected, tolerance: float = 1e-8, floor: float = 0.0) -> None:
-    """Both hold the same rows in any order; floats agree to a relative ``tolerance`` or ``floor``."""
+    """Both hold the same rows in any order, up to a relative ``tolerance`` or ``floor``."""
     actual, expected = tuples(actual), tuples(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):

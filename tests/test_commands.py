@@ -26,7 +26,8 @@ def inputs(tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     for place, word in enumerate(WORDS):
         rows = [(word, counts[place], f"{day(i)}T08:00:00Z") for i, counts in enumerate(USES)]
-        write_csv(folder / "words" / f"{word}.csv", ["word1", "n", "date"], [*rows, (word, "NA", 1)])
+        rows.append((word, "NA", day(0)))
+        write_csv(folder / "words" / f"{word}.csv", ["word1", "n", "date"], rows)
     texts = [" ".join(f"#{word}! the " * n for word, n in zip(WORDS, counts)) for counts in USES]
     return {
         "unigrams": f"{folder}/words/*.csv",
@@ -68,6 +69,21 @@ def test_a_wrong_header_is_a_message_and_an_exit_status(run, inputs, tmp_path, c
     assert "has no column report_date or date" in capsys.readouterr().err
 
 
+def test_analyses_are_listed_and_stored(spark, odd_folder, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["analyze", "--help"])
+    assert "series_gap_audit" in capsys.readouterr().out
+    cli.main(["analyze", "series_gap_audit", f"--dataset={odd_folder}", f"--output={tmp_path}"])
+    assert spark.read.parquet(f"{tmp_path}/series_gap_audit").count() == 11
+
+
+def test_ingested_tables_serve_as_inputs(spark, run, tmp_path):
+    run("ingest-unigrams", output=tmp_path)
+    run("examples", unigrams=tmp_path / "unigrams" / "status=ok", output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/examples").select("day", "features")
+    assert_rows(stored, [(day(i), [*USES[i], CASES[i]]) for i in range(60)])
+
+
 def test_separate_jobs_hand_their_lists_on(spark, run, tmp_path):
     vocabulary, selection, forecast = (f"{tmp_path}/{name}" for name in "vsf")
     assert run("count-vocabulary", output=vocabulary) == 0
@@ -87,7 +103,8 @@ def test_separate_jobs_hand_their_lists_on(spark, run, tmp_path):
     assert reports["split"].first().test_sd == pytest.approx(np.std(CASES[-10:]))
     assert_rows(reports["shards"], [(0, 14), (1, 13), (2, 13)])
     charts = {name: table.count() for name, table in reports.items() if name.endswith("_chart")}
-    assert charts == {"lag_chart": 10, "calibration_chart": 10, "ratio_chart": 10, "trend_chart": 20}
+    assert charts.pop("trend_chart") == 20
+    assert charts == {"lag_chart": 10, "calibration_chart": 10, "ratio_chart": 10}
 
 
 def test_text_beats_the_baseline_when_it_carries_the_signal(spark, run, tmp_path):
@@ -118,7 +135,7 @@ def test_a_run_redoes_only_what_a_change_affects(spark, run, tmp_path):
     def stages_redone(**options):
         before = stage_markers(tmp_path)
         assert run("run-from-posts", cases=cases, output=tmp_path, cutoff=day(48), **options) == 0
-        return {name for name, marker in stage_markers(tmp_path).items() if marker != before.get(name)}
+        return {name for name, _ in stage_markers(tmp_path).items() - before.items()}
 
     assert stages_redone(stage="vocabulary") == {"counts", "vocabulary"}
     assert stages_redone() == {"selection", "forecast"}

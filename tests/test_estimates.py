@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute_force as brute
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples, write_csv
 from wordtide.operators.sampling import sample_rows
 from wordtide.operators.sketches import frequent_terms
 from wordtide.queries import areas, estimates, forecasts, selection
@@ -28,11 +28,20 @@ def test_sample_keeps_a_fifth_of_every_group_of_posts(spark, folder):
             assert near_binomial(kept[key], total, 0.2)
 
 
-def test_seed_decides_the_sample(spark, odd_folder):
-    def ids(seed):
-        return sorted(row.post_id for row in estimates.sample_posts(spark, odd_folder, 0.5, seed).collect())
+def test_the_seed_decides_the_sample_however_files_are_split(spark, odd_folder):
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    sample = tuples(estimates.sample_posts(spark, odd_folder, seed=1))
+    assert sample == tuples(estimates.sample_posts(finely_split, odd_folder, seed=1))
+    assert sample != tuples(estimates.sample_posts(spark, odd_folder, seed=2))
 
-    assert ids(1) == ids(1) != ids(2)
+
+def test_rows_that_are_not_parquet_are_sampled_too(spark, tmp_path):
+    from_csv = spark.read.csv(write_csv(tmp_path / "rows.csv", [0], zip(range(1, 2000))))
+    for rows in (from_csv, spark.range(2000)):
+        sample = tuples(sample_rows(rows, 0.2))
+        assert near_binomial(len(sample), 2000, 0.2)
+        assert sample == tuples(sample_rows(rows, 0.2))
 
 
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.5])
@@ -81,7 +90,7 @@ def test_frequent_terms_survive_a_tail_far_longer_than_the_sketch(spark, partiti
 
 def test_distinct_terms_are_within_five_percent(spark, folder):
     bags, seen = brute.unigram_bags(folder), set()
-    n_rows = Counter(brute.written_day(row["count_date"], "T") for row in brute.counted_rows(folder))
+    n_rows = Counter(brute.written_day(r["count_date"], "T") for r in brute.counted_rows(folder))
     result = estimates.approx_distinct_terms(spark, folder).orderBy("day").collect()
     assert [row.day for row in result] == sorted(bags)
     for row in result:

@@ -23,7 +23,8 @@ TEXTS = st.lists(st.text("aAbz09   \n\t #-'éİ😷", max_size=25), min_size=1,
 
 
 def apply(spark, expression, data_type, values):
-    return [row[0] for row in frame(spark, f"x {data_type}", zip(values)).select(expression).collect()]
+    results = frame(spark, f"x {data_type}", zip(values)).select(expression)
+    return [row[0] for row in results.collect()]
 
 
 def of_pairs(spark, pairs, *formulas):
@@ -36,7 +37,8 @@ def test_terms_lose_their_edges_but_keep_their_insides(spark):
     cases = {
         "Masks WORK! #Zorvid19 @who": ["masks", "work", "zorvid19", "who"],
         'a UK  says "stay-home", ok?': ["uk", "says", "stay-home", "ok"],
-        "new\ncases café 😷 https://example.org/Ab1": ["new\ncases", "caf", "https://example.org/ab1"],
+        "new\ncases café 😷": ["new\ncases", "caf"],
+        "(https://example.org/Ab1)": ["https://example.org/ab1"],
         "!!! ": [],
         None: None,
     }
@@ -74,7 +76,8 @@ def test_a_very_long_post_is_counted_whole(spark):
 
 def test_a_day_is_the_date_as_written(spark):
     valid = ["2020-02-29", "2020-02-29T23:30:00-05:00", "2020-02-29T", "2020-02-29Tnoon"]
-    invalid = ["2021-02-29", "2020-2-29", "2020-02", " 2020-02-29", "2020-02-29 10:00", "2020-02-29\n"]
+    invalid = ["2021-02-29", "2020-2-29", "2020-02"]
+    invalid += [" 2020-02-29", "2020-02-29 10:00", "2020-02-29\n"]
     invalid += ["0000-01-01", "+2020-02-29", "2020-02-290", "٢٠٢٠-٠٢-٢٩", "", None]
     days = apply(spark, parse_day(F.col("x"), "T"), "string", valid + invalid)
     assert days == [date(2020, 2, 29)] * len(valid) + [None] * len(invalid)
@@ -129,6 +132,7 @@ def test_huge_counts_do_not_overflow(spark):
 def test_p_values_match_published_tables_and_closed_forms(spark):
     # The first four are the 5% critical values of F(1, 1), F(1, 5), F(1, 10) and F(1, 120).
     cases = [(161.448, 3, 0.05), (6.60789, 7, 0.05), (4.96460, 12, 0.05), (3.92012, 122, 0.05)]
-    cases += [(8 / 21, 4, 0.6), (1e40, 4, 1e-40), (0.0, 9, 1.0), (math.inf, 9, 0.0), (None, 2, None)]
+    cases += [(8 / 21, 4, 0.6), (1e40, 4, 1e-40)]
+    cases += [(0.0, 9, 1.0), (math.inf, 9, 0.0), (None, 2, None)]
     scores = frame(spark, "f_value double, n_days bigint", [case[:2] for case in cases])
     assert_rows(scores.select("*", statistics.p_value()), cases, tolerance=1e-5)

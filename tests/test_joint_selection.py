@@ -83,7 +83,7 @@ def test_forward_selection_stops_at_a_perfect_fit(spark):
 def test_lasso_weights_satisfy_the_optimality_conditions(spark, folder):
     train, _ = brute.candidate_examples(folder, minimum=5).split()
     varying = np.ptp(train.features, axis=0) > 0
-    terms = [term for term, kept in zip(brute.term_list(folder, "candidate_terms"), varying) if kept]
+    terms = [t for t, kept in zip(brute.term_list(folder, "candidate_terms"), varying) if kept]
     counts = train.features[:, varying]
     scaled = (counts - counts.mean(axis=0)) / counts.std(axis=0)
     label = (train.labels - train.labels.mean()) / train.labels.std()

@@ -8,6 +8,7 @@ import pytest
 from tests.support import Stopped, assert_rows, day, frame, write_csv
 from wordtide.plans import ingest, updates
 from wordtide.sources import layouts
+from wordtide.sources.readers import read_input
 
 UNIGRAM_HEADER = ["word1", "n", "date"]
 
@@ -54,7 +55,7 @@ def test_word_counts_are_accounted_for_by_file_and_status(spark, tmp_path):
     )
     quarantined = spark.read.parquet(f"{job['output']}/unigrams/status=bad_count")
     assert_rows(
-        quarantined.select("file_name", "term", "raw_n", "count_date"),
+        quarantined.select("file_name", "term", "raw_n", "raw_date"),
         [("a.csv", "x", "3.0", "2020-03-01")],
     )
 
@@ -127,3 +128,7 @@ def test_the_latest_issued_revision_wins_in_any_order(spark, tmp_path, order):
             (2, day(61), 1, 2, "inserted"),
         ],
     )
+    assert_rows(
+        read_input(spark, f"{tmp_path}/case_series", layouts.AREA_CASES),
+        [(1, 20200301, None), (1, 20200302, 66), (1, 20200303, 7), (2, 20200501, 1)],
+    )

@@ -43,7 +43,8 @@ def test_labels_cross_gaps_but_not_nulls(spark):
     ("n_days", "fraction", "n_train"), [(245, 0.8, 196), (100, 0.29, 29), (1, 0.8, 0), (3, 1, 3)]
 )
 def test_split_takes_the_floor_of_the_exact_fraction(spark, n_days, fraction, n_train):
-    split = series.split_by_fraction(frame(spark, "day date", zip(map(day, range(n_days)))), fraction)
+    dates = frame(spark, "day date", zip(map(day, range(n_days))))
+    split = series.split_by_fraction(dates, fraction)
     assert_rows(split, [(day(i), i, n_train, i >= n_train) for i in range(n_days)])
 
 
@@ -72,7 +73,7 @@ def test_text_examples_keep_that_day_as_zeros_and_zero_rare_terms(daily, days):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, cluster.BROADCAST_BYTES])
-def test_a_list_too_large_to_broadcast_gives_the_same_sums(spark, daily, monkeypatch, broadcast_bytes):
+def test_a_list_too_large_to_broadcast_sums_alike(spark, daily, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
     summed = counts.sum_listed(daily.union(daily), frame(spark, "term string", [("mask",)]))
     expected = [(0, "mask", 10), (0, None, 8), (1, None, 10), (2, None, 14)]
@@ -99,7 +100,8 @@ def test_sparse_scores_equal_dense_correlation(spark):
 
 
 def test_an_underdetermined_fit_takes_the_smallest_slopes(spark):
-    train = frame(spark, EXAMPLES, [(day(0), 0, [0, 0, 3], 0, False), (day(1), 1, [1, 2, 3], 5, False)])
+    rows = [(day(0), 0, [0, 0, 3], 0, False), (day(1), 1, [1, 2, 3], 5, False)]
+    train = frame(spark, EXAMPLES, rows)
     (model,) = linear.fit_shards(train, shards=1).collect()
     assert [model.intercept, *model.slopes] == pytest.approx([0, 1, 2, 0])
     assert model.slopes[2] == 0
@@ -132,4 +134,5 @@ def test_error_figures(spark):
 def test_ratio_histogram_equals_numpys(spark, predicted):
     predictions = predictions_of(spark, [*predicted, 1], [8] * len(predicted) + [0])
     filled, edges = (array.tolist() for array in np.histogram(np.array(predicted) / 8))
-    assert_rows(evaluation.ratio_histogram(predictions), zip(range(1, 11), edges, edges[1:], filled))
+    expected = zip(range(1, 11), edges, edges[1:], filled)
+    assert_rows(evaluation.ratio_histogram(predictions), expected)

@@ -1,4 +1,4 @@
-"""Reading CSV, Parquet and term lists. All posts and broken files here are made up for the tests."""
+"""Reading CSV, Parquet and term lists. All posts and broken files are made up for the tests."""
 
 import gzip
 
@@ -22,7 +22,8 @@ def test_text_comes_back_to_the_character(spark, tmp_path, line_end):
 
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["date", "other", "positiveIncrease"], [(20200301, "x", "5.0")])
-    write_csv(tmp_path / "b [1].csv", ["positive_increase", "report_date"], [("", 20200302)], "\r\n")
+    reversed_header = ["positive_increase", "report_date"]
+    write_csv(tmp_path / "b [1].csv", reversed_header, [("", 20200302)], "\r\n")
     wide = ["﻿date", *[f"filler_{i}" for i in range(300)], "positiveIncrease"]
     write_csv(tmp_path / "c.csv", wide, [(20200303, *range(300), -7)])
     (tmp_path / "empty.csv").touch()
@@ -46,7 +47,7 @@ def test_rows_are_named_after_their_file_or_folder_of_parts(spark, tmp_path):
 def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
     write_csv(tmp_path / "good.csv", ["date", "text"], [])
     write_csv(tmp_path / "wrong.csv", ["day", "text"], [])
-    with pytest.raises(layouts.MissingColumnError, match="wrong.csv has no column post_date or date"):
+    with pytest.raises(layouts.MissingColumnError, match="wrong.csv has no column post_date or"):
         read_input(spark, str(tmp_path), layouts.POSTS)
     with pytest.raises(layouts.MissingColumnError, match="no column text"):
         read_input(spark, frame(spark, "date string", []), layouts.POSTS)

@@ -1,30 +1,12 @@
 """Every query copes with tables that are empty, or too short to learn from."""
 
-import inspect
 from datetime import datetime
 
 import pytest
 
 from tests.odd_dataset import write_tables
-from wordtide.queries import (
-    areas,
-    diagnostics,
-    estimates,
-    experiments,
-    forecasts,
-    quality,
-    selection,
-    terms,
-)
-
-
-def queries_of(*modules):
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+from wordtide.queries import areas, experiments, forecasts, selection
+from wordtide.queries.catalog import all_queries, queries_in
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +29,7 @@ def one_example_folder(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize(
-    "query",
-    queries_of(terms, quality, estimates, selection, forecasts, diagnostics, experiments, areas),
-    ids=lambda query: query.__name__,
-)
+@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     expected = [(1, None, 0.0)] if query is experiments.forest_term_importance else []
     assert [tuple(row) for row in query(spark, empty_folder).collect()] == expected
@@ -70,7 +48,7 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
         areas.area_ar1_forecast,
         areas.area_text_forecast,
         areas.pooled_area_linear,
-        *[q for q in queries_of(experiments) if q is not experiments.forest_term_importance],
+        *[q for q in queries_in(experiments) if q is not experiments.forest_term_importance],
     ],
     ids=lambda query: query.__name__,
 )

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force as brute
 from tests.support import assert_rows, compact, day, frame, write_csv
+from wordtide.models.baseline import LINE_SCHEMA
 from wordtide.plans.serving import train_ensemble
 from wordtide.queries.study import START
 from wordtide.sources.dataset import Dataset
@@ -96,7 +97,7 @@ def test_late_reports_replace_and_remove_labels(spark, deliver, output, period):
 def test_a_late_report_corrects_the_error_figures(spark, tmp_path, deliver, output):
     lines = [(1, day(10), 1.0, 0.0), (2, day(10), 0.0, 5.0)]
     models = f"{tmp_path}/models"
-    publish(frame(spark, "area_id bigint, cutoff date, slope double, intercept double", lines), models)
+    publish(frame(spark, LINE_SCHEMA, lines), models)
 
     def errors_after(*rows):
         job = {"cases": deliver("cases", *rows), "models": models, "output": output}

@@ -6,14 +6,17 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import wordtide
 from wordtide.plans import areas, forecast, ingest, runs, selection, serving, updates, vocabulary
+from wordtide.queries.catalog import Query, all_queries
 from wordtide.session import get_session
-from wordtide.sources.tables import stored_reports
+from wordtide.sources.tables import stored_reports, write_table
 from wordtide.streaming import reports, terms
 
 COMMANDS: dict[str, Callable] = {
@@ -97,21 +100,39 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=convert, default=parameter.default, help=text + shown)
 
 
+def _add_command(commands: argparse.Action, name: str, job: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(job).replace("``", "")
+    summary = description.splitlines()[0].replace("%", "%%")
+    return commands.add_parser(name, help=summary, description=description)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="wordtide", description=wordtide.__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
+        command = _add_command(commands, name, job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
+        command.set_defaults(job=job)
+
+    about = "Run one of the ready-made analyses on a folder of Parquet tables."
+    analyses = commands.add_parser("analyze", help=about, description=about).add_subparsers(
+        metavar="analysis", required=True
+    )
+    for name, query in all_queries().items():
+        analysis = _add_command(analyses, name, query)
+        analysis.add_argument("--dataset", required=True, help="folder of <table>.parquet inputs")
+        analysis.add_argument("--output", required=True, help=OPTION_HELP["output"])
+        analysis.set_defaults(job=partial(_store_analysis, query))
     return parser
 
 
+def _store_analysis(query: Query, spark: SparkSession, *, dataset: str, output: str) -> DataFrame:
+    return write_table(query(spark, dataset), output, query.__name__)
+
+
 def _show(spark: SparkSession, result: DataFrame, output: str) -> None:
     result.show(truncate=40)
     for name, report in stored_reports(spark, output).items():
@@ -123,11 +144,11 @@ def _show(spark: SparkSession, result: DataFrame, output: str) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print the top of its result and reports, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job = COMMANDS[options.pop("command")]
+    job = options.pop("job")
     spark = get_session()
     try:
         result = job(spark, **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"wordtide: {error}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):

@@ -47,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Measure whether ``frame`` fits a broadcast. Pass stored or materialized rows: they are read."""
+    """Measure whether ``frame`` fits a broadcast. This reads it, so it should be stored rows."""
     fields = frame.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):
         return False

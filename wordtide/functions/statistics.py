@@ -80,7 +80,7 @@ def line_slope() -> Column:
 
 
 def line_intercept() -> Column:
-    """The least-squares intercept from the moment columns; the mean of ``y`` if ``x`` is constant."""
+    """The intercept that goes with ``line_slope``."""
     return F.expr(
         "if(sxx > 0, (sum_y * sxx - sum_x * sxy) / (n_days * sxx), try_divide(sum_y, n_days))"
     )
@@ -97,7 +97,7 @@ def correlation(x: str, y: str) -> Column:
 
 
 def rms_difference(x: str, y: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate: the root mean squared difference of two columns, for ``agg`` or over ``window``."""
+    """The root mean squared difference of two columns, for ``agg`` or over ``window``."""
     mean_square = F.expr(f"avg(pow(double({x}) - {y}, 2))")
     return F.sqrt(mean_square if window is None else mean_square.over(window))
 

@@ -17,7 +17,7 @@ def dense_vector(bag: Column, terms: Sequence[str]) -> Column:
     layout = constant(list(terms), "array<string>")
 
     def counts_in(built: Column) -> Column:
-        return F.transform(layout, lambda term: F.coalesce(F.try_element_at(built, term), F.lit(0.0)))
+        return F.transform(layout, lambda term: F.nvl(F.try_element_at(built, term), F.lit(0.0)))
 
     # Binding the map to a lambda variable keeps Spark from building it anew for every term.
     return F.transform(F.array(bag), counts_in)[0]

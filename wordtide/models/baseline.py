@@ -28,7 +28,7 @@ def apply_line(days: DataFrame) -> DataFrame:
 
 
 def fit(split_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per series with training days: its line, ``train_rmse`` and ``cutoff``, the first test day."""
+    """Per series with training days: its line, ``train_rmse``, and first test day ``cutoff``."""
     return (
         split_days.groupBy(*by)
         .agg(*moments(*_TRAINING_PAIR), F.expr("min(if(is_test, day, NULL)) AS cutoff"))

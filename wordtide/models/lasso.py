@@ -42,7 +42,7 @@ def _solve(
 def _gradients(
     profiles: DataFrame, weights: dict[str, float], residual: np.ndarray, limit: float
 ) -> DataFrame:
-    """Each varying term's weight and gradient, with its ``column`` if the gradient exceeds ``limit``."""
+    """Each varying term's weight and gradient; beyond ``limit``, also its scaled ``column``."""
 
     def measure(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:

@@ -106,7 +106,7 @@ def fit_groups(examples: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def fit_histories(examples: DataFrame) -> DataFrame:
-    """For each ``wanted`` row, keyed by its ``step``: a model of its shard's rows up to that step."""
+    """For each ``wanted`` row, keyed by its ``step``: a model of its shard up to that row."""
     schema = _schema(examples, ["step"], _MODEL_FIELDS)
 
     def fit(shard: pa.Table) -> pa.Table:

@@ -46,7 +46,7 @@ class LinearEnsemble:
         return examples.withColumn("prediction", prediction)
 
     def predict_each(self, examples: DataFrame) -> DataFrame:
-        """``predict``, plus ``members``: an array of each ``shard`` and its ``member_prediction``."""
+        """``predict``, plus the array ``members`` of each ``shard`` and ``member_prediction``."""
         members = F.transform(
             constant(list(self.members), f"array<struct<{_MEMBER_SCHEMA}>>"),
             lambda member: F.struct(
@@ -89,15 +89,15 @@ def load(spark: SparkSession, folder: str) -> SavedEnsemble:
 
 
 def coefficients(saved: DataFrame) -> DataFrame:
-    """Saved models in long form. ``pos`` 0 is the intercept, then come the terms, then the value."""
+    """Saved models in long form: the intercept at ``pos`` 0, then the terms, then the value."""
     return saved.selectExpr(
         "*", "posexplode(array_prepend(slopes, intercept)) AS (pos, coef)"
     ).selectExpr("shard", "pos", "get(terms, pos - 1) AS term", "coef", "n_rows")
 
 
 def member_spread(predicted: DataFrame) -> DataFrame:
-    """Unfold ``predict_each`` into one row per member, with ``spread``, their deviation that day."""
-    squares = "aggregate(members, 0D, (total, m) -> total + pow(m.member_prediction - prediction, 2))"
+    """Unfold ``predict_each`` into one row per member, with their deviation as ``spread``."""
+    squares = "aggregate(members, 0D, (sum, m) -> sum + pow(m.member_prediction - prediction, 2))"
     return predicted.selectExpr("*", f"sqrt({squares} / size(members)) AS spread").selectExpr(
         "*", "inline(members)"
     )
@@ -108,7 +108,7 @@ def _joined_prediction() -> Column:
 
 
 def forecast_groups(examples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Predict each series' test examples with one model of its own ``n_train`` training examples."""
+    """Predict each series' test examples with one model of its own ``n_train`` earlier ones."""
     models = fit_groups(examples.where("NOT is_test"), by)
     return (
         examples.where("is_test")
@@ -122,7 +122,7 @@ def forecast_groups(examples: DataFrame, by: Sequence[str]) -> DataFrame:
 def sweep(
     examples: DataFrame, shard_counts: Sequence[int], term_counts: Sequence[int]
 ) -> DataFrame:
-    """The test ``rmse`` for each ``n_shards`` and ``n_terms``, keeping the first terms and the value."""
+    """The test ``rmse`` for each ``n_shards``, with the value and only the first ``n_terms``."""
     setting = ["n_shards", "n_terms"]
     grid = [dict(zip(setting, sizes)) for sizes in product(shard_counts, term_counts)]
     kept = "slice(features, 1, least(n_terms, size(features) - 1))"

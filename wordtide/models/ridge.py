@@ -15,6 +15,8 @@ from wordtide.cluster import materialize
 from wordtide.functions.vectors import constant, dot
 from wordtide.operators.profiles import day_vectors, dense, standardize, term_profiles
 
+_FITS = "array<struct<penalty double, weights array<double>>>"
+
 
 def _likeness(counts: DataFrame, days: DataFrame, n_train: int) -> DataFrame:
     """Per ``step``: the inner products of its standardised features with each training day's."""
@@ -67,6 +69,6 @@ def forecast(counts: DataFrame, days: DataFrame, penalties: Sequence[float]) ->
     prediction = dot("likeness", "weights") + float(label.mean())
     return (
         test.join(likeness, "step")
-        .select("*", F.inline(constant(fits, "array<struct<penalty double, weights array<double>>>")))
+        .select("*", F.inline(constant(fits, _FITS)))
         .select(*days.columns, "penalty", prediction.alias("prediction"))
     )

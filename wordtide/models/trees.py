@@ -100,8 +100,9 @@ class TreeEnsemble:
         scored = examples.withColumn("vector", array_to_vector("features"))
         for model, _ in self.members:
             scored = model.transform(scored)
-        total = " + ".join(f"{model.getPredictionCol()} + {centre}" for model, centre in self.members)
-        return scored.selectExpr(*examples.columns, f"({total}) / {len(self.members)} AS prediction")
+        votes = [f"{model.getPredictionCol()} + {centre}" for model, centre in self.members]
+        mean = f"({' + '.join(votes)}) / {len(votes)}"
+        return scored.selectExpr(*examples.columns, f"{mean} AS prediction")
 
     def importances(self, spark: SparkSession, terms: Sequence[str]) -> DataFrame:
         """``(pos, term, importance)``: each feature's share of the error that splits remove.

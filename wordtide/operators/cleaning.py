@@ -7,6 +7,8 @@ from wordtide.functions.parsing import parse_count, parse_day
 
 USABLE = "status = 'ok'"
 
+_UNIGRAM_RENAMES = {"word1": "term", "n": "raw_n", "count_date": "raw_date"}
+
 
 def classify_posts(posts: DataFrame) -> DataFrame:
     """Add ``day`` and ``status``: the first of no_text, no_date, bad_date and ok that applies."""
@@ -25,21 +27,21 @@ def dated_posts(posts: DataFrame) -> DataFrame:
 
 
 def classify_unigrams(unigrams: DataFrame) -> DataFrame:
-    """Parse word-count rows into ``term``, ``n`` and ``day``, keeping the count's text as ``raw_n``.
+    """Parse word-count rows into ``term``, ``n`` and ``day``, beside ``raw_n`` and ``raw_date``.
 
     ``status`` is the first of missing_field, bad_count, bad_date and ok that applies. The term is
     taken verbatim, because the source has split its words already.
     """
     parsed = F.struct(
-        parse_count(F.col("raw_n")).alias("n"), parse_day(F.col("count_date"), "T").alias("day")
+        parse_count(F.col("raw_n")).alias("n"), parse_day(F.col("raw_date"), "T").alias("day")
     )
     # Filters cannot move below a generator, so they cannot make Spark parse each row repeatedly.
     return (
-        unigrams.withColumnsRenamed({"word1": "term", "n": "raw_n"})
+        unigrams.withColumnsRenamed(_UNIGRAM_RENAMES)
         .select("*", F.inline(F.array(parsed)))
         .selectExpr(
             "*",
-            """CASE WHEN term IS NULL OR raw_n IS NULL OR count_date IS NULL THEN 'missing_field'
+            """CASE WHEN term IS NULL OR raw_n IS NULL OR raw_date IS NULL THEN 'missing_field'
                     WHEN n IS NULL THEN 'bad_count'
                     WHEN day IS NULL THEN 'bad_date'
                     ELSE 'ok' END AS status""",
@@ -50,7 +52,7 @@ def classify_unigrams(unigrams: DataFrame) -> DataFrame:
 def dated_unigrams(unigrams: DataFrame) -> DataFrame:
     """The word-count rows that have a term, a valid count and a real date, parsed."""
     complete = "term IS NOT NULL AND n IS NOT NULL AND day IS NOT NULL"
-    return classify_unigrams(unigrams).where(complete).drop("status", "raw_n", "count_date")
+    return classify_unigrams(unigrams).where(complete).drop("status", "raw_n", "raw_date")
 
 
 def vocabulary_status(unigrams: DataFrame) -> Column:
@@ -58,8 +60,8 @@ def vocabulary_status(unigrams: DataFrame) -> Column:
 
     A vocabulary ignores time, so the date may have any form, but no field at all may be missing.
     """
-    renamed = {"word1": "term", "n": "raw_n"}
-    missing = " OR ".join(f"{renamed.get(name, name)} IS NULL" for name in unigrams.columns)
+    fields = [_UNIGRAM_RENAMES.get(name, name) for name in unigrams.columns]
+    missing = " OR ".join(f"{field} IS NULL" for field in fields)
     return F.expr(
         f"CASE WHEN {missing} THEN 'missing_field' WHEN n IS NULL THEN 'bad_count' ELSE 'ok' END"
     )

@@ -114,7 +114,7 @@ def daily_bags(counts: DataFrame, minimum: int = DAILY_MINIMUM) -> DataFrame:
 
 
 def merge_counts(sources: Mapping[str, DataFrame], by: Sequence[str] = ("day",)) -> DataFrame:
-    """Key-wise sum of several counts: one column per source, 0 where it lacks a term, then ``n``."""
+    """Key-wise sum of several counts: a column per source, 0 where it lacks a term, and ``n``."""
     widened = [
         counts.selectExpr(
             *by, "term", *[f"{'n' if name == own else '0L'} AS {name}" for name in sources]

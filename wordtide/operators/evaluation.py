@@ -1,4 +1,4 @@
-"""Judging predictions: error figures, and the tables behind the diagnostic charts."""
+"""Evaluating predictions: error figures, and the tables behind the diagnostic charts."""
 
 from collections.abc import Sequence
 
@@ -23,7 +23,7 @@ def with_rmse(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def split_summary(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Cutoff and sizes of a split, with the label statistics that errors are judged against."""
+    """Cutoff and sizes of a split, with label statistics as a yardstick for errors."""
     return examples.groupBy(*by).agg(
         F.expr("min(if(is_test, day, NULL)) AS cutoff"),
         F.expr("count_if(NOT is_test) AS n_train"),

@@ -49,7 +49,7 @@ def text_examples(
 def area_examples(
     posts: DataFrame, stop_words: DataFrame, days: DataFrame, terms: Sequence[str]
 ) -> DataFrame:
-    """Each area's ``days`` that have posts, with their counts and then the value as ``features``."""
+    """Each area's ``days`` that have posts, with their counts and the value as ``features``."""
     vectors = feature_vectors(post_counts(posts, stop_words, terms, AREA_DAY), terms, AREA_DAY)
     return with_value_feature(days.join(vectors.drop("n_unlisted"), list(AREA_DAY)))
 

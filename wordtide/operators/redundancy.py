@@ -24,7 +24,7 @@ def _best_in_rows(terms: pa.ChunkedArray, others: pa.ChunkedArray, r: np.ndarray
 
 
 def closest_terms(counts: DataFrame, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
-    """``(term, partner, r)``: the highest correlation of each varying term over the days of ``counts``.
+    """``(term, partner, r)``: each varying term's highest correlation over the days of ``counts``.
 
     Terms are hashed into blocks of fixed size, and each tile of two blocks is one matrix product
     in one task. A tile returns only its best partner per term, so every pair is compared but no

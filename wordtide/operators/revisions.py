@@ -89,7 +89,7 @@ def label_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:
             "day",
             """CASE WHEN first_value IS NOT NULL AND first_label IS NOT NULL
                     THEN struct(first_value AS value, first_label AS label) END AS old""",
-            "CASE WHEN value IS NOT NULL AND label IS NOT NULL THEN struct(value, label) END AS new",
+            "if(value IS NOT NULL AND label IS NOT NULL, struct(value, label), NULL) AS new",
         )
         .where("old IS DISTINCT FROM new")
         .selectExpr(

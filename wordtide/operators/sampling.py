@@ -1,22 +1,41 @@
 """Repeatable row samples, for quick runs over part of the input."""
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.defaults import SEED
 from wordtide.operators.cleaning import dated_unigrams
 from wordtide.operators.counts import keep_listed
 
+_DRAWS = 2**40
+
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """Keep each row, and each copy of a repeated row, with probability ``fraction``.
 
-    Apply it straight to a scan. A file split always yields its rows in the same order, so a task
-    that is run again draws the same rows, as does a rerun with the same seed and splits.
+    Apply it straight to a scan; nothing is shuffled. A Parquet row draws by its place in its file,
+    so a seed picks the same rows on any cluster. Other rows draw by their place in their task,
+    which repeats as long as the input is split in the same way.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    return rows if fraction == 1 else rows.sample(fraction=float(fraction), seed=seed)
+    if fraction == 1:
+        return rows
+    if (place := _place_in_file(rows)) is None:
+        return rows.sample(fraction=float(fraction), seed=seed)
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), place), _DRAWS) < fraction * _DRAWS)
+
+
+def _place_in_file(rows: DataFrame) -> Column | None:
+    """What tells each scanned row from all others, if the scan knows it."""
+    try:
+        scan = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    if "row_index" not in rows.select(scan).schema[0].dataType.names:
+        return None
+    return F.struct(scan.file_name, scan.file_size, scan.row_index)
 
 
 def estimate_totals(

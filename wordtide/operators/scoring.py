@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from wordtide.cluster import broadcast_if_small, materialize
 from wordtide.defaults import SELECTION_SIZE
-from wordtide.functions.statistics import f_value, moments, p_value, pearson_r, without_noise
+from wordtide.functions.statistics import (
+    f_value,
+    moments,
+    p_value,
+    pearson_r,
+    r_squared,
+    without_noise,
+)
 from wordtide.operators.ranking import best_scoring
 
 
@@ -51,7 +58,8 @@ def term_moments(
             "term",
             "active_days",
             "n_days",
-            "rint(n_days * present * variance + sum_x * sum_x * (n_days - present) / present) AS sxx",
+            """rint(n_days * present * variance
+                + sum_x * sum_x * (n_days - present) / present) AS sxx""",
             "syy",
             "rint(present * covariance + sum_x * sum_y / present) AS sxy",
         )
@@ -88,8 +96,22 @@ def train_and_test_scores(counts: DataFrame, split_days: DataFrame) -> DataFrame
     )
 
 
+def best_terms_per_series(
+    counts: DataFrame, days: DataFrame, by: Sequence[str], size: int = SELECTION_SIZE
+) -> DataFrame:
+    """Per series with three days of input or more: its terms of highest squared correlation."""
+    on = [*by, "day"]
+    scores = (
+        term_moments(counts, days_with_input(days, counts, on), by, on)
+        .where("n_days >= 3")
+        .select(*by, "term", r_squared().alias("r2"), "n_days")
+        .withColumns(without_noise("r2"))
+    )
+    return best_scoring(scores, "r2", size, by).selectExpr(*by, "rank", "term", "r2", "n_days")
+
+
 def monthly_selections(counts: DataFrame, days: DataFrame, size: int = SELECTION_SIZE) -> DataFrame:
-    """The best terms on all days up to each month's end, and how often each was among them so far."""
+    """The best terms on all days up to each month's end, and how often each was chosen so far."""
     this_month_and_later = Window.orderBy(F.desc("month"))
     samples = (
         days.selectExpr("day", "label", "date_format(day, 'yyyy-MM') AS month")

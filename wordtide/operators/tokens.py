@@ -74,7 +74,7 @@ def bag_per_post(
     bags = (
         spread(posts)
         .select(*keep, F.sort_array(terms_of("text", min_length)).alias("terms"))
-        .selectExpr("*", "transform(terms, (term, i) -> if(term = get(terms, i + 1), 0, i + 1)) AS ends")
+        .selectExpr("*", "transform(terms, (t, i) -> if(t = get(terms, i + 1), 0, i + 1)) AS ends")
         .selectExpr(*keep, "terms", "array_remove(ends, 0) AS ends")
         .selectExpr("*", "posexplode_outer(ends) AS (run, run_end)")
         .where("run_end IS NOT NULL")

@@ -55,7 +55,7 @@ def side_by_side(text_list: DataFrame, count_list: DataFrame) -> DataFrame:
 
 
 def daily_coverage(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per day of summed counts: the share of its volume that is listed, and its top unlisted term."""
+    """Per day of summed counts: the listed share of its volume, and its top unlisted term."""
     listing = broadcast_if_small(vocabulary.selectExpr("term", "true AS listed"))
     return (
         counts.join(listing, "term", "left")

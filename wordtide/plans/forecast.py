@@ -65,7 +65,8 @@ def forecast_baseline(
     """Forecast next-day cases from today's alone: the baseline that text has to beat."""
     days = labelled_days(read_input(spark, cases, DAILY_CASES), start=start)
     examples = materialize(split_by_fraction(days, train_fraction))
-    return store_forecast(examples, baseline.forecast(examples), output, line=baseline.fit(examples))
+    predictions = baseline.forecast(examples)
+    return store_forecast(examples, predictions, output, line=baseline.fit(examples))
 
 
 def forecast_linear(

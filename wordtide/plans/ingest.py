@@ -23,7 +23,7 @@ class BadCountError(ValueError):
 
 
 def _store_by_status(rows: DataFrame, path: str, raw_only: Sequence[str] = ()) -> DataFrame:
-    """Write classified rows and read them back. Only the quarantine keeps the ``raw_only`` fields."""
+    """Write classified rows and read them back. Only the quarantine keeps ``raw_only`` fields."""
     rows = rows.withColumns(
         {"day": F.expr(f"if({USABLE}, day, NULL)")}
         | {name: F.expr(f"if({USABLE}, NULL, {name})") for name in raw_only}
@@ -50,7 +50,7 @@ def ingest_unigrams(
     rows = classify_unigrams(read_input(spark, unigrams, UNIGRAM_FILES))
     if strict and (bad := rows.where("status = 'bad_count'").first()):
         raise BadCountError(f"{bad.file_name} counts {bad.term!r} as {bad.raw_n!r}")
-    stored = _store_by_status(rows, f"{output}/unigrams", raw_only=["raw_n", "count_date"])
+    stored = _store_by_status(rows, f"{output}/unigrams", raw_only=["raw_n", "raw_date"])
     return write_table(_file_account(stored), output, "file_account")
 
 

@@ -1,4 +1,4 @@
-"""What every forecast of a single series stores: its predictions and the tables that judge them."""
+"""What every forecast of a single series stores: its predictions and the reports on them."""
 
 from pyspark.sql import DataFrame
 

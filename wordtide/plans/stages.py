@@ -43,7 +43,8 @@ class Stages:
             return
         wanted = {key: str(value) for key, value in settings.items()}
         if place := self._names.index(name):
-            wanted["after"] = self._files.read_marker(self._marker(self._names[place - 1]))["attempt"]
+            before = self._files.read_marker(self._marker(self._names[place - 1]))
+            wanted["after"] = before["attempt"]
         marker = self._marker(name)
         if name != self._target and self._files.read_marker(marker).get("settings") == wanted:
             return

@@ -51,7 +51,8 @@ def _loaded_files(spark: SparkSession, output: str, before_load: int) -> DataFra
     schema = "file_name string, load bigint"
     if before_load == 0:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(f"{output}/loaded_files").where(f"load < {before_load}")
+    records = spark.read.schema(schema).parquet(f"{output}/loaded_files")
+    return records.where(f"load < {before_load}")
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide import defaults
 from wordtide.cluster import materialize, scratch_path
-from wordtide.functions.statistics import r_squared, without_noise
+from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline, linear
 from wordtide.operators import evaluation, scoring, sketches
 from wordtide.operators.counts import post_occurrences, sum_listed
 from wordtide.operators.examples import AREA_DAY
-from wordtide.operators.ranking import best_scoring
 from wordtide.operators.series import AREA, case_series, labelled_days, split_by_fraction
 from wordtide.plans import areas
 from wordtide.queries.study import POSTS_CUTOFF, START
@@ -41,7 +39,7 @@ def area_next_day_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each area's 80:20 split by date, with the label statistics to judge its errors against."""
+    """Each area's 80:20 split by date, with label statistics as a yardstick for its errors."""
     summary = evaluation.split_summary(_split_days(spark, folder), AREA)
     return summary.withColumns(without_noise("test_mean", "test_sd", "all_mean", "all_sd"))
 
@@ -121,16 +119,7 @@ def area_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     occurrences = post_occurrences(data.posts, data.stop_words, AREA_DAY)
     counts = materialize(sum_listed(occurrences, data.candidate_terms, AREA_DAY).drop("n_rows"))
-    days = scoring.days_with_input(labelled_days(data.area_cases, AREA), counts, AREA_DAY)
-    scores = (
-        scoring.term_moments(counts, days, by=AREA, on=AREA_DAY)
-        .where("n_days >= 3")
-        .withColumn("r2", r_squared())
-        .withColumns(without_noise("r2"))
-        .selectExpr("area_id", "term", "r2", "n_days")
-    )
-    best = best_scoring(scores, "r2", defaults.SELECTION_SIZE, AREA)
-    return best.selectExpr("area_id", "rank", "term", "r2", "n_days")
+    return scoring.best_terms_per_series(counts, labelled_days(data.area_cases, AREA), AREA)
 
 
 def area_text_forecast(spark: SparkSession, folder: str) -> DataFrame:

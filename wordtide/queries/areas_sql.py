@@ -65,7 +65,8 @@ filled AS (
     FROM area_tests JOIN ranges USING (area_id) WHERE ratio IS NOT NULL GROUP BY ALL)
 SELECT area_id, bin, {zeroed("a + (bin - 1) * w")} AS lo, {zeroed("a + bin * w")} AS hi,
     coalesce(n, 0) AS n
-FROM (SELECT *, unnest(range(1, 11))::INT AS bin FROM ranges) LEFT JOIN filled USING (area_id, bin)"""
+FROM (SELECT *, unnest(range(1, 11))::INT AS bin FROM ranges)
+LEFT JOIN filled USING (area_id, bin)"""
 
 LAG_DIAGNOSTICS = f"""
 WITH {AREA_BASELINES}
@@ -108,7 +109,8 @@ SELECTED_TERMS = f"""
 WITH {TOKENS}, {AREA_LABELS},
 days AS (SELECT * FROM area_labels SEMI JOIN texts USING (area_id, day)),
 targets AS (
-    SELECT area_id, count(*) AS m, sum(label) AS sy, m * sum(label::HUGEINT * label) - sy * sy AS syy
+    SELECT area_id, count(*) AS m, sum(label) AS sy,
+        m * sum(label::HUGEINT * label) - sy * sy AS syy
     FROM days GROUP BY area_id),
 uses AS (
     SELECT area_id, day, term, count(*)::HUGEINT AS x

@@ -9,7 +9,7 @@ from wordtide.sources.dataset import Dataset
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Cutoff and sizes of the 80:20 split, and the label statistics to judge errors against."""
+    """Cutoff and sizes of the 80:20 split, with label statistics as a yardstick for errors."""
     return evaluation.split_summary(split_examples(Dataset(spark, folder))).where("n_test > 0")
 
 

@@ -48,7 +48,7 @@ def ensemble_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The linear ensemble as it would be used: refitted on all earlier days before each forecast."""
+    """The linear ensemble as it would be used: refitted on all earlier days for each forecast."""
     return linear.backtest(split_examples(Dataset(spark, folder)))
 
 
@@ -77,7 +77,8 @@ def selection_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_bootstrap_bagging(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and central range of 50 linear models, each fitted to resampled training days."""
-    predictions = linear.bagged_forecast(split_examples(Dataset(spark, folder)), members=50, trimmed=2)
+    examples = split_examples(Dataset(spark, folder))
+    predictions = linear.bagged_forecast(examples, members=50, trimmed=2)
     return predictions.selectExpr("day", "label", "prediction", "lo", "hi")
 
 

@@ -16,7 +16,11 @@ from wordtide.sources.dataset import Dataset
 
 
 def _inputs(data: Dataset) -> dict[str, DataFrame]:
-    return {"unigrams": data.unigrams, "cases": data.daily_cases, "vocabulary": data.candidate_terms}
+    return {
+        "unigrams": data.unigrams,
+        "cases": data.daily_cases,
+        "vocabulary": data.candidate_terms,
+    }
 
 
 def _candidate_counts(data: Dataset) -> DataFrame:
@@ -55,7 +59,7 @@ def term_f_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_value_f_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The F-test of today's national cases on the days that terms are scored on: their yardstick."""
+    """The F-test of today's national cases on the days that terms are scored on, as a yardstick."""
     data = Dataset(spark, folder)
     days = scoring.days_with_input(labelled_days(data.daily_cases), dated_unigrams(data.unigrams))
     return scoring.value_scores(days).where("n_days > 0")

@@ -10,7 +10,8 @@ from wordtide.queries.study import START
 def written_day(column: str, separator: str) -> str:
     """The valid date before any ``separator`` in a text column."""
     part = f"split_part({column}, '{separator}', 1)"
-    return rf"CASE WHEN regexp_full_match({part}, '\d{{4}}-\d\d-\d\d') THEN try_cast({part} AS DATE) END"
+    well_formed = rf"regexp_full_match({part}, '\d\d\d\d-\d\d-\d\d')"
+    return f"CASE WHEN {well_formed} THEN try_cast({part} AS DATE) END"
 
 
 def zeroed(expression: str) -> str:
@@ -35,7 +36,7 @@ def split(days: str, partition: str = "") -> str:
 
 
 def sums(x: str, y: str, over: str = "") -> str:
-    """Exact aggregates ``m``, ``sx``, ``sy``, and ``m`` times the centred ``sxx``, ``syy``, ``sxy``."""
+    """Exact sums ``m``, ``sx``, ``sy``, and ``m`` times the centred ``sxx``, ``syy``, ``sxy``."""
     return f"""
         count(*) {over} AS m, sum({x}) {over} AS sx, sum({y}) {over} AS sy,
         m * sum({x}::HUGEINT * {x}) {over} - sx * sx AS sxx,
@@ -102,7 +103,8 @@ AREA_BASELINES = f"""{AREA_LABELS},
 area_days AS ({split("area_labels", "PARTITION BY area_id")}),
 area_lines AS (
     SELECT area_id, {LINE}
-    FROM (SELECT area_id, {sums("value", "label")} FROM area_days WHERE NOT is_test GROUP BY area_id)),
+    FROM (SELECT area_id, {sums("value", "label")}
+        FROM area_days WHERE NOT is_test GROUP BY area_id)),
 area_fitted AS (
     SELECT *, intercept + slope * value AS prediction, prediction - label AS diff,
         prediction / nullif(label, 0) AS ratio
@@ -125,5 +127,6 @@ revised_series AS (
 def feature_vector(first: int | None = None) -> str:
     """The counts in a map ``bag`` of all the feature terms, or of the ``first`` ones, in order."""
     limit = f"LIMIT {first}" if first else ""
-    terms = f"SELECT list(term ORDER BY term_pos) FROM (FROM feature_terms ORDER BY term_pos {limit})"
+    kept = f"FROM feature_terms ORDER BY term_pos {limit}"
+    terms = f"SELECT list(term ORDER BY term_pos) FROM ({kept})"
     return f"[coalesce(bag[wanted], 0)::DOUBLE FOR wanted IN ({terms})]"

@@ -40,7 +40,7 @@ def compare_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each day's word volume the stored vocabulary covers; a fall calls for a rebuild."""
+    """How much of each day's word volume the stored vocabulary covers, to tell when to renew it."""
     data = Dataset(spark, folder)
     return vocabulary.daily_coverage(_daily_unigram_counts(data), data.candidate_terms)
 

@@ -4,8 +4,9 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_READERS = 32
+
 
 @dataclass(frozen=True)
 class Header:
@@ -74,10 +77,10 @@ def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataF
     Spark maps CSV fields by position, so files are grouped by header and each group is scanned
     with a schema of its own. A layout that requires ``file_name`` gets it from the scan.
     """
-    files = Files(spark)
     groups = defaultdict(list)
-    for path in paths:
-        groups[Header.of(files, path)].append(path)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for path, header in zip(paths, pool.map(partial(Header.of, Files(spark)), paths)):
+            groups[header].append(path)
     scans = [_scan(spark, group, header, layout) for header, group in groups.items()]
     shared = [name for name in layout.types if all(name in scan.columns for scan in scans)]
     return reduce(DataFrame.unionByName, [scan.selectExpr(*shared) for scan in scans])

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,7 +17,11 @@ class Files:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._codecs = None
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._settings)
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
@@ -47,11 +52,20 @@ class Files:
             paths += [e.getPath().toString() for e in entries if e.isFile() and e.getLen()]
         return [path for path in paths if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
 
+    def holds_parquet(self, folder: str) -> bool:
+        """Whether ``folder`` is a Parquet table, going by the first data file in it or below."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return False
+        entries = system.listFiles(location, True)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if name.endswith(".parquet") or ".csv" in name:
+                return name.endswith(".parquet")
+        return False
+
     def head(self, path: str) -> bytes:
         """The start of a file up to some way past its first line, decompressed if need be."""
-        if self._codecs is None:
-            factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-            self._codecs = factory(self._settings)
         system, location = self._locate(path)
         codec = self._codecs.getCodec(location)
         stream = system.open(location)

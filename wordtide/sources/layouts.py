@@ -14,7 +14,7 @@ class Layout:
 
     types: Mapping[str, str]
     required: Sequence[str]
-    aliases: Mapping[str, str] = field(default_factory=dict)
+    aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -22,17 +22,18 @@ class Layout:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
     def locate(self, header: Sequence[str], origin: str) -> dict[str, int]:
-        """The position in ``header`` of each declared column that it has."""
-        found = {self.aliases[name]: i for i, name in enumerate(header) if name in self.aliases}
-        found |= {name: i for i, name in enumerate(header) if name in self.types}
-        for name in self.required:
-            if name not in found:
-                others = [alias for alias, target in self.aliases.items() if target == name]
+        """The position in ``header`` of each declared column, under the first name that it has."""
+        positions = {}
+        for name in self.types:
+            spellings = [name, *self.aliases.get(name, ())]
+            if present := [spelling for spelling in spellings if spelling in header]:
+                positions[name] = header.index(present[0])
+            elif name in self.required:
                 raise MissingColumnError(
-                    f"{origin} has no column {' or '.join([name, *others])}; "
+                    f"{origin} has no column {' or '.join(spellings)}; "
                     f"its columns are {', '.join(header)}"
                 )
-        return {name: found[name] for name in self.types if name in found}
+        return positions
 
 
 POSTS = Layout(
@@ -46,7 +47,7 @@ POSTS = Layout(
         "received_at": "timestamp_ntz",
     },
     required=("post_date", "text"),
-    aliases={"date": "post_date"},
+    aliases={"post_date": ["date"]},
 )
 
 AREA_POSTS = replace(POSTS, required=("area_id", *POSTS.required))
@@ -61,12 +62,12 @@ UNIGRAMS = Layout(
         "received_at": "timestamp_ntz",
     },
     required=("word1", "n", "count_date"),
-    aliases={"date": "count_date"},
+    aliases={"word1": ["term"], "count_date": ["date", "day"]},
 )
 
 UNIGRAM_FILES = replace(UNIGRAMS, required=(*UNIGRAMS.required, "file_name"))
 
-_CASE_ALIASES = {"date": "report_date", "positiveIncrease": "positive_increase"}
+_CASE_ALIASES = {"report_date": ["date", "day"], "positive_increase": ["positiveIncrease", "value"]}
 
 DAILY_CASES = Layout(
     types={"report_date": "bigint", "positive_increase": "bigint"},
@@ -91,5 +92,5 @@ STOP_WORDS = Layout(types={"word": "string"}, required=("word",))
 TERM_LIST = Layout(
     types={"term": "string", "term_pos": "bigint"},
     required=("term", "term_pos"),
-    aliases={"rank": "term_pos"},
+    aliases={"term_pos": ["rank"]},
 )

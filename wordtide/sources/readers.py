@@ -1,13 +1,13 @@
 """Opening a job's inputs.
 
-An input is a DataFrame or a path. A path or glob that ends in ``.parquet`` is read as Parquet,
-and any other as headered CSV. Columns are always found by name and given their declared types.
+An input is a DataFrame or a path. A folder of Parquet files, or a path or glob that ends in
+``.parquet``, is read as Parquet, and any other as headered CSV. Columns are always found by name
+and given their declared types, so the tables that the ingest jobs store are inputs too.
 """
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DatetimeType, StringType, StructField, StructType
 
 from wordtide.cluster import broadcast_if_small
 from wordtide.functions.vectors import constant
@@ -17,9 +17,21 @@ from wordtide.sources.layouts import STOP_WORDS, Layout
 
 Source = str | DataFrame
 
+_DATE_SPELLINGS = {"string": "yyyy-MM-dd", "bigint": "yyyyMMdd"}
 
-def _is_csv(source: Source) -> bool:
-    return isinstance(source, str) and not source.rstrip("/").endswith(".parquet")
+
+def _is_csv(spark: SparkSession, source: Source) -> bool:
+    if isinstance(source, DataFrame):
+        return False
+    return not (source.endswith(".parquet") or Files(spark).holds_parquet(source))
+
+
+def _converted(field: StructField, data_type: str) -> str:
+    """SQL for a column as ``data_type``. A typed date is spelt the way that files spell it."""
+    column = f"`{field.name}`"
+    if isinstance(field.dataType, DatetimeType) and data_type in _DATE_SPELLINGS:
+        column = f"date_format({column}, '{_DATE_SPELLINGS[data_type]}')"
+    return f"CAST({column} AS {data_type})"
 
 
 def _strings(spark: SparkSession, values: list[str], name: str) -> DataFrame:
@@ -33,13 +45,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def read_input(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     """The columns of ``layout`` that ``source`` has; a missing required one is an error."""
-    if _is_csv(source):
+    if _is_csv(spark, source):
         return read_csv(spark, list_csv(spark, source), layout)
     frame = spark.read.parquet(source) if isinstance(source, str) else source
     origin = source if isinstance(source, str) else "The DataFrame"
     return frame.selectExpr(
         [
-            f"CAST(`{frame.columns[position]}` AS {layout.types[name]}) AS {name}"
+            f"{_converted(frame.schema[position], layout.types[name])} AS {name}"
             for name, position in layout.locate(frame.columns, origin).items()
         ]
     )
@@ -53,7 +65,7 @@ def read_new_files(
     Known CSV files are not even opened, so a run costs only what has newly arrived.
     """
     known = broadcast_if_small(known.select("file_name"))
-    if not _is_csv(source):
+    if not _is_csv(spark, source):
         return read_input(spark, source, layout).join(known, "file_name", "left_anti")
     offered = _strings(spark, list_csv(spark, source), "path")
     new = offered.withColumn("file_name", delivery_name("path")).join(
@@ -83,7 +95,7 @@ def read_stream(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_csv(source):
+    if not _is_csv(spark, source):
         return reader.schema(layout.schema).parquet(source)
 
     files = Files(spark)

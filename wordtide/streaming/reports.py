@@ -44,7 +44,8 @@ def _history_to_relink(linked: DatedTable, arrived: DataFrame) -> DataFrame:
         return linked.read(periods=[])
     (first_changed,) = (
         linked.read()
-        .where(f"day < DATE '{first_new}' AND (label_day IS NULL OR label_day > DATE '{first_new}')")
+        .where(f"day < DATE '{first_new}'")
+        .where(f"label_day IS NULL OR label_day > DATE '{first_new}'")
         .join(arrived.groupBy("area_id").agg(F.expr("min(day) AS earliest")), "area_id")
         .where("label_day IS NULL OR label_day > earliest")
         .selectExpr("min(day)")
@@ -54,7 +55,7 @@ def _history_to_relink(linked: DatedTable, arrived: DataFrame) -> DataFrame:
 
 
 def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
-    """Add a batch of ``(area_id, day, value)`` to the linked reports; return the changed periods."""
+    """Add a batch of ``(area_id, day, value)`` to the linked reports; return changed periods."""
 
     def relinked() -> DataFrame:
         arrived = materialize(series.select("area_id", "day", "value"))
@@ -133,7 +134,8 @@ def follow_baseline_errors(
 def examples_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
     """The table that ``follow_area_examples`` keeps."""
     schema = (
-        "area_id bigint, day date, n_rows bigint, features array<double>, value bigint, label bigint"
+        "area_id bigint, day date, n_rows bigint, "
+        "features array<double>, value bigint, label bigint"
     )
     return DatedTable(spark, f"{output}/examples", schema, period)
 
