@@ -45,7 +45,7 @@ def row_statuses(posts: DataFrame, unigrams: DataFrame) -> DataFrame:
     of_unigrams = classify_unigrams(unigrams).selectExpr(
         "'unigrams' AS source",
         "status",
-        "CASE status WHEN 'bad_date' THEN count_date WHEN 'bad_count' THEN raw_n END AS example",
+        "CASE status WHEN 'bad_date' THEN raw_date WHEN 'bad_count' THEN raw_n END AS example",
     )
     return (
         of_posts.unionByName(of_unigrams)

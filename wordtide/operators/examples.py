@@ -46,12 +46,21 @@ def text_examples(
     return days.join(vectors.select("day", "features"), "day")
 
 
+def with_area_vectors(days: DataFrame, counts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The areas' ``days`` that occur in ``post_counts``, with their ``n_posts`` and ``features``.
+
+    Both sides grow with the areas and compress well enough to look small, so neither is broadcast.
+    """
+    vectors = feature_vectors(counts, terms, AREA_DAY).withColumnRenamed("n_unlisted", "n_posts")
+    return days.join(vectors.hint("merge"), list(AREA_DAY))
+
+
 def area_examples(
     posts: DataFrame, stop_words: DataFrame, days: DataFrame, terms: Sequence[str]
 ) -> DataFrame:
     """Each area's ``days`` that have posts, with their counts and the value as ``features``."""
-    vectors = feature_vectors(post_counts(posts, stop_words, terms, AREA_DAY), terms, AREA_DAY)
-    return with_value_feature(days.join(vectors.drop("n_unlisted"), list(AREA_DAY)))
+    counts = post_counts(posts, stop_words, terms, AREA_DAY)
+    return with_value_feature(with_area_vectors(days, counts, terms).drop("n_posts"))
 
 
 def deal_steps(train: DataFrame, shards: int = SHARDS) -> DataFrame:

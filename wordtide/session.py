@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     # Splits inputs of a few megabytes over several tasks too; larger ones are not affected.
     "spark.sql.files.openCostInBytes": "512k",
+    # A stream repeats more than the default 100 generated classes with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.cluster import materialize
-from wordtide.sources.files import Files
+from wordtide.sources.files import Files, literal_path
 from wordtide.sources.readers import no_rows
 
 PERIODS = ("day", "week", "month")
@@ -47,10 +47,11 @@ class DatedTable:
 
         For rows that derive from other tables, so that a stopped call can simply be repeated.
         """
-        rows = materialize(self._by_period(rows))
-        self._overwrite_partitions(rows)
-        for period in set(periods) - set(self._periods_of(rows)):
-            if self._files.exists(self._partition(period)):
+        earlier_files = {period: self._a_file_of(period) for period in periods}
+        self._overwrite_partitions(self._by_period(rows))
+        # An overwrite passes over periods without new rows, which shows in their files staying.
+        for period, earlier in earlier_files.items():
+            if earlier and self._files.exists(earlier):
                 emptied = self._empty.drop(self._period)
                 emptied.write.mode("overwrite").parquet(self._partition(period))
 
@@ -98,7 +99,7 @@ class DatedTable:
 
     def next_change(self) -> int:
         """Finish a change that was stopped midway, if any, and return the next free number."""
-        last = self._files.last_match(f"{self._path}/_changes/*.staged")
+        last = self._files.last_match(f"{literal_path(self._path)}/_changes/*.staged")
         if last is None:
             return 0
         change = int(last.rsplit("/", 1)[-1].removesuffix(".staged"))
@@ -145,5 +146,8 @@ class DatedTable:
     def _partition(self, period: date) -> str:
         return f"{self._path}/{self._period}={period}"
 
+    def _a_file_of(self, period: date) -> str | None:
+        return self._files.last_match(f"{literal_path(self._partition(period))}/*.parquet")
+
     def _marker(self, change: int, state: str) -> str:
         return f"{self._path}/_changes/{change:012d}.{state}"

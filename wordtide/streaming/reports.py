@@ -6,18 +6,20 @@ the linked reports, and are refreshed for just the periods in which links change
 """
 
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide import defaults
-from wordtide.cluster import materialize
+from wordtide.cluster import in_parallel, materialize
 from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline
 from wordtide.operators.counts import post_counts, sum_counts
 from wordtide.operators.evaluation import accuracy
-from wordtide.operators.examples import AREA_DAY, feature_vectors
+from wordtide.operators.examples import AREA_DAY, with_area_vectors
 from wordtide.operators.series import AREA, case_series, only_labelled, with_next_report
 from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
@@ -166,17 +168,19 @@ def follow_area_examples(
         linked = _linked_table(session, output, period)
         counts = DatedTable(session, f"{output}/post_counts", count_schema, period)
 
-        new_counts = post_counts(batch, read_stop_words(session, stop_words), features, AREA_DAY)
-        recounted = counts.merge(
-            number, materialize(new_counts), lambda rows: sum_counts(rows, AREA_DAY)
-        )
-        relinked = _link(linked, case_series(batch.where("is_report"), AREA), number)
+        def add_posts() -> list[date]:
+            arrived = post_counts(batch, read_stop_words(session, stop_words), features, AREA_DAY)
+            return counts.merge(number, materialize(arrived), partial(sum_counts, by=AREA_DAY))
+
+        def add_reports() -> list[date]:
+            return _link(linked, case_series(batch.where("is_report"), AREA), number)
 
+        recounted, relinked = in_parallel(session, call, [add_posts, add_reports])
         changed = sorted({*recounted, *relinked})
-        vectors = feature_vectors(counts.read(changed), features, AREA_DAY)
-        examples = only_labelled(linked.read(changed)).join(vectors, list(AREA_DAY))
+        days = only_labelled(linked.read(changed))
+        examples = with_area_vectors(days, counts.read(changed), features)
         examples_table(session, output, period).refresh(
-            changed, examples.withColumnRenamed("n_unlisted", "n_rows")
+            changed, examples.withColumnRenamed("n_posts", "n_rows")
         )
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
