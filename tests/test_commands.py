@@ -147,6 +147,15 @@ def test_a_run_redoes_only_what_a_change_affects(spark, run, tmp_path):
     assert stages_redone(shards=2) == {"selection", "forecast"}
 
 
+def test_a_runs_lists_come_from_labelled_training_days_alone(spark, run, tmp_path):
+    texts = {-9: "unreported " * 99, 0: "fever " * 6, 1: "fever " * 9, 2: "heldout " * 99}
+    rows = [(day(number), text) for number, text in texts.items()]
+    posts = write_csv(tmp_path / "posts.csv", ["date", "text"], rows)
+    run("run-from-posts", posts=posts, output=tmp_path, cutoff=day(2), stage="selection")
+    assert read_feature_terms(spark, f"{tmp_path}/vocabulary") == ["fever"]
+    assert read_feature_terms(spark, f"{tmp_path}/selection") == ["fever"]
+
+
 def test_daily_scoring_adds_to_earlier_forecasts(spark, run, tmp_path):
     yesterday = write_cases(tmp_path / "yesterday.csv", CASES[:-1])
     run("train", cases=yesterday, output=tmp_path / "models")

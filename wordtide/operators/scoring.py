@@ -72,9 +72,12 @@ def with_f_test(moment_rows: DataFrame) -> DataFrame:
 
 
 def term_scores(counts: DataFrame, days: DataFrame) -> DataFrame:
-    """``(term, active_days, f_value, p_value)`` over ``days``; null scores for a constant term."""
+    """``(term, active_days, r2, f_value, p_value)`` over ``days``; null scores if constant.
+
+    The squared correlation ``r2`` orders terms as F does, but needs only two days.
+    """
     scores = with_f_test(term_moments(counts, days))
-    return scores.selectExpr("term", "active_days", "f_value", "p_value")
+    return scores.select("term", "active_days", r_squared().alias("r2"), "f_value", "p_value")
 
 
 def value_scores(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide import defaults
-from wordtide.cluster import materialize
+from wordtide.cluster import broadcast_if_small, materialize
 from wordtide.models import linear
 from wordtide.operators.cleaning import USABLE, classify_unigrams, skipped_rows, vocabulary_status
 from wordtide.operators.counts import keep_listed, post_counts, sum_counts, sum_listed, zero_rare
@@ -84,7 +84,7 @@ def run_from_counts(
         vocabulary = read_term_list(spark, stages.path("vocabulary"))
         counts = materialize(sum_listed(stored_counts().where(USABLE), vocabulary))
         days = labelled_days(read_input(spark, cases, DAILY_CASES))
-        publish_selection(zero_rare(counts, daily_minimum), days, folder, term_count)
+        publish_selection(zero_rare(counts, daily_minimum), days, folder, term_count, "r2")
 
     def forecast(folder: str) -> None:
         features = read_feature_terms(spark, stages.path("selection"))
@@ -119,33 +119,34 @@ def run_from_posts(
 ) -> DataFrame | None:
     """From raw posts to a forecast, in the stages counts, vocabulary, selection, forecast.
 
-    Posts are tokenized once. Vocabulary and selection see only the days before ``cutoff``, so the
-    test error is an honest one.
+    Posts are tokenized once. Vocabulary and selection see only the labelled days before ``cutoff``,
+    which are those that the models train on, so the test error is an honest one.
     """
     stages = Stages(spark, output, ("counts", *_CHAIN), stage)
 
     def stored_counts() -> DataFrame:
         return spark.read.schema(_COUNT_SCHEMA).parquet(f"{stages.path('counts')}/daily")
 
-    def training_counts() -> DataFrame:
-        return stored_counts().where(F.col("day") < cutoff)
-
     def days() -> DataFrame:
         return labelled_days(read_input(spark, cases, DAILY_CASES))
 
+    def training_days() -> DataFrame:
+        return days().where(F.col("day") < cutoff)
+
     def count(folder: str) -> None:
         rows, ignored = read_input(spark, posts, POSTS), read_stop_words(spark, stop_words)
         counts = post_counts(rows, ignored, min_length=defaults.VOCABULARY_MIN_LENGTH)
         write_table(counts, folder, "daily")
 
     def rank(folder: str) -> None:
-        totals = sum_counts(training_counts().where("term IS NOT NULL"), by=())
-        publish(most_frequent(totals, vocabulary_size), folder)
+        wanted = broadcast_if_small(training_days().select("day"))
+        counts = stored_counts().where("term IS NOT NULL").join(wanted, "day", "left_semi")
+        publish(most_frequent(sum_counts(counts, by=()), vocabulary_size), folder)
 
     def select(folder: str) -> None:
         vocabulary = read_term_list(spark, stages.path("vocabulary"))
-        counts = materialize(sum_listed(training_counts(), vocabulary))
-        publish_selection(zero_rare(counts, daily_minimum), days(), folder, term_count)
+        counts = zero_rare(materialize(sum_listed(stored_counts(), vocabulary)), daily_minimum)
+        publish_selection(counts, training_days(), folder, term_count, "r2")
 
     def forecast(folder: str) -> None:
         features = read_feature_terms(spark, stages.path("selection"))

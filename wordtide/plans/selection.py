@@ -26,18 +26,18 @@ from wordtide.sources.term_lists import read_term_list
 
 
 def publish_selection(
-    counts: DataFrame, days: DataFrame, output: str, size: int, **reports: DataFrame
+    counts: DataFrame, days: DataFrame, output: str, size: int, score: str, **reports: DataFrame
 ) -> DataFrame:
     """Score the terms of materialized ``counts`` on the ``days`` with input and publish the best.
 
-    Reports the score of every term and, unranked, of the day's own value.
+    ``score`` is the column of ``term_scores`` to rank by. Reports the scores of every term and,
+    unranked, of the day's own value.
     """
     days = days_with_input(days, counts)
-    scores = term_scores(counts, days).where("f_value IS NOT NULL").drop("active_days")
-    scores = materialize(scores)
+    scores = materialize(term_scores(counts, days).where(F.isnotnull(score)))
     reports |= {"term_scores": scores, "value_score": value_scores(days)}
     write_reports(counts.sparkSession, output, reports)
-    return publish(best_scoring(scores, "f_value", size), output)
+    return publish(best_scoring(scores, score, size), output)
 
 
 def select_terms(
@@ -61,7 +61,8 @@ def select_terms(
     tally = tally_unigrams(rows, read_term_list(spark, vocabulary))
     counts = zero_rare(usable_counts(tally), daily_minimum)
     days = labelled_days(read_input(spark, cases, DAILY_CASES))
-    return publish_selection(counts, days, output, size, skipped_rows=skipped_rows(tally))
+    skips = skipped_rows(tally)
+    return publish_selection(counts, days, output, size, "f_value", skipped_rows=skips)
 
 
 def counts_and_split_days(

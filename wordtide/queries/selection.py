@@ -14,6 +14,8 @@ from wordtide.plans import selection
 from wordtide.queries.study import START
 from wordtide.sources.dataset import Dataset
 
+_RANKING = ("rank", "term", "f_value", "p_value")
+
 
 def _inputs(data: Dataset) -> dict[str, DataFrame]:
     return {
@@ -30,7 +32,8 @@ def _candidate_counts(data: Dataset) -> DataFrame:
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the 100 vocabulary terms with the best F-test against next-day cases."""
     output = scratch_path(spark, "selection")
-    return selection.select_terms(spark, **_inputs(Dataset(spark, folder)), output=output)
+    best = selection.select_terms(spark, **_inputs(Dataset(spark, folder)), output=output)
+    return best.select(*_RANKING)
 
 
 def select_features_sampled(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def select_features_sampled(spark: SparkSession, folder: str) -> DataFrame:
         **_inputs(Dataset(spark, folder)),
         output=scratch_path(spark, "sampled-selection"),
         fraction=defaults.UNIGRAM_SAMPLE,
-    )
+    ).select(*_RANKING)
 
 
 def select_features_train_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +58,7 @@ def term_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     counts = materialize(zero_rare(sum_counts(dated_unigrams(data.unigrams))))
     days = scoring.days_with_input(labelled_days(data.daily_cases), counts)
-    return scoring.term_scores(counts, days)
+    return scoring.term_scores(counts, days).drop("r2")
 
 
 def current_value_f_score(spark: SparkSession, folder: str) -> DataFrame:
