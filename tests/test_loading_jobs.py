@@ -37,6 +37,14 @@ def test_posts_are_split_into_table_and_quarantine_once(spark, tmp_path):
     )
 
 
+def test_the_quarantine_keeps_fields_that_typing_would_lose(spark, tmp_path):
+    rows = [("1", "2020-03-01", "in place"), ("2020-03-01", "shifted by one field", "")]
+    posts = write_csv(tmp_path / "posts.csv", ["post_id", "date", "text"], rows)
+    stored = ingest.ingest_posts(spark, posts=posts, output=str(tmp_path))
+    expected = [("ok", 1, None), ("no_text", None, "2020-03-01")]
+    assert_rows(stored.select("status", "post_id", "raw_post_id"), expected)
+
+
 def test_word_counts_are_accounted_for_by_file_and_status(spark, tmp_path):
     deliver(tmp_path, "a.csv", ("NA", 3, day(0)), ("NA", "04", day(2)), ("x", "3.0", day(0)))
     deliver(tmp_path, "ignored.txt", ("x", 1, day(0)))

@@ -75,7 +75,8 @@ def test_text_examples_keep_that_day_as_zeros_and_zero_rare_terms(daily, days):
 @pytest.mark.parametrize("broadcast_bytes", [0, cluster.BROADCAST_BYTES])
 def test_a_list_too_large_to_broadcast_sums_alike(spark, daily, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
-    summed = counts.sum_listed(daily.union(daily), frame(spark, "term string", [("mask",)]))
+    carelessly_kept = frame(spark, "term string", [("mask",), (None,), ("mask",)])
+    summed = counts.sum_listed(daily.union(daily), carelessly_kept)
     expected = [(0, "mask", 10), (0, None, 8), (1, None, 10), (2, None, 14)]
     assert_rows(summed, [(day(i), term, n, 2) for i, term, n in expected])
 

@@ -3,9 +3,10 @@
 import gzip
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_rows, frame, write_csv
-from wordtide.sources import layouts, term_lists
+from wordtide.sources import csv_files, layouts, term_lists
 from wordtide.sources.readers import read_input, read_stop_words
 from wordtide.sources.tables import publish
 
@@ -37,8 +38,25 @@ def test_compressed_csv_is_read(spark, tmp_path):
     assert_rows(read_stop_words(spark, str(tmp_path)), [("the",)])
 
 
-def test_rows_are_named_after_their_file_or_folder_of_parts(spark, tmp_path):
-    for path in ("one day+.csv", "two.csv/part-0.csv", "two.csv/part-1.csv"):
+def test_very_many_files_are_verified_by_the_tasks_instead(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MIXED_HEADER_FILES", 1)
+    for value in range(3):
+        header = ["\ufeffdate", "area.name", " positiveIncrease"]
+        write_csv(tmp_path / f"{value}.csv", header, [(20200301, "x", value)])
+    cases = read_input(spark, str(tmp_path), layouts.DAILY_CASES)
+    assert_rows(cases, [(20200301, value) for value in range(3)])
+
+    write_csv(tmp_path / "swapped.csv", header[::-1], [(5, "x", 20200302)])
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_input(spark, f"{tmp_path}/*.csv", layouts.DAILY_CASES).collect()
+
+
+@pytest.mark.parametrize("mixed_header_files", [1, csv_files.MIXED_HEADER_FILES])
+def test_rows_are_named_after_their_file_or_folder_of_parts(
+    spark, tmp_path, monkeypatch, mixed_header_files
+):
+    monkeypatch.setattr(csv_files, "MIXED_HEADER_FILES", mixed_header_files)
+    for path in ("one day+.csv", "two.csv/part-0.csv", "file_name=two.csv/part-1.csv"):
         write_csv(tmp_path / path, ["word1", "n", "date"], [("a", 1, "2020-03-01")])
     rows = read_input(spark, f"{tmp_path}/*.csv", layouts.UNIGRAM_FILES)
     assert_rows(rows.select("file_name"), [("one day+.csv",), ("two.csv",), ("two.csv",)])

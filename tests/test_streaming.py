@@ -159,3 +159,12 @@ def test_streamed_forecasts_end_as_the_batch_ones(spark, tmp_path, odd_folder, o
     listed = test.features[:, :-1].sum(axis=1).astype(int)
     expected = brute.rows(test.days, test.values, listed, brute.predictions(train, test))
     assert_rows(terms.live_forecasts_table(spark, output).read(), expected)
+
+
+def test_a_batch_spreads_a_large_period_over_several_files(spark, deliver, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    posts = deliver("posts", *[(1, day(0), f"word{number}") for number in range(20_000)])
+    terms.follow_term_counts(session, posts=posts, output=output).awaitTermination()
+    assert len(terms.term_counts_table(spark, output).read().inputFiles()) > 1

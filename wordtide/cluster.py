@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, lineage cuts, broadcasts and parallel actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 PARALLEL_ACTIONS = 12
 
@@ -57,6 +60,8 @@ def is_small(frame: DataFrame) -> bool:
         if isinstance(field.dataType, StringType)
     ]
     (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
+    if size > BROADCAST_BYTES:
+        logger.info("Not broadcasting %d bytes of %s", size, ", ".join(frame.columns))
     return size <= BROADCAST_BYTES
 
 

@@ -109,7 +109,9 @@ def _joined_prediction() -> Column:
 
 def forecast_groups(examples: DataFrame, by: Sequence[str]) -> DataFrame:
     """Predict each series' test examples with one model of its own ``n_train`` earlier ones."""
-    models = fit_groups(examples.where("NOT is_test"), by)
+    # Sparse vectors shuffle into so few bytes that Spark would give all fits to a task or two.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    models = fit_groups(examples.where("NOT is_test").repartition(cores, *by), by)
     return (
         examples.where("is_test")
         .join(models, list(by))

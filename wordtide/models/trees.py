@@ -25,7 +25,6 @@ from wordtide.functions.vectors import constant
 from wordtide.operators.examples import deal_steps
 
 FULLY_GROWN = 30
-ROWS_PER_TASK = 20_000
 
 # Splits are exact in shards of up to this many rows; larger ones split at this many quantiles.
 SPLIT_POINTS = 256
@@ -45,6 +44,15 @@ def boosted_trees(trees: int = 10, max_depth: int = 3, step_size: float = 0.15)
     return GBTRegressor(maxIter=trees, maxDepth=max_depth, maxBins=SPLIT_POINTS, stepSize=step_size)
 
 
+def _task_count(n_rows: int) -> int:
+    """How many tasks share a shard: up to 16 small ones, and beyond that ever fuller ones.
+
+    Every task ships a full set of histograms for each tree level, so thin tasks would shuffle
+    more than they read.
+    """
+    return max(min(math.ceil(n_rows / 20_000), 16), math.ceil(n_rows / 500_000))
+
+
 class Member(NamedTuple):
     """A shard's model of how far a label lies from ``centre``, the shard's typical label.
 
@@ -76,7 +84,7 @@ class TreeEnsemble:
             shard, n_rows, centre = summary
             rows = (
                 train.where(f"shard = {shard}")
-                .repartition(math.ceil(n_rows / ROWS_PER_TASK), *key)
+                .repartition(_task_count(n_rows), *key)
                 .sortWithinPartitions(*key)
                 .select(
                     array_to_vector("features").alias("vector"),

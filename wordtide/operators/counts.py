@@ -38,11 +38,13 @@ def sum_listed(counts: DataFrame, terms: Terms, by: Sequence[str] = ("day",)) ->
     counts = counts.selectExpr(*by, "term", "n", "1L AS n_rows")
     sums = [F.expr("sum(n) AS n"), F.expr("sum(n_rows) AS n_rows")]
     if not isinstance(terms, DataFrame):
-        flagged = counts.withColumn("listed", F.col("term").isin(list(terms)))
-    elif is_small(listing := terms.selectExpr("term", "true AS listed")):
-        flagged = counts.join(F.broadcast(listing), "term", "left")
+        listing = list(terms)
+    elif is_small(listing := terms.select("term")):
+        listing = F.broadcast(listing)
     else:
-        flagged = counts.groupBy(*by, "term").agg(*sums).join(listing, "term", "left")
+        # The join will shuffle by term, so a very common term must be summed before it.
+        counts = counts.groupBy(*by, "term").agg(*sums)
+    flagged = counts.withColumn("listed", F.col("term").isin(listing))
     return flagged.groupBy(*by, F.expr("if(listed, term, NULL) AS term")).agg(*sums)
 
 

@@ -56,14 +56,14 @@ def side_by_side(text_list: DataFrame, count_list: DataFrame) -> DataFrame:
 
 def daily_coverage(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per day of summed counts: the listed share of its volume, and its top unlisted term."""
-    listing = broadcast_if_small(vocabulary.selectExpr("term", "true AS listed"))
+    listing = broadcast_if_small(vocabulary.select("term"))
     return (
-        counts.join(listing, "term", "left")
+        counts.withColumn("listed", F.col("term").isin(listing))
         .groupBy("day")
         .agg(
             F.expr("sum(n) AS n_all"),
             F.expr("sum(if(listed, n, 0)) AS n_listed"),
-            F.expr("count(listed) AS terms_listed"),
+            F.expr("count_if(listed) AS terms_listed"),
             F.expr("try_divide(sum(if(listed, n, 0)), sum(n)) AS coverage"),
             F.expr("min(if(listed, NULL, struct(-n AS descending, term))).term AS top_unlisted"),
         )

@@ -6,14 +6,12 @@ quarantine, whose rows keep their raw fields. A load replaces the previous one,
 again adds no rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.cleaning import USABLE, classify_posts, classify_unigrams
 from wordtide.operators.series import AREA, case_series, with_step
-from wordtide.sources.layouts import AREA_CASES, POSTS, UNIGRAM_FILES
+from wordtide.sources.layouts import AREA_CASES, RAW_POSTS, UNIGRAM_FILES
 from wordtide.sources.readers import Source, read_input
 from wordtide.sources.tables import write_table
 
@@ -22,8 +20,12 @@ class BadCountError(ValueError):
     """A strict load met a count that is not written as plain digits."""
 
 
-def _store_by_status(rows: DataFrame, path: str, raw_only: Sequence[str] = ()) -> DataFrame:
-    """Write classified rows and read them back. Only the quarantine keeps ``raw_only`` fields."""
+def _store_by_status(rows: DataFrame, path: str) -> DataFrame:
+    """Write classified rows and read them back. Only the quarantine keeps the ``raw_*`` fields.
+
+    Rebalancing gathers each day into few files, and spreads a very large day over many tasks.
+    """
+    raw_only = [name for name in rows.columns if name.startswith("raw_")]
     rows = rows.withColumns(
         {"day": F.expr(f"if({USABLE}, day, NULL)")}
         | {name: F.expr(f"if({USABLE}, NULL, {name})") for name in raw_only}
@@ -35,7 +37,7 @@ def _store_by_status(rows: DataFrame, path: str, raw_only: Sequence[str] = ()) -
 
 def ingest_posts(spark: SparkSession, *, posts: Source, output: str) -> DataFrame:
     """Load posts into ``output/posts`` with their text unchanged, and return all stored rows."""
-    rows = classify_posts(read_input(spark, posts, POSTS))
+    rows = classify_posts(read_input(spark, posts, RAW_POSTS))
     stored = _store_by_status(rows, f"{output}/posts")
     return classify_posts(stored.drop("status"))
 
@@ -50,7 +52,7 @@ def ingest_unigrams(
     rows = classify_unigrams(read_input(spark, unigrams, UNIGRAM_FILES))
     if strict and (bad := rows.where("status = 'bad_count'").first()):
         raise BadCountError(f"{bad.file_name} counts {bad.term!r} as {bad.raw_n!r}")
-    stored = _store_by_status(rows, f"{output}/unigrams", raw_only=["raw_n", "raw_date"])
+    stored = _store_by_status(rows, f"{output}/unigrams")
     return write_table(_file_account(stored), output, "file_account")
 
 

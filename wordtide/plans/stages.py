@@ -1,18 +1,21 @@
 """Remembering which stages of a run are finished, so that a stopped run can resume."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from wordtide.sources.files import Files
+from wordtide.sources.files import Files, file_listing
+
+logger = logging.getLogger(__name__)
 
 
 def fingerprint(spark: SparkSession, path: str | None) -> int | None:
     """A number that changes with the names, sizes or times of the files under a path or glob."""
     if path is None:
         return None
-    listing = spark.read.format("binaryFile").load(path)
+    listing = file_listing(spark, path)
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
@@ -47,7 +50,9 @@ class Stages:
             wanted["after"] = before["attempt"]
         marker = self._marker(name)
         if name != self._target and self._files.read_marker(marker).get("settings") == wanted:
+            logger.info("Stage %s is up to date", name)
             return
+        logger.info("Stage %s starts", name)
         self._files.write_marker(marker, {})
         work(self.path(name))
         self._files.write_marker(marker, {"settings": wanted, "attempt": uuid.uuid4().hex})

@@ -1,4 +1,8 @@
-"""Headered CSV in which quotes are doubled and a quoted field may span lines."""
+"""Headered CSV in which quotes are doubled and a quoted field may span lines.
+
+Spark maps CSV fields by position, so a scan needs to know its files' header. Either all headers are
+read ahead and files are scanned in groups of equal ones, or the tasks verify them as they read.
+"""
 
 import csv
 import re
@@ -7,9 +11,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wordtide.sources.files import Files, literal_path
 from wordtide.sources.layouts import Layout
@@ -22,7 +29,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_HEADER_READERS = 32
+# Up to this many files are opened before the scan, so that each may have a header of its own.
+MIXED_HEADER_FILES = 2000
+
+_HEADER_READERS = 16
 
 
 @dataclass(frozen=True)
@@ -30,77 +40,100 @@ class Header:
     """The first line of a file. Knowing its line end keeps line breaks inside fields intact."""
 
     names: tuple[str, ...]
-    line_end: str
+    line_end: str = "\n"
 
     @classmethod
     def of(cls, files: Files, path: str) -> "Header":
         """Read the header of one file, and nothing more of it."""
         start = files.head(path).decode("utf-8-sig", errors="replace")
         line, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r\n|\r|\n)?", start).groups()
-        return cls(tuple(name.strip() for name in next(csv.reader([line]))), line_end or "\n")
-
-    @property
-    def schema(self) -> str:
-        """One string field per column, named by its position."""
-        return ", ".join(f"field_{position} string" for position in range(len(self.names)))
-
-
-def typed(column: str, data_type: str) -> Column:
-    """A CSV field as ``data_type``, null if it is no such value. ``12.0`` counts as an integer."""
-    if data_type == "bigint":
-        return F.regexp_replace(column, r"\.0*\z", "").try_cast(data_type)
-    return F.expr(f"try_cast({column} AS {data_type})")
+        return cls(tuple(next(csv.reader([line]))), line_end or "\n")
 
 
 def delivery_name(path: str) -> Column:
     """The name that the file in column ``path`` was delivered under.
 
-    That is its own name, or its folder's if it is one part of a folder named like a CSV file.
-    Multi-line CSV cannot be split, so a very large file should be delivered as such a folder.
+    That is its own name, or ``x.csv`` if it is one part of a folder named ``x.csv`` or
+    ``file_name=x.csv``. Multi-line CSV cannot be split, so very large files should come in parts.
     """
-    own = f"substring_index({path}, '/', -1)"
-    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    return F.expr(f"if(endswith({folder}, '.csv'), {folder}, {own})")
-
-
-def list_csv(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that a path, a folder or a glob stands for; there must be at least one."""
-    paths = Files(spark).data_files(pattern)
-    if not paths:
-        raise FileNotFoundError(f"No file matches {pattern}")
-    return paths
+    own = F.substring_index(path, "/", -1)
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(folder.endswith(".csv"), F.replace(folder, F.lit("file_name="))).otherwise(own)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
-    """Read the declared columns that all of the files have, by name and typed.
+def read_csv(spark: SparkSession, patterns: Sequence[str], layout: Layout) -> DataFrame:
+    """Read the declared columns that all files under some paths or globs have, by name and typed.
 
-    Spark maps CSV fields by position, so files are grouped by header and each group is scanned
-    with a schema of its own. A layout that requires ``file_name`` gets it from the scan.
+    Beyond ``MIXED_HEADER_FILES`` files, only the first header is read ahead and a file with another
+    one fails the job. A layout that requires ``file_name`` gets it from the scan.
     """
+    files = Files(spark)
+    listing = chain.from_iterable(map(files.data_files, patterns))
+    paths = list(islice(listing, MIXED_HEADER_FILES + 1))
+    if not paths:
+        raise FileNotFoundError(f"No file matches {', '.join(patterns)}")
+    if len(paths) > MIXED_HEADER_FILES:
+        header = Header.of(files, paths[0])
+        fields = _verifying(spark.read, header).csv(list(patterns))
+        return _declared_columns(fields, header, layout, paths[0])
+
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, header in zip(paths, pool.map(partial(Header.of, Files(spark)), paths)):
+        for path, header in zip(paths, pool.map(partial(Header.of, files), paths)):
             groups[header].append(path)
-    scans = [_scan(spark, group, header, layout) for header, group in groups.items()]
-    shared = [name for name in layout.types if all(name in scan.columns for scan in scans)]
-    return reduce(DataFrame.unionByName, [scan.selectExpr(*shared) for scan in scans])
+    scans = []
+    for header, group in groups.items():
+        fields = _positional(spark.read, header).csv([literal_path(path) for path in group])
+        scans.append(_declared_columns(fields, header, layout, group[0]))
+    shared = [name for name in scans[0].columns if all(name in scan.columns for scan in scans)]
+    return reduce(DataFrame.unionByName, [scan.select(*shared) for scan in scans])
 
 
-def _unescaped(name: Column) -> Column:
-    """Undo the percent-encoding that a scan reports its paths in."""
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+def follow_csv(
+    spark: SparkSession, reader: DataStreamReader, pattern: str, layout: Layout
+) -> DataFrame:
+    """Stream files that share a header: that of the first one present, or else the declared one."""
+    files = Files(spark)
+    first = next(files.data_files(pattern), None)
+    header = Header.of(files, first) if first else Header(tuple(layout.types))
+    return _declared_columns(_verifying(reader, header).csv(pattern), header, layout, pattern)
+
+
+def _positional(reader: DataFrameReader, header: Header) -> DataFrameReader:
+    """Set up for files known to have ``header``, even one with empty or repeated names."""
+    schema = ", ".join(f"field_{position} string" for position in range(len(header.names)))
+    return reader.schema(schema).options(**DIALECT, lineSep=header.line_end)
+
 
+def _verifying(
+    reader: DataFrameReader | DataStreamReader, header: Header
+) -> DataFrameReader | DataStreamReader:
+    """Set up for files expected to have ``header``; a task fails on meeting another one."""
+    schema = StructType([StructField(name, StringType()) for name in header.names])
+    return reader.schema(schema).options(**DIALECT, lineSep=header.line_end, enforceSchema=False)
 
-def _scan(spark: SparkSession, paths: list[str], header: Header, layout: Layout) -> DataFrame:
+
+def _declared_columns(fields: DataFrame, header: Header, layout: Layout, origin: str) -> DataFrame:
     in_header = replace(layout, required=[name for name in layout.required if name != "file_name"])
-    columns = {
-        name: typed(f"field_{position}", layout.types[name])
-        for name, position in in_header.locate(header.names, paths[0]).items()
-    }
+    columns = {}
+    for name, position in in_header.locate([name.strip() for name in header.names], origin).items():
+        field = F.col(f"`{fields.columns[position]}`")
+        columns[name] = _typed(field, layout.types[name])
+        if layout.keep_raw and layout.types[name] != "string":
+            columns[f"raw_{name}"] = field
     if "file_name" in layout.required:
         columns["file_name"] = _unescaped(delivery_name("_metadata.file_path"))
-    reader = spark.read.schema(header.schema).options(**DIALECT, lineSep=header.line_end)
-    return reader.csv([literal_path(path) for path in paths]).select(
-        [column.alias(name) for name, column in columns.items()]
-    )
+    return fields.select([column.alias(name) for name, column in columns.items()])
+
+
+def _typed(field: Column, data_type: str) -> Column:
+    """A field as ``data_type``, null if it is no such value. ``12.0`` counts as an integer."""
+    if data_type == "bigint":
+        field = F.when(field.contains("."), F.regexp_replace(field, r"\.0*\z", "")).otherwise(field)
+    return field.try_cast(data_type)
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo the percent-encoding that a scan reports its paths in."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

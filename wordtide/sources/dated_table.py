@@ -1,5 +1,6 @@
 """Parquet tables that are kept current one date partition at a time."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.cluster import materialize
-from wordtide.sources.files import Files, literal_path
+from wordtide.sources.files import Files, base_name, literal_path
 from wordtide.sources.readers import no_rows
 
+logger = logging.getLogger(__name__)
+
 PERIODS = ("day", "week", "month")
 
 
@@ -92,7 +95,8 @@ class DatedTable:
             record = {"folder": f"_staging/{uuid.uuid4().hex}"}
             with self._files.working_folder(f"{self._path}/{record['folder']}") as folder:
                 self._by_period(new_rows()).write.mode("append").parquet(folder)
-                record["periods"] = [str(day) for day in self._periods_of(self._staged(record))]
+                partitions = self._files.matches(f"{literal_path(folder)}/{self._period}=*")
+                record["periods"] = [path.rsplit("=", 1)[1] for path in partitions]
                 self._files.write_marker(self._marker(change, "staged"), record)
                 self._apply(change, record)
         return [date.fromisoformat(day) for day in record["periods"]]
@@ -102,7 +106,7 @@ class DatedTable:
         last = self._files.last_match(f"{literal_path(self._path)}/_changes/*.staged")
         if last is None:
             return 0
-        change = int(last.rsplit("/", 1)[-1].removesuffix(".staged"))
+        change = int(base_name(last).removesuffix(".staged"))
         record = self._files.read_marker(last)
         if not record:
             return change
@@ -113,6 +117,9 @@ class DatedTable:
         if not self._files.exists(self._marker(change, "applied")):
             self._overwrite_partitions(self._staged(record))
             self._files.write_marker(self._marker(change, "applied"), {})
+            logger.info(
+                "Change %d rewrote %d partitions of %s", change, len(record["periods"]), self._path
+            )
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

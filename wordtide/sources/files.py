@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -43,14 +43,14 @@ class Files:
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def data_files(self, pattern: str) -> list[str]:
+    def data_files(self, pattern: str) -> Iterator[str]:
         """The visible, non-empty files that a glob matches, or that lie in folders it matches."""
         system, location = self._locate(pattern)
-        paths = []
         for match in system.globStatus(location) or ():
-            entries = system.listStatus(match.getPath()) if match.isDirectory() else [match]
-            paths += [e.getPath().toString() for e in entries if e.isFile() and e.getLen()]
-        return [path for path in paths if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
+            for entry in system.listStatus(match.getPath()) if match.isDirectory() else [match]:
+                path = entry.getPath().toString()
+                if not base_name(path).startswith(("_", ".")) and entry.isFile() and entry.getLen():
+                    yield path
 
     def holds_parquet(self, folder: str) -> bool:
         """Whether ``folder`` is a Parquet table, going by the first data file in it or below."""
@@ -115,6 +115,16 @@ class Files:
             stream.close()
 
 
+def file_listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """``(path, modificationTime, length)`` of the files under a path or glob, none of them read."""
+    return spark.read.format("binaryFile").load(pattern).drop("content")
+
+
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rsplit("/", 1)[-1]
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that a reader that expands globs takes it as it stands."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

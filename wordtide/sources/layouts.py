@@ -10,11 +10,16 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Names and types of an input's columns, the required ones, and other names they go by."""
+    """Names and types of an input's columns, the required ones, and other names they go by.
+
+    With ``keep_raw``, each CSV field that is read as a number or a time also comes as it was
+    written, in a column ``raw_<name>``.
+    """
 
     types: Mapping[str, str]
     required: Sequence[str]
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    keep_raw: bool = False
 
     @property
     def schema(self) -> str:
@@ -50,6 +55,8 @@ POSTS = Layout(
     aliases={"post_date": ["date"]},
 )
 
+RAW_POSTS = replace(POSTS, keep_raw=True)
+
 AREA_POSTS = replace(POSTS, required=("area_id", *POSTS.required))
 
 UNIGRAMS = Layout(

@@ -7,12 +7,12 @@ and given their declared types, so the tables that the ingest jobs store are inp
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DatetimeType, StringType, StructField, StructType
+from pyspark.sql.types import DatetimeType, StructField
 
 from wordtide.cluster import broadcast_if_small
 from wordtide.functions.vectors import constant
-from wordtide.sources.csv_files import DIALECT, Header, delivery_name, list_csv, read_csv, typed
-from wordtide.sources.files import Files
+from wordtide.sources.csv_files import delivery_name, follow_csv, read_csv
+from wordtide.sources.files import Files, file_listing, literal_path
 from wordtide.sources.layouts import STOP_WORDS, Layout
 
 Source = str | DataFrame
@@ -34,10 +34,6 @@ def _converted(field: StructField, data_type: str) -> str:
     return f"CAST({column} AS {data_type})"
 
 
-def _strings(spark: SparkSession, values: list[str], name: str) -> DataFrame:
-    return spark.tvf.explode(constant(values, "array<string>")).toDF(name)
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer can see is empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -46,7 +42,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def read_input(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     """The columns of ``layout`` that ``source`` has; a missing required one is an error."""
     if _is_csv(spark, source):
-        return read_csv(spark, list_csv(spark, source), layout)
+        return read_csv(spark, [source], layout)
     frame = spark.read.parquet(source) if isinstance(source, str) else source
     origin = source if isinstance(source, str) else "The DataFrame"
     return frame.selectExpr(
@@ -67,11 +63,9 @@ def read_new_files(
     known = broadcast_if_small(known.select("file_name"))
     if not _is_csv(spark, source):
         return read_input(spark, source, layout).join(known, "file_name", "left_anti")
-    offered = _strings(spark, list_csv(spark, source), "path")
-    new = offered.withColumn("file_name", delivery_name("path")).join(
-        known, "file_name", "left_anti"
-    )
-    paths = [row.path for row in new.collect()]
+    offered = file_listing(spark, source).select("path", delivery_name("path").alias("file_name"))
+    new = offered.join(known, "file_name", "left_anti")
+    paths = [literal_path(row.path) for row in new.collect()]
     return read_csv(spark, paths, layout) if paths else no_rows(spark, layout.schema)
 
 
@@ -79,7 +73,8 @@ def read_stop_words(spark: SparkSession, source: Source | None) -> DataFrame:
     """A ``word`` column from ``source``, or Spark's English stop words without one."""
     if source is not None:
         return read_input(spark, source, STOP_WORDS)
-    return _strings(spark, StopWordsRemover.loadDefaultStopWords("english"), "word")
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.tvf.explode(constant(english, "array<string>")).toDF("word")
 
 
 def read_stream(
@@ -95,21 +90,6 @@ def read_stream(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_csv(spark, source):
-        return reader.schema(layout.schema).parquet(source)
-
-    files = Files(spark)
-    present = files.data_files(source)
-    header = Header.of(files, present[0]) if present else Header(tuple(layout.types), "\n")
-    positions = layout.locate(header.names, source)
-    fields = (
-        reader.schema(StructType([StructField(name, StringType()) for name in header.names]))
-        .options(**DIALECT, lineSep=header.line_end, enforceSchema=False)
-        .csv(source)
-    )
-    return fields.select(
-        [
-            typed(f"`{header.names[position]}`", layout.types[name]).alias(name)
-            for name, position in positions.items()
-        ]
-    )
+    if _is_csv(spark, source):
+        return follow_csv(spark, reader, source, layout)
+    return reader.schema(layout.schema).parquet(source)

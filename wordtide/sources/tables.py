@@ -1,11 +1,14 @@
 """Storing results as Parquet: plain tables, and published ones that other jobs load at any time."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.cluster import in_parallel
-from wordtide.sources.files import Files, literal_path
+from wordtide.sources.files import Files, base_name, literal_path
+
+logger = logging.getLogger(__name__)
 
 _VERSION_GLOB = "v" + "[0-9]" * 10
 _PUBLISHED = "_PUBLISHED"
@@ -15,6 +18,7 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the table ``name`` in ``folder`` and return the stored rows."""
     path = f"{folder}/{name}"
     frame.write.mode("overwrite").parquet(path)
+    logger.info("Stored %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -30,7 +34,7 @@ def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFr
 def stored_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables that ``write_reports`` stored in ``folder``, by name."""
     paths = Files(spark).matches(f"{literal_path(folder)}/reports/*")
-    return {path.rsplit("/", 1)[-1]: spark.read.parquet(path) for path in paths}
+    return {base_name(path): spark.read.parquet(path) for path in paths}
 
 
 def publish(frame: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +50,7 @@ def publish(frame: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/v{int(last[-10:]) + 1 if last else 1:010d}"
     frame.write.parquet(path)
     files.write_marker(f"{path}/{_PUBLISHED}", {})
+    logger.info("Published %s", path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
