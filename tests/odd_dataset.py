@@ -57,7 +57,8 @@ def _posts(rng: random.Random) -> list[tuple]:
             written = rng.choice(_ODD_DATES) if rng.random() < 0.05 else f"{when} 23:59:59"
             area = rng.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99, None])
             post_id = rng.randrange(600)
-            rows.append((post_id, "someone", "1", area, written, text, _arrival(rng, when)))
+            account = ["ticker", "ticker", "someone", "Someone", None][post_id % 5]
+            rows.append((post_id, account, "1", area, written, text, _arrival(rng, when)))
     return _with_copies(rng, rows)
 
 

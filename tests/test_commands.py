@@ -77,6 +77,12 @@ def test_analyses_are_listed_and_stored(spark, odd_folder, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/series_gap_audit").count() == 11
 
 
+def test_an_analysis_takes_its_own_options(spark, odd_folder, tmp_path):
+    paths = [f"--dataset={odd_folder}", f"--output={tmp_path}"]
+    cli.main(["analyze", "shard_sizes", *paths, "--start=2020-08-30", "--shards=2"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/shard_sizes"), [(0, 2), (1, 2)])
+
+
 def test_ingested_tables_serve_as_inputs(spark, run, tmp_path):
     run("ingest-unigrams", output=tmp_path)
     run("examples", unigrams=tmp_path / "unigrams" / "status=ok", output=tmp_path)

@@ -23,6 +23,7 @@ STATEMENTS = {
     terms.vocabulary_from_counts: terms_sql.COUNT_VOCABULARY,
     terms.compare_vocabularies: terms_sql.BOTH_VOCABULARIES,
     terms.vocabulary_coverage: terms_sql.VOCABULARY_COVERAGE,
+    terms.emerging_terms: terms_sql.WEEKLY_RISERS,
     terms.post_tokens: terms_sql.POST_TOKENS,
     terms.post_term_counts: terms_sql.POST_BAGS,
     terms.corpus_term_counts: terms_sql.CORPUS_FREQUENCIES,
@@ -34,6 +35,8 @@ STATEMENTS = {
     quality.series_gap_audit: quality_sql.SERIES_GAPS,
     quality.row_status_audit: quality_sql.ROW_STATUSES,
     quality.day_coverage_audit: quality_sql.DAY_COVERAGE,
+    quality.arrival_delay_audit: quality_sql.ARRIVAL_DELAYS,
+    quality.term_account_concentration: quality_sql.ACCOUNT_CONCENTRATION,
     quality.point_in_time_counts: quality_sql.COUNTS_KNOWN_NEXT_DAY,
     quality.relabel_after_revisions: quality_sql.LABEL_CHANGES,
     selection.select_features: selection_sql.SELECTED_TERMS,
@@ -42,6 +45,7 @@ STATEMENTS = {
     selection.current_value_f_score: selection_sql.VALUE_SCORE,
     selection.selection_stability: selection_sql.MONTHLY_SELECTIONS,
     selection.term_lead_correlations: selection_sql.LEAD_CORRELATIONS,
+    selection.source_agreement: selection_sql.SOURCE_AGREEMENT,
     forecasts.training_examples: forecasts_sql.TRAINING_EXAMPLES,
     forecasts.text_training_examples: forecasts_sql.TEXT_EXAMPLES,
     forecasts.forecast_ar1: forecasts_sql.BASELINE_FORECAST,
@@ -57,6 +61,8 @@ STATEMENTS = {
     areas.area_lag_diagnostic: areas_sql.LAG_DIAGNOSTICS,
     areas.area_forecast_trend: areas_sql.FORECAST_TRENDS,
     areas.area_walk_forward_ar1: areas_sql.WALK_FORWARD,
+    areas.area_weekday_errors: areas_sql.WEEKDAY_ERRORS,
+    areas.area_revision_impact: areas_sql.FIRST_AND_REVISED_LINES,
     areas.area_recursive_forecast: areas_sql.RECURSIVE_FORECASTS,
     areas.area_term_selection: areas_sql.SELECTED_TERMS,
 }

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -46,6 +47,7 @@ COMMANDS: dict[str, Callable] = {
     "forecast-area-baselines": areas.forecast_area_baselines,
     "forecast-pooled-linear": areas.forecast_pooled_linear,
     "forecast-pooled-forest": areas.forecast_pooled_forest,
+    "compare-area-models": areas.compare_area_models,
     "follow-term-counts": terms.follow_term_counts,
     "follow-vocabulary": terms.follow_vocabulary,
     "follow-forecasts": terms.follow_forecasts,
@@ -75,6 +77,8 @@ OPTION_HELP = {
     "fraction": "share of the input rows to sample",
     "seed": "seed of all random draws",
     "shards": "number of ensemble members, each trained on its own days",
+    "members": "number of models, each trained on its own draw of days",
+    "days_ahead": "how many days ahead to look",
     "tree_count": "trees per forest",
     "max_depth": "deepest level of a tree",
     "penalty": "weight of the L1 penalty",
@@ -103,7 +107,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def _add_command(commands: argparse.Action, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job).replace("``", "")
     summary = description.splitlines()[0].replace("%", "%%")
-    return commands.add_parser(name, help=summary, description=description)
+    command = commands.add_parser(name, help=summary, description=description)
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            _add_option(command, parameter)
+    return command
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -111,11 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordtide", description=wordtide.__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in COMMANDS.items():
-        command = _add_command(commands, name, job)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
-        command.set_defaults(job=job)
+        _add_command(commands, name, job).set_defaults(job=job)
 
     about = "Run one of the ready-made analyses on a folder of Parquet tables."
     analyses = commands.add_parser("analyze", help=about, description=about).add_subparsers(
@@ -129,8 +133,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _store_analysis(query: Query, spark: SparkSession, *, dataset: str, output: str) -> DataFrame:
-    return write_table(query(spark, dataset), output, query.__name__)
+def _store_analysis(
+    query: Query, spark: SparkSession, *, dataset: str, output: str, **settings: object
+) -> DataFrame:
+    return write_table(query(spark, dataset, **settings), output, query.__name__)
 
 
 def _show(spark: SparkSession, result: DataFrame, output: str) -> None:
@@ -145,6 +151,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print the top of its result and reports, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(wordtide.__name__).setLevel(logging.INFO)
     spark = get_session()
     try:
         result = job(spark, **options)

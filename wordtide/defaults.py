@@ -21,8 +21,12 @@ UNIGRAM_SAMPLE = 0.05
 TRAIN_FRACTION = 0.8
 SHARDS = 4
 TREES = 50
+LASSO_PENALTY = 0.05
 SEED = 0
 
+# How far projections and the search for early warnings look.
+DAYS_AHEAD = 14
+
 # Evaluation: relative errors, in percent, that count as a hit, and bins of the ratio histogram.
 TOLERANCES = (10, 40, 50)
 HISTOGRAM_BINS = 10

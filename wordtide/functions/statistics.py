@@ -39,6 +39,17 @@ def moments(x: str, y: str, window: WindowSpec | None = None) -> list[Column]:
     ]
 
 
+def sparse_moment(x: str, y: str) -> Column:
+    """Aggregate: a centred moment column, such as ``sxy``, from rows that leave out days of zeros.
+
+    Each row must carry ``n_days``, the number of days with or without a row.
+    """
+    return F.expr(
+        f"""rint(max(n_days) * count(*) * covar_pop({x}, {y})
+            + sum(double({x})) * sum(double({y})) * (max(n_days) - count(*)) / count(*))"""
+    )
+
+
 def pearson_r() -> Column:
     """The correlation from the moment columns; null if either side is constant."""
     return F.expr(f"CASE WHEN {_DEFINED} THEN greatest(-1, least(1, sxy / sqrt(sxx * syy))) END")

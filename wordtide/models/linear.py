@@ -62,10 +62,14 @@ def fit_shards(train: DataFrame, shards: int = SHARDS) -> DataFrame:
     return fit_groups(deal_steps(train, shards), ["shard"])
 
 
+def fit(examples: DataFrame, shards: int = SHARDS) -> LinearEnsemble:
+    """The ensemble of the training days among the split examples of one series."""
+    return LinearEnsemble.of(fit_shards(examples.where("NOT is_test"), shards))
+
+
 def forecast(examples: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The test days of materialized examples, predicted by an ensemble of their training days."""
-    ensemble = LinearEnsemble.of(fit_shards(examples.where("NOT is_test"), shards))
-    return ensemble.predict(examples.where("is_test"))
+    return fit(examples, shards).predict(examples.where("is_test"))
 
 
 def save(models: DataFrame, terms: Sequence[str], folder: str) -> DataFrame:

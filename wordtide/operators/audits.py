@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.parsing import parse_compact_day
 from wordtide.operators.cleaning import (
     classify_posts,
     classify_unigrams,
     dated_posts,
     dated_unigrams,
 )
+from wordtide.operators.counts import Terms, keep_listed, sum_counts
 from wordtide.operators.series import AREA, case_series, with_next_report
+from wordtide.operators.tokens import term_occurrences
 
 
 def series_gaps(reports: DataFrame, by: Sequence[str] = AREA) -> DataFrame:
@@ -74,3 +77,50 @@ def day_coverage(posts: DataFrame, unigrams: DataFrame, reports: DataFrame) -> D
         )
         .selectExpr("*", "post_rows + unigram_rows > 0 AND NOT labelled AS lost")
     )
+
+
+def arrival_delays(posts: DataFrame, unigrams: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per ``source`` and ``delay_days``: the usable rows that came so long after their own day.
+
+    ``share_arrived`` is the share of the source's rows that were no later than that. A repeated
+    case report counts once, at its first arrival.
+    """
+    first_reports = reports.groupBy(*AREA, "report_date").agg(F.min("received_at").alias("first"))
+    sources = {
+        "posts": dated_posts(posts),
+        "unigrams": dated_unigrams(unigrams),
+        "area_cases": first_reports.select(
+            parse_compact_day("report_date").alias("day"), F.col("first").alias("received_at")
+        ),
+    }
+    delays = [
+        rows.groupBy(F.expr("datediff(date(received_at), day) AS delay_days"))
+        .agg(F.count("*").alias("n_rows"))
+        .select(F.lit(source).alias("source"), "delay_days", "n_rows")
+        for source, rows in sources.items()
+    ]
+    whole_source = Window.partitionBy("source")
+    so_far = F.sum("n_rows").over(whole_source.orderBy("delay_days"))
+    return reduce(DataFrame.unionByName, delays).withColumn(
+        "share_arrived", so_far / F.sum("n_rows").over(whole_source)
+    )
+
+
+def account_concentration(posts: DataFrame, stop_words: DataFrame, terms: Terms) -> DataFrame:
+    """Per listed term that named accounts use: how many do, and how much the busiest one weighs.
+
+    ``effective_accounts`` is the number of equally busy accounts that would be as concentrated.
+    Uses are summed by account first, so an account that wrote most posts becomes one row per term.
+    """
+    uses = term_occurrences(posts.where("user_name IS NOT NULL"), stop_words, keep=["user_name"])
+    return (
+        sum_counts(keep_listed(uses, terms), by=["user_name"])
+        .groupBy("term")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("count(*) AS n_accounts"),
+            F.expr("min(struct(-n AS descending, user_name)).user_name AS top_account"),
+            F.expr("max(n) / sum(n) AS top_share"),
+            F.expr("pow(sum(n), 2) / sum(pow(n, 2)) AS effective_accounts"),
+        )
+    )

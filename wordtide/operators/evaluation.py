@@ -1,6 +1,7 @@
 """Evaluating predictions: error figures, and the tables behind the diagnostic charts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from wordtide.functions.statistics import NOISE, correlation, rms_difference
 from wordtide.operators.series import whole_series, with_step
 
 
+def by_model(predictions: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Several models' predictions as one table, told apart by ``model``."""
+    named = [
+        frame.select(*by, F.lit(model).alias("model"), "day", "value", "label", "prediction")
+        for model, frame in predictions.items()
+    ]
+    return reduce(DataFrame.unionByName, named)
+
+
 def with_errors(predictions: DataFrame) -> DataFrame:
     """Add ``diff`` and ``ratio`` of prediction to label; the ratio is null for a label of 0."""
     return predictions.selectExpr(

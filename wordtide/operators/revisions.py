@@ -68,6 +68,18 @@ def with_current_value(newest: DataFrame) -> DataFrame:
     )
 
 
+def first_and_revised(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Two series per area, told apart by ``figures``: as ``first`` reported, and ``revised``."""
+    versions = report_versions(reports).unionByName(revision_versions(revisions))
+    return (
+        with_current_value(newest_versions(versions))
+        .withColumnsRenamed({"first_value": "first", "value": "revised"})
+        .unpivot(["area_id", "day", "reported"], ["first", "revised"], "figures", "value")
+        .where("reported OR figures = 'revised'")
+        .drop("reported")
+    )
+
+
 def label_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     """The labelled days that corrections add, remove or change, with old and new figures.
 

@@ -18,8 +18,10 @@ from wordtide.functions.statistics import (
     p_value,
     pearson_r,
     r_squared,
+    sparse_moment,
     without_noise,
 )
+from wordtide.operators.counts import merge_counts
 from wordtide.operators.ranking import best_scoring
 
 
@@ -36,9 +38,10 @@ def term_moments(
     ``days`` holds the labelled days to score over, and ``by`` names its columns that divide them
     into separate samples. A term counts as 0 on the days for which ``counts`` lacks it.
     """
-    targets = days.select(
-        *dict.fromkeys([*by, *on]), "label", *moments("label", "label", Window.partitionBy(*by))
-    ).selectExpr(*dict.fromkeys([*by, *on]), "n_days", "syy", "n_days * double(label) - sum_y AS y")
+    keys = list(dict.fromkeys([*by, *on]))
+    # The label is centred over all days, so days without the term add nothing to its products.
+    targets = days.select(*keys, "label", *moments("label", "label", Window.partitionBy(*by)))
+    targets = targets.selectExpr(*keys, "n_days", "syy", "n_days * double(label) - sum_y AS y")
     return (
         counts.where("term IS NOT NULL")
         .join(broadcast_if_small(materialize(targets)), list(on))
@@ -46,22 +49,9 @@ def term_moments(
         .agg(
             F.expr("count_if(n > 0) AS active_days"),
             F.expr("max(n_days) AS n_days"),
+            sparse_moment("n", "n").alias("sxx"),
             F.expr("max(syy) AS syy"),
-            F.expr("count(*) AS present"),
-            F.expr("sum(double(n)) AS sum_x"),
-            F.expr("sum(y) AS sum_y"),
-            F.expr("var_pop(n) AS variance"),
-            F.expr("covar_pop(n, y) AS covariance"),
-        )
-        .selectExpr(
-            *by,
-            "term",
-            "active_days",
-            "n_days",
-            """rint(n_days * present * variance
-                + sum_x * sum_x * (n_days - present) / present) AS sxx""",
-            "syy",
-            "rint(present * covariance + sum_x * sum_y / present) AS sxy",
+            F.expr("rint(count(*) * covar_pop(n, y) + sum(double(n)) * sum(y) / count(*)) AS sxy"),
         )
     )
 
@@ -141,3 +131,29 @@ def lead_correlations(counts: DataFrame, series: DataFrame, longest_lead: int) -
         .where("r IS NOT NULL AND n_days >= 3")
         .withColumns(without_noise("r"))
     )
+
+
+def agreement(in_text: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per term of two sources' daily counts: both totals, and the counts' correlation ``r``.
+
+    Only the ``n_days`` days on which both sources have input are compared. ``r`` is null if the
+    term's count is constant in either, as when one source never has it.
+    """
+    in_text, counted = materialize(in_text), materialize(counted)
+    shared = days_with_input(in_text.select("day").distinct(), counted)
+    shared = materialize(shared.withColumn("n_days", F.count("*").over(Window.partitionBy())))
+    return (
+        merge_counts({"x": in_text, "y": counted})
+        .where("term IS NOT NULL")
+        .join(broadcast_if_small(shared), "day")
+        .groupBy("term")
+        .agg(
+            F.max("n_days").alias("n_days"),
+            F.sum("x").alias("n_text"),
+            F.sum("y").alias("n_counted"),
+            sparse_moment("x", "x").alias("sxx"),
+            sparse_moment("y", "y").alias("syy"),
+            sparse_moment("x", "y").alias("sxy"),
+        )
+        .select("term", "n_days", "n_text", "n_counted", pearson_r().alias("r"))
+    )

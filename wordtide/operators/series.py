@@ -54,12 +54,16 @@ def since(days: DataFrame, start: date | None) -> DataFrame:
     return days if start is None else days.where(F.col("day") >= start)
 
 
+def label_series(series: DataFrame, by: Sequence[str] = (), start: date | None = None) -> DataFrame:
+    """The days of a series from ``start`` on that have a value and a ``label``."""
+    return only_labelled(with_next_report(since(series, start), by))
+
+
 def labelled_days(
     reports: DataFrame, by: Sequence[str] = (), start: date | None = None
 ) -> DataFrame:
     """``(by..., day, value, label, label_day)`` from raw reports."""
-    series = since(case_series(reports, by).drop("copies"), start)
-    return only_labelled(with_next_report(series, by))
+    return label_series(case_series(reports, by).drop("copies"), by, start)
 
 
 def with_step(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,13 @@
 """Building vocabularies and seeing how well they fit the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.cluster import broadcast_if_small
 from wordtide.defaults import COUNT_VOCABULARY_SIZE, TEXT_VOCABULARY_SIZE, VOCABULARY_MIN_LENGTH
 from wordtide.operators.cleaning import USABLE, classify_unigrams, vocabulary_status
 from wordtide.operators.counts import sum_counts
-from wordtide.operators.ranking import most_frequent
+from wordtide.operators.ranking import most_frequent, top_rows
 from wordtide.operators.tokens import term_occurrences
 
 
@@ -78,3 +78,21 @@ def daily_leaders(counts: DataFrame, size: int) -> DataFrame:
         .join(volumes, "day")
         .selectExpr("day", "rank", "term", "n", "try_divide(n, volume) AS share")
     )
+
+
+def weekly_risers(
+    counts: DataFrame, vocabulary: DataFrame, size: int, weeks_before: int = 4
+) -> DataFrame:
+    """Each week's ``size`` unlisted terms whose count ``n`` most exceeds their ``usual`` one.
+
+    That is their mean over the ``weeks_before`` calendar weeks before, silent ones included. Weeks
+    start on Monday, and ties go by ascending term.
+    """
+    weekly = sum_counts(counts.withColumn("week", F.trunc("day", "week")), by=["week"])
+    unlisted = weekly.join(broadcast_if_small(vocabulary.select("term")), "term", "left_anti")
+    by_week = Window.partitionBy("term").orderBy(F.unix_date("week"))
+    history = by_week.rangeBetween(-7 * weeks_before, -1)
+    usual = F.coalesce(F.sum("n").over(history), F.lit(0)) / weeks_before
+    risen = unlisted.withColumn("usual", usual).selectExpr("*", "n - usual AS rise")
+    best = top_rows(risen.where("rise > 0"), [F.desc("rise"), F.asc("term")], size, by=["week"])
+    return best.select("week", "rank", "term", "n", "usual", "rise")

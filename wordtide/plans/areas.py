@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide import defaults
 from wordtide.cluster import materialize
 from wordtide.functions.statistics import without_noise
-from wordtide.models import baseline
+from wordtide.models import baseline, linear
 from wordtide.models.least_squares import fit_large_shards
 from wordtide.models.linear import LinearEnsemble
 from wordtide.models.trees import TreeEnsemble, random_forest
-from wordtide.operators.evaluation import accuracy, with_errors, with_identity_line
+from wordtide.operators.evaluation import accuracy, by_model, with_errors, with_identity_line
 from wordtide.operators.examples import AREA_DAY, area_examples, deal_days, shard_sizes
 from wordtide.operators.series import AREA, labelled_days, split_at, split_by_fraction
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
@@ -70,6 +70,10 @@ def split_area_examples(
     return materialize(split_at(examples, cutoff))
 
 
+def _fit_pooled_linear(train: DataFrame) -> LinearEnsemble:
+    return LinearEnsemble.of(fit_large_shards(train))
+
+
 def _store_pooled(
     examples: DataFrame,
     fit: Callable[[DataFrame], LinearEnsemble | TreeEnsemble],
@@ -98,9 +102,7 @@ def forecast_pooled_linear(
 ) -> DataFrame:
     """Train one linear ensemble on the posts and cases of all areas, and forecast each area."""
     examples = split_area_examples(spark, posts, stop_words, cases, terms, cutoff, term_count)
-    return _store_pooled(
-        examples, lambda train: LinearEnsemble.of(fit_large_shards(train)), shards, output
-    )
+    return _store_pooled(examples, _fit_pooled_linear, shards, output)
 
 
 def forecast_pooled_forest(
@@ -127,3 +129,35 @@ def forecast_pooled_forest(
     return _store_pooled(
         examples, lambda train: TreeEnsemble.fit(train, learner, seed, AREA_DAY), shards, output
     )
+
+
+def compare_area_models(
+    spark: SparkSession,
+    *,
+    posts: Source,
+    cases: Source,
+    terms: Source,
+    output: str,
+    cutoff: date,
+    stop_words: Source | None = None,
+    term_count: int = defaults.TEXT_FEATURE_COUNT,
+    shards: int = defaults.SHARDS,
+) -> DataFrame:
+    """Score four models on the same test days of every area, and store all their predictions.
+
+    ``repeat`` predicts today's figure again, ``ar1`` is the area's baseline, ``own`` its linear
+    model of posts and cases, and ``pooled`` the linear ensemble of all areas. An area without
+    training days has only the first and the last.
+    """
+    examples = split_area_examples(spark, posts, stop_words, cases, terms, cutoff, term_count)
+    test = examples.where("is_test")
+    pooled = _fit_pooled_linear(deal_days(examples.where("NOT is_test"), shards))
+    predictions = {
+        "repeat": test.selectExpr("*", "double(value) AS prediction"),
+        "ar1": baseline.forecast(examples, AREA),
+        "own": linear.forecast_groups(examples, AREA),
+        "pooled": pooled.predict(test),
+    }
+    stored = write_table(by_model(predictions, AREA), output, "predictions")
+    write_reports(spark, output, {"accuracy": accuracy(stored, ["model"])})
+    return write_table(accuracy(stored, [*AREA, "model"]), output, "area_accuracy")

@@ -1,8 +1,7 @@
 """Jobs that forecast one national series and test the forecast on its latest days."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from wordtide.cluster import materialize
 from wordtide.models import baseline, linear, trees
 from wordtide.operators.cleaning import skipped_rows
 from wordtide.operators.counts import post_counts, tally_unigrams, usable_counts
-from wordtide.operators.evaluation import accuracy, hit_rates, lag_diagnostic
+from wordtide.operators.evaluation import accuracy, by_model, hit_rates, lag_diagnostic
 from wordtide.operators.examples import count_examples, text_examples
 from wordtide.operators.sampling import sample_rows
 from wordtide.operators.series import labelled_days, split_at, split_by_fraction, with_step
@@ -106,15 +105,6 @@ def forecast_forest(
     return store_forecast(examples, predictions, output, shards, skipped_rows=skips)
 
 
-def by_model(predictions: Mapping[str, DataFrame]) -> DataFrame:
-    """Several models' predictions as one table, told apart by ``model``."""
-    named = [
-        frame.selectExpr(f"'{model}' AS model", "day", "value", "label", "prediction")
-        for model, frame in predictions.items()
-    ]
-    return reduce(DataFrame.unionByName, named)
-
-
 def compare_models(
     spark: SparkSession,
     *,

@@ -110,7 +110,7 @@ def select_terms_by_lasso(
     output: str,
     start: date | None = None,
     train_fraction: float = defaults.TRAIN_FRACTION,
-    penalty: float = 0.05,
+    penalty: float = defaults.LASSO_PENALTY,
     daily_minimum: int = defaults.DAILY_MINIMUM,
 ) -> DataFrame:
     """Publish the terms that an L1-penalised regression keeps, heaviest first.

@@ -1,6 +1,7 @@
 """Ready-made analyses of a dataset folder, each a function of ``(spark, folder)``.
 
-They fix the parameters of the 2020 study (see ``study``) and return one table. Those that run a
-whole job store its output in the session's shared scratch folder. Each ``*_sql`` module states the
-same results in DuckDB's SQL, as an independent check.
+Each returns one table. Its keyword parameters, such as the first day to use, all have defaults and
+are options of ``python -m wordtide analyze``. Those that run a whole job store its output in the
+session's shared scratch folder. Each ``*_sql`` module states the results for the default
+parameters in DuckDB's SQL, as an independent check.
 """

@@ -1,35 +1,44 @@
 """The same methods applied to the series of every reporting area."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordtide import defaults
 from wordtide.cluster import materialize, scratch_path
 from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline, linear
-from wordtide.operators import evaluation, scoring, sketches
+from wordtide.operators import evaluation, revisions, scoring, sketches
 from wordtide.operators.counts import post_occurrences, sum_listed
 from wordtide.operators.examples import AREA_DAY
-from wordtide.operators.series import AREA, case_series, labelled_days, split_by_fraction
+from wordtide.operators.series import (
+    AREA,
+    case_series,
+    label_series,
+    labelled_days,
+    split_by_fraction,
+)
 from wordtide.plans import areas
 from wordtide.queries.study import POSTS_CUTOFF, START
 from wordtide.sources.dataset import Dataset
 
 
-def _split_days(spark: SparkSession, folder: str) -> DataFrame:
-    return split_by_fraction(labelled_days(Dataset(spark, folder).area_cases, AREA, START), by=AREA)
+def _split_days(data: Dataset, start: date) -> DataFrame:
+    return split_by_fraction(labelled_days(data.area_cases, AREA, start), by=AREA)
 
 
-def _baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return baseline.forecast(_split_days(spark, folder), AREA)
+def _baseline_predictions(data: Dataset, start: date) -> DataFrame:
+    return baseline.forecast(_split_days(data, start), AREA)
 
 
-def _text_inputs(spark: SparkSession, folder: str) -> dict:
-    data = Dataset(spark, folder)
+def _text_inputs(data: Dataset, cutoff: date) -> dict:
     return {
         "posts": data.posts,
         "stop_words": data.stop_words,
         "cases": data.area_cases,
         "terms": data.feature_terms,
-        "cutoff": POSTS_CUTOFF,
+        "cutoff": cutoff,
     }
 
 
@@ -38,9 +47,9 @@ def area_next_day_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_days(Dataset(spark, folder).area_cases, AREA)
 
 
-def area_split_summary(spark: SparkSession, folder: str) -> DataFrame:
+def area_split_summary(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Each area's 80:20 split by date, with label statistics as a yardstick for its errors."""
-    summary = evaluation.split_summary(_split_days(spark, folder), AREA)
+    summary = evaluation.split_summary(_split_days(Dataset(spark, folder), start), AREA)
     return summary.withColumns(without_noise("test_mean", "test_sd", "all_mean", "all_sd"))
 
 
@@ -50,95 +59,146 @@ def current_value_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumns(without_noise("f_value"))
 
 
-def area_ar1_fit(spark: SparkSession, folder: str) -> DataFrame:
+def area_ar1_fit(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Publish one baseline line per area."""
     cases, output = Dataset(spark, folder).area_cases, scratch_path(spark, "area-lines")
-    return areas.fit_area_baselines(spark, cases=cases, output=output, start=START).drop("cutoff")
+    return areas.fit_area_baselines(spark, cases=cases, output=output, start=start).drop("cutoff")
 
 
-def area_ar1_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def area_ar1_forecast(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Store the baseline's prediction and error for every area's test days."""
     cases, output = Dataset(spark, folder).area_cases, scratch_path(spark, "area-baselines")
-    return areas.forecast_area_baselines(spark, cases=cases, output=output, start=START)
+    return areas.forecast_area_baselines(spark, cases=cases, output=output, start=start)
 
 
-def area_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def area_forecast_accuracy(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Each area's baseline RMSE, and its predictions within 10%, 40% and 50% of the truth."""
     return (
-        evaluation.accuracy(_baseline_predictions(spark, folder), AREA)
+        evaluation.accuracy(_baseline_predictions(Dataset(spark, folder), start), AREA)
         .withColumns(without_noise("rmse"))
-        .selectExpr("area_id", "n_test", "rmse", "within_10", "within_40", "within_50")
+        .select("area_id", "n_test", "rmse", "within_10", "within_40", "within_50")
     )
 
 
-def area_ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def area_ratio_histogram(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The ten-bin histogram of predicted-to-actual ratios for each area's baseline."""
-    histogram = evaluation.ratio_histogram(_baseline_predictions(spark, folder), AREA)
-    return histogram.withColumns(without_noise("lo", "hi"))
+    predictions = _baseline_predictions(Dataset(spark, folder), start)
+    return evaluation.ratio_histogram(predictions, AREA).withColumns(without_noise("lo", "hi"))
 
 
-def area_lag_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
+def area_lag_diagnostic(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Whether each area's baseline only repeats today's figure, and whether it beats doing so."""
     figures = ("to_today", "to_tomorrow", "naive_rmse", "r_actual")
-    lags = evaluation.lag_diagnostic(_baseline_predictions(spark, folder), AREA)
-    return lags.withColumns(without_noise(*figures)).selectExpr("area_id", *figures, "lagging")
+    lags = evaluation.lag_diagnostic(_baseline_predictions(Dataset(spark, folder), start), AREA)
+    return lags.withColumns(without_noise(*figures)).select("area_id", *figures, "lagging")
 
 
-def area_forecast_trend(spark: SparkSession, folder: str) -> DataFrame:
+def area_forecast_trend(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Actual and predicted cases by position in each area's test period."""
-    trend = evaluation.trend(_baseline_predictions(spark, folder), AREA)
+    trend = evaluation.trend(_baseline_predictions(Dataset(spark, folder), start), AREA)
     return trend.withColumns(without_noise("cases"))
 
 
-def approx_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Per day, how the ratios of predicted to actual cases spread across the areas' baselines."""
-    errors = evaluation.with_errors(_baseline_predictions(spark, folder))
+    errors = evaluation.with_errors(_baseline_predictions(Dataset(spark, folder), start))
     spread = sketches.percentiles(errors, "ratio", percents=(10, 50, 90), by=["day"])
     return spread.withColumnRenamed("n", "n_areas")
 
 
-def area_walk_forward_ar1(spark: SparkSession, folder: str) -> DataFrame:
+def area_walk_forward_ar1(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Every area's baseline refitted before each day, on only what came earlier."""
-    days = labelled_days(Dataset(spark, folder).area_cases, AREA, START)
+    days = labelled_days(Dataset(spark, folder).area_cases, AREA, start)
     return (
         baseline.walk_forward(days, AREA)
         .withColumns(without_noise("prediction"))
-        .selectExpr("area_id", "day", "n_train", "value", "label", "prediction")
+        .select("area_id", "day", "n_train", "value", "label", "prediction")
+    )
+
+
+def area_weekday_errors(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
+    """The error of each area's daily refitted baseline, by the weekday that it predicts.
+
+    Monday is 1. A bias on particular weekdays shows a reporting rhythm that the line cannot see.
+    """
+    days = labelled_days(Dataset(spark, folder).area_cases, AREA, start)
+    predicted = baseline.walk_forward(days, AREA).withColumn("weekday", F.weekday("label_day") + 1)
+    return (
+        evaluation.accuracy(predicted, by=["area_id", "weekday"])
+        .withColumns(without_noise("bias", "rmse"))
+        .select("area_id", "weekday", "n_test", "label_mean", "bias", "rmse")
     )
 
 
-def area_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each area's baseline run on for fourteen days past its last figure."""
+def area_revision_impact(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
+    """Each area's baseline line on its ``first`` figures and on its ``revised`` ones.
+
+    Where the two differ much, corrections have made the stored model stale.
+    """
+    data, by = Dataset(spark, folder), ["area_id", "figures"]
+    series = revisions.first_and_revised(data.area_cases, data.case_revisions)
+    days = split_by_fraction(label_series(series, by, start), by=by)
+    lines = baseline.fit(days, by).drop("cutoff")
+    return lines.withColumns(without_noise("slope", "intercept", "train_rmse"))
+
+
+def area_recursive_forecast(
+    spark: SparkSession, folder: str, *, start: date = START, days_ahead: int = defaults.DAYS_AHEAD
+) -> DataFrame:
+    """Each area's baseline run on past its last figure, fed with its own forecasts."""
     series = case_series(Dataset(spark, folder).area_cases, AREA)
-    projected = baseline.project(series, horizons=14, by=AREA, start=START)
+    projected = baseline.project(series, horizons=days_ahead, by=AREA, start=start)
     return projected.withColumns(without_noise("prediction"))
 
 
-def area_term_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Per area, the 100 vocabulary terms in its own posts that best predict its next-day cases."""
+def area_term_selection(
+    spark: SparkSession, folder: str, *, size: int = defaults.SELECTION_SIZE
+) -> DataFrame:
+    """Per area, the vocabulary terms in its own posts that best predict its next-day cases."""
     data = Dataset(spark, folder)
     occurrences = post_occurrences(data.posts, data.stop_words, AREA_DAY)
     counts = materialize(sum_listed(occurrences, data.candidate_terms, AREA_DAY).drop("n_rows"))
-    return scoring.best_terms_per_series(counts, labelled_days(data.area_cases, AREA), AREA)
+    return scoring.best_terms_per_series(counts, labelled_days(data.area_cases, AREA), AREA, size)
 
 
-def area_text_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def area_text_forecast(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """Each area's test days, predicted by a linear model of its own posts and cases."""
-    examples = areas.split_area_examples(spark, **_text_inputs(spark, folder))
+    examples = areas.split_area_examples(spark, **_text_inputs(Dataset(spark, folder), cutoff))
     return (
         linear.forecast_groups(examples, AREA)
         .withColumns(without_noise("prediction"))
-        .selectExpr("area_id", "day", "n_train", "label", "prediction")
+        .select("area_id", "day", "n_train", "label", "prediction")
     )
 
 
-def pooled_area_linear(spark: SparkSession, folder: str) -> DataFrame:
+def pooled_area_linear(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """All areas' test days, predicted by one linear ensemble of all their training days."""
+    inputs = _text_inputs(Dataset(spark, folder), cutoff)
     output = scratch_path(spark, "pooled-linear")
-    return areas.forecast_pooled_linear(spark, **_text_inputs(spark, folder), output=output)
+    return areas.forecast_pooled_linear(spark, **inputs, output=output)
 
 
-def pooled_area_forest(spark: SparkSession, folder: str) -> DataFrame:
+def pooled_area_forest(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF, seed: int = defaults.SEED
+) -> DataFrame:
     """All areas' test days, predicted by one forest ensemble of all their training days."""
+    inputs = _text_inputs(Dataset(spark, folder), cutoff)
     output = scratch_path(spark, "pooled-forest")
-    return areas.forecast_pooled_forest(spark, **_text_inputs(spark, folder), output=output)
+    return areas.forecast_pooled_forest(spark, **inputs, output=output, seed=seed)
+
+
+def area_model_comparison(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
+    """Each area's test error with and without text, to see where its posts help the forecast."""
+    inputs = _text_inputs(Dataset(spark, folder), cutoff)
+    output = scratch_path(spark, "area-comparison")
+    return (
+        areas.compare_area_models(spark, **inputs, output=output)
+        .withColumns(without_noise("bias", "rmse"))
+        .select("area_id", "model", "n_test", "bias", "rmse")
+    )

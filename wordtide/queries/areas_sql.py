@@ -6,7 +6,10 @@ from wordtide.queries.shared_sql import (
     F_VALUE,
     LINE,
     P_VALUE,
+    REVISED_SERIES,
     TOKENS,
+    labelled,
+    split,
     sums,
     zeroed,
 )
@@ -92,6 +95,26 @@ histories AS (
 SELECT area_id, day, m AS n_train, value, label, {zeroed("intercept + slope * value")} AS prediction
 FROM (SELECT *, {LINE} FROM histories WHERE m > 0)"""
 
+WEEKDAY_ERRORS = f"""
+WITH {AREA_LABELS}
+SELECT area_id, isodow(label_day)::INT AS weekday, count(*) AS n_test, avg(label) AS label_mean,
+    {zeroed("avg(prediction - label)")} AS bias, {_rms("prediction - label")} AS rmse
+FROM ({WALK_FORWARD}) JOIN area_labels USING (area_id, day, label) GROUP BY area_id, weekday"""
+
+FIRST_AND_REVISED_LINES = f"""
+WITH {REVISED_SERIES},
+both_series AS (
+    SELECT area_id, 'first' AS figures, day, value FROM area_series
+    UNION ALL SELECT area_id, 'revised', day, value FROM revised_series),
+both_labels AS ({labelled("both_series", "PARTITION BY area_id, figures")}),
+train AS (FROM ({split("both_labels", "PARTITION BY area_id, figures")}) WHERE NOT is_test),
+lines AS (
+    SELECT area_id, figures, {LINE}
+    FROM (SELECT area_id, figures, {sums("value", "label")} FROM train GROUP BY area_id, figures))
+SELECT area_id, figures, count(*) AS n_train, {zeroed("slope")} AS slope,
+    {zeroed("intercept")} AS intercept, {_rms("intercept + slope * value - label")} AS train_rmse
+FROM train JOIN lines USING (area_id, figures) GROUP BY area_id, figures, slope, intercept"""
+
 RECURSIVE_FORECASTS = f"""
 WITH RECURSIVE {AREA_BASELINES},
 full_lines AS (

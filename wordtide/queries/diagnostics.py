@@ -1,40 +1,51 @@
 """The reports on the national linear forecast, one at a time and without storing anything."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide import defaults
 from wordtide.models import linear
 from wordtide.operators import evaluation, examples
-from wordtide.queries.study import split_examples
+from wordtide.queries.study import START, split_examples
 from wordtide.sources.dataset import Dataset
 
 
-def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+def _test_predictions(data: Dataset, start: date) -> DataFrame:
+    return linear.forecast(split_examples(data, start))
+
+
+def split_summary(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Cutoff and sizes of the 80:20 split, with label statistics as a yardstick for errors."""
-    return evaluation.split_summary(split_examples(Dataset(spark, folder))).where("n_test > 0")
+    summary = evaluation.split_summary(split_examples(Dataset(spark, folder), start))
+    return summary.where("n_test > 0")
 
 
-def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def shard_sizes(
+    spark: SparkSession, folder: str, *, start: date = START, shards: int = defaults.SHARDS
+) -> DataFrame:
     """How many training days each ensemble member learns from."""
-    train = split_examples(Dataset(spark, folder)).where("NOT is_test")
-    return examples.shard_sizes(examples.deal_steps(train))
+    train = split_examples(Dataset(spark, folder), start).where("NOT is_test")
+    return examples.shard_sizes(examples.deal_steps(train, shards))
 
 
-def lag_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
+def lag_diagnostic(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Today's cases against the real and the predicted next figure, to see if it merely repeats."""
-    predictions = linear.forecast(split_examples(Dataset(spark, folder)))
-    return predictions.selectExpr("day", "value", "label", "prediction")
+    predictions = _test_predictions(Dataset(spark, folder), start)
+    return predictions.select("day", "value", "label", "prediction")
 
 
-def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+def predicted_vs_actual(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Predicted against actual cases, with the ends of the line on which they would be equal."""
-    return evaluation.with_identity_line(lag_diagnostic(spark, folder).drop("value"))
+    predictions = _test_predictions(Dataset(spark, folder), start)
+    return evaluation.with_identity_line(predictions.select("day", "label", "prediction"))
 
 
-def ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def ratio_histogram(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The ten-bin histogram of the ratios of predicted to actual cases."""
-    return evaluation.ratio_histogram(lag_diagnostic(spark, folder))
+    return evaluation.ratio_histogram(_test_predictions(Dataset(spark, folder), start))
 
 
-def forecast_trend(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_trend(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Actual and predicted cases by position in the test period."""
-    return evaluation.trend(lag_diagnostic(spark, folder))
+    return evaluation.trend(_test_predictions(Dataset(spark, folder), start))

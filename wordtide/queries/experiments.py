@@ -1,116 +1,162 @@
 """A closer look at the national models: their members, settings, weaknesses and alternatives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import defaults
-from wordtide.cluster import materialize
+from wordtide.cluster import in_parallel, materialize
 from wordtide.models import baseline, linear, ridge, trees
 from wordtide.operators import evaluation
-from wordtide.operators.counts import sum_listed, zero_rare
-from wordtide.operators.examples import text_examples, with_value_feature
+from wordtide.operators.cleaning import dated_unigrams
+from wordtide.operators.counts import counts_known_next_day, keep_listed, sum_listed, zero_rare
+from wordtide.operators.examples import count_examples, text_examples, with_value_feature
 from wordtide.operators.ranking import best_scoring
 from wordtide.operators.scoring import term_scores
-from wordtide.plans.forecast import by_model
+from wordtide.operators.series import labelled_days, split_by_fraction
 from wordtide.plans.selection import counts_and_split_days
 from wordtide.queries.study import START, split_examples
 from wordtide.sources.dataset import Dataset
 from wordtide.sources.term_lists import read_feature_terms
 
 
-def _linear_and_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    examples = split_examples(Dataset(spark, folder))
-    return by_model({"linear": linear.forecast(examples), "ar1": baseline.forecast(examples)})
+def _linear_and_baseline(data: Dataset, start: date) -> DataFrame:
+    examples = split_examples(data, start)
+    predictions = {"linear": linear.forecast(examples), "ar1": baseline.forecast(examples)}
+    return evaluation.by_model(predictions)
+
 
+def _vocabulary_counts_and_days(data: Dataset, start: date) -> tuple[DataFrame, DataFrame]:
+    return counts_and_split_days(
+        data.spark, data.unigrams, data.daily_cases, data.candidate_terms, start
+    )
 
-def ensemble_member_predictions(spark: SparkSession, folder: str) -> DataFrame:
+
+def ensemble_member_predictions(
+    spark: SparkSession, folder: str, *, start: date = START, shards: int = defaults.SHARDS
+) -> DataFrame:
     """Every linear member's prediction for every test day, to show how far they disagree."""
-    examples = split_examples(Dataset(spark, folder))
-    ensemble = linear.LinearEnsemble.of(linear.fit_shards(examples.where("NOT is_test")))
+    examples = split_examples(Dataset(spark, folder), start)
+    ensemble = linear.fit(examples, shards)
     members = linear.member_spread(ensemble.predict_each(examples.where("is_test")))
-    return members.selectExpr("day", "shard", "label", "member_prediction", "prediction", "spread")
+    return members.select("day", "shard", "label", "member_prediction", "prediction", "spread")
 
 
-def forecast_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_hit_rates(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """How often the linear ensemble and the baseline come within 10%, 40% and 50% of the truth."""
-    return evaluation.hit_rates(_linear_and_baseline(spark, folder), by=["model"])
+    return evaluation.hit_rates(_linear_and_baseline(Dataset(spark, folder), start), by=["model"])
 
 
-def forecast_lag_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_lag_diagnostic(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Whether the linear ensemble and the baseline follow tomorrow's cases or only today's."""
-    lags = evaluation.lag_diagnostic(_linear_and_baseline(spark, folder), by=["model"])
-    return lags.selectExpr("model", "r_today", "r_tomorrow", "r_actual")
+    predictions = _linear_and_baseline(Dataset(spark, folder), start)
+    lags = evaluation.lag_diagnostic(predictions, by=["model"])
+    return lags.select("model", "r_today", "r_tomorrow", "r_actual")
 
 
-def ensemble_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_size_sweep(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The linear ensemble's test error for several numbers of shards and of terms."""
-    examples = split_examples(Dataset(spark, folder))
+    examples = split_examples(Dataset(spark, folder), start)
     return linear.sweep(examples, shard_counts=(1, 2, 4, 8), term_counts=(10, 25, 50, 100))
 
 
-def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, folder: str, *, start: date = START, shards: int = defaults.SHARDS
+) -> DataFrame:
     """The linear ensemble as it would be used: refitted on all earlier days for each forecast."""
-    return linear.backtest(split_examples(Dataset(spark, folder)))
+    return linear.backtest(split_examples(Dataset(spark, folder), start), shards)
 
 
-def selection_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The linear ensemble's test error with terms selected on all days, and on training days only.
+def point_in_time_forecast(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
+    """Each test day's linear forecast from the counts received by the next day, and from all.
 
-    The gap shows how much a selection that has seen the test days flatters the forecast.
+    A test on final counts flatters the forecast, because in use the late files are not there yet.
     """
     data = Dataset(spark, folder)
-    counts, days = counts_and_split_days(
-        spark, data.unigrams, data.daily_cases, data.candidate_terms, START
+    terms = read_feature_terms(spark, data.feature_terms)
+    counts = materialize(counts_known_next_day(keep_listed(dated_unigrams(data.unigrams), terms)))
+    days = labelled_days(data.daily_cases, start=start)
+    final, on_time = (
+        count_examples(counts.withColumnRenamed(column, "n"), days, terms)
+        for column in ("n_final", "n_known")
+    )
+    examples = materialize(split_by_fraction(final))
+    ensemble = linear.fit(examples)
+    return (
+        ensemble.predict(examples.where("is_test"))
+        .select("day", "label", "prediction")
+        .join(ensemble.predict(on_time).selectExpr("day", "prediction AS on_time"), "day")
+        .selectExpr("*", "on_time - prediction AS shift")
     )
 
+
+def selection_leakage_report(
+    spark: SparkSession, folder: str, *, start: date = START, size: int = defaults.SELECTION_SIZE
+) -> DataFrame:
+    """The linear ensemble's test error with terms selected on all days, and on training days only.
+
+    The gap shows how much a selection that has seen the test days flatters the forecast.
+    """
+    counts, days = _vocabulary_counts_and_days(Dataset(spark, folder), start)
+
     def forecast_with_terms_from(scored_days: DataFrame) -> DataFrame:
         scores = term_scores(zero_rare(counts), scored_days)
-        terms = read_feature_terms(spark, best_scoring(scores, "f_value", defaults.SELECTION_SIZE))
+        terms = read_feature_terms(spark, best_scoring(scores, "f_value", size))
         examples = text_examples(sum_listed(counts, terms), days, terms, daily_minimum=0)
         return linear.forecast(materialize(with_value_feature(examples)))
 
     samples = {"all_days": days, "training_days": days.where("NOT is_test")}
-    predictions = by_model({name: forecast_with_terms_from(own) for name, own in samples.items()})
-    return evaluation.accuracy(predictions, by=["model"]).selectExpr(
-        "model AS selected_on", "n_test", "bias", "rmse"
-    )
-
-
-def forecast_bootstrap_bagging(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean and central range of 50 linear models, each fitted to resampled training days."""
-    examples = split_examples(Dataset(spark, folder))
-    predictions = linear.bagged_forecast(examples, members=50, trimmed=2)
-    return predictions.selectExpr("day", "label", "prediction", "lo", "hi")
-
-
-def forecast_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    forecasts = in_parallel(spark, forecast_with_terms_from, samples.values())
+    errors = evaluation.accuracy(evaluation.by_model(dict(zip(samples, forecasts))), by=["model"])
+    return errors.selectExpr("model AS selected_on", "n_test", "bias", "rmse")
+
+
+def forecast_bootstrap_bagging(
+    spark: SparkSession,
+    folder: str,
+    *,
+    start: date = START,
+    members: int = 50,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """The mean of linear models fitted to resampled training days, and their central 90% range."""
+    examples = split_examples(Dataset(spark, folder), start)
+    predictions = linear.bagged_forecast(examples, members, trimmed=members // 20, seed=seed)
+    return predictions.select("day", "label", "prediction", "lo", "hi")
+
+
+def forecast_ridge(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Forecasts from the whole vocabulary, with a penalty in place of term selection."""
-    data = Dataset(spark, folder)
-    counts, days = counts_and_split_days(
-        spark, data.unigrams, data.daily_cases, data.candidate_terms, START
-    )
+    counts, days = _vocabulary_counts_and_days(Dataset(spark, folder), start)
     predictions = ridge.forecast(counts, days, penalties=(10, 100, 1000))
     return predictions.selectExpr("int(penalty) AS penalty", "day", "label", "prediction")
 
 
-def forecast_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_boosted_trees(
+    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+) -> DataFrame:
     """The ensemble with gradient-boosted trees as its members, on training and test days."""
-    examples = split_examples(Dataset(spark, folder))
-    predictions = trees.fit_shards(examples, trees.boosted_trees()).predict(examples)
-    return predictions.selectExpr("day", "is_test", "value", "label", "prediction")
+    examples = split_examples(Dataset(spark, folder), start)
+    predictions = trees.fit_shards(examples, trees.boosted_trees(), seed=seed).predict(examples)
+    return predictions.select("day", "is_test", "value", "label", "prediction")
 
 
-def forest_term_importance(spark: SparkSession, folder: str) -> DataFrame:
+def forest_term_importance(
+    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+) -> DataFrame:
     """Which words the forest ensemble relies on, beside today's cases."""
     data = Dataset(spark, folder)
-    forests = trees.fit_shards(split_examples(data), trees.random_forest())
+    forests = trees.fit_shards(split_examples(data, start), trees.random_forest(), seed=seed)
     return forests.importances(spark, read_feature_terms(spark, data.feature_terms))
 
 
-def forest_extrapolation_report(spark: SparkSession, folder: str) -> DataFrame:
+def forest_extrapolation_report(
+    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+) -> DataFrame:
     """The forests' error on test days above, within and below the range that they trained on."""
-    examples = split_examples(Dataset(spark, folder))
+    examples = split_examples(Dataset(spark, folder), start)
     test = evaluation.with_label_band(examples).where("is_test")
-    predictions = trees.fit_shards(examples, trees.random_forest()).predict(test)
+    predictions = trees.fit_shards(examples, trees.random_forest(), seed=seed).predict(test)
     return evaluation.accuracy(predictions, by=["band", "train_lo", "train_hi"]).selectExpr(
         "band", "n_test AS n_days", "train_lo", "train_hi", "label_mean", "prediction_mean", "rmse"
     )

@@ -1,5 +1,7 @@
 """Forecasts of the national series, each made by a whole job."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _FORECAST = ("day", "value", "label", "prediction", "diff", "ratio", "n_train",
 _TEXT_FORECAST = ("day", "label", "prediction", "ratio", "rmse")
 
 
-def _count_job(spark: SparkSession, folder: str, name: str) -> dict:
+def _count_job(spark: SparkSession, folder: str, name: str, start: date) -> dict:
     """The arguments of a job that learns from the word counts of the feature terms."""
     data = Dataset(spark, folder)
     return {
@@ -25,11 +27,11 @@ def _count_job(spark: SparkSession, folder: str, name: str) -> dict:
         "cases": data.daily_cases,
         "terms": data.feature_terms,
         "output": scratch_path(spark, name),
-        "start": START,
+        "start": start,
     }
 
 
-def _text_job(spark: SparkSession, folder: str, name: str) -> dict:
+def _text_job(spark: SparkSession, folder: str, name: str, cutoff: date) -> dict:
     """The arguments of a job that learns from the feature terms in raw posts."""
     data = Dataset(spark, folder)
     return {
@@ -38,23 +40,25 @@ def _text_job(spark: SparkSession, folder: str, name: str) -> dict:
         "cases": data.daily_cases,
         "terms": data.feature_terms,
         "output": scratch_path(spark, name),
-        "cutoff": POSTS_CUTOFF,
+        "cutoff": cutoff,
     }
 
 
-def training_examples(spark: SparkSession, folder: str) -> DataFrame:
+def training_examples(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Store the split daily feature vectors that the linear and forest models share."""
-    examples = forecast.build_examples(spark, **_count_job(spark, folder, "examples"))
-    return examples.selectExpr("day", "step", "features", "label", "is_test")
+    examples = forecast.build_examples(spark, **_count_job(spark, folder, "examples", start))
+    return examples.select("day", "step", "features", "label", "is_test")
 
 
-def text_training_examples(spark: SparkSession, folder: str) -> DataFrame:
+def text_training_examples(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """The raw-text model's daily vectors, with the mean and deviation of all their labels."""
     data = Dataset(spark, folder)
     terms = read_feature_terms(spark, data.feature_terms, defaults.TEXT_FEATURE_COUNT)
     counts = post_counts(data.posts, data.stop_words, terms)
     examples = text_examples(counts, labelled_days(data.daily_cases), terms)
-    return split_at(examples, POSTS_CUTOFF).select(
+    return split_at(examples, cutoff).select(
         "day",
         "features",
         "label",
@@ -64,53 +68,67 @@ def text_training_examples(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forecast_ar1(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_ar1(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The text-free baseline's test days."""
     cases, output = Dataset(spark, folder).daily_cases, scratch_path(spark, "baseline")
-    predictions = forecast.forecast_baseline(spark, cases=cases, output=output, start=START)
-    return predictions.selectExpr(*_FORECAST)
+    predictions = forecast.forecast_baseline(spark, cases=cases, output=output, start=start)
+    return predictions.select(*_FORECAST)
 
 
-def forecast_linear(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_linear(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The test days of four averaged linear models of word counts and today's cases."""
-    predictions = forecast.forecast_linear(spark, **_count_job(spark, folder, "linear"))
-    return predictions.selectExpr(*_FORECAST)
+    predictions = forecast.forecast_linear(spark, **_count_job(spark, folder, "linear", start))
+    return predictions.select(*_FORECAST)
 
 
-def forecast_forest(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_forest(
+    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+) -> DataFrame:
     """The test days of four averaged random forests of word counts and today's cases."""
-    predictions = forecast.forecast_forest(spark, **_count_job(spark, folder, "forest"))
-    return predictions.selectExpr(*_FORECAST)
+    job = _count_job(spark, folder, "forest", start)
+    return forecast.forecast_forest(spark, **job, seed=seed).select(*_FORECAST)
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+) -> DataFrame:
     """The test error of the baseline, the linear ensemble and the forests on the same days."""
-    scores = forecast.compare_models(spark, **_count_job(spark, folder, "comparison"))
-    return scores.selectExpr("model", "n_test", "label_mean", "label_sd", "rmse")
+    job = _count_job(spark, folder, "comparison", start)
+    scores = forecast.compare_models(spark, **job, seed=seed)
+    return scores.select("model", "n_test", "label_mean", "label_sd", "rmse")
 
 
-def forecast_from_text(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_from_text(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """The test days of four averaged linear models of 50 terms in raw posts."""
-    predictions = forecast.forecast_from_text(spark, **_text_job(spark, folder, "text"))
-    return predictions.selectExpr(*_TEXT_FORECAST)
+    predictions = forecast.forecast_from_text(spark, **_text_job(spark, folder, "text", cutoff))
+    return predictions.select(*_TEXT_FORECAST)
 
 
-def forecast_from_text_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    """``forecast_from_text`` on a 20% sample of the posts, to save time."""
-    job = _text_job(spark, folder, "sampled-text")
-    predictions = forecast.forecast_from_text(spark, **job, fraction=defaults.POST_SAMPLE)
-    return predictions.selectExpr(*_TEXT_FORECAST)
+def forecast_from_text_sampled(
+    spark: SparkSession,
+    folder: str,
+    *,
+    cutoff: date = POSTS_CUTOFF,
+    fraction: float = defaults.POST_SAMPLE,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """``forecast_from_text`` on a sample of the posts, to save time."""
+    job = _text_job(spark, folder, "sampled-text", cutoff)
+    predictions = forecast.forecast_from_text(spark, **job, fraction=fraction, seed=seed)
+    return predictions.select(*_TEXT_FORECAST)
 
 
-def sharded_ols_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+def sharded_ols_coefficients(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Publish the linear ensemble of the training days, and list each shard's weights."""
-    job = _count_job(spark, folder, "ensemble")
+    job = _count_job(spark, folder, "ensemble", start)
     return serving.train_ensemble(spark, **job, train_fraction=defaults.TRAIN_FRACTION)
 
 
-def forecast_unlabelled_days(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_unlabelled_days(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Publish an ensemble of all history, then forecast from it the days without a next figure."""
-    training = _count_job(spark, folder, "ensemble")
+    training = _count_job(spark, folder, "ensemble", start)
     serving.train_ensemble(spark, **training)
     return serving.forecast_open_days(
         spark,
@@ -118,11 +136,11 @@ def forecast_unlabelled_days(spark: SparkSession, folder: str) -> DataFrame:
         cases=training["cases"],
         models=training["output"],
         output=scratch_path(spark, "open-days"),
-        start=START,
+        start=start,
     )
 
 
-def counts_to_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+def counts_to_forecast_run(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """The whole chain on word counts: vocabulary, selected terms, linear forecast."""
     data = Dataset(spark, folder)
     predictions = runs.run_from_counts(
@@ -130,12 +148,14 @@ def counts_to_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
         unigrams=data.path("unigrams"),
         cases=data.path("daily_cases"),
         output=scratch_path(spark, "counts-run"),
-        start=START,
+        start=start,
     )
-    return predictions.selectExpr("day", "value", "label", "prediction")
+    return predictions.select("day", "value", "label", "prediction")
 
 
-def posts_to_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+def posts_to_forecast_run(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """The whole chain on raw posts, with vocabulary and selection blind to the test days."""
     data = Dataset(spark, folder)
     predictions = runs.run_from_posts(
@@ -144,12 +164,14 @@ def posts_to_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
         stop_words=data.path("stop_words"),
         cases=data.path("daily_cases"),
         output=scratch_path(spark, "posts-run"),
-        cutoff=POSTS_CUTOFF,
+        cutoff=cutoff,
     )
-    return predictions.selectExpr("day", "label", "prediction")
+    return predictions.select("day", "label", "prediction")
 
 
-def mixed_sources_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+def mixed_sources_forecast_run(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF
+) -> DataFrame:
     """The chain across sources: vocabulary from posts, selection on counts, forecast from posts."""
     data = Dataset(spark, folder)
     predictions = runs.run_from_both_sources(
@@ -159,6 +181,6 @@ def mixed_sources_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
         unigrams=data.path("unigrams"),
         cases=data.path("daily_cases"),
         output=scratch_path(spark, "mixed-run"),
-        cutoff=POSTS_CUTOFF,
+        cutoff=cutoff,
     )
-    return predictions.selectExpr(*_TEXT_FORECAST)
+    return predictions.select(*_TEXT_FORECAST)

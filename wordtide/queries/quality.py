@@ -24,6 +24,21 @@ def day_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.day_coverage(data.posts, data.unigrams, data.daily_cases)
 
 
+def arrival_delay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late the rows of each source arrive, to tell when a day can be trusted."""
+    data = Dataset(spark, folder)
+    return audits.arrival_delays(data.posts, data.unigrams, data.area_cases)
+
+
+def term_account_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature term's use comes from few accounts, such as a bot that echoes figures.
+
+    Such a term tells little about the public, and its signal ends when that account falls silent.
+    """
+    data = Dataset(spark, folder)
+    return audits.account_concentration(data.posts, data.stop_words, data.feature_terms)
+
+
 def point_in_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The feature counts known when each day's forecast was due, beside the final ones."""
     data = Dataset(spark, folder)

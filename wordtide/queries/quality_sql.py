@@ -3,6 +3,7 @@
 from wordtide.queries.shared_sql import (
     AREA_LABELS,
     NATIONAL_LABELS,
+    REPORT_DAY,
     REVISED_SERIES,
     TOKENS,
     VALID_COUNT,
@@ -49,6 +50,29 @@ FROM (SELECT day, count(*) AS n FROM texts WHERE day IS NOT NULL GROUP BY day) p
 FULL JOIN (SELECT day, count(*) AS n FROM word_rows GROUP BY day) w USING (day)
 FULL JOIN national USING (day)"""
 
+ARRIVAL_DELAYS = f"""
+WITH {TOKENS}, {WORD_COUNTS},
+arrivals AS (
+    SELECT 'posts' AS source, day, received_at FROM texts WHERE day IS NOT NULL
+    UNION ALL SELECT 'unigrams', day, received_at FROM word_rows
+    UNION ALL SELECT 'area_cases', {REPORT_DAY}, received_at
+        FROM (SELECT DISTINCT * FROM area_cases))
+SELECT source, delay_days, count(*) AS n_rows, max(share) AS share_arrived
+FROM (SELECT source, (received_at::DATE - day)::INT AS delay_days,
+    cume_dist() OVER (PARTITION BY source ORDER BY delay_days) AS share FROM arrivals)
+GROUP BY source, delay_days"""
+
+ACCOUNT_CONCENTRATION = f"""
+WITH {TOKENS},
+uses AS (
+    SELECT term, user_name, count(*) AS own, own / sum(own) OVER (PARTITION BY term) AS share
+    FROM post_terms JOIN feature_terms USING (term)
+    WHERE user_name IS NOT NULL GROUP BY term, user_name)
+SELECT term, sum(own)::BIGINT AS n, count(*) AS n_accounts,
+    first(user_name ORDER BY own DESC, user_name) AS top_account, max(share) AS top_share,
+    1 / sum(share * share) AS effective_accounts
+FROM uses GROUP BY term"""
+
 COUNTS_KNOWN_NEXT_DAY = f"""
 WITH {WORD_COUNTS}
 SELECT day, term, coalesce(sum(n) FILTER (received_at::DATE <= day + 1), 0)::BIGINT AS n_known,

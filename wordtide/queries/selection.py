@@ -1,5 +1,7 @@
 """Which terms say something about the coming days' cases."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import defaults
@@ -7,7 +9,14 @@ from wordtide.cluster import materialize, scratch_path
 from wordtide.models.stepwise import forward_selection
 from wordtide.operators import scoring
 from wordtide.operators.cleaning import dated_unigrams
-from wordtide.operators.counts import sum_counts, tally_unigrams, usable_counts, zero_rare
+from wordtide.operators.counts import (
+    post_occurrences,
+    sum_counts,
+    sum_listed,
+    tally_unigrams,
+    usable_counts,
+    zero_rare,
+)
 from wordtide.operators.redundancy import closest_terms
 from wordtide.operators.series import case_series, labelled_days, since
 from wordtide.plans import selection
@@ -36,21 +45,25 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
     return best.select(*_RANKING)
 
 
-def select_features_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    """``select_features`` on a 5% sample of the word-count rows, to save time."""
-    return selection.select_terms(
-        spark,
-        **_inputs(Dataset(spark, folder)),
-        output=scratch_path(spark, "sampled-selection"),
-        fraction=defaults.UNIGRAM_SAMPLE,
-    ).select(*_RANKING)
+def select_features_sampled(
+    spark: SparkSession,
+    folder: str,
+    *,
+    fraction: float = defaults.UNIGRAM_SAMPLE,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """``select_features`` on a sample of the word-count rows, to save time."""
+    inputs, output = _inputs(Dataset(spark, folder)), scratch_path(spark, "sampled-selection")
+    best = selection.select_terms(spark, **inputs, output=output, fraction=fraction, seed=seed)
+    return best.select(*_RANKING)
 
 
-def select_features_train_only(spark: SparkSession, folder: str) -> DataFrame:
+def select_features_train_only(
+    spark: SparkSession, folder: str, *, start: date = START
+) -> DataFrame:
     """Publish the 100 best terms on the training days, with their scores on the test days."""
-    output = scratch_path(spark, "training-selection")
-    inputs = _inputs(Dataset(spark, folder))
-    return selection.select_terms_on_training_days(spark, **inputs, output=output, start=START)
+    inputs, output = _inputs(Dataset(spark, folder)), scratch_path(spark, "training-selection")
+    return selection.select_terms_on_training_days(spark, **inputs, output=output, start=start)
 
 
 def term_f_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,35 +81,60 @@ def current_value_f_score(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.value_scores(days).where("n_days > 0")
 
 
-def selection_stability(spark: SparkSession, folder: str) -> DataFrame:
+def selection_stability(
+    spark: SparkSession, folder: str, *, start: date = START, size: int = defaults.SELECTION_SIZE
+) -> DataFrame:
     """The selection at each month's end on all history so far, to see which terms stay in it."""
     data = Dataset(spark, folder)
     counts = _candidate_counts(data)
-    days = scoring.days_with_input(labelled_days(data.daily_cases, start=START), counts)
-    return scoring.monthly_selections(counts, days)
+    days = scoring.days_with_input(labelled_days(data.daily_cases, start=start), counts)
+    return scoring.monthly_selections(counts, days, size)
 
 
-def term_lead_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vocabulary term's correlation with cases 1 to 14 days later, to find early warnings."""
+def term_lead_correlations(
+    spark: SparkSession, folder: str, *, days_ahead: int = defaults.DAYS_AHEAD
+) -> DataFrame:
+    """Each vocabulary term's correlation with cases on each coming day, to find early warnings."""
     data = Dataset(spark, folder)
     series = case_series(data.daily_cases)
-    return scoring.lead_correlations(_candidate_counts(data), series, longest_lead=14)
+    return scoring.lead_correlations(_candidate_counts(data), series, longest_lead=days_ahead)
+
 
+def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each vocabulary term's daily use in the posts follows that in the word counts.
 
-def redundant_terms(spark: SparkSession, folder: str) -> DataFrame:
+    A term that is selected on one source is only of use on the other if the two agree on it.
+    """
+    data = Dataset(spark, folder)
+    return scoring.agreement(
+        in_text=sum_listed(post_occurrences(data.posts, data.stop_words), data.candidate_terms),
+        counted=sum_listed(dated_unigrams(data.unigrams), data.candidate_terms),
+    )
+
+
+def redundant_terms(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """For each vocabulary term, the one whose daily use moves most like it."""
-    return closest_terms(since(_candidate_counts(Dataset(spark, folder)), START))
+    return closest_terms(since(_candidate_counts(Dataset(spark, folder)), start))
 
 
-def forward_term_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to ten terms, each chosen for what it adds to today's cases and the terms before it."""
+def forward_term_selection(
+    spark: SparkSession, folder: str, *, start: date = START, size: int = 10
+) -> DataFrame:
+    """A few terms, each chosen for what it adds to today's cases and the terms before it."""
     inputs = _inputs(Dataset(spark, folder))
-    counts, days = selection.counts_and_split_days(spark, **inputs, start=START)
-    return forward_selection(zero_rare(counts), days.where("NOT is_test"), max_steps=10)
+    counts, days = selection.counts_and_split_days(spark, **inputs, start=start)
+    return forward_selection(zero_rare(counts), days.where("NOT is_test"), max_steps=size)
 
 
-def lasso_term_weights(spark: SparkSession, folder: str) -> DataFrame:
+def lasso_term_weights(
+    spark: SparkSession,
+    folder: str,
+    *,
+    start: date = START,
+    penalty: float = defaults.LASSO_PENALTY,
+) -> DataFrame:
     """Every varying term's weight in an L1-penalised fit; those with any weight are published."""
-    output = scratch_path(spark, "lasso-selection")
-    inputs = _inputs(Dataset(spark, folder))
-    return selection.select_terms_by_lasso(spark, **inputs, output=output, start=START)
+    inputs, output = _inputs(Dataset(spark, folder)), scratch_path(spark, "lasso-selection")
+    return selection.select_terms_by_lasso(
+        spark, **inputs, output=output, start=start, penalty=penalty
+    )

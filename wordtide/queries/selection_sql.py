@@ -4,6 +4,7 @@ from wordtide.queries.shared_sql import (
     F_VALUE,
     NATIONAL_LABELS,
     P_VALUE,
+    TOKENS,
     WORD_COUNTS,
     split,
     sums,
@@ -75,3 +76,18 @@ LEAD_CORRELATIONS = f"""
 WITH {_INPUTS}, {_scores(_BY_LEAD)}
 SELECT term, part AS lead_days, m AS n_days, {zeroed("sxy / sqrt(sxx * syy)")} AS r
 FROM scores WHERE f_value IS NOT NULL"""
+
+SOURCE_AGREEMENT = f"""
+WITH {TOKENS}, {WORD_COUNTS},
+shared AS (SELECT day FROM texts INTERSECT SELECT day FROM word_counts),
+paired AS (
+    SELECT term, coalesce(t.n, 0)::HUGEINT AS x, coalesce(w.n, 0)::HUGEINT AS y
+    FROM text_counts t FULL JOIN word_counts w USING (day, term)
+    WHERE day IN (FROM shared) AND term IN (SELECT term FROM candidate_terms)),
+totals AS (
+    SELECT term, (SELECT count(*) FROM shared) AS m, sum(x) AS sx, sum(y) AS sy,
+        sum(x * x) AS xx, sum(y * y) AS yy, sum(x * y) AS xy
+    FROM paired GROUP BY term)
+SELECT term, m AS n_days, sx::BIGINT AS n_text, sy::BIGINT AS n_counted,
+    (m * xy - sx * sy) / nullif(sqrt(m * xx - sx * sx) * sqrt(m * yy - sy * sy), 0) AS r
+FROM totals"""

@@ -68,7 +68,7 @@ TOKENS = f"""
 texts AS (SELECT *, {written_day("post_date", " ")} AS day, row_number() OVER () AS row_id
     FROM posts WHERE text IS NOT NULL),
 pieces AS (
-    SELECT row_id, post_id, area_id, day, unnest(parts) AS piece,
+    SELECT row_id, post_id, user_name, area_id, day, unnest(parts) AS piece,
         (generate_subscripts(parts, 1) - 1)::INT AS pos
     FROM (SELECT *, string_split(lower(replace(text, chr(304), 'i' || chr(775))), ' ') AS parts
         FROM texts)),

@@ -1,4 +1,4 @@
-"""The dates of the 2020 study, and the examples that its national models share."""
+"""The default dates of the analyses, which suit 2020, and the examples that they share."""
 
 from datetime import date
 
@@ -18,9 +18,9 @@ START = date(2020, 3, 1)
 POSTS_CUTOFF = date(2020, 8, 17)
 
 
-def split_examples(data: Dataset) -> DataFrame:
-    """The materialized, split examples of the feature terms' word counts, from ``START`` on."""
+def split_examples(data: Dataset, start: date) -> DataFrame:
+    """The materialized, split examples of the feature terms' word counts, from ``start`` on."""
     terms = read_feature_terms(data.spark, data.feature_terms)
     counts = listed_unigram_counts(data.unigrams, terms)
-    days = labelled_days(data.daily_cases, start=START)
+    days = labelled_days(data.daily_cases, start=start)
     return materialize(split_by_fraction(count_examples(counts, days, terms)))

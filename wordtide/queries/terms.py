@@ -45,6 +45,12 @@ def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.daily_coverage(_daily_unigram_counts(data), data.candidate_terms)
 
 
+def emerging_terms(spark: SparkSession, folder: str, *, size: int = 20) -> DataFrame:
+    """Each week's fastest-rising words outside the stored vocabulary, as candidates to add."""
+    data = Dataset(spark, folder)
+    return vocabulary.weekly_risers(dated_unigrams(data.unigrams), data.candidate_terms, size)
+
+
 def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every post, with its position and the filter, if any, that drops it."""
     data = Dataset(spark, folder)
@@ -86,8 +92,8 @@ def merge_daily_bags(spark: SparkSession, folder: str) -> DataFrame:
     return counts.merge_counts({"n_text": in_posts, "n_counted": dated_unigrams(data.unigrams)})
 
 
-def daily_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 leading words of each day, stop words aside, with their share of its volume."""
+def daily_top_terms(spark: SparkSession, folder: str, *, size: int = 20) -> DataFrame:
+    """The leading words of each day, stop words aside, with their share of its volume."""
     data = Dataset(spark, folder)
     words = tokens.drop_stop_words(_daily_unigram_counts(data), data.stop_words)
-    return vocabulary.daily_leaders(words, size=20)
+    return vocabulary.daily_leaders(words, size)

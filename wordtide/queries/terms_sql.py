@@ -27,6 +27,20 @@ SELECT day, sum(n)::BIGINT AS n_all,
     first(term ORDER BY n DESC, term) FILTER (term_pos IS NULL) AS top_unlisted
 FROM word_counts LEFT JOIN candidate_terms USING (term) GROUP BY day"""
 
+WEEKLY_RISERS = f"""
+WITH {WORD_COUNTS},
+weekly AS (
+    SELECT date_trunc('week', day)::DATE AS week, term, sum(n)::BIGINT AS n
+    FROM word_counts ANTI JOIN candidate_terms USING (term) GROUP BY ALL),
+compared AS (
+    SELECT this.week, this.term, this.n, coalesce(sum(past.n), 0) / 4 AS usual
+    FROM weekly this
+    LEFT JOIN weekly past ON past.term = this.term AND this.week - past.week BETWEEN 7 AND 28
+    GROUP BY ALL)
+SELECT week, row_number() OVER (PARTITION BY week ORDER BY n - usual DESC, term)::INT AS rank,
+    term, n, usual, n - usual AS rise
+FROM compared WHERE n > usual QUALIFY rank <= 20"""
+
 POST_TOKENS = f"""
 WITH {TOKENS}
 SELECT post_id, pos, term AS token,
