@@ -11,6 +11,9 @@ from tests.support import Stopped
 from wordtide.session import SETTINGS
 from wordtide.sources.files import Files
 
+# Hundreds of tiny jobs gain nothing from the optimizing compiler or from a large young heap.
+SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

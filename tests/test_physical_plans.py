@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import frame
 from wordtide import cluster
-from wordtide.operators.counts import listed_unigram_counts
+from wordtide.operators.counts import listed_unigram_counts, post_counts
 from wordtide.queries import areas, estimates, quality, terms
 from wordtide.sources.dataset import Dataset
 
@@ -34,6 +34,12 @@ def test_text_is_tokenized_once_from_a_pruned_scan(spark, odd_folder, query):
     assert "ReadSchema: struct<post_id:bigint,text:string>" in plan
 
 
+def test_stop_words_are_looked_up_once_per_term_rather_than_per_use(spark, odd_folder):
+    data = Dataset(spark, odd_folder)
+    plan = plan_of(post_counts(data.posts, data.stop_words))
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
 def test_unlisted_words_are_dropped_in_the_scan_and_the_rest_parsed_once(spark, odd_folder):
     plan = plan_of(listed_unigram_counts(Dataset(spark, odd_folder).unigrams, ["a", "b"]))
     assert "In(word1, [a,b])" in plan

@@ -11,6 +11,7 @@ from wordtide.queries.study import START
 from wordtide.sources.dataset import Dataset
 from wordtide.sources.tables import publish, read_published
 from wordtide.streaming import reports, terms
+from wordtide.streaming.batches import SettingsChangedError
 
 HEADERS = {
     "posts": ["area_id", "date", "text"],
@@ -70,6 +71,13 @@ def test_a_term_enters_the_vocabulary_with_its_earlier_counts(spark, deliver, ou
     assert_rows(vocabulary(), [(1, "a", 9), (2, "c", 6)])
 
 
+def test_a_stream_refuses_settings_that_its_state_does_not_fit(spark, deliver, output):
+    job = {"unigrams": deliver("unigrams", ("a", 9, "any"), ("b", 5, "any")), "output": output}
+    terms.follow_vocabulary(spark, **job, size=1).awaitTermination()
+    with pytest.raises(SettingsChangedError, match="different size"):
+        terms.follow_vocabulary(spark, **job, size=2)
+
+
 def test_a_file_with_another_header_fails_its_batch(spark, tmp_path, deliver, output):
     glob = deliver("unigrams", ("a", 9, "any"))
     write_csv(tmp_path / "unigrams" / "swapped.csv", ["n", "word1", "date"], [(1, 2, "any")])

@@ -19,7 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.cluster import in_parallel
+from wordtide.cluster import in_parallel, materialize
 from wordtide.defaults import SEED, SHARDS, TREES
 from wordtide.functions.vectors import constant
 from wordtide.operators.examples import deal_steps
@@ -77,7 +77,8 @@ class TreeEnsemble:
         """Fit ``learner`` to each ``shard`` of materialized examples, which ``key`` identifies.
 
         Random draws follow the position of a row, so rows are placed and sorted by their key.
-        The same seed then gives the same trees on any cluster and after any retry.
+        The same seed then gives the same trees on any cluster. The rows are materialized in that
+        order, because Spark may refuse to repeat a lost stage that samples straight from a shuffle.
         """
 
         def fit_shard(summary: Row) -> Member:
@@ -96,7 +97,7 @@ class TreeEnsemble:
                 learner.predictionCol: f"member_{shard}",
                 learner.seed: seed * 1_000_003 + shard * 10_007,
             }
-            return Member(learner.fit(rows, own), centre)
+            return Member(learner.fit(materialize(rows), own), centre)
 
         summaries = train.groupBy("shard").agg(F.count("*"), F.floor(F.avg("label"))).collect()
         return cls(in_parallel(train.sparkSession, fit_shard, sorted(summaries)))

@@ -15,7 +15,7 @@ from wordtide.operators.cleaning import (
 )
 from wordtide.operators.counts import Terms, keep_listed, sum_counts
 from wordtide.operators.series import AREA, case_series, with_next_report
-from wordtide.operators.tokens import term_occurrences
+from wordtide.operators.tokens import drop_stop_words, term_occurrences
 
 
 def series_gaps(reports: DataFrame, by: Sequence[str] = AREA) -> DataFrame:
@@ -112,9 +112,9 @@ def account_concentration(posts: DataFrame, stop_words: DataFrame, terms: Terms)
     ``effective_accounts`` is the number of equally busy accounts that would be as concentrated.
     Uses are summed by account first, so an account that wrote most posts becomes one row per term.
     """
-    uses = term_occurrences(posts.where("user_name IS NOT NULL"), stop_words, keep=["user_name"])
+    uses = term_occurrences(posts.where("user_name IS NOT NULL"), keep=["user_name"])
     return (
-        sum_counts(keep_listed(uses, terms), by=["user_name"])
+        drop_stop_words(sum_counts(keep_listed(uses, terms), by=["user_name"]), stop_words)
         .groupBy("term")
         .agg(
             F.expr("sum(n) AS n"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.parsing import parse_count, parse_day
 
 USABLE = "status = 'ok'"
+VOCABULARY_SKIP_REASONS = ("missing_field", "bad_count")
 
 _UNIGRAM_RENAMES = {"word1": "term", "n": "raw_n", "count_date": "raw_date"}
 
@@ -61,10 +62,9 @@ def vocabulary_status(unigrams: DataFrame) -> Column:
     A vocabulary ignores time, so the date may have any form, but no field at all may be missing.
     """
     fields = [_UNIGRAM_RENAMES.get(name, name) for name in unigrams.columns]
-    missing = " OR ".join(f"{field} IS NULL" for field in fields)
-    return F.expr(
-        f"CASE WHEN {missing} THEN 'missing_field' WHEN n IS NULL THEN 'bad_count' ELSE 'ok' END"
-    )
+    incomplete = F.expr(" OR ".join(f"{field} IS NULL" for field in fields))
+    missing_field, bad_count = VOCABULARY_SKIP_REASONS
+    return F.when(incomplete, missing_field).when(F.isnull("n"), bad_count).otherwise("ok")
 
 
 def skipped_rows(tally: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordtide.cluster import broadcast_if_small, is_small, materialize
 from wordtide.defaults import BAG_MIN_LENGTH, DAILY_MINIMUM
 from wordtide.operators.cleaning import USABLE, classify_unigrams, dated_posts, dated_unigrams
-from wordtide.operators.tokens import term_occurrences
+from wordtide.operators.tokens import drop_stop_words, term_occurrences
 
 Terms = DataFrame | Sequence[str]
 
@@ -66,15 +66,12 @@ def usable_counts(tally: DataFrame) -> DataFrame:
     return tally.where(USABLE).selectExpr("day", "term", "n")
 
 
-def post_occurrences(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    by: Sequence[str] = ("day",),
-    min_length: int = BAG_MIN_LENGTH,
+def _post_occurrences(
+    posts: DataFrame, by: Sequence[str], min_length: int = BAG_MIN_LENGTH
 ) -> DataFrame:
     """The terms of the dated posts that have all of ``by``, plus one null term per post."""
     keyed = dated_posts(posts).where(" AND ".join(f"{key} IS NOT NULL" for key in by))
-    return term_occurrences(keyed, stop_words, min_length, by, mark_posts=True)
+    return term_occurrences(keyed, min_length, by, mark_posts=True)
 
 
 def post_counts(
@@ -88,10 +85,18 @@ def post_counts(
 
     Each key also has a row with a null term, whose ``n`` is its number of posts.
     """
-    occurrences = post_occurrences(posts, stop_words, by, min_length)
+    occurrences = _post_occurrences(posts, by, min_length)
     if terms is not None:
         occurrences = occurrences.where(F.isnull("term") | F.col("term").isin(list(terms)))
-    return sum_counts(occurrences, by)
+    return drop_stop_words(sum_counts(occurrences, by), stop_words)
+
+
+def vocabulary_post_counts(
+    posts: DataFrame, stop_words: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ("day",)
+) -> DataFrame:
+    """``post_counts`` for a vocabulary of any size; its null terms only mark keys with posts."""
+    counts = sum_listed(_post_occurrences(posts, by), vocabulary, by).drop("n_rows")
+    return drop_stop_words(counts, stop_words)
 
 
 def zero_rare(counts: DataFrame, minimum: int = DAILY_MINIMUM) -> DataFrame:

@@ -11,19 +11,22 @@ from wordtide.functions.text import pieces_of, strip_edges, terms_of
 
 
 def drop_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Leave out the rows whose ``term`` equals a ``word`` of ``stop_words``."""
-    ignored = broadcast_if_small(stop_words.selectExpr("word AS term"))
-    return counts.join(ignored, "term", "left_anti")
+    """Leave out the rows whose ``term`` equals a ``word`` of ``stop_words``.
+
+    This is cheapest on summed counts. It is an outer join because Spark would move an anti join
+    below the sum, and then look up every single occurrence.
+    """
+    stops = broadcast_if_small(stop_words.selectExpr("word AS term", "true AS is_stop"))
+    return counts.join(stops, "term", "left").where("is_stop IS NULL").select(*counts.columns)
 
 
 def term_occurrences(
     posts: DataFrame,
-    stop_words: DataFrame,
     min_length: int = BAG_MIN_LENGTH,
     keep: Sequence[str] = (),
     mark_posts: bool = False,
 ) -> DataFrame:
-    """One row ``(keep..., term, n = 1)`` per occurrence of a term, ready to be summed.
+    """One row ``(keep..., term, n = 1)`` per occurrence of a term, stop words included.
 
     With ``mark_posts`` every post also gives one row with a null term. Summed, those rows count
     the posts, and they keep a day alive on which no post has a wanted term.
@@ -31,8 +34,7 @@ def term_occurrences(
     terms = terms_of("text", min_length)
     if mark_posts:
         terms = F.concat(terms, F.expr("array(CAST(NULL AS string))"))
-    occurrences = spread(posts).select(*keep, F.explode(terms).alias("term"), F.expr("1L AS n"))
-    return drop_stop_words(occurrences, stop_words)
+    return spread(posts).select(*keep, F.explode(terms).alias("term"), F.expr("1L AS n"))
 
 
 def annotated_tokens(
@@ -42,13 +44,13 @@ def annotated_tokens(
 
     ``pos`` numbers all pieces between spaces, including those that hold no token.
     """
-    stops = broadcast_if_small(stop_words.selectExpr("word AS token", "true AS is_stop").distinct())
+    stops = broadcast_if_small(stop_words.select("word"))
     return (
         spread(posts)
         .select("post_id", F.posexplode(pieces_of("text")).alias("pos", "piece"))
         .where("piece RLIKE '[a-z0-9]'")
         .withColumn("token", strip_edges("piece"))
-        .join(stops, "token", "left")
+        .withColumn("is_stop", F.col("token").isin(stops))
         .selectExpr(
             "post_id",
             "pos",
@@ -84,4 +86,4 @@ def bag_per_post(
             "bigint(run_end - coalesce(get(ends, run - 1), 0)) AS n",
         )
     )
-    return drop_stop_words(bags, stop_words).selectExpr(*keep, "term", "n")
+    return drop_stop_words(bags, stop_words)

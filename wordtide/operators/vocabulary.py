@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from wordtide.cluster import broadcast_if_small
 from wordtide.defaults import COUNT_VOCABULARY_SIZE, TEXT_VOCABULARY_SIZE, VOCABULARY_MIN_LENGTH
-from wordtide.operators.cleaning import USABLE, classify_unigrams, vocabulary_status
+from wordtide.operators.cleaning import (
+    USABLE,
+    VOCABULARY_SKIP_REASONS,
+    classify_unigrams,
+    vocabulary_status,
+)
 from wordtide.operators.counts import sum_counts
 from wordtide.operators.ranking import most_frequent, top_rows
-from wordtide.operators.tokens import term_occurrences
+from wordtide.operators.tokens import drop_stop_words, term_occurrences
 
 
 def corpus_frequencies(
@@ -16,7 +21,7 @@ def corpus_frequencies(
 ) -> DataFrame:
     """Per term: ``n``, its occurrences, and ``n_posts``, the distinct post ids that hold it."""
     return (
-        term_occurrences(posts, stop_words, min_length, ["post_id"])
+        drop_stop_words(term_occurrences(posts, min_length, ["post_id"]), stop_words)
         .groupBy("term")
         .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT post_id) AS n_posts"))
     )
@@ -29,7 +34,8 @@ def text_vocabulary(
     min_length: int = VOCABULARY_MIN_LENGTH,
 ) -> DataFrame:
     """``(rank, term, n)`` for the terms that occur most in all posts, dated or not."""
-    return most_frequent(sum_counts(term_occurrences(posts, stop_words, min_length), by=()), size)
+    totals = sum_counts(term_occurrences(posts, min_length), by=())
+    return most_frequent(drop_stop_words(totals, stop_words), size)
 
 
 def unigram_totals(unigrams: DataFrame) -> DataFrame:
@@ -47,6 +53,12 @@ def count_vocabulary(totals: DataFrame, size: int = COUNT_VOCABULARY_SIZE) -> Da
     return most_frequent(totals.where(USABLE).select("term", "n"), size)
 
 
+def leading_totals(totals: DataFrame, size: int) -> DataFrame:
+    """``unigram_totals`` without its long tail: the sums of unusable rows, and the top terms."""
+    unusable_first = [F.expr(USABLE), F.desc("n"), F.asc("term")]
+    return totals.orderBy(*unusable_first).limit(size + len(VOCABULARY_SKIP_REASONS))
+
+
 def side_by_side(text_list: DataFrame, count_list: DataFrame) -> DataFrame:
     """Every term of either vocabulary with its rank and total in each, null where it is missing."""
     return text_list.selectExpr("term", "rank AS text_rank", "n AS text_n").join(

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide import defaults
 from wordtide.cluster import materialize
 from wordtide.operators.cleaning import skipped_rows
-from wordtide.operators.vocabulary import count_vocabulary, text_vocabulary, unigram_totals
+from wordtide.operators.vocabulary import (
+    count_vocabulary,
+    leading_totals,
+    text_vocabulary,
+    unigram_totals,
+)
 from wordtide.sources.layouts import POSTS, UNIGRAMS
 from wordtide.sources.readers import Source, read_input, read_stop_words
 from wordtide.sources.tables import publish, write_reports
@@ -37,6 +42,7 @@ def build_count_vocabulary(
 
     Reports the rows that were skipped, by reason.
     """
-    totals = materialize(unigram_totals(read_input(spark, unigrams, UNIGRAMS)))
-    write_reports(spark, output, {"skipped_rows": skipped_rows(totals)})
-    return publish(count_vocabulary(totals, size), output)
+    totals = unigram_totals(read_input(spark, unigrams, UNIGRAMS))
+    leading = materialize(leading_totals(totals, size))
+    write_reports(spark, output, {"skipped_rows": skipped_rows(leading)})
+    return publish(count_vocabulary(leading, size), output)

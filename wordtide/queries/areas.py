@@ -10,7 +10,7 @@ from wordtide.cluster import materialize, scratch_path
 from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline, linear
 from wordtide.operators import evaluation, revisions, scoring, sketches
-from wordtide.operators.counts import post_occurrences, sum_listed
+from wordtide.operators.counts import vocabulary_post_counts
 from wordtide.operators.examples import AREA_DAY
 from wordtide.operators.series import (
     AREA,
@@ -156,9 +156,9 @@ def area_term_selection(
 ) -> DataFrame:
     """Per area, the vocabulary terms in its own posts that best predict its next-day cases."""
     data = Dataset(spark, folder)
-    occurrences = post_occurrences(data.posts, data.stop_words, AREA_DAY)
-    counts = materialize(sum_listed(occurrences, data.candidate_terms, AREA_DAY).drop("n_rows"))
-    return scoring.best_terms_per_series(counts, labelled_days(data.area_cases, AREA), AREA, size)
+    counts = vocabulary_post_counts(data.posts, data.stop_words, data.candidate_terms, AREA_DAY)
+    days = labelled_days(data.area_cases, AREA)
+    return scoring.best_terms_per_series(materialize(counts), days, AREA, size)
 
 
 def area_text_forecast(

@@ -10,11 +10,11 @@ from wordtide.models.stepwise import forward_selection
 from wordtide.operators import scoring
 from wordtide.operators.cleaning import dated_unigrams
 from wordtide.operators.counts import (
-    post_occurrences,
     sum_counts,
     sum_listed,
     tally_unigrams,
     usable_counts,
+    vocabulary_post_counts,
     zero_rare,
 )
 from wordtide.operators.redundancy import closest_terms
@@ -107,7 +107,7 @@ def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     return scoring.agreement(
-        in_text=sum_listed(post_occurrences(data.posts, data.stop_words), data.candidate_terms),
+        in_text=vocabulary_post_counts(data.posts, data.stop_words, data.candidate_terms),
         counted=sum_listed(dated_unigrams(data.unigrams), data.candidate_terms),
     )
 

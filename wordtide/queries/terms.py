@@ -88,7 +88,8 @@ def daily_bags_from_unigrams(spark: SparkSession, folder: str) -> DataFrame:
 def merge_daily_bags(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts of both sources, apart and summed."""
     data = Dataset(spark, folder)
-    in_posts = tokens.term_occurrences(dated_posts(data.posts), data.stop_words, keep=["day"])
+    occurrences = tokens.term_occurrences(dated_posts(data.posts), keep=["day"])
+    in_posts = tokens.drop_stop_words(occurrences, data.stop_words)
     return counts.merge_counts({"n_text": in_posts, "n_counted": dated_unigrams(data.unigrams)})
 
 

@@ -2,9 +2,31 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.sources.files import Files
+
+
+class SettingsChangedError(ValueError):
+    """A stream is resumed with settings under which its stored state would give wrong results."""
+
+
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Record the settings that shape a stream's state, or check them against the recorded ones.
+
+    A stream never reads a file twice, so it cannot make up for rows that other settings dropped.
+    """
+    files, marker = Files(spark), f"{output}/_settings.json"
+    recorded = files.read_marker(marker)
+    if not recorded:
+        files.write_marker(marker, settings)
+    elif changed := [name for name, value in settings.items() if recorded.get(name) != value]:
+        raise SettingsChangedError(
+            f"The stream in {output} was started with different {', '.join(changed)}. "
+            "Resume it as it was, or start it afresh in a new output folder."
+        )
+
 
 def for_each_batch(
     stream: DataFrame,

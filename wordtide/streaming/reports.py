@@ -24,9 +24,9 @@ from wordtide.operators.series import AREA, case_series, only_labelled, with_nex
 from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
 from wordtide.sources.readers import Source, read_stop_words, read_stream
-from wordtide.sources.tables import read_published
+from wordtide.sources.tables import published_path, read_published
 from wordtide.sources.term_lists import read_feature_terms
-from wordtide.streaming.batches import for_each_batch
+from wordtide.streaming.batches import for_each_batch, pin_settings
 
 _LABEL_SCHEMA = "area_id bigint, day date, value bigint, label bigint, label_day date"
 
@@ -83,6 +83,7 @@ def follow_labels(
     every: str | None = None,
 ) -> StreamingQuery:
     """Label each area's days as reports arrive; a late report corrects or removes a label."""
+    pin_settings(spark, output, period=period)
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -115,6 +116,7 @@ def follow_baseline_errors(
     Changed days are computed afresh rather than adjusted, so corrections leave no residue.
     """
     lines = read_published(spark, models, baseline.LINE_SCHEMA)
+    pin_settings(spark, output, period=period, models=published_path(spark, models))
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -161,6 +163,7 @@ def follow_area_examples(
     waits for the other in a table of its own, reduced to one row per area, day and term.
     """
     features = read_feature_terms(spark, terms, term_count)
+    pin_settings(spark, output, period=period, terms=features)
     count_schema = "area_id bigint, day date, term string, n bigint"
 
     def update(batch: DataFrame, number: int) -> None:

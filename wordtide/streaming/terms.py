@@ -16,7 +16,7 @@ from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.layouts import DAILY_CASES, POSTS, UNIGRAMS
 from wordtide.sources.readers import Source, read_input, read_stop_words, read_stream
 from wordtide.sources.tables import publish, published_path
-from wordtide.streaming.batches import for_each_batch
+from wordtide.streaming.batches import for_each_batch, pin_settings
 
 
 def term_counts_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
@@ -38,6 +38,7 @@ def follow_term_counts(
 
     The table itself holds the running sums, so the stream has no state that could grow.
     """
+    pin_settings(spark, output, period=period)
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -62,6 +63,7 @@ def follow_vocabulary(
     rise, so the new list lies within the old list and the changed terms, and a batch costs no more
     as the history grows.
     """
+    pin_settings(spark, output, size=size)
 
     def update(changed: DataFrame, _: int) -> None:
         session = changed.sparkSession
@@ -96,13 +98,15 @@ def follow_forecasts(
 
     A day after the ensemble's training days is forecast once it has a value and a listed term.
     With ``labelled_only`` it also needs a label, which replays a test period as it unfolded. The
-    cases are read anew for each batch, and the state is one count per day and model term.
+    cases are read anew for each batch, and the state is one count per day and model term. A restart
+    takes up a retrained ensemble, as long as that has the same terms.
     """
     ensemble, features, last_trained = linear.load(spark, models)
+    pin_settings(spark, output, terms=sorted(features))
 
     def update(counts: DataFrame, number: int) -> None:
         session = counts.sparkSession
-        counts = materialize(counts)
+        counts = materialize(counts.where(f"day > DATE '{last_trained}'"))
         reports = read_input(session, cases, DAILY_CASES)
         series = labelled_days(reports) if labelled_only else case_series(reports)
         volumes = counts.groupBy("day").agg(F.expr("sum(n) AS n_listed"))
@@ -111,5 +115,5 @@ def follow_forecasts(
         live_forecasts_table(session, output).upsert(number, forecasts, key=["day"])
 
     rows = read_stream(spark, unigrams, UNIGRAMS, files_per_batch)
-    so_far = listed_unigram_counts(rows, features).where(f"day > DATE '{last_trained}'")
+    so_far = listed_unigram_counts(rows, features)
     return for_each_batch(so_far, update, output, every, mode="complete")
