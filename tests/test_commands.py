@@ -83,6 +83,15 @@ def test_an_analysis_takes_its_own_options(spark, odd_folder, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/shard_sizes"), [(0, 2), (1, 2)])
 
 
+def test_analyses_read_csv_and_name_a_missing_table(spark, tmp_path, capsys):
+    write_cases(tmp_path / "daily_cases.csv", CASES)
+    paths = [f"--dataset={tmp_path}", f"--output={tmp_path}"]
+    assert cli.main(["analyze", "forecast_ar1", *paths]) == 0
+    assert spark.read.parquet(f"{tmp_path}/forecast_ar1").count() == 12
+    assert cli.main(["analyze", "post_tokens", *paths]) == 1
+    assert "neither posts.parquet nor posts.csv" in capsys.readouterr().err
+
+
 def test_ingested_tables_serve_as_inputs(spark, run, tmp_path):
     run("ingest-unigrams", output=tmp_path)
     run("examples", unigrams=tmp_path / "unigrams" / "status=ok", output=tmp_path)

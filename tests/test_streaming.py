@@ -78,6 +78,13 @@ def test_a_stream_refuses_settings_that_its_state_does_not_fit(spark, deliver, o
         terms.follow_vocabulary(spark, **job, size=2)
 
 
+def test_parquet_files_may_lack_optional_columns(spark, tmp_path, output):
+    rows = frame(spark, "date string, word1 string, n string", [("any", "a", "9")])
+    rows.write.parquet(f"{tmp_path}/landing")
+    terms.follow_vocabulary(spark, unigrams=f"{tmp_path}/landing", output=output).awaitTermination()
+    assert_rows(read_published(spark, output, "term string, n bigint"), [("a", 9)])
+
+
 def test_a_file_with_another_header_fails_its_batch(spark, tmp_path, deliver, output):
     glob = deliver("unigrams", ("a", 9, "any"))
     write_csv(tmp_path / "unigrams" / "swapped.csv", ["n", "word1", "date"], [(1, 2, "any")])
@@ -90,7 +97,7 @@ def test_late_reports_replace_and_remove_labels(spark, deliver, output, period):
     def labels_after(*rows):
         glob = deliver("cases", *rows)
         reports.follow_labels(spark, cases=glob, output=output, period=period).awaitTermination()
-        return reports.labels_table(spark, output, period).read()
+        return reports.labels_table(spark, output).read()
 
     first = labels_after(report(1, 5, 10), report(1, 100, 40), report(2, 99, 7), report(2, 99, 7))
     assert_rows(first, [(1, day(5), 10, 40, day(100))])
@@ -163,6 +170,8 @@ def test_streamed_forecasts_end_as_the_batch_ones(spark, tmp_path, odd_folder, o
     stream.awaitTermination()
 
     assert stream.lastProgress.batchId == 2
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     train, test = brute.count_examples(odd_folder).split()
     listed = test.features[:, :-1].sum(axis=1).astype(int)
     expected = brute.rows(test.days, test.values, listed, brute.predictions(train, test))

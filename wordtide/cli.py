@@ -86,6 +86,7 @@ OPTION_HELP = {
     "stage": "run just this stage, after any earlier ones that are not finished",
     "period": "partition the stored tables by day, week or month",
     "labelled_only": "forecast only days whose next figure is known",
+    "state_partitions": "parts of the running totals; without it, spark.sql.shuffle.partitions",
     "files_per_batch": "most files to read in one micro-batch",
     "every": "keep running and poll at this interval, such as '5 minutes'; without it, catch up",
 }

@@ -27,6 +27,9 @@ SEED = 0
 # How far projections and the search for early warnings look.
 DAYS_AHEAD = 14
 
+# What one partition of a streamed table spans, and so the least that a batch rewrites.
+PERIOD = "day"
+
 # Evaluation: relative errors, in percent, that count as a hit, and bins of the ratio histogram.
 TOLERANCES = (10, 40, 50)
 HISTOGRAM_BINS = 10

@@ -1,22 +1,22 @@
-"""A folder that holds all inputs as Parquet tables named ``<table>.parquet``."""
+"""A folder that holds all inputs, each as ``<table>.parquet`` or as ``<table>.csv``."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources import layouts
+from wordtide.sources.csv_files import read_csv
+from wordtide.sources.files import Files
 
 
-def _table(name: str, layout: layouts.Layout) -> property:
-    def read(dataset: "Dataset") -> DataFrame:
-        return dataset.spark.read.schema(layout.schema).parquet(dataset.path(name))
-
-    return property(read, doc=f"The ``{name}`` table, read with its declared schema.")
+def _table(name: str, layout: layouts.Layout) -> cached_property:
+    return cached_property(lambda dataset: dataset.read(name, layout))
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables under ``folder``, each as an attribute."""
+    """The tables under ``folder``, each as an attribute. Only those that are used need exist."""
 
     spark: SparkSession
     folder: str
@@ -30,6 +30,20 @@ class Dataset:
     candidate_terms = _table("candidate_terms", layouts.TERM_LIST)
     feature_terms = _table("feature_terms", layouts.TERM_LIST)
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark)
+
     def path(self, table: str) -> str:
-        """Where ``table`` lies."""
-        return f"{self.folder}/{table}.parquet"
+        """Where ``table`` lies, as one file or as a folder of files."""
+        for suffix in ("parquet", "csv"):
+            if self._files.exists(path := f"{self.folder}/{table}.{suffix}"):
+                return path
+        raise FileNotFoundError(f"{self.folder} has neither {table}.parquet nor {table}.csv")
+
+    def read(self, table: str, layout: layouts.Layout) -> DataFrame:
+        """Read Parquet that has exactly the declared schema, or CSV with any usable header."""
+        path = self.path(table)
+        if path.endswith(".csv"):
+            return read_csv(self.spark, [path], layout)
+        return self.spark.read.schema(layout.schema).parquet(path)

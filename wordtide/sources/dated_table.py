@@ -16,6 +16,15 @@ logger = logging.getLogger(__name__)
 
 PERIODS = ("day", "week", "month")
 
+_FILES_PER_TASK = 8
+
+
+def checked_period(period: str) -> str:
+    """``period``, if a table can be partitioned by it."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {', '.join(PERIODS)}")
+    return period
+
 
 class DatedTable:
     """A table with a ``day`` column, partitioned by day, week or month.
@@ -25,12 +34,10 @@ class DatedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "day") -> None:
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {', '.join(PERIODS)}")
         self._spark = spark
         self._files = Files(spark)
         self._path = path
-        self._period = period
+        self._period = checked_period(period)
         self._empty = no_rows(spark, schema)
         self._stored_schema = self._with_period(self._empty).schema
 
@@ -114,12 +121,20 @@ class DatedTable:
 
     def _apply(self, change: int, record: dict) -> None:
         if not self._files.exists(self._marker(change, "applied")):
-            self._overwrite_partitions(self._staged(record))
+            self._overwrite_partitions(self._dealt_out(self._staged(record), record["periods"]))
             self._files.write_marker(self._marker(change, "applied"), {})
             logger.info(
                 "Change %d rewrote %d partitions of %s", change, len(record["periods"]), self._path
             )
 
+    def _dealt_out(self, staged: DataFrame, periods: Sequence[str]) -> DataFrame:
+        """Share out a small change to many periods, whose time goes into creating their files."""
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = min(cores, len(periods) // _FILES_PER_TASK)
+        if tasks > 1 and staged.rdd.getNumPartitions() < tasks / 2:
+            return staged.repartition(tasks, self._period)
+        return staged
+
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._period).parquet(self._path)

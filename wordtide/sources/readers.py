@@ -82,8 +82,8 @@ def read_stream(
 ) -> DataFrame:
     """Follow the files that arrive under a glob, with the declared schema.
 
-    All CSV files of one stream must share a header: that of the first file present, or else the
-    declared columns. A file with another header fails its batch instead of being misread.
+    All files of one stream must have the same columns: those of the first file present, or else all
+    the declared ones. A CSV file with another header fails its batch instead of being misread.
     """
     if isinstance(source, DataFrame):
         return read_input(spark, source, layout)
@@ -92,4 +92,8 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_csv(spark, source):
         return follow_csv(spark, reader, source, layout)
-    return reader.schema(layout.schema).parquet(source)
+    first = next(Files(spark).data_files(source), None)
+    present = spark.read.parquet(literal_path(first)).columns if first else list(layout.types)
+    positions = layout.locate(present, source)
+    schema = ", ".join(f"{present[at]} {layout.types[name]}" for name, at in positions.items())
+    return reader.schema(schema).parquet(source).toDF(*positions)

@@ -1,12 +1,18 @@
 """Starting a stream that hands each micro-batch to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.defaults import PERIOD
+from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.files import Files
 
+_SETTINGS_FILE = "_settings.json"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class SettingsChangedError(ValueError):
     """A stream is resumed with settings under which its stored state would give wrong results."""
@@ -17,7 +23,7 @@ def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
 
     A stream never reads a file twice, so it cannot make up for rows that other settings dropped.
     """
-    files, marker = Files(spark), f"{output}/_settings.json"
+    files, marker = Files(spark), f"{output}/{_SETTINGS_FILE}"
     recorded = files.read_marker(marker)
     if not recorded:
         files.write_marker(marker, settings)
@@ -28,19 +34,41 @@ def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
         )
 
 
+def stream_table(spark: SparkSession, output: str, name: str, schema: str) -> DatedTable:
+    """A table of the stream in ``output``, partitioned by the ``period`` that it pinned."""
+    period = Files(spark).read_marker(f"{output}/{_SETTINGS_FILE}").get("period", PERIOD)
+    return DatedTable(spark, f"{output}/{name}", schema, period)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream has no option for this; it copies the session's setting at the moment it starts."""
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
+
 def for_each_batch(
     stream: DataFrame,
     update: Callable[[DataFrame, int], None],
     output: str,
     every: str | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume ``stream``. It polls at the interval ``every``, or stops once caught up."""
+    """Start or resume ``stream``. It polls at the interval ``every``, or stops once caught up.
+
+    Every batch commits files for each of the ``state_partitions``, which its first start fixes.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(update)
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.start()

@@ -21,18 +21,18 @@ from wordtide.operators.counts import post_counts, sum_counts
 from wordtide.operators.evaluation import accuracy
 from wordtide.operators.examples import AREA_DAY, with_area_vectors
 from wordtide.operators.series import AREA, case_series, only_labelled, with_next_report
-from wordtide.sources.dated_table import DatedTable
+from wordtide.sources.dated_table import DatedTable, checked_period
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
 from wordtide.sources.readers import Source, read_stop_words, read_stream
 from wordtide.sources.tables import published_path, read_published
 from wordtide.sources.term_lists import read_feature_terms
-from wordtide.streaming.batches import for_each_batch, pin_settings
+from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table
 
 _LABEL_SCHEMA = "area_id bigint, day date, value bigint, label bigint, label_day date"
 
 
-def _linked_table(spark: SparkSession, output: str, period: str) -> DatedTable:
-    return DatedTable(spark, f"{output}/linked_reports", _LABEL_SCHEMA, period)
+def _linked_table(spark: SparkSession, output: str) -> DatedTable:
+    return stream_table(spark, output, "linked_reports", _LABEL_SCHEMA)
 
 
 def _history_to_relink(linked: DatedTable, arrived: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
     return linked.rewrite(number, relinked)
 
 
-def labels_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
+def labels_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_labels`` keeps."""
-    return DatedTable(spark, f"{output}/labels", _LABEL_SCHEMA, period)
+    return stream_table(spark, output, "labels", _LABEL_SCHEMA)
 
 
 def follow_labels(
@@ -78,27 +78,27 @@ def follow_labels(
     *,
     cases: Source,
     output: str,
-    period: str = "month",
+    period: str = defaults.PERIOD,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Label each area's days as reports arrive; a late report corrects or removes a label."""
-    pin_settings(spark, output, period=period)
+    pin_settings(spark, output, period=checked_period(period))
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        linked = _linked_table(session, output, period)
+        linked = _linked_table(session, output)
         changed = _link(linked, case_series(batch, AREA), number)
-        labels_table(session, output, period).refresh(changed, only_labelled(linked.read(changed)))
+        labels_table(session, output).refresh(changed, only_labelled(linked.read(changed)))
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
     return for_each_batch(reports, update, output, every)
 
 
-def errors_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
+def errors_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_baseline_errors`` keeps."""
     schema = "day date, n_areas bigint, bias double, rmse double"
-    return DatedTable(spark, f"{output}/errors", schema, period)
+    return stream_table(spark, output, "errors", schema)
 
 
 def follow_baseline_errors(
@@ -107,7 +107,7 @@ def follow_baseline_errors(
     cases: Source,
     models: str,
     output: str,
-    period: str = "month",
+    period: str = defaults.PERIOD,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -116,11 +116,11 @@ def follow_baseline_errors(
     Changed days are computed afresh rather than adjusted, so corrections leave no residue.
     """
     lines = read_published(spark, models, baseline.LINE_SCHEMA)
-    pin_settings(spark, output, period=period, models=published_path(spark, models))
+    pin_settings(spark, output, period=checked_period(period), models=published_path(spark, models))
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        linked = _linked_table(session, output, period)
+        linked = _linked_table(session, output)
         tested = case_series(batch, AREA).join(lines, "area_id").where("day >= cutoff")
         changed = _link(linked, tested, number)
         labelled = only_labelled(linked.read(changed))
@@ -129,19 +129,19 @@ def follow_baseline_errors(
             .withColumnRenamed("n_test", "n_areas")
             .withColumns(without_noise("bias", "rmse"))
         )
-        errors_table(session, output, period).refresh(changed, errors)
+        errors_table(session, output).refresh(changed, errors)
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
     return for_each_batch(reports, update, output, every)
 
 
-def examples_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
+def examples_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_area_examples`` keeps."""
     schema = (
         "area_id bigint, day date, n_rows bigint, "
         "features array<double>, value bigint, label bigint"
     )
-    return DatedTable(spark, f"{output}/examples", schema, period)
+    return stream_table(spark, output, "examples", schema)
 
 
 def follow_area_examples(
@@ -153,7 +153,7 @@ def follow_area_examples(
     output: str,
     stop_words: Source | None = None,
     term_count: int = defaults.TEXT_FEATURE_COUNT,
-    period: str = "month",
+    period: str = defaults.PERIOD,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -163,13 +163,13 @@ def follow_area_examples(
     waits for the other in a table of its own, reduced to one row per area, day and term.
     """
     features = read_feature_terms(spark, terms, term_count)
-    pin_settings(spark, output, period=period, terms=features)
+    pin_settings(spark, output, period=checked_period(period), terms=features)
     count_schema = "area_id bigint, day date, term string, n bigint"
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        linked = _linked_table(session, output, period)
-        counts = DatedTable(session, f"{output}/post_counts", count_schema, period)
+        linked = _linked_table(session, output)
+        counts = stream_table(session, output, "post_counts", count_schema)
 
         def add_posts() -> list[date]:
             arrived = post_counts(batch, read_stop_words(session, stop_words), features, AREA_DAY)
@@ -182,7 +182,7 @@ def follow_area_examples(
         changed = sorted({*recounted, *relinked})
         days = only_labelled(linked.read(changed))
         examples = with_area_vectors(days, counts.read(changed), features)
-        examples_table(session, output, period).refresh(
+        examples_table(session, output).refresh(
             changed, examples.withColumnRenamed("n_posts", "n_rows")
         )
 

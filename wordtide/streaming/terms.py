@@ -12,16 +12,19 @@ from wordtide.operators.examples import count_examples
 from wordtide.operators.ranking import most_frequent
 from wordtide.operators.series import case_series, labelled_days
 from wordtide.operators.vocabulary import count_vocabulary, unigram_totals
-from wordtide.sources.dated_table import DatedTable
+from wordtide.sources.dated_table import DatedTable, checked_period
 from wordtide.sources.layouts import DAILY_CASES, POSTS, UNIGRAMS
 from wordtide.sources.readers import Source, read_input, read_stop_words, read_stream
 from wordtide.sources.tables import publish, published_path
-from wordtide.streaming.batches import for_each_batch, pin_settings
+from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table
 
+# The forecasts' state is one count per day and model term, however large the input is.
+_FORECAST_STATE_PARTITIONS = 4
 
-def term_counts_table(spark: SparkSession, output: str, period: str = "month") -> DatedTable:
+
+def term_counts_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_term_counts`` keeps."""
-    return DatedTable(spark, f"{output}/term_counts", "day date, term string, n bigint", period)
+    return stream_table(spark, output, "term_counts", "day date, term string, n bigint")
 
 
 def follow_term_counts(
@@ -30,7 +33,7 @@ def follow_term_counts(
     posts: Source,
     output: str,
     stop_words: Source | None = None,
-    period: str = "month",
+    period: str = defaults.PERIOD,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -38,12 +41,12 @@ def follow_term_counts(
 
     The table itself holds the running sums, so the stream has no state that could grow.
     """
-    pin_settings(spark, output, period=period)
+    pin_settings(spark, output, period=checked_period(period))
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         counts = post_counts(batch, read_stop_words(session, stop_words)).where("term IS NOT NULL")
-        term_counts_table(session, output, period).merge(number, materialize(counts), sum_counts)
+        term_counts_table(session, output).merge(number, materialize(counts), sum_counts)
 
     return for_each_batch(read_stream(spark, posts, POSTS, files_per_batch), update, output, every)
 
@@ -54,6 +57,7 @@ def follow_vocabulary(
     unigrams: Source,
     output: str,
     size: int = defaults.COUNT_VOCABULARY_SIZE,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -74,7 +78,7 @@ def follow_vocabulary(
         publish(most_frequent(contenders, size), output)
 
     totals = unigram_totals(read_stream(spark, unigrams, UNIGRAMS, files_per_batch))
-    return for_each_batch(totals, update, output, every, mode="update")
+    return for_each_batch(totals, update, output, every, "update", state_partitions)
 
 
 def live_forecasts_table(spark: SparkSession, output: str) -> DatedTable:
@@ -98,8 +102,8 @@ def follow_forecasts(
 
     A day after the ensemble's training days is forecast once it has a value and a listed term.
     With ``labelled_only`` it also needs a label, which replays a test period as it unfolded. The
-    cases are read anew for each batch, and the state is one count per day and model term. A restart
-    takes up a retrained ensemble, as long as that has the same terms.
+    cases are read anew for each batch. A restart takes up a retrained ensemble, as long as that has
+    the same terms.
     """
     ensemble, features, last_trained = linear.load(spark, models)
     pin_settings(spark, output, terms=sorted(features))
@@ -116,4 +120,4 @@ def follow_forecasts(
 
     rows = read_stream(spark, unigrams, UNIGRAMS, files_per_batch)
     so_far = listed_unigram_counts(rows, features)
-    return for_each_batch(so_far, update, output, every, mode="complete")
+    return for_each_batch(so_far, update, output, every, "complete", _FORECAST_STATE_PARTITIONS)
