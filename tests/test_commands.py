@@ -179,3 +179,14 @@ def test_daily_scoring_adds_to_earlier_forecasts(spark, run, tmp_path):
         run("forecast-open-days", models=tmp_path / "models", output=tmp_path)
     stored = spark.read.parquet(f"{tmp_path}/forecasts").select("day", "prediction")
     assert_rows(stored, [(day(i), 100.0 + 3 * USES[i][0]) for i in (59, 60)])
+
+
+def test_a_whole_schedule_runs_on_the_merged_table(spark, run, tmp_path):
+    run("merge-unigrams", output=tmp_path)
+    merged = {"unigrams": tmp_path / "daily_counts"}
+    run("count-vocabulary", **merged, output=tmp_path / "vocabulary")
+    run("select", **merged, vocabulary=tmp_path / "vocabulary", output=tmp_path / "selection")
+    run("train", **merged, terms=tmp_path / "selection", output=tmp_path / "models")
+    run("forecast-open-days", **merged, models=tmp_path / "models", output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/forecasts").select("day", "prediction")
+    assert_rows(stored, [(day(60), 100.0 + 3 * USES[60][0])])

@@ -6,6 +6,7 @@ from itertools import permutations
 import pytest
 
 from tests.support import Stopped, assert_rows, day, frame, write_csv
+from wordtide.operators.counts import listed_unigram_counts
 from wordtide.plans import ingest, updates
 from wordtide.sources import layouts
 from wordtide.sources.readers import read_input
@@ -94,6 +95,13 @@ def test_each_file_is_merged_once(spark, tmp_path):
     assert_rows(stored, [(day(0), "x", 13, 2), (day(1), "y", 5, 1)])
 
 
+def test_merged_sums_serve_as_input_however_large(spark, tmp_path):
+    job = deliver(tmp_path, "a.csv", *[("flood", 999_999_999, day(0))] * 3)
+    updates.merge_unigram_files(spark, **job)
+    stored = read_input(spark, f"{job['output']}/daily_counts", layouts.UNIGRAMS)
+    assert_rows(listed_unigram_counts(stored, ["flood"]), [(day(0), "flood", 2_999_999_997)])
+
+
 @pytest.mark.parametrize("moment", ["1.staged", "1.applied"])
 def test_a_stopped_load_is_neither_lost_nor_doubled(spark, tmp_path, stop_before, moment):
     job = deliver(tmp_path, "a.csv", ("x", 1, day(0)))

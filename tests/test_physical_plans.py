@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import frame
+from tests.support import day, frame
 from wordtide import cluster
 from wordtide.operators.counts import listed_unigram_counts, post_counts
 from wordtide.queries import areas, estimates, quality, terms
 from wordtide.sources.dataset import Dataset
+from wordtide.sources.layouts import UNIGRAMS
+from wordtide.sources.readers import read_input
 
 
 def plan_of(result) -> str:
@@ -47,6 +49,14 @@ def test_unlisted_words_are_dropped_in_the_scan_and_the_rest_parsed_once(spark,
     assert plan.count("RLIKE") == 2
 
 
+def test_a_table_stored_by_day_is_pruned_and_not_parsed_again(spark, tmp_path):
+    counts = frame(spark, "day date, term string, n bigint", [(day(0), "a", 1)])
+    counts.write.partitionBy("day").parquet(f"{tmp_path}/counts")
+    listed = listed_unigram_counts(read_input(spark, f"{tmp_path}/counts", UNIGRAMS), ["a"])
+    plan = plan_of(listed.where(listed.day == day(0)))
+    assert re.search(r"PartitionFilters: \[[^]]*2020-03-01", plan) and "RLIKE" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

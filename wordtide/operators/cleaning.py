@@ -27,26 +27,32 @@ def dated_posts(posts: DataFrame) -> DataFrame:
     return classify_posts(posts).where("text IS NOT NULL AND day IS NOT NULL").drop("status")
 
 
+def _with_count_and_day(rows: DataFrame) -> DataFrame:
+    """Parse what is still text. A stored count is a sum, and may be longer than any raw one."""
+    raw_n, raw_date = F.col("raw_n"), F.col("raw_date")
+    text = {name for name, kind in rows.select(raw_n, raw_date).dtypes if kind == "string"}
+    parsed = [
+        (parse_count(raw_n) if "raw_n" in text else F.when(raw_n >= 0, raw_n)).alias("n"),
+        (parse_day(raw_date, "T") if "raw_date" in text else raw_date).alias("day"),
+    ]
+    if not text:
+        return rows.select("*", *parsed)
+    # Filters cannot move below a generator, so they cannot make Spark parse each row repeatedly.
+    return rows.select("*", F.inline(F.array(F.struct(*parsed))))
+
+
 def classify_unigrams(unigrams: DataFrame) -> DataFrame:
     """Parse word-count rows into ``term``, ``n`` and ``day``, beside ``raw_n`` and ``raw_date``.
 
     ``status`` is the first of missing_field, bad_count, bad_date and ok that applies. The term is
     taken verbatim, because the source has split its words already.
     """
-    parsed = F.struct(
-        parse_count(F.col("raw_n")).alias("n"), parse_day(F.col("raw_date"), "T").alias("day")
-    )
-    # Filters cannot move below a generator, so they cannot make Spark parse each row repeatedly.
-    return (
-        unigrams.withColumnsRenamed(_UNIGRAM_RENAMES)
-        .select("*", F.inline(F.array(parsed)))
-        .selectExpr(
-            "*",
-            """CASE WHEN term IS NULL OR raw_n IS NULL OR raw_date IS NULL THEN 'missing_field'
-                    WHEN n IS NULL THEN 'bad_count'
-                    WHEN day IS NULL THEN 'bad_date'
-                    ELSE 'ok' END AS status""",
-        )
+    return _with_count_and_day(unigrams.withColumnsRenamed(_UNIGRAM_RENAMES)).selectExpr(
+        "*",
+        """CASE WHEN term IS NULL OR raw_n IS NULL OR raw_date IS NULL THEN 'missing_field'
+                WHEN n IS NULL THEN 'bad_count'
+                WHEN day IS NULL THEN 'bad_date'
+                ELSE 'ok' END AS status""",
     )
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide import defaults
 from wordtide.models import linear
@@ -61,6 +62,8 @@ def forecast_open_days(
     counts = listed_unigram_counts(read_input(spark, unigrams, UNIGRAMS), features)
     series = since(case_series(read_input(spark, cases, DAILY_CASES)), start)
     open_days = with_next_report(series).where("value IS NOT NULL AND label IS NULL")
+    # Naming the days lets a table that is stored by day skip the rest of its history.
+    counts = counts.where(F.col("day").isin([row.day for row in open_days.collect()]))
     forecasts = ensemble.predict(count_examples(counts, open_days, features))
 
     schema = "day date, value bigint, prediction double"

@@ -50,15 +50,16 @@ class Header:
         return cls(tuple(next(csv.reader([line]))), line_end or "\n")
 
 
-def delivery_name(path: str) -> Column:
-    """The name that the file in column ``path`` was delivered under.
+def delivery_name() -> Column:
+    """The name under which the file that a scanned row comes from was delivered.
 
     That is its own name, or ``x.csv`` if it is one part of a folder named ``x.csv`` or
     ``file_name=x.csv``. Multi-line CSV cannot be split, so very large files should come in parts.
     """
-    own = F.substring_index(path, "/", -1)
+    path, own = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_part = path.endswith(F.concat(F.lit(".csv/"), own))
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return F.when(folder.endswith(".csv"), F.replace(folder, F.lit("file_name="))).otherwise(own)
+    return _unescaped(F.when(is_part, F.substring_index(folder, "file_name=", -1)).otherwise(own))
 
 
 def read_csv(spark: SparkSession, patterns: Sequence[str], layout: Layout) -> DataFrame:
@@ -122,7 +123,7 @@ def _declared_columns(fields: DataFrame, header: Header, layout: Layout, origin:
         if layout.keep_raw and layout.types[name] != "string":
             columns[f"raw_{name}"] = field
     if "file_name" in layout.required:
-        columns["file_name"] = _unescaped(delivery_name("_metadata.file_path"))
+        columns["file_name"] = delivery_name()
     return fields.select([column.alias(name) for name, column in columns.items()])
 
 

@@ -12,13 +12,15 @@ class MissingColumnError(ValueError):
 class Layout:
     """Names and types of an input's columns, the required ones, and other names they go by.
 
-    With ``keep_raw``, each CSV field that is read as a number or a time also comes as it was
-    written, in a column ``raw_<name>``.
+    ``parsed`` gives the types that jobs parse some text columns into; a stored table that has those
+    types already keeps them. With ``keep_raw``, each CSV field that is read as a number or a time
+    also comes as it was written, in a column ``raw_<name>``.
     """
 
     types: Mapping[str, str]
     required: Sequence[str]
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    parsed: Mapping[str, str] = field(default_factory=dict)
     keep_raw: bool = False
 
     @property
@@ -70,6 +72,7 @@ UNIGRAMS = Layout(
     },
     required=("word1", "n", "count_date"),
     aliases={"word1": ["term"], "count_date": ["date", "day"]},
+    parsed={"n": "bigint", "count_date": "date"},
 )
 
 UNIGRAM_FILES = replace(UNIGRAMS, required=(*UNIGRAMS.required, "file_name"))

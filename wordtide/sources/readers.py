@@ -26,12 +26,14 @@ def _is_csv(spark: SparkSession, source: Source) -> bool:
     return not (source.endswith(".parquet") or Files(spark).holds_parquet(source))
 
 
-def _converted(field: StructField, data_type: str) -> str:
-    """SQL for a column as ``data_type``. A typed date is spelt the way that files spell it."""
-    column = f"`{field.name}`"
+def _as_declared(field: StructField, name: str, layout: Layout) -> str:
+    """SQL for a column as the declared ``name``. A typed date is spelt as files spell it."""
+    column, data_type = f"`{field.name}`", layout.types[name]
+    if field.dataType.simpleString() == layout.parsed.get(name):
+        return f"{column} AS {name}"
     if isinstance(field.dataType, DatetimeType) and data_type in _DATE_SPELLINGS:
         column = f"date_format({column}, '{_DATE_SPELLINGS[data_type]}')"
-    return f"CAST({column} AS {data_type})"
+    return f"CAST({column} AS {data_type}) AS {name}"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -45,11 +47,9 @@ def read_input(spark: SparkSession, source: Source, layout: Layout) -> DataFrame
         return read_csv(spark, [source], layout)
     frame = spark.read.parquet(source) if isinstance(source, str) else source
     origin = source if isinstance(source, str) else "The DataFrame"
+    positions = layout.locate(frame.columns, origin)
     return frame.selectExpr(
-        [
-            f"{_converted(frame.schema[position], layout.types[name])} AS {name}"
-            for name, position in layout.locate(frame.columns, origin).items()
-        ]
+        [_as_declared(frame.schema[position], name, layout) for name, position in positions.items()]
     )
 
 
@@ -63,7 +63,7 @@ def read_new_files(
     known = broadcast_if_small(known.select("file_name"))
     if not _is_csv(spark, source):
         return read_input(spark, source, layout).join(known, "file_name", "left_anti")
-    offered = file_listing(spark, source).select("path", delivery_name("path").alias("file_name"))
+    offered = file_listing(spark, source).select("path", delivery_name().alias("file_name"))
     new = offered.join(known, "file_name", "left_anti")
     paths = [literal_path(row.path) for row in new.collect()]
     return read_csv(spark, paths, layout) if paths else no_rows(spark, layout.schema)

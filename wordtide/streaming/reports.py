@@ -62,7 +62,8 @@ def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
     def relinked() -> DataFrame:
         arrived = materialize(series.select("area_id", "day", "value"))
         reports = _history_to_relink(linked, arrived).select(*arrived.columns).union(arrived)
-        distinct = reports.groupBy(*AREA_DAY).agg(F.expr("max(value) AS value"))
+        # Either side has one row per area and day, so one shuffle by area can serve both steps.
+        distinct = reports.repartition(*AREA).groupBy(*AREA_DAY).agg(F.expr("max(value) AS value"))
         return with_next_report(distinct, AREA)
 
     return linked.rewrite(number, relinked)
