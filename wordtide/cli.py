@@ -65,6 +65,7 @@ OPTION_HELP = {
     "vocabulary": "term list to choose from: a job's output, or a table of term and term_pos",
     "terms": "term list to use as features: a job's output, or a table of term and term_pos",
     "models": "output folder of the job that fitted the models",
+    "dataset": "folder of inputs named <table>.parquet or <table>.csv",
     "output": "folder for the results",
     "size": "length of the term list",
     "vocabulary_size": "length of the vocabulary",
@@ -122,13 +123,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         _add_command(commands, name, job).set_defaults(job=job)
 
-    about = "Run one of the ready-made analyses on a folder of Parquet tables."
+    about = "Run one of the ready-made analyses on a folder of tables."
     analyses = commands.add_parser("analyze", help=about, description=about).add_subparsers(
         metavar="analysis", required=True
     )
     for name, query in all_queries().items():
         analysis = _add_command(analyses, name, query)
-        analysis.add_argument("--dataset", required=True, help="folder of <table>.parquet inputs")
+        analysis.add_argument("--dataset", required=True, help=OPTION_HELP["dataset"])
         analysis.add_argument("--output", required=True, help=OPTION_HELP["output"])
         analysis.set_defaults(job=partial(_store_analysis, query))
     return parser
