@@ -132,7 +132,9 @@ def test_text_beats_the_baseline_when_it_carries_the_signal(spark, run, tmp_path
     assert_rows(vectors, [(day(i), USES[i]) for i in range(48, 60)])
 
 
-def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, run, tmp_path, stop_before):
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, run, tmp_path, stop_before, capsys
+):
     stop_before("selection/v0000000001/_PUBLISHED")
     with pytest.raises(Stopped):
         run("run-from-counts", output=tmp_path)
@@ -142,6 +144,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, run, tmp_pat
     after = stage_markers(tmp_path)
     assert {name for name in after if after[name] == before.get(name)} == {"counts", "vocabulary"}
     assert rmse_in(spark, tmp_path / "forecast") < 1e-9
+    assert "forecast/reports/accuracy" in capsys.readouterr().out
 
 
 def test_a_run_redoes_only_what_a_change_affects(spark, run, tmp_path):

@@ -10,6 +10,7 @@ from wordtide.operators.counts import listed_unigram_counts
 from wordtide.plans import ingest, updates
 from wordtide.sources import layouts
 from wordtide.sources.readers import read_input
+from wordtide.sources.tables import stored_reports
 
 UNIGRAM_HEADER = ["word1", "n", "date"]
 
@@ -26,6 +27,8 @@ def test_posts_are_split_into_table_and_quarantine_once(spark, tmp_path):
     for _ in range(2):
         stored = ingest.ingest_posts(spark, posts=posts, output=str(tmp_path))
 
+    skipped = stored_reports(spark, str(tmp_path))["skipped_posts"]
+    assert_rows(skipped, [("no_text", 1), ("no_date", 1), ("bad_date", 1)])
     clean = spark.read.parquet(f"{tmp_path}/posts/status=ok")
     assert_rows(clean.select("post_id", "day", "text"), [(1, day(0), rows[0][2])] * 2)
     assert_rows(

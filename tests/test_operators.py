@@ -123,6 +123,13 @@ def test_merged_summaries_give_the_same_fit_as_whole_shards(spark, n_rows):
     assert_rows(fit_large_shards(train.repartition(9)), whole)
 
 
+def test_pooled_shards_stay_level_when_one_day_holds_half_the_rows(spark):
+    rows = [(area, day(number)) for area in range(1000) for number in (0, 1 + area % 40)]
+    dealt = examples.deal_evenly(frame(spark, "area_id bigint, day date", rows))
+    sizes = dict(examples.shard_sizes(dealt).collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(4), 500), rel=0.15)
+
+
 def test_error_figures(spark):
     predictions = predictions_of(spark, [10, 15, 40, 60], [20, 20, 40, 40])
     expected = [(4, 30.0, 10.0, 31.25, 1.25, 131.25**0.5, 1, 2, 4)]

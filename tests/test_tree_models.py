@@ -71,10 +71,20 @@ def test_boosted_trees_beat_the_mean_on_both_sides_of_the_split(spark, sample_fo
         assert brute.rmse(predicted, side.labels) < brute.rmse(split[0].labels.mean(), side.labels)
 
 
-def test_pooled_forest_beats_the_mean(spark, sample_folder):
-    by_area = brute.area_examples(sample_folder)
+def test_forests_keep_their_promises_among_odd_rows(spark, odd_folder):
+    train, test = brute.count_examples(odd_folder).split()
+    result = forecasts.forecast_forest(spark, odd_folder).orderBy("day").toPandas()
+    assert result.day.tolist() == test.days.tolist()
+    assert result.prediction.between(train.labels.min(), train.labels.max()).all()
+    assert result.ratio.isna().tolist() == (test.labels == 0).tolist()
+    shares = experiments.forest_term_importance(spark, odd_folder).select("term", "importance")
+    assert {("steady", 0), ("never", 0)} <= set(shares.collect())
+
+
+def test_pooled_forest_beats_the_mean(spark, folder):
+    by_area = brute.area_examples(folder)
     known = np.concatenate([train.labels for train, _ in by_area.values()])
-    result = areas.pooled_area_forest(spark, sample_folder).toPandas()
+    result = areas.pooled_area_forest(spark, folder).toPandas()
     wanted = [(area, when) for area, (_, test) in by_area.items() for when in test.days]
     assert sorted(zip(result.area_id, result.day)) == sorted(wanted)
     assert result.prediction.between(known.min(), known.max()).all()

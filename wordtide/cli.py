@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 import wordtide
 from wordtide.plans import areas, forecast, ingest, runs, selection, serving, updates, vocabulary
+from wordtide.plans.stages import stage_folders
 from wordtide.queries.catalog import Query, all_queries
 from wordtide.session import get_session
 from wordtide.sources.tables import stored_reports, write_table
@@ -143,10 +144,11 @@ def _store_analysis(
 
 def _show(spark: SparkSession, result: DataFrame, output: str) -> None:
     result.show(truncate=40)
-    for name, report in stored_reports(spark, output).items():
-        if not name.endswith("_chart"):
-            print(name)
-            report.show(truncate=40)
+    for folder in (output, *stage_folders(spark, output)):
+        for name, report in stored_reports(spark, folder).items():
+            if not name.endswith("_chart"):
+                print(f"{folder}/reports/{name}")
+                report.show(truncate=40)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -149,16 +149,13 @@ def to_bags(counts: DataFrame, by: Sequence[str] = ("day",)) -> DataFrame:
 
 def term_spans(counts: DataFrame) -> DataFrame:
     """Per term of summed daily counts: its total, its days, and its peak, the earliest on ties."""
-    return (
-        counts.groupBy("term")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("count(*) AS n_days"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("min(struct(-n AS descending, day)).day AS peak_day"),
-            F.expr("max(n) AS peak_n"),
-        )
+    return counts.groupBy("term").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("count(*) AS n_days"),
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+        F.expr("min(struct(-n AS descending, day)).day AS peak_day"),
+        F.expr("max(n) AS peak_n"),
     )
 
 

@@ -80,6 +80,13 @@ def deal_days(train: DataFrame, shards: int = SHARDS) -> DataFrame:
     return train.join(broadcast_if_small(materialize(days.drop("step"))), "day")
 
 
+def deal_evenly(train: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``deal_steps`` within each area, from a shard of its own, so no busy day tips the balance."""
+    first_shard = F.pmod(F.hash("area_id"), shards)
+    steps = train.withColumn("step", F.pmod(first_shard + F.unix_date("day"), shards))
+    return deal_steps(steps, shards).drop("step")
+
+
 def shard_sizes(train: DataFrame) -> DataFrame:
     """``(shard, n_rows)`` for the shards that have rows."""
     return train.groupBy("shard").agg(F.expr("count(*) AS n_rows"))

@@ -1,6 +1,5 @@
 """Jobs over the series of all reporting areas at once."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from wordtide.models.least_squares import fit_large_shards
 from wordtide.models.linear import LinearEnsemble
 from wordtide.models.trees import TreeEnsemble, random_forest
 from wordtide.operators.evaluation import accuracy, by_model, with_errors, with_identity_line
-from wordtide.operators.examples import AREA_DAY, area_examples, deal_days, shard_sizes
+from wordtide.operators.examples import AREA_DAY, area_examples, deal_days, deal_evenly, shard_sizes
 from wordtide.operators.series import AREA, labelled_days, split_at, split_by_fraction
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
 from wordtide.sources.readers import Source, read_input, read_stop_words
@@ -75,13 +74,9 @@ def _fit_pooled_linear(train: DataFrame) -> LinearEnsemble:
 
 
 def _store_pooled(
-    examples: DataFrame,
-    fit: Callable[[DataFrame], LinearEnsemble | TreeEnsemble],
-    shards: int,
-    output: str,
+    ensemble: LinearEnsemble | TreeEnsemble, train: DataFrame, examples: DataFrame, output: str
 ) -> DataFrame:
-    train = deal_days(examples.where("NOT is_test"), shards)
-    predictions = fit(train).predict(examples.where("is_test")).drop("features", "is_test")
+    predictions = ensemble.predict(examples.where("is_test")).drop("features", "is_test")
     stored = write_table(predictions, output, "predictions")
     reports = {"shards": shard_sizes(train), "accuracy": accuracy(stored)}
     write_reports(examples.sparkSession, output, reports)
@@ -102,7 +97,8 @@ def forecast_pooled_linear(
 ) -> DataFrame:
     """Train one linear ensemble on the posts and cases of all areas, and forecast each area."""
     examples = split_area_examples(spark, posts, stop_words, cases, terms, cutoff, term_count)
-    return _store_pooled(examples, _fit_pooled_linear, shards, output)
+    train = deal_days(examples.where("NOT is_test"), shards)
+    return _store_pooled(_fit_pooled_linear(train), train, examples, output)
 
 
 def forecast_pooled_forest(
@@ -125,10 +121,9 @@ def forecast_pooled_forest(
     Depth is limited here, because fully grown trees would be as large as the data.
     """
     examples = split_area_examples(spark, posts, stop_words, cases, terms, cutoff, term_count)
-    learner = random_forest(tree_count, max_depth)
-    return _store_pooled(
-        examples, lambda train: TreeEnsemble.fit(train, learner, seed, AREA_DAY), shards, output
-    )
+    train = deal_evenly(examples.where("NOT is_test"), shards)
+    forests = TreeEnsemble.fit(train, random_forest(tree_count, max_depth), seed, AREA_DAY)
+    return _store_pooled(forests, train, examples, output)
 
 
 def compare_area_models(

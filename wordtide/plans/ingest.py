@@ -9,11 +9,11 @@ again adds no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.cleaning import USABLE, classify_posts, classify_unigrams
+from wordtide.operators.cleaning import USABLE, classify_posts, classify_unigrams, skipped_rows
 from wordtide.operators.series import AREA, case_series, with_step
 from wordtide.sources.layouts import AREA_CASES, RAW_POSTS, UNIGRAM_FILES
 from wordtide.sources.readers import Source, read_input
-from wordtide.sources.tables import write_table
+from wordtide.sources.tables import write_reports, write_table
 
 
 class BadCountError(ValueError):
@@ -36,9 +36,14 @@ def _store_by_status(rows: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_posts(spark: SparkSession, *, posts: Source, output: str) -> DataFrame:
-    """Load posts into ``output/posts`` with their text unchanged, and return all stored rows."""
+    """Load posts into ``output/posts`` with their text unchanged, and return all stored rows.
+
+    Reports the quarantined rows, by reason.
+    """
     rows = classify_posts(read_input(spark, posts, RAW_POSTS))
     stored = _store_by_status(rows, f"{output}/posts")
+    skips = skipped_rows(stored.selectExpr("status", "1L AS n_rows"))
+    write_reports(spark, output, {"skipped_posts": skips})
     return classify_posts(stored.drop("status"))
 
 
@@ -57,15 +62,12 @@ def ingest_unigrams(
 
 
 def _file_account(stored: DataFrame) -> DataFrame:
-    return (
-        stored.groupBy("file_name", "status")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"if({USABLE}, sum(n), NULL) AS n_sum"),
-            F.expr(f"if({USABLE}, count(DISTINCT term), NULL) AS n_terms"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-        )
+    return stored.groupBy("file_name", "status").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"if({USABLE}, sum(n), NULL) AS n_sum"),
+        F.expr(f"if({USABLE}, count(DISTINCT term), NULL) AS n_terms"),
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from wordtide.sources.files import Files, file_listing
+from wordtide.sources.files import Files, base_name, file_listing, literal_path
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +19,12 @@ def fingerprint(spark: SparkSession, path: str | None) -> int | None:
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
+def stage_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Where the stages that have been run in ``folder``, if any, store their results."""
+    markers = Files(spark).matches(f"{literal_path(folder)}/_finished/*.json")
+    return [f"{folder}/{base_name(marker).removesuffix('.json')}" for marker in markers]
+
+
 class Stages:
     """The stages of one run. Each stores its results in ``folder/<stage>``.
 
