@@ -1,12 +1,14 @@
 """Whole jobs from the command line, on made-up CSV files with a planted signal."""
 
 import inspect
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.support import Stopped, assert_rows, compact, day, write_csv
 from wordtide import cli
+from wordtide.queries.catalog import all_queries
 from wordtide.sources.tables import stored_reports
 from wordtide.sources.term_lists import read_feature_terms
 
@@ -77,12 +79,32 @@ def test_analyses_are_listed_and_stored(spark, odd_folder, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/series_gap_audit").count() == 11
 
 
+def test_every_analysis_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_an_analysis_takes_its_own_options(spark, odd_folder, tmp_path):
     paths = [f"--dataset={odd_folder}", f"--output={tmp_path}"]
     cli.main(["analyze", "shard_sizes", *paths, "--start=2020-08-30", "--shards=2"])
     assert_rows(spark.read.parquet(f"{tmp_path}/shard_sizes"), [(0, 2), (1, 2)])
 
 
+@pytest.mark.parametrize(
+    ("analysis", "option"),
+    [
+        ("area_recursive_forecast", "--days-ahead"),
+        ("term_lead_correlations", "--days-ahead"),
+        ("forecast_bootstrap_bagging", "--members"),
+        ("shard_sizes", "--shards"),
+    ],
+)
+def test_a_size_of_zero_is_refused(spark, odd_folder, tmp_path, capsys, analysis, option):
+    paths = [f"--dataset={odd_folder}", f"--output={tmp_path}"]
+    assert cli.main(["analyze", analysis, *paths, f"{option}=0"]) == 1
+    assert "at least" in capsys.readouterr().err
+
+
 def test_analyses_read_csv_and_name_a_missing_table(spark, tmp_path, capsys):
     write_cases(tmp_path / "daily_cases.csv", CASES)
     paths = [f"--dataset={tmp_path}", f"--output={tmp_path}"]

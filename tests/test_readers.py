@@ -56,10 +56,10 @@ def test_rows_are_named_after_their_file_or_folder_of_parts(
     spark, tmp_path, monkeypatch, mixed_header_files
 ):
     monkeypatch.setattr(csv_files, "MIXED_HEADER_FILES", mixed_header_files)
-    for path in ("one day+.csv", "two.csv/part-0.csv", "file_name=two.csv/part-1.csv"):
+    for path in ("one day+.csv", "two.csv/part-0.csv", "file_name=2%3A30.csv/part-1.csv"):
         write_csv(tmp_path / path, ["word1", "n", "date"], [("a", 1, "2020-03-01")])
     rows = read_input(spark, f"{tmp_path}/*.csv", layouts.UNIGRAM_FILES)
-    assert_rows(rows.select("file_name"), [("one day+.csv",), ("two.csv",), ("two.csv",)])
+    assert_rows(rows.select("file_name"), [("one day+.csv",), ("two.csv",), ("2:30.csv",)])
 
 
 def test_a_missing_column_is_named_with_its_file(spark, tmp_path):

@@ -70,6 +70,8 @@ def project(
 
     The line is fitted to all labelled days from ``start`` on.
     """
+    if horizons < 1:
+        raise ValueError("a projection must look at least one day ahead")
     path = f"""aggregate(
         sequence(1, {horizons}),
         array(double(last_value)),

@@ -172,6 +172,8 @@ def bagged_forecast(
     ``lo`` and ``hi`` span the members' predictions without the ``trimmed`` most extreme on either
     side. Draws are hashes of the seed, so retried tasks and reruns draw the same days.
     """
+    if members <= 2 * trimmed:
+        raise ValueError("members must leave at least one prediction after trimming")
     train = examples.where("NOT is_test")
     draws = train.selectExpr(
         "step AS draw", "n_train", f"explode(sequence(0, {members - 1})) AS shard"

@@ -120,6 +120,8 @@ def monthly_selections(counts: DataFrame, days: DataFrame, size: int = SELECTION
 
 def lead_correlations(counts: DataFrame, series: DataFrame, longest_lead: int) -> DataFrame:
     """Each term's correlation ``r`` with the value 1 to ``longest_lead`` calendar days later."""
+    if longest_lead < 1:
+        raise ValueError("a lead must be at least one day")
     samples = (
         series.where("value IS NOT NULL")
         .selectExpr("day", "value", f"explode(sequence(1, {longest_lead})) AS lead_days")

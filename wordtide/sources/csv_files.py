@@ -33,6 +33,7 @@ DIALECT = {
 MIXED_HEADER_FILES = 2000
 
 _HEADER_READERS = 16
+_PARTITION_PREFIX = "file_name="
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,9 @@ def delivery_name() -> Column:
     path, own = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     is_part = path.endswith(F.concat(F.lit(".csv/"), own))
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return _unescaped(F.when(is_part, F.substring_index(folder, "file_name=", -1)).otherwise(own))
+    name = _unescaped(F.when(is_part, folder).otherwise(own))
+    partition_value = _unescaped(F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1)))
+    return F.when(name.startswith(_PARTITION_PREFIX), partition_value).otherwise(name)
 
 
 def read_csv(spark: SparkSession, patterns: Sequence[str], layout: Layout) -> DataFrame:
@@ -135,6 +138,6 @@ def _typed(field: Column, data_type: str) -> Column:
 
 
 def _unescaped(name: Column) -> Column:
-    """Undo the percent-encoding that a scan reports its paths in."""
+    """Undo the percent-encoding that Spark gives scanned paths and partition values."""
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
