@@ -1,5 +1,8 @@
 """Streams give the batch answer whatever the batches, delays and stops. All input is made up."""
 
+import random
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -109,6 +112,34 @@ def test_late_reports_replace_and_remove_labels(spark, deliver, output, period):
     assert_rows(withdrawn, [(1, day(70), 30, 40, day(100)), (2, day(45), 6, 7, day(99))])
 
 
+def test_a_report_after_a_long_silence_leaves_the_days_between_alone(spark, deliver, output):
+    def files_after(*rows):
+        glob = deliver("cases", *rows)
+        reports.follow_labels(spark, cases=glob, output=output).awaitTermination()
+        return set(reports.labels_table(spark, output).read().inputFiles())
+
+    before = files_after(report(1, 0, 5), *[report(2, number, 7) for number in (1, 2, 3)])
+    after = files_after(report(1, 9, 6))
+    (added,) = after - before
+    assert before < after and f"day={day(0)}" in added
+
+
+def test_labels_are_right_after_every_batch_of_shuffled_reports(spark, deliver, output):
+    rng = random.Random(4)
+    keys = rng.sample([(area, number) for area in range(8) for number in range(14)], 30)
+    values = {key: rng.choice([None, 0, -1, 5, 8, 13]) for key in keys}
+    for end in range(6, 31, 6):
+        batch = [*keys[end - 6 : end], rng.choice(keys[:end])]
+        glob = deliver("cases", *[report(*key, values[key]) for key in batch])
+        reports.follow_labels(spark, cases=glob, output=output).awaitTermination()
+        expected = [
+            (this[0], day(this[1]), values[this], values[after], day(after[1]))
+            for this, after in pairwise(sorted(keys[:end]))
+            if this[0] == after[0] and None not in (values[this], values[after])
+        ]
+        assert_rows(reports.labels_table(spark, output).read(), expected)
+
+
 def test_a_late_report_corrects_the_error_figures(spark, tmp_path, deliver, output):
     lines = [(1, day(10), 1.0, 0.0), (2, day(10), 0.0, 5.0)]
     models = f"{tmp_path}/models"

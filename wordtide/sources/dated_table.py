@@ -46,11 +46,9 @@ class DatedTable:
         paths = [self._path] if periods is None else [self._partition(p) for p in periods]
         return self._scan(paths).selectExpr(*self._empty.columns)
 
-    def read_from(self, day: date) -> DataFrame:
-        """The stored rows of the period that holds ``day`` and of all later ones."""
-        first = self._start(f"DATE '{day}'")
-        later = self._scan([self._path]).where(f"{self._period} >= {first}")
-        return later.selectExpr(*self._empty.columns)
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the periods in which ``rows`` have a ``day``."""
+        return self.read(self._periods_of(rows))
 
     def refresh(self, periods: Sequence[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``periods``; stored rows that it lacks are deleted.
@@ -74,16 +72,14 @@ class DatedTable:
         row per key. ``rows`` are read twice, so materialize costly ones.
         """
         rows = rows.selectExpr(*self._empty.columns)
-        return self.rewrite(
-            change, lambda: combine(self.read(self._periods_of(rows)).unionByName(rows))
-        )
+        return self.rewrite(change, lambda: combine(self.read_around(rows).unionByName(rows)))
 
     def upsert(self, change: int, rows: DataFrame, key: Sequence[str]) -> list[date]:
         """Insert ``rows``, replacing stored ones with the same ``key``, exactly once."""
 
         def upserted() -> DataFrame:
             new = materialize(rows.selectExpr(*self._empty.columns))
-            kept = self.read(self._periods_of(new)).join(new, list(key), "left_anti")
+            kept = self.read_around(new).join(new, list(key), "left_anti")
             return kept.unionByName(new)
 
         return self.rewrite(change, upserted)

@@ -9,7 +9,7 @@ from datetime import date
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,38 +35,51 @@ def _linked_table(spark: SparkSession, output: str) -> DatedTable:
     return stream_table(spark, output, "linked_reports", _LABEL_SCHEMA)
 
 
-def _history_to_relink(linked: DatedTable, arrived: DataFrame) -> DataFrame:
-    """The stored periods from the first one that the arrived reports can change.
+def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each area's stored reports from the last one before its earliest arrival.
 
-    Only a report whose link reaches past one of its area's new days can change. Parquet statistics
-    skip most of the others, and the periods before the earliest such report are left alone.
+    For a report that comes on time, that is a single row. The first filter drops most of the
+    history in the scan, before the join.
     """
-    (first_new,) = arrived.selectExpr("min(day)").first()
-    if first_new is None:
-        return linked.read(periods=[])
-    (first_changed,) = (
-        linked.read()
-        .where(f"day < DATE '{first_new}'")
-        .where(f"label_day IS NULL OR label_day > DATE '{first_new}'")
-        .join(arrived.groupBy("area_id").agg(F.expr("min(day) AS earliest")), "area_id")
-        .where("label_day IS NULL OR label_day > earliest")
-        .selectExpr("min(day)")
-        .first()
+
+    def links_up_to(day: Column) -> Column:
+        return F.isnull("label_day") | (F.col("label_day") >= day)
+
+    (first_new,) = arrived.agg(F.min("day")).first()
+    return (
+        stored.where(links_up_to(F.lit(first_new)))
+        .join(arrived.groupBy(*AREA).agg(F.min("day").alias("earliest")), list(AREA))
+        .where(links_up_to(F.col("earliest")))
+    )
+
+
+def _relinked(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Link reports anew. One whose next report is not among the ``stored`` keeps its old link."""
+    # Either side has one row per area and day, so one shuffle by area serves grouping and window.
+    reports = (
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .repartition(*AREA)
+        .groupBy(*AREA_DAY)
+        .agg(
+            F.max("value").alias("value"),
+            F.max("label").alias("old_label"),
+            F.max("label_day").alias("old_label_day"),
+        )
     )
-    return linked.read_from(first_changed or first_new)
+    next_day = F.least("label_day", "old_label_day")
+    label = F.when(F.col("label_day") == next_day, F.col("label")).otherwise(F.col("old_label"))
+    return with_next_report(reports, AREA).withColumns({"label": label, "label_day": next_day})
 
 
 def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
     """Add a batch of ``(area_id, day, value)`` to the linked reports; return changed periods."""
 
-    def relinked() -> DataFrame:
-        arrived = materialize(series.select("area_id", "day", "value"))
-        reports = _history_to_relink(linked, arrived).select(*arrived.columns).union(arrived)
-        # Either side has one row per area and day, so one shuffle by area can serve both steps.
-        distinct = reports.repartition(*AREA).groupBy(*AREA_DAY).agg(F.expr("max(value) AS value"))
-        return with_next_report(distinct, AREA)
+    def affected_periods() -> DataFrame:
+        arrived = materialize(series.select(*AREA_DAY, "value"))
+        days = _neighbours(linked.read(), arrived).select("day").union(arrived.select("day"))
+        return _relinked(linked.read_around(days), arrived)
 
-    return linked.rewrite(number, relinked)
+    return linked.rewrite(number, affected_periods)
 
 
 def labels_table(spark: SparkSession, output: str) -> DatedTable:
