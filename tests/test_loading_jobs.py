@@ -49,6 +49,14 @@ def test_the_quarantine_keeps_fields_that_typing_would_lose(spark, tmp_path):
     assert_rows(stored.select("status", "post_id", "raw_post_id"), expected)
 
 
+def test_a_load_does_not_replace_its_own_input(spark, tmp_path):
+    raw = tmp_path / "posts" / "march.csv"
+    write_csv(raw, ["date", "text"], [("2020-03-01", "the only copy")])
+    with pytest.raises(FileExistsError, match="march.csv"):
+        ingest.ingest_posts(spark, posts=str(raw.parent), output=str(tmp_path))
+    assert raw.exists()
+
+
 def test_word_counts_are_accounted_for_by_file_and_status(spark, tmp_path):
     deliver(tmp_path, "a.csv", ("NA", 3, day(0)), ("NA", "04", day(2)), ("x", "3.0", day(0)))
     deliver(tmp_path, "ignored.txt", ("x", 1, day(0)))

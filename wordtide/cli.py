@@ -160,7 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         result = job(spark, **options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"wordtide: {error}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):

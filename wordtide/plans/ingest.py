@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.cleaning import USABLE, classify_posts, classify_unigrams, skipped_rows
 from wordtide.operators.series import AREA, case_series, with_step
+from wordtide.sources.files import Files, base_name, literal_path
 from wordtide.sources.layouts import AREA_CASES, RAW_POSTS, UNIGRAM_FILES
 from wordtide.sources.readers import Source, read_input
 from wordtide.sources.tables import write_reports, write_table
@@ -20,11 +21,19 @@ class BadCountError(ValueError):
     """A strict load met a count that is not written as plain digits."""
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """A load replaces its folder, whose name is a likely one for the raw input's folder too."""
+    for name in map(base_name, Files(spark).matches(f"{literal_path(path)}/*")):
+        if not name.startswith(("status=", "_", ".")):
+            raise FileExistsError(f"{path} holds {name}, which no load wrote; use another output")
+
+
 def _store_by_status(rows: DataFrame, path: str) -> DataFrame:
     """Write classified rows and read them back. Only the quarantine keeps the ``raw_*`` fields.
 
     Rebalancing gathers each day into few files, and spreads a very large day over many tasks.
     """
+    _refuse_foreign_files(rows.sparkSession, path)
     raw_only = [name for name in rows.columns if name.startswith("raw_")]
     rows = rows.withColumns(
         {"day": F.expr(f"if({USABLE}, day, NULL)")}

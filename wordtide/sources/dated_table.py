@@ -1,7 +1,6 @@
 """Parquet tables that are kept current one date partition at a time."""
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -95,8 +94,8 @@ class DatedTable:
         if record:
             self._apply(change, record)
         else:
-            record = {"folder": f"_staging/{uuid.uuid4().hex}"}
-            with self._files.working_folder(f"{self._path}/{record['folder']}") as folder:
+            with self._files.working_folder(f"{self._path}/_staging") as folder:
+                record = {"folder": f"_staging/{base_name(folder)}"}
                 self._by_period(new_rows()).write.mode("append").parquet(folder)
                 record["periods"] = [str(day) for day in self._periods_of(self._staged(record))]
                 self._files.write_marker(self._marker(change, "staged"), record)

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -80,14 +81,13 @@ class Files:
             stream.close()
 
     @contextmanager
-    def working_folder(self, path: str) -> Iterator[str]:
-        """Make a new folder, and remove it again once the work in it has succeeded.
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name in ``parent``, and remove it once the work in it succeeds.
 
         After a failure it stays, so that a later run can finish from what it holds.
         """
+        path = f"{parent}/{uuid.uuid4().hex}"
         system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
         system.mkdirs(location)
         yield path
         system.delete(location, True)
