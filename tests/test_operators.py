@@ -9,7 +9,7 @@ from tests.support import assert_rows, compact, day, frame
 from wordtide import cluster
 from wordtide.models import baseline, linear
 from wordtide.models.least_squares import fit_groups, fit_large_shards
-from wordtide.operators import counts, evaluation, examples, ranking, scoring, series
+from wordtide.operators import counts, evaluation, examples, ranking, scoring, series, vocabulary
 
 COUNTS = "day date, term string, n bigint"
 REPORTS = "report_date bigint, positive_increase bigint"
@@ -81,6 +81,16 @@ def test_a_list_too_large_to_broadcast_sums_alike(spark, daily, monkeypatch, bro
     assert_rows(summed, [(day(i), term, n, 2) for i, term, n in expected])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, cluster.BROADCAST_BYTES])
+def test_a_post_fetched_again_is_one_post_to_its_terms(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
+    # Made-up posts; the first was fetched twice as it was and once after an edit.
+    rows = [(1, "mask mask"), (1, "mask mask"), (1, "the mask fever"), (2, "mask"), (3, None)]
+    posts = frame(spark, "post_id bigint, text string", rows)
+    found = vocabulary.corpus_frequencies(posts, frame(spark, "word string", [("the",)]))
+    assert_rows(found, [("mask", 6, 2), ("fever", 1, 1)])
+
+
 def test_count_ties_go_up_and_score_ties_go_down_in_code_points(spark):
     rows = [("a", 1, 2.0), ("Z", 1, 2.0), ("～", 1, 2 + 1e-12), ("😷", 1, 2.0), ("x", 0, None)]
     terms = frame(spark, "term string, n bigint, score double", rows)

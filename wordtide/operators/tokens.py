@@ -62,20 +62,14 @@ def annotated_tokens(
     )
 
 
-def bag_per_post(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    min_length: int = BAG_MIN_LENGTH,
-    keep: Sequence[str] = ("post_id",),
-) -> DataFrame:
-    """``(keep..., term, n)`` for each row of ``posts`` on its own.
+def count_within_rows(posts: DataFrame, min_length: int, keep: Sequence[str]) -> DataFrame:
+    """``(keep..., term, n)`` for each row of ``posts`` on its own, stop words included.
 
     Each post's terms are sorted and the runs of equal terms measured, so nothing is shuffled.
     """
     # An inner explode would make Spark add a filter that tokenizes the text again for every term.
-    bags = (
-        spread(posts)
-        .select(*keep, F.sort_array(terms_of("text", min_length)).alias("terms"))
+    return (
+        posts.select(*keep, F.sort_array(terms_of("text", min_length)).alias("terms"))
         .selectExpr("*", "transform(terms, (t, i) -> if(t = get(terms, i + 1), 0, i + 1)) AS ends")
         .selectExpr(*keep, "terms", "array_remove(ends, 0) AS ends")
         .selectExpr("*", "posexplode_outer(ends) AS (run, run_end)")
@@ -86,4 +80,10 @@ def bag_per_post(
             "bigint(run_end - coalesce(get(ends, run - 1), 0)) AS n",
         )
     )
-    return drop_stop_words(bags, stop_words)
+
+
+def bag_per_post(
+    posts: DataFrame, stop_words: DataFrame, min_length: int = BAG_MIN_LENGTH
+) -> DataFrame:
+    """``(post_id, term, n)`` for each row of ``posts``; rows that share an id are not merged."""
+    return drop_stop_words(count_within_rows(spread(posts), min_length, ["post_id"]), stop_words)

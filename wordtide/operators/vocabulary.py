@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.cluster import broadcast_if_small
+from wordtide.cluster import broadcast_if_small, is_small, materialize, spread
 from wordtide.defaults import COUNT_VOCABULARY_SIZE, TEXT_VOCABULARY_SIZE, VOCABULARY_MIN_LENGTH
 from wordtide.operators.cleaning import (
     USABLE,
@@ -13,18 +13,29 @@ from wordtide.operators.cleaning import (
 )
 from wordtide.operators.counts import sum_counts
 from wordtide.operators.ranking import most_frequent, top_rows
-from wordtide.operators.tokens import drop_stop_words, term_occurrences
+from wordtide.operators.tokens import count_within_rows, drop_stop_words, term_occurrences
 
 
 def corpus_frequencies(
     posts: DataFrame, stop_words: DataFrame, min_length: int = VOCABULARY_MIN_LENGTH
 ) -> DataFrame:
-    """Per term: ``n``, its occurrences, and ``n_posts``, the distinct post ids that hold it."""
-    return (
-        drop_stop_words(term_occurrences(posts, min_length, ["post_id"]), stop_words)
+    """Per term: ``n``, its occurrences, and ``n_posts``, the distinct post ids that hold it.
+
+    A post whose id is on no other row is counted inside its task, and only repeated ids travel with
+    their terms to be told apart. If those are too many to broadcast, all ids travel.
+    """
+    repeated = materialize(posts.groupBy("post_id").count().where("count > 1").drop("count"))
+    may_repeat = F.col("post_id").isin(F.broadcast(repeated)) if is_small(repeated) else F.lit(True)
+    marked = spread(posts).withColumn("repeated_id", F.when(may_repeat, F.col("post_id")))
+    totals = (
+        count_within_rows(marked, min_length, keep=["repeated_id"])
         .groupBy("term")
-        .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT post_id) AS n_posts"))
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("count_if(repeated_id IS NULL) + count(DISTINCT repeated_id) AS n_posts"),
+        )
     )
+    return drop_stop_words(totals, stop_words)
 
 
 def text_vocabulary(
