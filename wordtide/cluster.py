@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 logger = logging.getLogger(__name__)
 
@@ -49,27 +49,57 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Measure whether ``frame`` fits a broadcast. This reads it, so it should be stored rows."""
-    fields = frame.schema.fields
-    if not all(isinstance(field.dataType, AtomicType) for field in fields):
-        return False
-    row_bytes = [f"{16 * len(fields)}L"] + [
-        f"coalesce(octet_length(`{field.name}`), 0)"
-        for field in fields
-        if isinstance(field.dataType, StringType)
-    ]
-    (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
+def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of ``aggregates`` over the rows as they are written."""
+    figures = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(frame.observe(figures, *named)), figures.get
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """At least the bytes that a value takes in a row."""
+    slot = F.lit(16).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot if isinstance(kind, AtomicType) else slot + BROADCAST_BYTES
+
+
+def _table_bytes(frame: DataFrame) -> Column:
+    sizes = [_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema]
+    return F.coalesce(F.sum(sum(sizes[1:], sizes[0])), F.lit(0))
+
+
+def _fits_broadcast(frame: DataFrame, size: int) -> bool:
     if size > BROADCAST_BYTES:
         logger.info("Not broadcasting %d bytes of %s", size, ", ".join(frame.columns))
     return size <= BROADCAST_BYTES
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Measure whether ``frame`` fits a broadcast. This reads it, so it should be stored rows."""
+    return _fits_broadcast(frame, frame.select(_table_bytes(frame)).first()[0])
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Hint a broadcast if ``frame`` measures small; otherwise leave the join to a shuffle."""
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """``materialize`` one side of a join, with a broadcast hint if it turns out small.
+
+    A larger one is shuffled. As it is stored rows, adaptive execution can then split the hot keys
+    of the other side, which it cannot do in a join to a running aggregation.
+    """
+    stored, figures = materialize_and_measure(frame, size=_table_bytes(frame))
+    return F.broadcast(stored) if _fits_broadcast(frame, figures["size"]) else stored
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal scanned rows out over all cores if their few files would leave most cores idle.
 
