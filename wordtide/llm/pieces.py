@@ -90,10 +90,11 @@ def _encode(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> pa.Struc
     regrets = lattice.regrets[word_ids]
     doubts = [low + _least_certain(regrets[low:high], n_best - 1) for low, high in pairwise(bounds)]
     incoming = lattice.incoming(word_ids[np.concatenate(doubts)])
-    alternatives = [
-        list(islice(_alternatives(lattice, incoming, word_ids[at], starts[at], score), n_best - 1))
-        for at, score in zip(doubts, scores)
-    ]
+    searches = (
+        _alternatives(lattice, incoming, word_ids[at], starts[at] - first, score)
+        for at, first, score in zip(doubts, starts[bounds], scores)
+    )
+    alternatives = [list(islice(search, n_best - 1)) for search in searches]
     round_trips = [decoded == text for decoded, text in zip(_decode(ids, vocabulary), texts)]
     columns = [ids, scores, pa.array(alternatives, _ALTERNATIVES), round_trips]
     return pa.StructArray.from_arrays(columns, _ENCODING.names)
