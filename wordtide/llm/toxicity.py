@@ -1,15 +1,17 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
-A text's score is the sum of the weights of its terms, and the chance that it is worse than grade
-``k`` is ``logistic(score - threshold[k])``. All thresholds share the weights (McCullagh, 1980).
+A text's score is the sum of the weights of its terms, scaled down by its length. The chance that it
+is worse than grade ``k`` is ``logistic(score - threshold[k])``, so all thresholds share the weights
+(McCullagh, 1980).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Interaction, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,16 @@ from wordtide.llm.frames import row_with, stored, whole_row
 
 _LETTERS = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 5
-# A term enters the fit if the mean grade of its texts is this many standard errors too high.
-_LEAST_EVIDENCE = 3.0
+# Further uses of a term add nothing, so one doubtful word cannot condemn a text by repetition.
+_SATURATION = 4
+# The length, in terms, from which a text begins to dilute its offending ones.
+_SHORT_TEXT = 100
+# The G statistic that a term needs to enter the fit; chance exceeds it once in a thousand times.
+_LEAST_EVIDENCE = 10.83
+# A term's lean towards toxic texts is judged as if it were also in this many average ones.
+_PRIOR_TEXTS = 5
+# The feature value of a threshold. It is large, so that the penalty hardly holds thresholds back.
+_STEP_SCALE = 10.0
 _ROWS_PER_TASK = 20_000
 
 
@@ -41,6 +51,19 @@ def _literal_array(values: Sequence[str | float], kind: str) -> Column:
     return F.slice(parts, 1, len(values)).cast(f"array<{kind}>")
 
 
+def _length_factor(terms: Column) -> Column:
+    return 1 / F.sqrt(1 + F.size(terms) / _SHORT_TEXT)
+
+
+def _among(terms: Column, known: Sequence[str]) -> Column:
+    """The uses of ``known`` terms that count, in order."""
+
+    def unsaturated(uses: Column) -> Column:
+        return F.filter(uses, lambda term, i: ~term.eqNullSafe(F.get(uses, i - _SATURATION)))
+
+    return evaluated_once(F.sort_array(F.filter(terms, lambda t: t.isin(*known))), unsaturated)
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of terms."""
@@ -49,11 +72,13 @@ class SeverityModel:
     thresholds: tuple[float, ...]
     weights: dict[str, float]
 
-    def score(self, terms: Column) -> Column:
-        """The sum of the weights of the distinct ``terms``."""
-        known = _literal_array(list(self.weights), "string")
-        weights = F.map_from_arrays(known, _literal_array(list(self.weights.values()), "double"))
-        present = F.array_intersect(terms, known)
+    def weight_of(self, terms: Column) -> Column:
+        """The sum of the weights of ``terms``."""
+        weights = F.map_from_arrays(
+            _literal_array(list(self.weights), "string"),
+            _literal_array(list(self.weights.values()), "double"),
+        )
+        present = _among(terms, list(self.weights))
         return F.aggregate(present, F.lit(0.0), lambda score, term: score + weights[term])
 
 
@@ -65,7 +90,7 @@ def labelled_sample(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(terms, grade)`` of at most ``max_rows`` labelled documents, chosen by a hash of the id.
+    """The features and ``grade`` of at most ``max_rows`` labelled documents, chosen by hash.
 
     Grades are whole numbers, the lowest for clean text. Labels with a null id or grade, or without a
     document, are ignored. An id counts once, with its worst grade and the last of its texts.
@@ -81,81 +106,93 @@ def labelled_sample(
     chosen = stored(grades.orderBy(F.xxhash64("id"), "id").limit(max_rows))
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "grade")
     sample = sample.agg(F.max("text").alias("text"))
-    return stored(sample.select(F.array_distinct(text_terms(F.col("text"))).alias("terms"), "grade"))
+    sample = sample.select(text_terms(F.col("text")).alias("terms"), "grade")
+    return stored(sample.withColumn("length_factor", _length_factor(F.col("terms"))))
+
+
+def _telling_terms(sample: DataFrame, clean_grade: int, max_terms: int) -> dict[str, float]:
+    """The terms that a G-test ties most clearly to toxic texts, and how far, up to 1, each leans."""
+    uses = sample.selectExpr("array_distinct(terms) AS terms", f"int(grade > {clean_grade}) AS toxic")
+    (usual,) = uses.selectExpr("try_divide(sum(size(terms) * toxic), sum(size(terms)))").first()
+    if usual in (None, 0, 1):
+        return {}
 
+    def surprise(seen: Column, share: float) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1)) / (n * share))
 
-def _telling_terms(sample: DataFrame, mean: float, spread: float, max_terms: int) -> list[str]:
-    """The terms that go most clearly with high grades, by a test for trend."""
-    evidence = (F.avg("grade") - mean) * F.sqrt(F.count("*")) / spread
+    n, n_toxic = F.count("*"), F.sum("toxic")
+    evidence = 2 * (surprise(n_toxic, usual) + surprise(n - n_toxic, 1 - usual))
+    lean = (n_toxic - n * usual) / ((n + _PRIOR_TEXTS) * (1 - usual))
     ranked = (
-        sample.select(F.explode("terms").alias("term"), "grade")
+        uses.select(F.explode("terms").alias("term"), "toxic")
         .groupBy("term")
-        .agg(F.count("*").alias("n"), evidence.alias("evidence"))
-        .where((F.col("n") > 1) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .agg(evidence.alias("evidence"), lean.alias("lean"))
+        .where((F.col("lean") > 0) & (F.col("evidence") >= _LEAST_EVIDENCE))
         .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    return {row.term: row.lean for row in ranked.limit(max_terms).collect()}
 
 
-def _fit(sample: DataFrame, grades: list[int], terms: list[str], penalty: float) -> SeverityModel:
+def _fit(
+    sample: DataFrame, grades: list[int], leans: dict[str, float], penalty: float
+) -> SeverityModel:
     """Fit all cumulative splits at once, as one logistic regression with a row per text and split.
 
     A split's rows carry a marker for each threshold passed, so the splits share the weights of the
-    terms and differ only in their intercepts (Li and Lin, 2007).
+    terms and differ only in their intercepts (Li and Lin, 2007). Counts are scaled by a term's lean,
+    so the penalty bears hardest on doubtful terms (Wang and Manning, 2012).
     """
-    steps = [f">{grade}" for grade in grades[1:-1]]
-    present = F.array_sort(F.array_intersect(_literal_array(terms, "string"), "terms"))
-    patterns = stored(sample.groupBy(present.alias("terms"), "grade").count())
-    splits = patterns.select("*", F.posexplode(F.lit(grades[:-1])).alias("split", "bound")).select(
-        F.concat("terms", F.slice(_literal_array(steps, "string"), 1, F.col("split"))).alias("terms"),
-        (F.col("grade") > F.col("bound")).cast("double").alias("label"),
-        "count",
-    )
-    n_rows, n_cases = splits.agg(F.count("*"), F.sum("count")).first()
-    # The empty string is no term; it keeps the vocabulary from being empty.
-    vectorizer = CountVectorizerModel.from_vocabulary(["", *steps, *terms], "terms", "features")
-    fitted = LogisticRegression(
-        weightCol="count", regParam=penalty / n_cases, elasticNetParam=0.95, standardization=False
-    ).fit(vectorizer.transform(splits.coalesce(1 + n_rows // _ROWS_PER_TASK)))
-
-    weights = dict(zip([*steps, *terms], fitted.coefficients.toArray()[1:].tolist()))
-    rises = [max(-weights.pop(step), 0.0) for step in steps]
-    thresholds = tuple(accumulate(rises, initial=-fitted.intercept))
-    return SeverityModel(tuple(grades), thresholds, {t: w for t, w in weights.items() if w})
-
-
-def fit_severity(sample: DataFrame, max_terms: int = 4096, penalty: float = 0.5) -> SeverityModel:
+    n_steps = len(grades) - 2
+    n_rows = sample.count() * (n_steps + 1)
+    rows = sample.coalesce(1 + n_rows // _ROWS_PER_TASK)
+    rows = rows.select("*", F.posexplode(F.lit(grades[:-1])).alias("split", "bound"))
+    steps = {f"step_{k}": (F.col("split") > k).cast("int") for k in range(n_steps)}
+    rows = rows.withColumns(steps | {"label": (F.col("grade") > F.col("bound")).cast("double")})
+    scales = [_STEP_SCALE] * n_steps + [*leans.values(), 0.0]
+    stages = [
+        # The empty string is no term; it keeps the vocabulary from being empty.
+        CountVectorizerModel.from_vocabulary([*leans, ""], "terms", "counts"),
+        Interaction(inputCols=["counts", "length_factor"], outputCol="diluted"),
+        VectorAssembler(inputCols=[*steps, "diluted"], outputCol="unscaled"),
+        ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features"),
+    ]
+    learner = LogisticRegression(regParam=penalty / n_rows, standardization=False)
+    fitted = learner.fit(PipelineModel(stages).transform(rows))
+
+    slopes = fitted.coefficients.toArray().tolist()
+    rises = [max(-slope * _STEP_SCALE, 0.0) for slope in slopes[:n_steps]]
+    weights = {term: slope * lean for (term, lean), slope in zip(leans.items(), slopes[n_steps:])}
+    return SeverityModel(tuple(grades), tuple(accumulate(rises, initial=-fitted.intercept)), weights)
+
+
+def fit_severity(
+    sample: DataFrame, split_worst: bool = False, max_terms: int = 4096, penalty: float = 0.02
+) -> SeverityModel:
     """Fit the model to a ``labelled_sample`` with any number of grades.
 
-    Up to ``max_terms`` terms are candidates, and ``penalty``, mostly on absolute weights, leaves
-    few of them. A sample with one grade always predicts it, and an empty one predicts grade 0.
+    It gets up to ``max_terms`` terms, and ``penalty`` is the price of their squared weights. A sample
+    with one grade always predicts it, and an empty one predicts grade 0.
+
+    ``split_worst`` is for labels that only flag toxic texts. Those that a first fit scores above their
+    median are moved up a grade, and the result is a second fit, to clean, mild and severe.
     """
-    grades, mean, spread = sample.agg(
-        F.array_sort(F.collect_set("grade")), F.avg("grade"), F.stddev_pop("grade")
-    ).first()
+    (grades,) = sample.agg(F.array_sort(F.collect_set("grade"))).first()
     if len(grades) < 2:
         return SeverityModel(tuple(grades or [0]), (), {})
-    return _fit(sample, grades, _telling_terms(sample, mean, spread, max_terms), penalty)
-
-
-def fit_severity_from_flags(
-    sample: DataFrame, max_terms: int = 4096, penalty: float = 0.5
-) -> SeverityModel:
-    """Fit three grades, clean, mild and severe, to a sample that is only flagged 0 or 1.
-
-    A first fit to the flags finds the offending terms. Flagged texts that hold more of these than the
-    median flagged text are then taken as severe. If none does, the first fit is the result.
-    """
-    flags = fit_severity(sample, max_terms, penalty)
-    offending = [term for term, weight in flags.weights.items() if weight > 0]
-    found = F.array_intersect("terms", _literal_array(offending, "string"))
-    sample = stored(sample.withColumn("terms", found))
-    flagged = sample.where("grade = 1").select(F.size("terms").alias("n"))
-    median, most = flagged.agg(F.median("n"), F.max("n")).first()
-    if flags.grades != (0, 1) or median == most:
-        return flags
-    grade = F.col("grade") * F.when(F.size("terms") > median, 2).otherwise(1)
-    return _fit(sample.withColumn("grade", grade), [0, 1, 2], offending, penalty)
+    leans = _telling_terms(sample, grades[0], max_terms)
+    sample = stored(sample.withColumn("terms", _among(F.col("terms"), list(leans))))
+    model = _fit(sample, grades, leans, penalty)
+    if not split_worst:
+        return model
+
+    worst = grades[-1]
+    score = model.weight_of(F.col("terms")) * F.col("length_factor")
+    scored = stored(sample.withColumn("score", F.when(F.col("grade") == worst, score)))
+    median, highest = scored.agg(F.median("score"), F.max("score")).first()
+    if median == highest:
+        return model
+    regraded = F.when(F.col("score") > median, worst + 1).otherwise(F.col("grade"))
+    return _fit(scored.withColumn("grade", regraded), [*grades, worst + 1], leans, penalty)
 
 
 def with_severity(
@@ -170,7 +207,10 @@ def with_severity(
     without offending ones. Each row is scored alone, so repeated rows and null ids change nothing.
     Other columns pass through unless a result has their name. No rows give no rows.
     """
-    scored = docs.select(whole_row(), model.score(text_terms(F.col(text_col))).alias("score"))
+    score = evaluated_once(
+        text_terms(F.col(text_col)), lambda terms: model.weight_of(terms) * _length_factor(terms)
+    )
+    scored = docs.select(whole_row(), score.alias("score"))
     worse = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds]
     severity, grade = F.lit(float(model.grades[0])), F.lit(model.grades[0])
     for chance, (lower, upper) in zip(worse, pairwise(model.grades)):
