@@ -3,10 +3,11 @@
 import gzip
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, frame, write_csv
-from wordtide.sources import csv_files, layouts, term_lists
+from wordtide.plans.stages import fingerprint
+from wordtide.sources import layouts, term_lists
 from wordtide.sources.readers import read_input, read_stop_words
 from wordtide.sources.tables import publish
 
@@ -38,24 +39,46 @@ def test_compressed_csv_is_read(spark, tmp_path):
     assert_rows(read_stop_words(spark, str(tmp_path)), [("the",)])
 
 
-def test_very_many_files_are_verified_by_the_tasks_instead(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MIXED_HEADER_FILES", 1)
-    for value in range(3):
-        header = ["\ufeffdate", "area.name", " positiveIncrease"]
-        write_csv(tmp_path / f"{value}.csv", header, [(20200301, "x", value)])
+def test_thousands_of_files_may_each_have_their_own_header(spark, tmp_path):
+    for value in range(2001):
+        header, row = ["date", "area.name", " positiveIncrease"], [20200301, "x", value]
+        step, line_end = (1, -1)[value % 2], ("\n", "\r\n")[value % 3 == 0]
+        write_csv(tmp_path / f"{value}.csv", header[::step], [row[::step]], line_end)
     cases = read_input(spark, str(tmp_path), layouts.DAILY_CASES)
-    assert_rows(cases, [(20200301, value) for value in range(3)])
+    assert_rows(cases, [(20200301, value) for value in range(2001)])
 
-    write_csv(tmp_path / "swapped.csv", header[::-1], [(5, "x", 20200302)])
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_input(spark, f"{tmp_path}/*.csv", layouts.DAILY_CASES).collect()
 
+def test_a_folder_and_its_glob_include_folders_of_parts(spark, tmp_path):
+    for path in ("x.csv", "big.csv/part-0.csv", "big.csv/_temporary/part-1.csv"):
+        write_csv(tmp_path / path, ["word"], [(path,)])
+    for source in (str(tmp_path), f"{tmp_path}/*.csv"):
+        assert_rows(read_stop_words(spark, source), [("x.csv",), ("big.csv/part-0.csv",)])
+    before = fingerprint(spark, str(tmp_path))
+    write_csv(tmp_path / "big.csv" / "part-1.csv", ["word"], [("new",)])
+    assert fingerprint(spark, str(tmp_path)) != before
 
-@pytest.mark.parametrize("mixed_header_files", [1, csv_files.MIXED_HEADER_FILES])
-def test_rows_are_named_after_their_file_or_folder_of_parts(
-    spark, tmp_path, monkeypatch, mixed_header_files
-):
-    monkeypatch.setattr(csv_files, "MIXED_HEADER_FILES", mixed_header_files)
+
+def test_a_narrow_file_takes_no_column_from_the_others(spark, tmp_path):
+    write_csv(tmp_path / "full.csv", ["post_id", "date", "text"], [(7, "then", "full")])
+    write_csv(tmp_path / "narrow.csv", ["date", "text"], [("now", "narrow")])
+    posts = read_input(spark, str(tmp_path), layouts.POSTS)
+    assert_rows(posts.select("post_id", "text"), [(7, "full"), (None, "narrow")])
+
+
+@pytest.mark.parametrize(
+    ("row", "problem"),
+    [(("NY", 20200301, 5), "area_id is 'NY'"), ((1, 20200301, "1,204"), "value is '1,204'")],
+)
+def test_a_malformed_key_or_figure_is_named_instead_of_becoming_null(spark, tmp_path, row, problem):
+    path = write_csv(tmp_path / "cases.csv", ["area_id", "date", "value"], [row])
+    with pytest.raises(PySparkException, match=f"cases.csv: {problem}"):
+        read_input(spark, path, layouts.AREA_CASES).collect()
+    texts = frame(spark, "area_id string, date string, value string", [tuple(map(str, row))])
+    with pytest.raises(PySparkException, match=problem):
+        read_input(spark, texts, layouts.AREA_CASES).collect()
+
+
+def test_rows_are_named_after_their_file_or_folder_of_parts(spark, tmp_path):
     for path in ("one day+.csv", "two.csv/part-0.csv", "file_name=2%3A30.csv/part-1.csv"):
         write_csv(tmp_path / path, ["word1", "n", "date"], [("a", 1, "2020-03-01")])
     rows = read_input(spark, f"{tmp_path}/*.csv", layouts.UNIGRAM_FILES)
@@ -97,7 +120,6 @@ def test_term_lists_keep_their_order(spark, tmp_path):
         assert term_lists.read_feature_terms(spark, source, first=2) == ["z", "a,b"]
 
 
-def test_too_many_feature_terms_are_refused_rather_than_cut(spark):
-    terms = spark.range(term_lists.MAX_FEATURES + 1).selectExpr("string(id) AS term", "id AS rank")
-    with pytest.raises(ValueError, match="feature terms"):
-        term_lists.read_feature_terms(spark, terms)
+def test_a_long_list_of_feature_terms_is_read_whole(spark):
+    terms = spark.range(12_000).selectExpr("string(id) AS term", "-id AS rank")
+    assert term_lists.read_feature_terms(spark, terms) == [str(i) for i in reversed(range(12_000))]

@@ -1,11 +1,10 @@
 """Published and dated tables stay right when jobs are repeated or stopped."""
 
-from datetime import date
-
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, day, frame
-from wordtide.operators.counts import sum_counts
 from wordtide.sources.dated_table import PERIODS, DatedTable
 from wordtide.sources.tables import publish, read_published
 
@@ -16,6 +15,15 @@ def counts_of(spark, *rows):
     return frame(spark, COUNTS, [(day(number), term, n) for number, term, n in rows])
 
 
+def sums_table(spark, folder, period="day"):
+    return DatedTable(spark, str(folder), COUNTS, ["day", "term"], "sum", period)
+
+
+def stored_files(folder):
+    """The number of rows in each data file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
+
+
 def test_readers_get_the_old_list_until_the_new_one_is_complete(spark, tmp_path, stop_before):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -29,57 +37,71 @@ def test_readers_get_the_old_list_until_the_new_one_is_complete(spark, tmp_path,
     assert read_published(spark, folder, "id bigint").count() == 3
 
 
-@pytest.mark.parametrize("period", PERIODS)
-def test_a_merge_leaves_other_periods_untouched(spark, tmp_path, period):
-    table = DatedTable(spark, str(tmp_path), COUNTS, period)
-    table.merge(0, counts_of(spark, (0, "a", 1), (40, "a", 2), (40, "b", 3)), sum_counts)
-    earliest = min(tmp_path.glob(f"{period}=*"))
-    files = sorted(earliest.iterdir())
+@pytest.mark.parametrize("period", [*PERIODS, None])
+def test_one_late_row_writes_one_row_and_alters_no_file(spark, tmp_path, period):
+    table = sums_table(spark, tmp_path, period)
+    history = [(number, f"term{i}", 1) for number in (0, 40, 41) for i in range(100)]
+    table.apply(0, counts_of(spark, *history))
+    before = stored_files(tmp_path)
 
-    table.merge(1, counts_of(spark, (40, "a", 10), (41, "c", 4)), sum_counts)
+    table.apply(1, counts_of(spark, (0, "term0", 10)))
 
-    assert sorted(earliest.iterdir()) == files
-    expected = counts_of(spark, (0, "a", 1), (40, "a", 12), (40, "b", 3), (41, "c", 4))
-    assert_rows(table.read(), expected)
-    assert_rows(spark.read.parquet(str(tmp_path)).select("day", "term", "n"), expected)
-    assert not list(tmp_path.glob("_staging/*"))
+    assert before.items() < stored_files(tmp_path).items()
+    assert (sum(before.values()), sum(stored_files(tmp_path).values())) == (300, 301)
+    expected = counts_of(spark, (0, "term0", 11), *history[1:])
+    assert_rows(DatedTable.open(spark, str(tmp_path)).read(), expected)
 
 
-@pytest.mark.parametrize("moment", ["1.staged", "1.applied"])
-def test_a_stopped_merge_counts_once_when_repeated(spark, tmp_path, stop_before, moment):
-    table = DatedTable(spark, str(tmp_path), COUNTS)
-    table.merge(0, counts_of(spark, (0, "a", 1)), sum_counts)
-    stop_before(moment)
+def test_readers_never_see_half_a_change_and_a_repeat_counts_once(spark, tmp_path, stop_before):
+    table, change = sums_table(spark, tmp_path), counts_of(spark, (0, "a", 10), (1, "a", 5))
+    table.apply(0, counts_of(spark, (0, "a", 1)))
+    opened_earlier = table.read()
+    stop_before("1.json")
     with pytest.raises(Stopped):
-        table.merge(1, counts_of(spark, (0, "a", 10)), sum_counts)
+        table.apply(1, change)
+    assert_rows(table.read(), [(day(0), "a", 1)])
+    assert table.unused_folders() == []
+
     for _ in range(2):
-        assert table.merge(1, counts_of(spark, (0, "a", 10)), sum_counts) == [day(0)]
-    assert_rows(table.read(), [(day(0), "a", 11)])
+        table.apply(1, change)
+    assert_rows(table.read(), [(day(0), "a", 11), (day(1), "a", 5)])
+    assert_rows(opened_earlier, [(day(0), "a", 1)])
     assert table.next_change() == 2
 
 
+def test_many_changes_leave_few_parts_and_the_rest_can_be_expired(spark, tmp_path):
+    table = sums_table(spark, tmp_path)
+    for change in range(12):
+        table.apply(change, counts_of(spark, (0, f"term{change % 10}", 1)))
+    assert_rows(table.read(), [(day(0), f"term{i}", 1 + (i < 2)) for i in range(10)])
+    assert_rows(table.changed_by(11).select("term"), [("term1",)])
+    in_use, unused = table.read().inputFiles(), table.unused_folders()
+    assert len(in_use) <= 3 and len(in_use) + len(unused) == 12
+    assert not any(folder.split("_parts")[1] in file for folder in unused for file in in_use)
+
+
 def test_a_torn_marker_counts_as_missing(spark, tmp_path):
-    (tmp_path / "_changes").mkdir()
+    (tmp_path / "_commits").mkdir()
     # A marker that was cut off on purpose.
-    (tmp_path / "_changes" / "000000000000.staged").write_text('{"folder": "_sta')
-    table = DatedTable(spark, str(tmp_path), COUNTS)
+    (tmp_path / "_commits" / "000000000000.json").write_text('{"folder": "_par')
+    table = sums_table(spark, tmp_path)
     assert table.next_change() == 0
-    table.merge(0, counts_of(spark, (0, "a", 1)), sum_counts)
+    table.apply(0, counts_of(spark, (0, "a", 1)))
     assert_rows(table.read(), [(day(0), "a", 1)])
 
 
-def test_an_upsert_replaces_rows_by_key(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), COUNTS, "month")
-    table.upsert(0, counts_of(spark, (0, "old", 1), (1, "old", 2)), key=["day"])
-    table.upsert(1, counts_of(spark, (1, "new", 3), (2, "new", 4)), key=["day"])
-    table.upsert(2, counts_of(spark), key=["day"])
-    assert_rows(table.read(), counts_of(spark, (0, "old", 1), (1, "new", 3), (2, "new", 4)))
-
-
 @pytest.mark.parametrize("period", ["day", "month"])
-def test_a_refresh_can_empty_a_period(spark, tmp_path, period):
-    table = DatedTable(spark, str(tmp_path), COUNTS, period)
-    march, april, may = (date(2020, month, 1) for month in (3, 4, 5))
-    table.refresh([march, april], counts_of(spark, (0, "a", 1), (31, "b", 2)))
-    table.refresh([april, may], counts_of(spark))
-    assert_rows(table.read(), [(march, "a", 1)])
+def test_the_latest_row_replaces_or_deletes_its_key(spark, tmp_path, period):
+    table = DatedTable(spark, str(tmp_path), COUNTS, ["day"], period=period)
+    untouched = [(number, "old", 1) for number in range(3, 20)]
+    changes = [[(0, "old", 1), (1, "old", 2), *untouched], [(0, "gone", 0), (1, None, 3)], []]
+    changes += [[(2, "new", 4)], [(40, "gone", 0)]]
+    for change, rows in enumerate(changes):
+        table.apply(change, counts_of(spark, *rows), deleted=F.col("term") == "gone")
+    assert_rows(table.read(), counts_of(spark, (1, None, 3), (2, "new", 4), *untouched))
+
+
+def test_a_table_refuses_other_settings_than_its_own(spark, tmp_path):
+    sums_table(spark, tmp_path).apply(0, counts_of(spark, (0, "a", 1)))
+    with pytest.raises(ValueError, match="other settings"):
+        sums_table(spark, tmp_path, "month").read()

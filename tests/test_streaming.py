@@ -12,6 +12,7 @@ from wordtide.models.baseline import LINE_SCHEMA
 from wordtide.plans.serving import train_ensemble
 from wordtide.queries.study import START
 from wordtide.sources.dataset import Dataset
+from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.tables import publish, read_published
 from wordtide.streaming import reports, terms
 from wordtide.streaming.batches import SettingsChangedError
@@ -44,12 +45,11 @@ def report(area, number, value):
     return area, compact(day(number)), value
 
 
-@pytest.mark.parametrize("moment", ["1.staged", "1.applied"])
-def test_term_counts_resume_after_a_stop(spark, deliver, output, stop_before, moment):
+def test_term_counts_resume_after_a_stop(spark, deliver, output, stop_before):
     deliver("posts", (1, day(0), "Masks, the masks"), (1, day(40), "masks"))
     deliver("posts", (1, day(0), "late masks"), (1, "never", "masks"))
     job = {"posts": deliver("posts"), "output": output, "files_per_batch": 1}
-    stop_before(moment)
+    stop_before("1.json")
     with pytest.raises(StreamingQueryException, match="Stopped"):
         terms.follow_term_counts(spark, **job).awaitTermination()
     terms.follow_term_counts(spark, **job).awaitTermination()
@@ -76,7 +76,10 @@ def test_a_term_enters_the_vocabulary_with_its_earlier_counts(spark, deliver, ou
 
 def test_a_stream_refuses_settings_that_its_state_does_not_fit(spark, deliver, output):
     job = {"unigrams": deliver("unigrams", ("a", 9, "any"), ("b", 5, "any")), "output": output}
-    terms.follow_vocabulary(spark, **job, size=1).awaitTermination()
+    stream = terms.follow_vocabulary(spark, **job, size=1, state_partitions=3)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     with pytest.raises(SettingsChangedError, match="different size"):
         terms.follow_vocabulary(spark, **job, size=2)
 
@@ -124,6 +127,46 @@ def test_a_report_after_a_long_silence_leaves_the_days_between_alone(spark, deli
     assert before < after and f"day={day(0)}" in added
 
 
+def test_an_on_time_batch_reads_no_more_after_200_days_than_after_10(
+    spark, deliver, output, monkeypatch
+):
+    partitions_read, read_matching = [], DatedTable.read_matching
+
+    def recording(table, keys):
+        rows = read_matching(table, keys)
+        partitions_read.append(len({file.split("/")[-2] for file in rows.inputFiles()}))
+        return rows
+
+    def follow(numbers, *late):
+        glob = deliver("cases", *[report(area, n, n) for area in (1, 2) for n in numbers], *late)
+        reports.follow_labels(spark, cases=glob, output=output).awaitTermination()
+        return partitions_read[-1]
+
+    monkeypatch.setattr(DatedTable, "read_matching", recording)
+    follow(range(10), report(3, 0, 5))
+    after_10 = follow([10])
+    follow(range(11, 200), report(3, 199, 9))
+    assert follow([200]) == after_10 == 1
+
+    assert follow([], report(3, 100, 7)) == 3
+    expected = [(3, day(0), 5, 7, day(100)), (3, day(100), 7, 9, day(199))]
+    assert_rows(reports.labels_table(spark, output).read().where("area_id = 3"), expected)
+
+
+@pytest.mark.parametrize("table", ["calendar", "labels"])
+def test_labels_resume_after_a_stop_between_two_tables(spark, deliver, output, stop_before, table):
+    for number in (0, 4, 2):
+        job = {"cases": deliver("cases", report(1, number, number)), "output": output}
+        if number == 4:
+            stop_before(f"{table}/_commits/000000000001.json")
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                reports.follow_labels(spark, **job).awaitTermination()
+        else:
+            reports.follow_labels(spark, **job).awaitTermination()
+    expected = [(1, day(0), 0, 2, day(2)), (1, day(2), 2, 4, day(4))]
+    assert_rows(reports.labels_table(spark, output).read(), expected)
+
+
 def test_labels_are_right_after_every_batch_of_shuffled_reports(spark, deliver, output):
     rng = random.Random(4)
     keys = rng.sample([(area, number) for area in range(8) for number in range(14)], 30)
@@ -169,7 +212,7 @@ def test_examples_wait_for_whichever_side_is_late(spark, deliver, output, stop_b
     posts = [(1, day(0), "fever mask fever"), (None, day(50), "mask")]
     assert_rows(examples_after(posts, [report(2, 50, 3), report(2, 51, 4)]), [])
 
-    stop_before("linked_reports/_changes/000000000001.staged")
+    stop_before("linked_reports/_commits/000000000001.json")
     with pytest.raises(StreamingQueryException, match="Stopped"):
         examples_after([(2, day(50), "!")], [report(1, 0, 5), report(1, 90, 6)])
 
@@ -201,14 +244,32 @@ def test_streamed_forecasts_end_as_the_batch_ones(spark, tmp_path, odd_folder, o
     stream.awaitTermination()
 
     assert stream.lastProgress.batchId == 2
-    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 4
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     train, test = brute.count_examples(odd_folder).split()
     listed = test.features[:, :-1].sum(axis=1).astype(int)
     expected = brute.rows(test.days, test.values, listed, brute.predictions(train, test))
     assert_rows(terms.live_forecasts_table(spark, output).read(), expected)
 
 
+def test_a_figure_that_comes_after_its_counts_is_forecast_without_more_words(
+    spark, tmp_path, deliver, output
+):
+    def write_cases(n_days):
+        rows = [(compact(day(number)), 10) for number in range(n_days)]
+        return write_csv(tmp_path / "cases.csv", ["date", "positiveIncrease"], rows)
+
+    def forecasts():
+        terms.follow_forecasts(spark, **inputs, models=models, output=output).awaitTermination()
+        return terms.live_forecasts_table(spark, output).read()
+
+    words = deliver("unigrams", *[("fever", 6, day(number)) for number in (0, 1, 3)])
+    inputs, models = {"unigrams": words, "cases": write_cases(3)}, f"{tmp_path}/models"
+    features = frame(spark, "term string, term_pos bigint", [("fever", 1)])
+    train_ensemble(spark, **inputs, terms=features, output=models)
+    assert_rows(forecasts(), [])
+    write_cases(4)
+    assert_rows(forecasts(), [(day(3), 10, 6, 10.0)])
+
+
 def test_a_batch_spreads_a_large_period_over_several_files(spark, deliver, output):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")

@@ -20,6 +20,22 @@ def parse_count(count: Column) -> Column:
     return F.when(count.rlike(r"\A\d{1,9}\z"), count.try_cast("bigint"))
 
 
+def try_parse(field: Column, data_type: str) -> Column:
+    """A text field as ``data_type``, null if it is no such value. ``12.0`` counts as an integer."""
+    if data_type == "bigint":
+        field = F.when(field.contains("."), F.regexp_replace(field, r"\.0*\z", "")).otherwise(field)
+    return field.try_cast(data_type)
+
+
+def parse_or_fail(field: Column, data_type: str, name: str, origin: Column) -> Column:
+    """``try_parse``, but a field that is neither blank nor valid fails the job that uses it.
+
+    Null has a meaning of its own, such as a withdrawn figure, so a typo must not turn into it.
+    """
+    problem = F.format_string(f"%s: {name} is '%s', which is not a {data_type}", origin, field)
+    return F.coalesce(try_parse(field, data_type), F.when(F.trim(field) != "", F.raise_error(problem)))
+
+
 def parse_compact_day(column: str) -> Column:
     """The day that an integer column spells as ``yyyyMMdd``; the job fails if it spells none.
 

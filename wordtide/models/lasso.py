@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtide.cluster import materialize
 from wordtide.operators.profiles import day_vectors, dense, standardize, term_profiles
-from wordtide.sources.readers import no_rows
+from wordtide.sources.tables import no_rows
 
 NEWCOMERS_PER_PASS = 256
 

@@ -12,13 +12,19 @@ _UNIGRAM_RENAMES = {"word1": "term", "n": "raw_n", "count_date": "raw_date"}
 
 
 def classify_posts(posts: DataFrame) -> DataFrame:
-    """Add ``day`` and ``status``: the first of no_text, no_date, bad_date and ok that applies."""
+    """Add ``day`` and ``status``: the first of no_text, no_date, bad_date, bad_field and ok.
+
+    A bad field is one that is there as ``raw_<name>`` but could not be typed.
+    """
+    typed = [name for name in posts.columns if f"raw_{name}" in posts.columns]
+    lost = [f"({name} IS NULL AND trim(raw_{name}) != '')" for name in typed]
     return posts.withColumn("day", parse_day(F.col("post_date"), " ")).selectExpr(
         "*",
-        """CASE WHEN text IS NULL THEN 'no_text'
-                WHEN post_date IS NULL THEN 'no_date'
-                WHEN day IS NULL THEN 'bad_date'
-                ELSE 'ok' END AS status""",
+        f"""CASE WHEN text IS NULL THEN 'no_text'
+                 WHEN post_date IS NULL THEN 'no_date'
+                 WHEN day IS NULL THEN 'bad_date'
+                 WHEN {" OR ".join(lost) or "false"} THEN 'bad_field'
+                 ELSE 'ok' END AS status""",
     )
 
 
@@ -62,15 +68,23 @@ def dated_unigrams(unigrams: DataFrame) -> DataFrame:
     return classify_unigrams(unigrams).where(complete).drop("status", "raw_n", "raw_date")
 
 
-def vocabulary_status(unigrams: DataFrame) -> Column:
-    """Whether a row of ``classify_unigrams(unigrams)`` counts towards a vocabulary.
+def classify_for_vocabulary(unigrams: DataFrame) -> DataFrame:
+    """``classify_unigrams``, plus ``n_complete``, what a row adds to a vocabulary, and why.
 
     A vocabulary ignores time, so the date may have any form, but no field at all may be missing.
+    ``n_complete`` is null unless ``vocabulary_status`` is ok. A table of sums brings its own.
     """
-    fields = [_UNIGRAM_RENAMES.get(name, name) for name in unigrams.columns]
-    incomplete = F.expr(" OR ".join(f"{field} IS NULL" for field in fields))
+    rows = classify_unigrams(unigrams)
+    if "n_complete" in unigrams.columns:
+        complete, count = F.isnotnull("n_complete"), F.col("n_complete")
+    elif "complete" in unigrams.columns:
+        complete, count = F.col("complete"), F.col("n")
+    else:
+        fields = [_UNIGRAM_RENAMES.get(name, name) for name in unigrams.columns]
+        complete, count = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields)), F.col("n")
     missing_field, bad_count = VOCABULARY_SKIP_REASONS
-    return F.when(incomplete, missing_field).when(F.isnull("n"), bad_count).otherwise("ok")
+    status = F.when(~complete, missing_field).when(F.isnull(count), bad_count).otherwise("ok")
+    return rows.withColumns({"vocabulary_status": status, "n_complete": F.when(complete, count)})
 
 
 def skipped_rows(tally: DataFrame) -> DataFrame:

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.cluster import broadcast_if_small, is_small, materialize, spread
 from wordtide.defaults import COUNT_VOCABULARY_SIZE, TEXT_VOCABULARY_SIZE, VOCABULARY_MIN_LENGTH
-from wordtide.operators.cleaning import (
-    USABLE,
-    VOCABULARY_SKIP_REASONS,
-    classify_unigrams,
-    vocabulary_status,
-)
+from wordtide.operators.cleaning import USABLE, VOCABULARY_SKIP_REASONS, classify_for_vocabulary
 from wordtide.operators.counts import sum_counts
 from wordtide.operators.ranking import most_frequent, top_rows
 from wordtide.operators.tokens import count_within_rows, drop_stop_words, term_occurrences
@@ -52,8 +47,8 @@ def text_vocabulary(
 def unigram_totals(unigrams: DataFrame) -> DataFrame:
     """``(status, term, n, n_rows)`` over all days; unusable rows are summed under the null term."""
     return (
-        classify_unigrams(unigrams)
-        .withColumn("status", vocabulary_status(unigrams))
+        classify_for_vocabulary(unigrams)
+        .selectExpr("vocabulary_status AS status", "term", "n_complete AS n")
         .groupBy("status", F.expr(f"if({USABLE}, term, NULL) AS term"))
         .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_rows"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide import defaults
 from wordtide.cluster import materialize
 from wordtide.models import baseline, linear, trees
+from wordtide.models.estimators import Estimator
 from wordtide.operators.cleaning import skipped_rows
 from wordtide.operators.counts import post_counts, tally_unigrams, usable_counts
 from wordtide.operators.evaluation import accuracy, by_model, hit_rates, lag_diagnostic
@@ -144,14 +145,23 @@ def store_text_forecast(
     output: str,
     cutoff: date,
     daily_minimum: int,
-    shards: int,
+    estimator: Estimator,
 ) -> DataFrame:
-    """Train the linear ensemble on the posts' counts before ``cutoff`` and store its forecast."""
+    """Train an ensemble on the posts' counts before ``cutoff`` and store its forecast.
+
+    The report ``fit_chart`` has its predictions for the training days as well.
+    """
     examples = text_examples(counts, days, features, daily_minimum)
     examples = materialize(split_at(with_step(examples), cutoff))
-    test_vectors = examples.where("is_test").select("day", "features")
-    predictions = linear.forecast(examples, shards)
-    return store_forecast(examples, predictions, output, shards, test_vectors=test_vectors)
+    fitted = estimator.fit(examples).predict(examples)
+    return store_forecast(
+        examples,
+        fitted.where("is_test"),
+        output,
+        estimator.shards,
+        test_vectors=examples.where("is_test").select("day", "features"),
+        fit_chart=fitted.select("day", "is_test", "label", "prediction"),
+    )
 
 
 def forecast_from_text(
@@ -165,13 +175,16 @@ def forecast_from_text(
     stop_words: Source | None = None,
     term_count: int = defaults.TEXT_FEATURE_COUNT,
     daily_minimum: int = defaults.DAILY_MINIMUM,
+    estimator: str = "linear",
     shards: int = defaults.SHARDS,
+    tree_count: int = defaults.TREES,
     fraction: float = 1.0,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Forecast next-day cases from raw posts alone, without today's cases, with linear models."""
+    """Forecast next-day cases from raw posts alone, without today's cases."""
+    chosen = Estimator(estimator, shards, tree_count, seed)
     features = read_feature_terms(spark, terms, term_count)
     rows = sample_rows(read_input(spark, posts, POSTS), fraction, seed)
     counts = post_counts(rows, read_stop_words(spark, stop_words), features)
     days = labelled_days(read_input(spark, cases, DAILY_CASES))
-    return store_text_forecast(counts, days, features, output, cutoff, daily_minimum, shards)
+    return store_text_forecast(counts, days, features, output, cutoff, daily_minimum, chosen)

@@ -1,7 +1,8 @@
 """The whole chain, from raw input over vocabulary and selection to a forecast, as restartable runs.
 
 Stages talk only through what they store. Each run returns its stored predictions, or nothing if
-it was asked for one earlier ``stage``.
+it was asked for one earlier ``stage``. With a ``fraction``, a run works on a sample of its text rows;
+counts are not scaled back up before the daily minimum applies.
 """
 
 from datetime import date
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from wordtide import defaults
 from wordtide.cluster import broadcast_if_small, materialize
 from wordtide.models import linear
-from wordtide.operators.cleaning import USABLE, classify_unigrams, skipped_rows, vocabulary_status
+from wordtide.models.estimators import Estimator
+from wordtide.operators.cleaning import USABLE, classify_for_vocabulary, skipped_rows
 from wordtide.operators.counts import keep_listed, post_counts, sum_counts, sum_listed, zero_rare
 from wordtide.operators.examples import count_examples
 from wordtide.operators.ranking import most_frequent
+from wordtide.operators.sampling import sample_rows
 from wordtide.operators.series import labelled_days, split_by_fraction
 from wordtide.plans.forecast import forecast_from_text, store_text_forecast
 from wordtide.plans.reports import store_forecast
@@ -37,6 +40,11 @@ def _predictions(spark: SparkSession, stages: Stages, stage: str | None) -> Data
     return spark.read.parquet(f"{stages.path('forecast')}/predictions")
 
 
+def _sample(fraction: float, seed: int) -> tuple[float, int] | None:
+    """The setting of a stage that samples; the seed does not matter to one that takes all rows."""
+    return None if fraction == 1 else (fraction, seed)
+
+
 def run_from_counts(
     spark: SparkSession,
     *,
@@ -50,6 +58,8 @@ def run_from_counts(
     daily_minimum: int = defaults.DAILY_MINIMUM,
     train_fraction: float = defaults.TRAIN_FRACTION,
     shards: int = defaults.SHARDS,
+    fraction: float = 1.0,
+    seed: int = defaults.SEED,
 ) -> DataFrame | None:
     """From word counts to a linear forecast, in the stages counts, vocabulary, selection, forecast.
 
@@ -62,18 +72,17 @@ def run_from_counts(
         return spark.read.schema(schema).parquet(f"{stages.path('counts')}/daily")
 
     def count(folder: str) -> None:
-        rows = read_input(spark, unigrams, UNIGRAMS)
-        complete = F.when(vocabulary_status(rows) == "ok", F.col("n"))
+        rows = sample_rows(read_input(spark, unigrams, UNIGRAMS), fraction, seed)
         tally = (
-            classify_unigrams(rows)
+            classify_for_vocabulary(rows)
             .groupBy("status", "day", "term")
             .agg(
                 F.expr("sum(n) AS n"),
-                F.sum(complete).alias("n_complete"),
+                F.expr("sum(n_complete) AS n_complete"),
                 F.expr("count(*) AS n_rows"),
             )
         )
-        stored = write_table(tally, folder, "daily")
+        stored = write_table(tally, folder, "daily", partition_by=["status"])
         write_reports(spark, folder, {"skipped_rows": skipped_rows(stored)})
 
     def rank(folder: str) -> None:
@@ -94,7 +103,7 @@ def run_from_counts(
         examples = materialize(split_by_fraction(examples, train_fraction))
         store_forecast(examples, linear.forecast(examples, shards), folder, shards)
 
-    stages.run("counts", count, unigrams=fingerprint(spark, unigrams))
+    stages.run("counts", count, unigrams=fingerprint(spark, unigrams), sample=_sample(fraction, seed))
     stages.run("vocabulary", rank, size=vocabulary_size)
     stages.run(
         "selection", select, cases=fingerprint(spark, cases), size=term_count, minimum=daily_minimum
@@ -115,13 +124,18 @@ def run_from_posts(
     vocabulary_size: int = defaults.TEXT_VOCABULARY_SIZE,
     term_count: int = defaults.TEXT_FEATURE_COUNT,
     daily_minimum: int = defaults.DAILY_MINIMUM,
+    estimator: str = "linear",
     shards: int = defaults.SHARDS,
+    tree_count: int = defaults.TREES,
+    fraction: float = 1.0,
+    seed: int = defaults.SEED,
 ) -> DataFrame | None:
     """From raw posts to a forecast, in the stages counts, vocabulary, selection, forecast.
 
     Posts are tokenized once. Vocabulary and selection see only the labelled days before ``cutoff``,
     which are those that the models train on, so the test error is an honest one.
     """
+    chosen = Estimator(estimator, shards, tree_count, seed)
     stages = Stages(spark, output, ("counts", *_CHAIN), stage)
 
     def stored_counts() -> DataFrame:
@@ -134,7 +148,8 @@ def run_from_posts(
         return days().where(F.col("day") < cutoff)
 
     def count(folder: str) -> None:
-        rows, ignored = read_input(spark, posts, POSTS), read_stop_words(spark, stop_words)
+        rows = sample_rows(read_input(spark, posts, POSTS), fraction, seed)
+        ignored = read_stop_words(spark, stop_words)
         counts = post_counts(rows, ignored, min_length=defaults.VOCABULARY_MIN_LENGTH)
         write_table(counts, folder, "daily")
 
@@ -151,16 +166,15 @@ def run_from_posts(
     def forecast(folder: str) -> None:
         features = read_feature_terms(spark, stages.path("selection"))
         counts = sum_listed(stored_counts(), features)
-        store_text_forecast(counts, days(), features, folder, cutoff, daily_minimum, shards)
+        store_text_forecast(counts, days(), features, folder, cutoff, daily_minimum, chosen)
 
-    stages.run(
-        "counts", count, posts=fingerprint(spark, posts), stop_words=fingerprint(spark, stop_words)
-    )
+    texts = [fingerprint(spark, path) for path in (posts, stop_words)]
+    stages.run("counts", count, inputs=texts, sample=_sample(fraction, seed))
     stages.run("vocabulary", rank, size=vocabulary_size, cutoff=cutoff)
     stages.run(
         "selection", select, cases=fingerprint(spark, cases), size=term_count, minimum=daily_minimum
     )
-    stages.run("forecast", forecast, shards=shards)
+    stages.run("forecast", forecast, estimator=chosen)
     return _predictions(spark, stages, stage)
 
 
@@ -178,12 +192,18 @@ def run_from_both_sources(
     size: int = defaults.SELECTION_SIZE,
     term_count: int = defaults.TEXT_FEATURE_COUNT,
     daily_minimum: int = defaults.DAILY_MINIMUM,
+    estimator: str = "linear",
     shards: int = defaults.SHARDS,
+    tree_count: int = defaults.TREES,
+    fraction: float = 1.0,
+    seed: int = defaults.SEED,
 ) -> DataFrame | None:
     """Vocabulary from posts, selection on word counts, forecast from posts, as three stages.
 
     For when pre-counted words reach further back than the posts, and so score terms on more days.
+    The vocabulary always comes from all posts.
     """
+    chosen, sample = Estimator(estimator, shards, tree_count, seed), _sample(fraction, seed)
     stages = Stages(spark, output, _CHAIN, stage)
 
     def rank(folder: str) -> None:
@@ -200,6 +220,8 @@ def run_from_both_sources(
             output=folder,
             size=size,
             daily_minimum=daily_minimum,
+            fraction=fraction,
+            seed=seed,
         )
 
     def forecast(folder: str) -> None:
@@ -213,12 +235,16 @@ def run_from_both_sources(
             cutoff=cutoff,
             term_count=term_count,
             daily_minimum=daily_minimum,
+            estimator=estimator,
             shards=shards,
+            tree_count=tree_count,
+            fraction=fraction,
+            seed=seed,
         )
 
     texts = [fingerprint(spark, path) for path in (posts, stop_words)]
     figures = [fingerprint(spark, path) for path in (unigrams, cases)]
     stages.run("vocabulary", rank, inputs=texts, size=vocabulary_size)
-    stages.run("selection", select, inputs=figures, size=size, minimum=daily_minimum)
-    stages.run("forecast", forecast, cutoff=cutoff, term_count=term_count, shards=shards)
+    stages.run("selection", select, inputs=figures, size=size, minimum=daily_minimum, sample=sample)
+    stages.run("forecast", forecast, cutoff=cutoff, term_count=term_count, estimator=chosen)
     return _predictions(spark, stages, stage)

@@ -67,6 +67,6 @@ def forecast_open_days(
     forecasts = ensemble.predict(count_examples(counts, open_days, features))
 
     schema = "day date, value bigint, prediction double"
-    table = DatedTable(spark, f"{output}/forecasts", schema, period="month")
-    table.upsert(table.next_change(), forecasts, key=["day"])
+    table = DatedTable(spark, f"{output}/forecasts", schema, ["day"], period="month")
+    table.apply(table.next_change(), forecasts)
     return table.read()

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import defaults
 from wordtide.cluster import materialize
-from wordtide.operators.cleaning import USABLE, classify_unigrams, skipped_rows
+from wordtide.functions.vectors import constant
+from wordtide.operators.cleaning import USABLE, classify_for_vocabulary, skipped_rows
+from wordtide.operators.examples import AREA_DAY
 from wordtide.operators.revisions import (
     VERSION_SCHEMA,
     newest_versions,
@@ -14,36 +17,46 @@ from wordtide.operators.revisions import (
 )
 from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.layouts import AREA_CASES, CASE_REVISIONS, UNIGRAM_FILES
-from wordtide.sources.readers import Source, no_rows, read_input, read_new_files
-from wordtide.sources.tables import write_table
+from wordtide.sources.readers import Source, read_input, read_new_files
+from wordtide.sources.tables import no_rows, write_table
 
 
 def daily_counts_table(spark: SparkSession, output: str) -> DatedTable:
-    """The table that ``merge_unigram_files`` keeps."""
-    schema = "day date, term string, n bigint, n_files bigint"
-    return DatedTable(spark, f"{output}/daily_counts", schema, period="day")
+    """The table that ``merge_unigram_files`` keeps.
+
+    ``n_complete`` is the part of ``n`` that a vocabulary counts. As that ignores dates, the counts of
+    misdated rows are kept too, under a null day.
+    """
+    schema = "day date, term string, n bigint, n_files bigint, n_complete bigint"
+    return DatedTable(spark, f"{output}/daily_counts", schema, ["day", "term"], "sum")
+
+
+def daily_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``(day, term, n, n_files)`` of all dated rows that ``merge_unigram_files`` has loaded."""
+    return daily_counts_table(spark, output).read().where("day IS NOT NULL").drop("n_complete")
 
 
 def merge_unigram_files(spark: SparkSession, *, unigrams: Source, output: str) -> DataFrame:
     """Add the word-count files that are not loaded yet to the stored sums by day and term.
 
-    Only days with new rows are rewritten. Returns this load's skipped rows, by reason.
+    The new sums are stored beside the old ones. Returns this load's skipped rows, by reason.
 
     ``output/loaded_files`` records each load's files before its sums are merged. An entry counts
-    only once the table has the change of the same number, so after a stop at any point the next
-    run either finishes that load or does it afresh.
+    only once the table has the change of the same number, so a load that stops is done afresh.
     """
     table = daily_counts_table(spark, output)
     load = table.next_change()
     rows = read_new_files(spark, unigrams, UNIGRAM_FILES, _loaded_files(spark, output, load))
+    sums = F.expr("sum(n) AS n"), F.expr("sum(n_complete) AS n_complete")
     tally = materialize(
-        classify_unigrams(rows)
+        classify_for_vocabulary(rows)
         .groupBy("file_name", "status", "day", "term")
-        .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_rows"))
+        .agg(*sums, F.expr("count(*) AS n_rows"))
     )
     files = tally.groupBy("file_name", "status").agg(F.expr("sum(n_rows) AS n_rows"))
     record = write_table(files, output, f"loaded_files/load={load}")
-    table.merge(load, tally.where(USABLE).selectExpr("*", "1L AS n_files"), _add_up)
+    counted = tally.where(f"{USABLE} OR n_complete IS NOT NULL").groupBy("day", "term")
+    table.apply(load, counted.agg(*sums, F.expr("count(*) AS n_files")))
     return skipped_rows(record)
 
 
@@ -55,31 +68,43 @@ def _loaded_files(spark: SparkSession, output: str, before_load: int) -> DataFra
     return records.where(f"load < {before_load}")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "term").agg(F.expr("sum(n) AS n"), F.expr("sum(n_files) AS n_files"))
+def merge_case_reports(
+    spark: SparkSession, *, cases: Source, output: str, period: str = defaults.PERIOD
+) -> DataFrame:
+    """Upsert the areas' first reports into the stored series; corrections in it stay in force."""
+    return _merge_versions(report_versions(read_input(spark, cases, AREA_CASES)), output, period)
+
 
+def merge_case_revisions(
+    spark: SparkSession, *, revisions: Source, output: str, period: str = defaults.PERIOD
+) -> DataFrame:
+    """Upsert corrections into the stored series; the latest issued wins, whenever it arrives."""
+    versions = revision_versions(read_input(spark, revisions, CASE_REVISIONS))
+    return _merge_versions(versions, output, period)
 
-def case_series_table(spark: SparkSession, output: str) -> DatedTable:
-    """The table that ``merge_case_reports`` and ``merge_case_revisions`` keep."""
+
+def _merge_versions(versions: DataFrame, output: str, period: str) -> DataFrame:
     schema = f"{VERSION_SCHEMA}, value bigint, action string"
-    return DatedTable(spark, f"{output}/case_series", schema, period="month")
+    path = f"{output}/case_series"
+    table = DatedTable(versions.sparkSession, path, schema, AREA_DAY, period=period)
+    arrived = materialize(newest_versions(versions))
+    stored = table.read_matching(arrived.select(*AREA_DAY)).select(arrived.columns)
+    table.apply(table.next_change(), with_current_value(newest_versions(stored.union(arrived))))
+    return table.read()
 
 
-def merge_case_reports(spark: SparkSession, *, cases: Source, output: str) -> DataFrame:
-    """Upsert the areas' first reports into the stored series; corrections in it stay in force."""
-    return _merge_versions(report_versions(read_input(spark, cases, AREA_CASES)), output)
+def _existing(spark: SparkSession, table: str) -> DatedTable:
+    if found := DatedTable.open(spark, table):
+        return found
+    raise FileNotFoundError(f"No merge or stream has stored a table in {table}")
 
 
-def merge_case_revisions(spark: SparkSession, *, revisions: Source, output: str) -> DataFrame:
-    """Upsert corrections into the stored series; the latest issued wins, whenever it arrives."""
-    return _merge_versions(revision_versions(read_input(spark, revisions, CASE_REVISIONS)), output)
+def export_table(spark: SparkSession, *, table: str, output: str) -> DataFrame:
+    """Copy a merged or streamed table, as it is now, to plain Parquet in ``output/rows``."""
+    return write_table(_existing(spark, table).read(), output, "rows")
 
 
-def _merge_versions(versions: DataFrame, output: str) -> DataFrame:
-    table = case_series_table(versions.sparkSession, output)
-    table.merge(
-        table.next_change(),
-        with_current_value(versions),
-        lambda rows: with_current_value(newest_versions(rows)),
-    )
-    return table.read()
+def list_unused_folders(spark: SparkSession, *, table: str, output: str) -> DataFrame:
+    """List the folders that a merged or streamed table no longer needs, in ``output/unused``."""
+    paths = constant(_existing(spark, table).unused_folders(), "array<string>")
+    return write_table(spark.tvf.explode(paths).toDF("path"), output, "unused")

@@ -1,7 +1,8 @@
 """Headered CSV in which quotes are doubled and a quoted field may span lines.
 
-Spark maps CSV fields by position, so a scan needs to know its files' header. Either all headers are
-read ahead and files are scanned in groups of equal ones, or the tasks verify them as they read.
+Spark maps CSV fields by position, so a scan needs to know its files' header. A batch job reads the
+first line of every file and scans them in groups of equal headers. A stream has one header, which
+its tasks verify as they read.
 """
 
 import csv
@@ -11,13 +12,16 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import chain, islice
+from itertools import chain
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wordtide.functions.parsing import parse_or_fail, try_parse
 from wordtide.sources.files import Files, literal_path
 from wordtide.sources.layouts import Layout
 
@@ -29,9 +33,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Up to this many files are opened before the scan, so that each may have a header of its own.
-MIXED_HEADER_FILES = 2000
-
 _HEADER_READERS = 16
 _PARTITION_PREFIX = "file_name="
 
@@ -65,32 +66,37 @@ def delivery_name() -> Column:
     return F.when(name.startswith(_PARTITION_PREFIX), partition_value).otherwise(name)
 
 
-def read_csv(spark: SparkSession, patterns: Sequence[str], layout: Layout) -> DataFrame:
-    """Read the declared columns that all files under some paths or globs have, by name and typed.
+class Scan(NamedTuple):
+    """The rows of all files that have one header, as a text field per column, and one such file."""
 
-    Beyond ``MIXED_HEADER_FILES`` files, only the first header is read ahead and a file with another
-    one fails the job. A layout that requires ``file_name`` gets it from the scan.
-    """
+    header: Header
+    fields: DataFrame
+    example: str
+
+
+def scan_csv(spark: SparkSession, patterns: Sequence[str]) -> list[Scan]:
+    """All files below some paths or globs, however many, in a scan for each distinct header."""
     files = Files(spark)
-    listing = chain.from_iterable(map(files.data_files, patterns))
-    paths = list(islice(listing, MIXED_HEADER_FILES + 1))
+    paths = list(chain.from_iterable(map(files.data_files, patterns)))
     if not paths:
         raise FileNotFoundError(f"No file matches {', '.join(patterns)}")
-    if len(paths) > MIXED_HEADER_FILES:
-        header = Header.of(files, paths[0])
-        fields = _verifying(spark.read, header).csv(list(patterns))
-        return _declared_columns(fields, header, layout, paths[0])
-
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for path, header in zip(paths, pool.map(partial(Header.of, files), paths)):
             groups[header].append(path)
-    scans = []
-    for header, group in groups.items():
-        fields = _positional(spark.read, header).csv([literal_path(path) for path in group])
-        scans.append(_declared_columns(fields, header, layout, group[0]))
-    shared = [name for name in scans[0].columns if all(name in scan.columns for scan in scans)]
-    return reduce(DataFrame.unionByName, [scan.select(*shared) for scan in scans])
+    return [
+        Scan(header, _positional(spark.read, header).csv(list(map(literal_path, group))), group[0])
+        for header, group in groups.items()
+    ]
+
+
+def read_csv(spark: SparkSession, patterns: Sequence[str], layout: Layout) -> DataFrame:
+    """Read, by name and typed, each declared column that any file has; it is null in the others.
+
+    A layout that requires ``file_name`` gets it from the scan.
+    """
+    tables = [_declared_columns(scan, layout) for scan in scan_csv(spark, patterns)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def follow_csv(
@@ -100,7 +106,7 @@ def follow_csv(
     files = Files(spark)
     first = next(files.data_files(pattern), None)
     header = Header.of(files, first) if first else Header(tuple(layout.types))
-    return _declared_columns(_verifying(reader, header).csv(pattern), header, layout, pattern)
+    return _declared_columns(Scan(header, _verifying(reader, header).csv(pattern), pattern), layout)
 
 
 def _positional(reader: DataFrameReader, header: Header) -> DataFrameReader:
@@ -109,32 +115,31 @@ def _positional(reader: DataFrameReader, header: Header) -> DataFrameReader:
     return reader.schema(schema).options(**DIALECT, lineSep=header.line_end)
 
 
-def _verifying(
-    reader: DataFrameReader | DataStreamReader, header: Header
-) -> DataFrameReader | DataStreamReader:
+def _verifying(reader: DataStreamReader, header: Header) -> DataStreamReader:
     """Set up for files expected to have ``header``; a task fails on meeting another one."""
     schema = StructType([StructField(name, StringType()) for name in header.names])
     return reader.schema(schema).options(**DIALECT, lineSep=header.line_end, enforceSchema=False)
 
 
-def _declared_columns(fields: DataFrame, header: Header, layout: Layout, origin: str) -> DataFrame:
+def _declared_columns(scan: Scan, layout: Layout) -> DataFrame:
     in_header = replace(layout, required=[name for name in layout.required if name != "file_name"])
+    names = [name.strip() for name in scan.header.names]
+    fields = [F.col(f"`{name}`") for name in scan.fields.columns]
     columns = {}
-    for name, position in in_header.locate([name.strip() for name in header.names], origin).items():
-        field = F.col(f"`{fields.columns[position]}`")
-        columns[name] = _typed(field, layout.types[name])
-        if layout.keep_raw and layout.types[name] != "string":
-            columns[f"raw_{name}"] = field
+    for name, at in in_header.locate(names, scan.example).items():
+        data_type = layout.types[name]
+        if data_type == "string":
+            columns[name] = fields[at]
+        elif layout.keep_raw:
+            columns |= {name: try_parse(fields[at], data_type), f"raw_{name}": fields[at]}
+        else:
+            origin = F.col("_metadata.file_path")
+            columns[name] = parse_or_fail(fields[at], data_type, names[at], origin)
     if "file_name" in layout.required:
         columns["file_name"] = delivery_name()
-    return fields.select([column.alias(name) for name, column in columns.items()])
-
-
-def _typed(field: Column, data_type: str) -> Column:
-    """A field as ``data_type``, null if it is no such value. ``12.0`` counts as an integer."""
-    if data_type == "bigint":
-        field = F.when(field.contains("."), F.regexp_replace(field, r"\.0*\z", "")).otherwise(field)
-    return field.try_cast(data_type)
+    if layout.marks_complete:
+        columns["complete"] = reduce(and_, map(F.isnotnull, fields))
+    return scan.fields.select([column.alias(name) for name, column in columns.items()])
 
 
 def _unescaped(name: Column) -> Column:

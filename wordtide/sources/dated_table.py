@@ -1,21 +1,32 @@
-"""Parquet tables that are kept current one date partition at a time."""
+"""Parquet tables that take changes at the cost of the change, exactly once and all at once.
+
+A change writes its rows to a new folder and then commits a marker that lists, for every period, the
+parts that now make up the table. Readers follow the newest marker and combine the rows of a key, so
+they never see half a change. No stored file is ever altered.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.cluster import materialize
+from wordtide.cluster import broadcast_if_small, materialize
 from wordtide.sources.files import Files, base_name, literal_path
-from wordtide.sources.readers import no_rows
+from wordtide.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
 PERIODS = ("day", "week", "month")
 
-_FILES_PER_TASK = 8
+# The name that Spark gives the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_BOOKKEEPING = "_change bigint, _deleted boolean"
+_SETTINGS = ("schema", "key", "rule", "period")
 
 
 def checked_period(period: str) -> str:
@@ -25,145 +36,199 @@ def checked_period(period: str) -> str:
     return period
 
 
+class Part(NamedTuple):
+    """What one change wrote for one period: its folder, and at most how many rows."""
+
+    folder: str
+    n_rows: int
+
+
+def _outgrown(parts: Sequence[Part], n_rows: int) -> list[Part]:
+    """The newest parts that a change of ``n_rows`` takes in, as they are not much larger than it.
+
+    Each part is then over twice the size of the next. A period has logarithmically many, and a row is
+    rewritten logarithmically often, however the changes come.
+    """
+    taken = []
+    for part in reversed(parts):
+        if part.n_rows > 2 * n_rows:
+            break
+        taken.insert(0, part)
+        n_rows += part.n_rows
+    return taken
+
+
+@dataclass(frozen=True)
 class DatedTable:
-    """A table with a ``day`` column, partitioned by day, week or month.
+    """A table with one row per ``key``, partitioned by the day, week or month of its ``day``.
 
-    It is ordinary partitioned Parquet that any tool can read. A change rewrites only the periods
-    that it touches. One job at a time may write.
+    ``rule`` says what becomes of the other columns when a key comes again: the latest row replaces
+    them, or an aggregate function combines them. Without a ``period`` the table needs no ``day``. One
+    job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "day") -> None:
-        self._spark = spark
-        self._files = Files(spark)
-        self._path = path
-        self._period = checked_period(period)
-        self._empty = no_rows(spark, schema)
-        self._stored_schema = self._with_period(self._empty).schema
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    rule: Literal["latest", "sum", "bit_or"] = "latest"
+    period: str | None = "day"
 
-    def read(self, periods: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows; with ``periods``, only those partitions are listed and read."""
-        paths = [self._path] if periods is None else [self._partition(p) for p in periods]
-        return self._scan(paths).selectExpr(*self._empty.columns)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "DatedTable | None":
+        """The table at ``path``, if a change has been committed there."""
+        commit = _newest_commit(Files(spark), path)
+        return cls(spark, path, **commit["settings"]) if commit else None
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods in which ``rows`` have a ``day``."""
-        return self.read(self._periods_of(rows))
+    def read(self) -> DataFrame:
+        """The rows as of now; later changes do not affect the result."""
+        return self._current_rows(self._parts())
 
-    def refresh(self, periods: Sequence[date], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``periods``; stored rows that it lacks are deleted.
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``keys``, which are stored rows of ``day`` and key columns.
 
-        For rows that derive from other tables, so that a stopped call can simply be repeated.
-        """
-        earlier_files = {period: self._a_file_of(period) for period in periods}
-        self._overwrite_partitions(self._by_period(rows))
-        # An overwrite passes over periods without new rows, which shows in their files staying.
-        for period, earlier in earlier_files.items():
-            if earlier and self._files.exists(earlier):
-                emptied = self._empty.drop(self._period)
-                emptied.write.mode("overwrite").parquet(self._partition(period))
-
-    def merge(
-        self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[date]:
-        """Merge ``rows`` in as change number ``change``, exactly once; see ``rewrite``.
-
-        ``combine`` gets them together with the stored rows of their periods, and must return one
-        row per key. ``rows`` are read twice, so materialize costly ones.
+        Only the periods of those days are listed and read.
         """
-        rows = rows.selectExpr(*self._empty.columns)
-        return self.rewrite(change, lambda: combine(self.read_around(rows).unionByName(rows)))
+        periods = self._row_counts(keys)
+        rows = self._current_rows({p: parts for p, parts in self._parts().items() if p in periods})
+        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
-    def upsert(self, change: int, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Insert ``rows``, replacing stored ones with the same ``key``, exactly once."""
+    def changed_by(self, change: int) -> DataFrame:
+        """The rows that a committed change wrote. Sums among them may be partial."""
+        commit = self._files.read_marker(self._marker(change))
+        own = {period: [Part(commit["folder"], 0)] for period in commit["periods"]}
+        return self._scan(own).where(F.col("_change") == change).select(self._columns)
 
-        def upserted() -> DataFrame:
-            new = materialize(rows.selectExpr(*self._empty.columns))
-            kept = self.read_around(new).join(new, list(key), "left_anti")
-            return kept.unionByName(new)
-
-        return self.rewrite(change, upserted)
+    def next_change(self) -> int:
+        """The number after that of the newest committed change."""
+        return _newest_commit(self._files, self.path).get("change", -1) + 1
 
-    def rewrite(self, change: int, new_rows: Callable[[], DataFrame]) -> list[date]:
-        """Replace the periods that ``new_rows()`` covers, exactly once, and return those periods.
+    def apply(self, change: int, rows: DataFrame, deleted: Column | bool = False) -> None:
+        """Merge in ``rows``, one per key, as change number ``change``, unless that has been done.
 
-        The rows may derive from this table, so they are staged in full before any partition is
-        replaced. If the job stops while staging, the table is as before. If it stops later, the
-        same ``change`` is finished from the staged rows. Repeating a finished one does nothing.
+        Numbers must rise. If the job stops before the commit, the table is as it was. Under the rule
+        ``latest``, the rows for which ``deleted`` holds remove their key.
         """
-        record = self._files.read_marker(self._marker(change, "staged"))
-        if record:
-            self._apply(change, record)
+        if change < self.next_change():
+            return
+        marks = {"_change": F.lit(change).cast("long"), "_deleted": F.lit(deleted)}
+        rows = materialize(rows.withColumns(marks).select(*self._columns, *marks))
+        parts, counts = self._parts(), self._row_counts(rows)
+        taken = {period: _outgrown(parts.get(period, []), n) for period, n in counts.items()}
+        folder = f"_parts/part={change:012d}-{uuid.uuid4().hex}"
+        if counts:
+            whole = [period for period in counts if taken[period] == parts.get(period, [])]
+            self._write(rows, taken, whole, folder)
+
+        for period, n_rows in counts.items():
+            kept = [part for part in parts.get(period, []) if part not in taken[period]]
+            n_rows += sum(part.n_rows for part in taken[period])
+            parts[period] = [*kept, Part(folder, n_rows)]
+        written = self._files.matches(f"{literal_path(self.path)}/{folder}/*=*")
+        periods = [base_name(path).partition("=")[2] for path in written]
+        for emptied in counts.keys() - periods:
+            del parts[emptied]
+        commit = {"change": change, "folder": folder, "periods": periods, "parts": parts}
+        self._files.write_marker(self._marker(change), commit | {"settings": self._settings})
+        logger.info("Change %d brought %d rows to %s", change, sum(counts.values()), self.path)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of data that the table no longer refers to, for a retention job to expire.
+
+        Those of a change that may still be under way are not among them.
+        """
+        used = {f"{p.folder}/{self._column}={at}" for at, parts in self._parts().items() for p in parts}
+        under_way = f"_parts/part={self.next_change():012d}"
+        stored = self._files.matches(f"{literal_path(self.path)}/_parts/*/*=*")
+        names = {path: "/".join(path.split("/")[-3:]) for path in stored}
+        return [path for path, name in names.items() if name not in used and name < under_way]
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark)
+
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return no_rows(self.spark, f"{self.schema}, {_BOOKKEEPING}")
+
+    @property
+    def _columns(self) -> list[str]:
+        return self._empty.columns[:-2]
+
+    @property
+    def _settings(self) -> dict:
+        return {name: getattr(self, name) for name in _SETTINGS} | {"key": list(self.key)}
+
+    @property
+    def _column(self) -> str:
+        """The name of the partition column."""
+        return self.period or "period"
+
+    @property
+    def _period_start(self) -> Column:
+        if self.period is None:
+            return F.lit(None).cast("date")
+        return F.col("day") if self.period == "day" else F.trunc("day", checked_period(self.period))
+
+    def _is_in(self, periods: Iterable[str]) -> Column:
+        return F.nvl(self._period_start.cast("string"), F.lit(_UNDATED)).isin(*periods)
+
+    def _marker(self, change: int) -> str:
+        return f"{self.path}/_commits/{change:012d}.json"
+
+    def _parts(self) -> dict[str, list[Part]]:
+        """The parts of each period, oldest first."""
+        commit = _newest_commit(self._files, self.path)
+        if commit and commit["settings"] != self._settings:
+            raise ValueError(f"{self.path} was created with other settings: {commit['settings']}")
+        return {at: list(map(Part._make, parts)) for at, parts in commit.get("parts", {}).items()}
+
+    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.groupBy(self._period_start).count().collect()
+        return {str(start or _UNDATED): n_rows for start, n_rows in counts}
+
+    def _scan(self, parts: Mapping[str, Sequence[Part]]) -> DataFrame:
+        paths = [
+            literal_path(f"{self.path}/{part.folder}/{self._column}={period}")
+            for period, own in parts.items()
+            for part in own
+        ]
+        if not paths:
+            return self._empty
+        stored = self._empty.withColumns({"part": F.lit(""), self._column: self._period_start})
+        reader = self.spark.read.schema(stored.schema).option("basePath", f"{self.path}/_parts")
+        return reader.parquet(*paths).select(self._empty.columns)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._columns if name not in self.key]
+        if self.rule == "latest":
+            merged = [F.max_by(name, "_change").alias(name) for name in values]
         else:
-            with self._files.working_folder(f"{self._path}/_staging") as folder:
-                record = {"folder": f"_staging/{base_name(folder)}"}
-                self._by_period(new_rows()).write.mode("append").parquet(folder)
-                record["periods"] = [str(day) for day in self._periods_of(self._staged(record))]
-                self._files.write_marker(self._marker(change, "staged"), record)
-                self._apply(change, record)
-        return [date.fromisoformat(day) for day in record["periods"]]
-
-    def next_change(self) -> int:
-        """Finish a change that was stopped midway, if any, and return the next free number."""
-        last = self._files.last_match(f"{literal_path(self._path)}/_changes/*.staged")
-        if last is None:
-            return 0
-        change = int(base_name(last).removesuffix(".staged"))
-        record = self._files.read_marker(last)
-        if not record:
-            return change
-        self._apply(change, record)
-        return change + 1
-
-    def _apply(self, change: int, record: dict) -> None:
-        if not self._files.exists(self._marker(change, "applied")):
-            self._overwrite_partitions(self._dealt_out(self._staged(record), record["periods"]))
-            self._files.write_marker(self._marker(change, "applied"), {})
-            logger.info(
-                "Change %d rewrote %d partitions of %s", change, len(record["periods"]), self._path
-            )
-
-    def _dealt_out(self, staged: DataFrame, periods: Sequence[str]) -> DataFrame:
-        """Share out a small change to many periods, whose time goes into creating their files."""
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = min(cores, len(periods) // _FILES_PER_TASK)
-        if tasks > 1 and staged.rdd.getNumPartitions() < tasks / 2:
-            return staged.repartition(tasks, self._period)
-        return staged
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._period).parquet(self._path)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        present = [path for path in paths if self._files.exists(path)]
-        if not present:
-            return self._with_period(self._empty)
-        reader = self._spark.read.schema(self._stored_schema).option("basePath", self._path)
-        return reader.parquet(*present)
-
-    def _staged(self, record: dict) -> DataFrame:
-        reader = self._spark.read.schema(self._stored_schema)
-        return reader.parquet(f"{self._path}/{record['folder']}")
-
-    def _periods_of(self, rows: DataFrame) -> list[date]:
-        return sorted(row[0] for row in rows.selectExpr(self._start("day")).distinct().collect())
-
-    def _by_period(self, rows: DataFrame) -> DataFrame:
-        """Gather each period into few files; rebalancing spreads a large one over several tasks."""
-        rows = self._with_period(rows.selectExpr(*self._empty.columns))
-        return rows.hint("rebalance", self._period)
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._period, F.expr(self._start("day")))
-
-    def _start(self, day: str) -> str:
-        return day if self._period == "day" else f"trunc({day}, '{self._period}')"
-
-    def _partition(self, period: date) -> str:
-        return f"{self._path}/{self._period}={period}"
-
-    def _a_file_of(self, period: date) -> str | None:
-        return self._files.last_match(f"{literal_path(self._partition(period))}/*.parquet")
-
-    def _marker(self, change: int, state: str) -> str:
-        return f"{self._path}/_changes/{change:012d}.{state}"
+            merged = [F.call_function(self.rule, name).alias(name) for name in values]
+        marks = F.max("_change").alias("_change"), F.max_by("_deleted", "_change").alias("_deleted")
+        return rows.groupBy(*self.key).agg(*merged, *marks)
+
+    def _current_rows(self, parts: Mapping[str, Sequence[Part]]) -> DataFrame:
+        """Only periods of several parts need their rows combined; the others are a plain scan."""
+        rows = self._scan({period: own for period, own in parts.items() if len(own) == 1})
+        if layered := {period: own for period, own in parts.items() if len(own) > 1}:
+            rows = rows.unionByName(self._combined(self._scan(layered)))
+        return rows.where("_deleted IS NOT TRUE").select(self._columns)
+
+    def _write(
+        self, rows: DataFrame, taken: Mapping[str, Sequence[Part]], whole: list[str], folder: str
+    ) -> None:
+        """Store ``rows`` with the parts ``taken`` in. Periods written ``whole`` need no deletions."""
+        if compacted := [period for period, parts in taken.items() if parts]:
+            meeting = rows.where(self._is_in(compacted)).unionByName(self._scan(taken))
+            rows = rows.where(~self._is_in(compacted)).unionByName(self._combined(meeting))
+        rows = rows.where(F.expr("_deleted IS NOT TRUE") | ~self._is_in(whole))
+        # Rebalancing gathers each period into few files, and spreads a large one over many tasks.
+        rows = rows.withColumn(self._column, self._period_start).hint("rebalance", self._column)
+        rows.write.partitionBy(self._column).parquet(f"{self.path}/{folder}")
+
+
+def _newest_commit(files: Files, path: str) -> dict:
+    """The content of the last marker that was written in full; empty if there is none."""
+    markers = files.matches_backwards(f"{literal_path(path)}/_commits/*.json")
+    return next(filter(None, map(files.read_marker, markers)), {})

@@ -2,9 +2,7 @@
 
 import json
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -38,20 +36,31 @@ class Files:
         system, location = self._locate(pattern)
         return [match.getPath().toString() for match in system.globStatus(location) or ()]
 
+    def matches_backwards(self, pattern: str) -> Iterator[str]:
+        """The paths that a glob matches, last name first, each fetched only when it is needed."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location) or ()
+        return (matches[place].getPath().toString() for place in reversed(range(len(matches))))
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that a glob matches."""
-        system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        return next(self.matches_backwards(pattern), None)
 
     def data_files(self, pattern: str) -> Iterator[str]:
-        """The visible, non-empty files that a glob matches, or that lie in folders it matches."""
+        """The visible, non-empty files that a glob matches, or that lie below folders it matches."""
         system, location = self._locate(pattern)
-        for match in system.globStatus(location) or ():
-            for entry in system.listStatus(match.getPath()) if match.isDirectory() else [match]:
-                path = entry.getPath().toString()
-                if not base_name(path).startswith(("_", ".")) and entry.isFile() and entry.getLen():
-                    yield path
+
+        def below(entries: Iterable[JavaObject]) -> Iterator[str]:
+            for entry in entries:
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    yield from below(system.listStatus(path))
+                elif entry.getLen():
+                    yield path.toString()
+
+        return below(system.globStatus(location) or ())
 
     def holds_parquet(self, folder: str) -> bool:
         """Whether ``folder`` is a Parquet table, going by the first data file in it or below."""
@@ -80,18 +89,6 @@ class Files:
         finally:
             stream.close()
 
-    @contextmanager
-    def working_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder of a new name in ``parent``, and remove it once the work in it succeeds.
-
-        After a failure it stays, so that a later run can finish from what it holds.
-        """
-        path = f"{parent}/{uuid.uuid4().hex}"
-        system, location = self._locate(path)
-        system.mkdirs(location)
-        yield path
-        system.delete(location, True)
-
     def write_marker(self, path: str, content: dict) -> None:
         """Store a small JSON object."""
         system, location = self._locate(path)
@@ -116,8 +113,8 @@ class Files:
 
 
 def file_listing(spark: SparkSession, pattern: str) -> DataFrame:
-    """``(path, modificationTime, length)`` of the files under a path or glob, none of them read."""
-    return spark.read.format("binaryFile").load(pattern).drop("content")
+    """``(path, modificationTime, length)`` of all files below a path or glob, none of them read."""
+    return spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True).drop("content")
 
 
 def base_name(path: str) -> str:

@@ -14,7 +14,10 @@ class Layout:
 
     ``parsed`` gives the types that jobs parse some text columns into; a stored table that has those
     types already keeps them. With ``keep_raw``, each CSV field that is read as a number or a time
-    also comes as it was written, in a column ``raw_<name>``.
+    also comes as it was written, in a column ``raw_<name>``, and may be malformed.
+
+    With ``marks_complete``, a column ``complete`` tells whether the row has a value in every column
+    of its own file or table, declared or not. A stored table keeps what it recorded of that.
     """
 
     types: Mapping[str, str]
@@ -22,6 +25,7 @@ class Layout:
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
     parsed: Mapping[str, str] = field(default_factory=dict)
     keep_raw: bool = False
+    marks_complete: bool = False
 
     @property
     def schema(self) -> str:
@@ -73,6 +77,7 @@ UNIGRAMS = Layout(
     required=("word1", "n", "count_date"),
     aliases={"word1": ["term"], "count_date": ["date", "day"]},
     parsed={"n": "bigint", "count_date": "date"},
+    marks_complete=True,
 )
 
 UNIGRAM_FILES = replace(UNIGRAMS, required=(*UNIGRAMS.required, "file_name"))

@@ -2,18 +2,22 @@
 
 An input is a DataFrame or a path. A folder of Parquet files, or a path or glob that ends in
 ``.parquet``, is read as Parquet, and any other as headered CSV. Columns are always found by name
-and given their declared types, so the tables that the ingest jobs store are inputs too.
+and given their declared types, so the tables that ingest, merge and stream jobs store are inputs too.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DatetimeType, StructField
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, StringType, StructField
 
 from wordtide.cluster import broadcast_if_small
+from wordtide.functions.parsing import parse_or_fail
 from wordtide.functions.vectors import constant
 from wordtide.sources.csv_files import delivery_name, follow_csv, read_csv
+from wordtide.sources.dated_table import DatedTable
 from wordtide.sources.files import Files, file_listing, literal_path
 from wordtide.sources.layouts import STOP_WORDS, Layout
+from wordtide.sources.tables import no_rows
 
 Source = str | DataFrame
 
@@ -26,31 +30,39 @@ def _is_csv(spark: SparkSession, source: Source) -> bool:
     return not (source.endswith(".parquet") or Files(spark).holds_parquet(source))
 
 
-def _as_declared(field: StructField, name: str, layout: Layout) -> str:
-    """SQL for a column as the declared ``name``. A typed date is spelt as files spell it."""
-    column, data_type = f"`{field.name}`", layout.types[name]
-    if field.dataType.simpleString() == layout.parsed.get(name):
-        return f"{column} AS {name}"
+def _as_declared(field: StructField, name: str, layout: Layout, origin: str) -> Column:
+    """A column with the type declared for ``name``. A typed date is spelt as files spell it."""
+    column, data_type = F.col(f"`{field.name}`"), layout.types[name]
+    if field.dataType.simpleString() in (data_type, layout.parsed.get(name)):
+        return column
+    if isinstance(field.dataType, StringType):
+        return parse_or_fail(column, data_type, field.name, F.lit(origin))
     if isinstance(field.dataType, DatetimeType) and data_type in _DATE_SPELLINGS:
-        column = f"date_format({column}, '{_DATE_SPELLINGS[data_type]}')"
-    return f"CAST({column} AS {data_type}) AS {name}"
+        column = F.date_format(column, _DATE_SPELLINGS[data_type])
+    return column.cast(data_type)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer can see is empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def _completeness(frame: DataFrame) -> Column:
+    """What a stored table recorded of its raw rows, or else whether a row is without nulls."""
+    for recorded in (("complete", "boolean"), ("n_complete", "bigint")):
+        if recorded in frame.dtypes:
+            return F.col(recorded[0])
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in frame.columns)).alias("complete")
 
 
 def read_input(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     """The columns of ``layout`` that ``source`` has; a missing required one is an error."""
+    origin = source if isinstance(source, str) else "The DataFrame"
+    if isinstance(source, str) and (table := DatedTable.open(spark, source)):
+        source = table.read()
     if _is_csv(spark, source):
         return read_csv(spark, [source], layout)
     frame = spark.read.parquet(source) if isinstance(source, str) else source
-    origin = source if isinstance(source, str) else "The DataFrame"
-    positions = layout.locate(frame.columns, origin)
-    return frame.selectExpr(
-        [_as_declared(frame.schema[position], name, layout) for name, position in positions.items()]
-    )
+    columns = [
+        _as_declared(frame.schema[position], name, layout, origin).alias(name)
+        for name, position in layout.locate(frame.columns, origin).items()
+    ]
+    return frame.select(*columns, *[_completeness(frame)] if layout.marks_complete else [])
 
 
 def read_new_files(
@@ -91,7 +103,7 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_csv(spark, source):
-        return follow_csv(spark, reader, source, layout)
+        return follow_csv(spark, reader.option("recursiveFileLookup", True), source, layout)
     first = next(Files(spark).data_files(source), None)
     present = spark.read.parquet(literal_path(first)).columns if first else list(layout.types)
     positions = layout.locate(present, source)

@@ -1,7 +1,7 @@
 """Storing results as Parquet: plain tables, and published ones that other jobs load at any time."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,18 @@ _VERSION_GLOB = "v" + "[0-9]" * 10
 _PUBLISHED = "_PUBLISHED"
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer can see is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def write_table(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite the table ``name`` in ``folder`` and return the stored rows."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     logger.info("Stored %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -6,8 +6,6 @@ from wordtide.sources.layouts import TERM_LIST
 from wordtide.sources.readers import Source, read_input
 from wordtide.sources.tables import published_path
 
-MAX_FEATURES = 5000
-
 
 def read_term_list(spark: SparkSession, source: Source) -> DataFrame:
     """``(term, term_pos)`` from a list that a job published, or from a table kept by hand."""
@@ -19,11 +17,9 @@ def read_term_list(spark: SparkSession, source: Source) -> DataFrame:
 def read_feature_terms(spark: SparkSession, source: Source, first: int | None = None) -> list[str]:
     """The terms of a list in order, or its ``first`` ones, as the layout of a dense feature vector.
 
-    Dense vectors and their fits suit at most ``MAX_FEATURES`` terms, so a longer list is refused.
-    The ridge and lasso models take vocabularies of any size.
+    A model holds a weight for each of them, so the list is as large as the model, whatever the input.
     """
-    wanted = MAX_FEATURES + 1 if first is None else min(first, MAX_FEATURES + 1)
-    rows = read_term_list(spark, source).orderBy("term_pos", "term").limit(wanted).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"More than {MAX_FEATURES} feature terms; select some of them first.")
-    return [row.term for row in rows]
+    terms = read_term_list(spark, source).select("term_pos", "term")
+    if first is not None:
+        terms = terms.orderBy("term_pos", "term").limit(first)
+    return [row.term for row in terms.coalesce(1).sortWithinPartitions("term_pos", "term").collect()]

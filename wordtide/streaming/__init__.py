@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows may come any number of days late and must still count, so there are no watermarks. Each
-micro-batch is merged into just the date partitions that it touches, under its batch number, which
+micro-batch commits just the rows that it changes, under its batch number, which
 makes a batch that is replayed after a stop harmless. A job keeps its checkpoint beside its tables
 in ``output``, since neither is of use without the other.
 """

@@ -1,6 +1,6 @@
 """Starting a stream that hands each micro-batch to a function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,19 @@ def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
         )
 
 
-def stream_table(spark: SparkSession, output: str, name: str, schema: str) -> DatedTable:
+def stream_table(
+    spark: SparkSession, output: str, name: str, schema: str, key: Sequence[str], rule: str = "latest"
+) -> DatedTable:
     """A table of the stream in ``output``, partitioned by the ``period`` that it pinned."""
     period = Files(spark).read_marker(f"{output}/{_SETTINGS_FILE}").get("period", PERIOD)
-    return DatedTable(spark, f"{output}/{name}", schema, period)
+    return DatedTable(spark, f"{output}/{name}", schema, key, rule, period)
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch, if only an empty one, at every start and every poll."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch")
+    beats = beats.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()
+    return stream.unionByName(beats, allowMissingColumns=True)
 
 
 @contextmanager

@@ -2,14 +2,12 @@
 
 Each job keeps a table of all reports, each linked to the next one of its area. A late report lands
 between two linked ones and changes the earlier one's label. The tables that users read derive from
-the linked reports, and are refreshed for just the periods in which links changed.
+the linked reports, and get just the rows whose links changed.
 """
 
-from datetime import date
-from functools import partial
 from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,74 +15,24 @@ from wordtide import defaults
 from wordtide.cluster import in_parallel, materialize
 from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline
-from wordtide.operators.counts import post_counts, sum_counts
+from wordtide.operators.counts import post_counts
 from wordtide.operators.evaluation import accuracy
 from wordtide.operators.examples import AREA_DAY, with_area_vectors
-from wordtide.operators.series import AREA, case_series, only_labelled, with_next_report
+from wordtide.operators.series import AREA, case_series, only_labelled
 from wordtide.sources.dated_table import DatedTable, checked_period
 from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
 from wordtide.sources.readers import Source, read_stop_words, read_stream
 from wordtide.sources.tables import published_path, read_published
 from wordtide.sources.term_lists import read_feature_terms
 from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table
+from wordtide.streaming.links import LINK_SCHEMA, link_reports
 
-_LABEL_SCHEMA = "area_id bigint, day date, value bigint, label bigint, label_day date"
-
-
-def _linked_table(spark: SparkSession, output: str) -> DatedTable:
-    return stream_table(spark, output, "linked_reports", _LABEL_SCHEMA)
-
-
-def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each area's stored reports from the last one before its earliest arrival.
-
-    For a report that comes on time, that is a single row. The first filter drops most of the
-    history in the scan, before the join.
-    """
-
-    def links_up_to(day: Column) -> Column:
-        return F.isnull("label_day") | (F.col("label_day") >= day)
-
-    (first_new,) = arrived.agg(F.min("day")).first()
-    return (
-        stored.where(links_up_to(F.lit(first_new)))
-        .join(arrived.groupBy(*AREA).agg(F.min("day").alias("earliest")), list(AREA))
-        .where(links_up_to(F.col("earliest")))
-    )
-
-
-def _relinked(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Link reports anew. One whose next report is not among the ``stored`` keeps its old link."""
-    # Either side has one row per area and day, so one shuffle by area serves grouping and window.
-    reports = (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .repartition(*AREA)
-        .groupBy(*AREA_DAY)
-        .agg(
-            F.max("value").alias("value"),
-            F.max("label").alias("old_label"),
-            F.max("label_day").alias("old_label_day"),
-        )
-    )
-    next_day = F.least("label_day", "old_label_day")
-    label = F.when(F.col("label_day") == next_day, F.col("label")).otherwise(F.col("old_label"))
-    return with_next_report(reports, AREA).withColumns({"label": label, "label_day": next_day})
-
-
-def _link(linked: DatedTable, series: DataFrame, number: int) -> list[date]:
-    """Add a batch of ``(area_id, day, value)`` to the linked reports; return changed periods."""
-
-    def affected_periods() -> DataFrame:
-        arrived = materialize(series.select(*AREA_DAY, "value"))
-        days = _neighbours(linked.read(), arrived).select("day").union(arrived.select("day"))
-        return _relinked(linked.read_around(days), arrived)
-
-    return linked.rewrite(number, affected_periods)
+_UNLABELLED = "value IS NULL OR label IS NULL"
 
 
 def labels_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_labels`` keeps."""
-    return stream_table(spark, output, "labels", _LABEL_SCHEMA)
+    return stream_table(spark, output, "labels", LINK_SCHEMA, AREA_DAY)
 
 
 def follow_labels(
@@ -100,10 +48,8 @@ def follow_labels(
     pin_settings(spark, output, period=checked_period(period))
 
     def update(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        linked = _linked_table(session, output)
-        changed = _link(linked, case_series(batch, AREA), number)
-        labels_table(session, output).refresh(changed, only_labelled(linked.read(changed)))
+        relinked = link_reports(case_series(batch, AREA), output, number).changed_by(number)
+        labels_table(batch.sparkSession, output).apply(number, relinked, F.expr(_UNLABELLED))
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
     return for_each_batch(reports, update, output, every)
@@ -112,7 +58,7 @@ def follow_labels(
 def errors_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_baseline_errors`` keeps."""
     schema = "day date, n_areas bigint, bias double, rmse double"
-    return stream_table(spark, output, "errors", schema)
+    return stream_table(spark, output, "errors", schema, ["day"])
 
 
 def follow_baseline_errors(
@@ -133,17 +79,17 @@ def follow_baseline_errors(
     pin_settings(spark, output, period=checked_period(period), models=published_path(spark, models))
 
     def update(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        linked = _linked_table(session, output)
         tested = case_series(batch, AREA).join(lines, "area_id").where("day >= cutoff")
-        changed = _link(linked, tested, number)
-        labelled = only_labelled(linked.read(changed))
+        linked = link_reports(tested, output, number)
+        days = materialize(linked.changed_by(number).select("day").distinct())
+        labelled = only_labelled(linked.read_matching(days))
         errors = (
             accuracy(baseline.apply_line(labelled.join(lines, "area_id")), by=["day"])
             .withColumnRenamed("n_test", "n_areas")
             .withColumns(without_noise("bias", "rmse"))
         )
-        errors_table(session, output).refresh(changed, errors)
+        errors = days.join(errors, "day", "left")
+        errors_table(batch.sparkSession, output).apply(number, errors, F.isnull("n_areas"))
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
     return for_each_batch(reports, update, output, every)
@@ -155,7 +101,7 @@ def examples_table(spark: SparkSession, output: str) -> DatedTable:
         "area_id bigint, day date, n_rows bigint, "
         "features array<double>, value bigint, label bigint"
     )
-    return stream_table(spark, output, "examples", schema)
+    return stream_table(spark, output, "examples", schema, AREA_DAY)
 
 
 def follow_area_examples(
@@ -179,26 +125,25 @@ def follow_area_examples(
     features = read_feature_terms(spark, terms, term_count)
     pin_settings(spark, output, period=checked_period(period), terms=features)
     count_schema = "area_id bigint, day date, term string, n bigint"
+    count_key = (*AREA_DAY, "term")
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        linked = _linked_table(session, output)
-        counts = stream_table(session, output, "post_counts", count_schema)
+        counts = stream_table(session, output, "post_counts", count_schema, count_key, "sum")
 
-        def add_posts() -> list[date]:
+        def add_posts() -> None:
             arrived = post_counts(batch, read_stop_words(session, stop_words), features, AREA_DAY)
-            return counts.merge(number, materialize(arrived), partial(sum_counts, by=AREA_DAY))
+            counts.apply(number, arrived)
 
-        def add_reports() -> list[date]:
-            return _link(linked, case_series(batch.where("is_report"), AREA), number)
+        def add_reports() -> DatedTable:
+            return link_reports(case_series(batch.where("is_report"), AREA), output, number)
 
-        recounted, relinked = in_parallel(session, call, [add_posts, add_reports])
-        changed = sorted({*recounted, *relinked})
-        days = only_labelled(linked.read(changed))
-        examples = with_area_vectors(days, counts.read(changed), features)
-        examples_table(session, output).refresh(
-            changed, examples.withColumnRenamed("n_posts", "n_rows")
-        )
+        _, linked = in_parallel(session, call, [add_posts, add_reports])
+        recounted, relinked = (t.changed_by(number).select(*AREA_DAY) for t in (counts, linked))
+        keys = materialize(recounted.union(relinked).distinct())
+        examples = with_area_vectors(linked.read_matching(keys), counts.read_matching(keys), features)
+        examples = examples.withColumnRenamed("n_posts", "n_rows")
+        examples_table(session, output).apply(number, examples, F.expr(_UNLABELLED))
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)
     both = read_stream(spark, posts, AREA_POSTS, files_per_batch).unionByName(

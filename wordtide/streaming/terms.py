@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide import defaults
 from wordtide.cluster import materialize
 from wordtide.models import linear
-from wordtide.operators.counts import listed_unigram_counts, post_counts, sum_counts
+from wordtide.operators.counts import listed_unigram_counts, post_counts
 from wordtide.operators.examples import count_examples
 from wordtide.operators.ranking import most_frequent
 from wordtide.operators.series import case_series, labelled_days
@@ -16,15 +16,15 @@ from wordtide.sources.dated_table import DatedTable, checked_period
 from wordtide.sources.layouts import DAILY_CASES, POSTS, UNIGRAMS
 from wordtide.sources.readers import Source, read_input, read_stop_words, read_stream
 from wordtide.sources.tables import publish, published_path
-from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table
+from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table, with_heartbeat
 
-# The forecasts' state is one count per day and model term, however large the input is.
-_FORECAST_STATE_PARTITIONS = 4
+_COUNT_SCHEMA = "day date, term string, n bigint"
+_COUNT_KEY = ("day", "term")
 
 
 def term_counts_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_term_counts`` keeps."""
-    return stream_table(spark, output, "term_counts", "day date, term string, n bigint")
+    return stream_table(spark, output, "term_counts", _COUNT_SCHEMA, _COUNT_KEY, "sum")
 
 
 def follow_term_counts(
@@ -46,7 +46,7 @@ def follow_term_counts(
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         counts = post_counts(batch, read_stop_words(session, stop_words)).where("term IS NOT NULL")
-        term_counts_table(session, output).merge(number, materialize(counts), sum_counts)
+        term_counts_table(session, output).apply(number, counts)
 
     return for_each_batch(read_stream(spark, posts, POSTS, files_per_batch), update, output, every)
 
@@ -84,7 +84,7 @@ def follow_vocabulary(
 def live_forecasts_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``follow_forecasts`` keeps."""
     schema = "day date, value bigint, n_listed bigint, prediction double"
-    return DatedTable(spark, f"{output}/live_forecasts", schema, period="month")
+    return DatedTable(spark, f"{output}/live_forecasts", schema, ["day"], period="month")
 
 
 def follow_forecasts(
@@ -101,23 +101,33 @@ def follow_forecasts(
     """Revise each day's forecast from a stored linear ensemble as its word counts come in.
 
     A day after the ensemble's training days is forecast once it has a value and a listed term.
-    With ``labelled_only`` it also needs a label, which replays a test period as it unfolded. The
-    cases are read anew for each batch. A restart takes up a retrained ensemble, as long as that has
-    the same terms.
+    With ``labelled_only`` it also needs a label, which replays a test period as it unfolded.
+
+    The counts so far are stored, and the cases are read anew at each start, batch and poll, so either
+    input may come last. A restart takes up a retrained ensemble, as long as that has the same terms.
     """
     ensemble, features, last_trained = linear.load(spark, models)
     pin_settings(spark, output, terms=sorted(features))
 
-    def update(counts: DataFrame, number: int) -> None:
-        session = counts.sparkSession
-        counts = materialize(counts.where(f"day > DATE '{last_trained}'"))
+    def listed_counts(session: SparkSession) -> DatedTable:
+        path = f"{output}/listed_counts"
+        return DatedTable(session, path, _COUNT_SCHEMA, _COUNT_KEY, "sum", period=None)
+
+    def score(session: SparkSession) -> None:
+        counts = materialize(listed_counts(session).read().where(f"day > DATE '{last_trained}'"))
         reports = read_input(session, cases, DAILY_CASES)
         series = labelled_days(reports) if labelled_only else case_series(reports)
         volumes = counts.groupBy("day").agg(F.expr("sum(n) AS n_listed"))
         days = volumes.join(series.where("value IS NOT NULL"), "day")
-        forecasts = ensemble.predict(count_examples(counts, days, features))
-        live_forecasts_table(session, output).upsert(number, forecasts, key=["day"])
+        table = live_forecasts_table(session, output)
+        stored = table.read()
+        forecasts = ensemble.predict(count_examples(counts, days, features)).select(stored.columns)
+        if not (revised := materialize(forecasts.subtract(stored))).isEmpty():
+            table.apply(table.next_change(), revised)
+
+    def update(batch: DataFrame, number: int) -> None:
+        listed_counts(batch.sparkSession).apply(number, listed_unigram_counts(batch, features))
+        score(batch.sparkSession)
 
-    rows = read_stream(spark, unigrams, UNIGRAMS, files_per_batch)
-    so_far = listed_unigram_counts(rows, features)
-    return for_each_batch(so_far, update, output, every, "complete", _FORECAST_STATE_PARTITIONS)
+    rows = with_heartbeat(read_stream(spark, unigrams, UNIGRAMS, files_per_batch))
+    return for_each_batch(rows, update, output, every)
