@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import Stopped, assert_rows, compact, day, write_csv
 from wordtide import cli
+from wordtide.plans.selection import select_terms_by_lasso
 from wordtide.queries.catalog import all_queries
 from wordtide.sources.tables import stored_reports
 from wordtide.sources.term_lists import read_feature_terms
@@ -154,6 +155,59 @@ def test_text_beats_the_baseline_when_it_carries_the_signal(spark, run, tmp_path
     assert_rows(vectors, [(day(i), USES[i]) for i in range(48, 60)])
 
 
+def test_the_raw_text_forecast_takes_its_estimator_by_name(spark, run, tmp_path, capsys):
+    options = {"output": tmp_path, "cutoff": day(48), "tree_count": 10, "shards": 2}
+    assert run("forecast-from-text", estimator="forest", **options) == 0
+    assert 0.1 < rmse_in(spark, tmp_path) < 0.5 * np.std(CASES[-12:])
+    assert_rows(stored_reports(spark, str(tmp_path))["shards"], [(0, 24), (1, 24)])
+    assert run("forecast-from-text", estimator="oracle", **options) == 1
+    assert "one of linear, forest, boosted" in capsys.readouterr().err
+
+
+def test_the_lasso_publishes_its_weighted_terms_heaviest_first(spark, inputs, tmp_path):
+    signal = [100] + [100 + 3 * counts[2] + 9 * counts[3] for counts in USES[:-1]]
+    job = {"unigrams": inputs["unigrams"], "vocabulary": inputs["terms"], "output": f"{tmp_path}/list"}
+    weights = select_terms_by_lasso(spark, cases=write_cases(tmp_path / "cases.csv", signal), **job)
+    assert weights.count() == 4 and read_feature_terms(spark, job["output"]) == ["lunch", "match"]
+
+
+@pytest.fixture(scope="module")
+def single_uses(tmp_path_factory):
+    """The planted signal as one row per use, twenty times over, so that it survives sampling."""
+    folder = tmp_path_factory.mktemp("uses")
+    uses = [(day(i), word) for i, n in enumerate(USES) for word in np.repeat(WORDS, n)] * 20
+    return {
+        "posts": write_csv(folder / "posts.csv", ["date", "text"], uses),
+        "unigrams": write_csv(folder / "words.csv", ["date", "word1", "n"], [(*u, 1) for u in uses]),
+    }
+
+
+@pytest.mark.parametrize(
+    ("command", "sources", "untouched"),
+    [
+        ("run-from-counts", ["unigrams"], set()),
+        ("run-from-posts", ["posts"], set()),
+        ("run-from-both", ["posts", "unigrams"], {"vocabulary"}),
+    ],
+)
+def test_a_run_resumes_and_a_new_fraction_redoes_the_stages_that_sample(
+    spark, run, single_uses, tmp_path, stop_before, command, sources, untouched
+):
+    options = {name: single_uses[name] for name in sources} | {"output": tmp_path, "shards": 1}
+    options |= {"cutoff": day(48)} if "posts" in sources else {}
+    stop_before("selection/v0000000001/_PUBLISHED")
+    with pytest.raises(Stopped):
+        run(command, **options)
+    stopped = stage_markers(tmp_path)
+    assert run(command, **options) == 0 and rmse_in(spark, tmp_path / "forecast") < 1e-9
+    whole = stage_markers(tmp_path)
+    assert whole["vocabulary"] == stopped["vocabulary"]
+
+    assert run(command, **options, fraction=0.5, seed=3) == 0
+    assert {name for name, _ in stage_markers(tmp_path).items() & whole.items()} == untouched
+    assert 0.1 < rmse_in(spark, tmp_path / "forecast") < 0.25 * np.std(CASES[-12:])
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(
     spark, run, tmp_path, stop_before, capsys
 ):
@@ -202,7 +256,8 @@ def test_daily_scoring_adds_to_earlier_forecasts(spark, run, tmp_path):
     run("forecast-open-days", cases=yesterday, models=tmp_path / "models", output=tmp_path)
     for _ in range(2):
         run("forecast-open-days", models=tmp_path / "models", output=tmp_path)
-    stored = spark.read.parquet(f"{tmp_path}/forecasts").select("day", "prediction")
+    run("export-table", table=tmp_path / "forecasts", output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/rows").select("day", "prediction")
     assert_rows(stored, [(day(i), 100.0 + 3 * USES[i][0]) for i in (59, 60)])
 
 
@@ -213,5 +268,6 @@ def test_a_whole_schedule_runs_on_the_merged_table(spark, run, tmp_path):
     run("select", **merged, vocabulary=tmp_path / "vocabulary", output=tmp_path / "selection")
     run("train", **merged, terms=tmp_path / "selection", output=tmp_path / "models")
     run("forecast-open-days", **merged, models=tmp_path / "models", output=tmp_path)
-    stored = spark.read.parquet(f"{tmp_path}/forecasts").select("day", "prediction")
+    run("export-table", table=tmp_path / "forecasts", output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/rows").select("day", "prediction")
     assert_rows(stored, [(day(60), 100.0 + 3 * USES[60][0])])

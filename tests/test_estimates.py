@@ -2,14 +2,19 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as brute
-from tests.support import assert_rows, tuples, write_csv
+from tests.support import assert_matches_sql, assert_rows, tuples, write_csv
+from wordtide import defaults
 from wordtide.operators.sampling import sample_rows
 from wordtide.operators.sketches import frequent_terms
-from wordtide.queries import areas, estimates, forecasts, selection
+from wordtide.queries import areas, estimates, forecasts, selection, selection_sql
+from wordtide.queries.study import POSTS_CUTOFF
+from wordtide.sources.dataset import Dataset
 
 POST_FIELDS = ("post_id", "user_name", "post_date", "text")
 
@@ -114,16 +119,27 @@ def test_ratio_quantiles_are_within_one_percent_of_their_rank(spark, folder):
             assert ordered[low - 1] - 1e-9 <= estimate <= ordered[high - 1] + 1e-9
 
 
-def test_sampled_selection_is_a_repeatable_ranking_of_the_vocabulary(spark, sample_folder):
-    ranking = selection.select_features_sampled(spark, sample_folder).orderBy("rank").collect()
-    assert [row.rank for row in ranking] == list(range(1, 101))
-    assert {row.term for row in ranking} <= set(brute.term_list(sample_folder, "candidate_terms"))
-    assert all(a.f_value >= b.f_value - 1e-9 for a, b in zip(ranking, ranking[1:]))
-    assert_rows(selection.select_features_sampled(spark, sample_folder), ranking)
+def with_sampled_table(spark, folder, name, fraction, seed, copy) -> str:
+    """The dataset with just the sampled rows in one of its tables."""
+    sample = sample_rows(getattr(Dataset(spark, folder), name), fraction, seed)
+    pq.write_table(sample.toArrow(), copy / f"{name}.parquet")
+    for table in Path(folder).glob("*.parquet"):
+        if table.stem != name:
+            (copy / table.name).symlink_to(table)
+    return str(copy)
 
 
-def test_sampled_text_forecast_learns_from_other_counts_of_the_same_days(spark, sample_folder):
-    sampled = forecasts.forecast_from_text_sampled(spark, sample_folder)
-    whole = forecasts.forecast_from_text(spark, sample_folder)
-    assert_rows(sampled.select("day", "label"), whole.select("day", "label"))
-    assert sampled.first().rmse != whole.first().rmse
+def test_sampled_selection_is_the_exact_one_of_the_unscaled_sample(spark, sample_folder, tmp_path):
+    sampled = with_sampled_table(spark, sample_folder, "unigrams", defaults.UNIGRAM_SAMPLE, 3, tmp_path)
+    ranking = selection.select_features_sampled(spark, sample_folder, seed=3)
+    assert ranking.count() == 100
+    assert_matches_sql(ranking, selection_sql.SELECTED_TERMS, sampled)
+
+
+def test_sampled_text_forecast_is_the_exact_one_of_the_unscaled_sample(spark, sample_folder, tmp_path):
+    sampled = with_sampled_table(spark, sample_folder, "posts", defaults.POST_SAMPLE, 3, tmp_path)
+    terms = brute.term_list(sampled, "feature_terms")[:50]
+    examples = brute.examples_of(brute.post_bags(sampled), brute.national(sampled), terms, minimum=5)
+    train, test = examples.split(POSTS_CUTOFF)
+    result = forecasts.forecast_from_text_sampled(spark, sample_folder, seed=3)
+    assert_rows(result.select("day", "prediction"), brute.rows(test.days, brute.predictions(train, test)))

@@ -96,12 +96,12 @@ def test_an_impossible_report_date_fails_the_job(spark, impossible):
         apply(spark, parse_compact_day("x"), "bigint", [impossible])
 
 
-def test_vectors_follow_the_term_order(spark):
-    vector = dense_vector(F.col("x"), ["b", "missing", 'a"\\😷'])
-    bags = [{'a"\\😷': 2, "b": 7, "unlisted": 1}, {}]
-    assert apply(spark, vector, "map<string, bigint>", bags) == [[7, 0, 2], [0, 0, 0]]
+def test_vectors_hold_their_entries_in_place_and_zeros_elsewhere(spark):
+    vector, kind = dense_vector(F.col("x"), 3), "array<struct<pos int, n bigint>>"
+    entries = [[(2, 2), (0, 7)], [(1, 4)], []]
+    assert apply(spark, vector, kind, entries) == [[7, 0, 2], [0, 4, 0], [0, 0, 0]]
     weighted = dot(vector, constant([1, 10, 0.5], "array<double>"))
-    assert apply(spark, weighted, "map<string, bigint>", bags) == [8, 0]
+    assert apply(spark, weighted, kind, entries) == [8, 40, 0]
 
 
 def test_line_and_f_test_of_four_days(spark):

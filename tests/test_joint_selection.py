@@ -101,3 +101,24 @@ def test_lasso_weights_satisfy_the_optimality_conditions(spark, folder):
 def test_lasso_has_no_weights_for_a_constant_label(spark):
     days = days_frame(spark, [1, 2, 3], [5, 5, 5])
     assert lasso.term_weights(counts_frame(spark, {"a": [1, 0, 4]}), days, 0.05).isEmpty()
+
+
+def test_selection_takes_a_history_of_any_length(spark):
+    uses = [step % 7 for step in range(12_000)]
+    days = days_frame(spark, [1] * len(uses), [3 * n for n in uses])
+    assert forward_selection(counts_frame(spark, {"a": uses}), days, 1).first().term == "a"
+
+
+def test_chance_shares_equal_trying_every_shift(spark, folder):
+    terms = brute.term_list(folder, "candidate_terms")
+    days = brute.examples_of(brute.unigram_bags(folder), brute.national(folder), terms, minimum=5)
+    varying = np.ptp(days.features, axis=0) > 0
+    counts = days.features[:, varying]
+    counts = (counts - counts.mean(axis=0)) / counts.std(axis=0)
+    label = (days.labels - days.labels.mean()) / days.labels.std()
+    scores = np.array([np.roll(label, -shift) @ counts / len(label) for shift in range(len(label))]) ** 2
+    bar = scores[0] - 1e-9
+    shares = (scores >= bar).mean(axis=0), (scores.max(axis=1, keepdims=True) >= bar).mean(axis=0)
+    names = np.array(terms, dtype=object)[varying]
+    expected = brute.rows(names, scores[0], *shares)
+    assert_rows(selection.term_chance_test(spark, folder), expected, floor=1e-9)

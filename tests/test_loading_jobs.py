@@ -4,10 +4,12 @@ from datetime import datetime
 from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import Stopped, assert_rows, day, frame, write_csv
 from wordtide.operators.counts import listed_unigram_counts
 from wordtide.plans import ingest, updates
+from wordtide.plans.vocabulary import build_count_vocabulary
 from wordtide.sources import layouts
 from wordtide.sources.readers import read_input
 from wordtide.sources.tables import stored_reports
@@ -43,9 +45,10 @@ def test_posts_are_split_into_table_and_quarantine_once(spark, tmp_path):
 
 def test_the_quarantine_keeps_fields_that_typing_would_lose(spark, tmp_path):
     rows = [("1", "2020-03-01", "in place"), ("2020-03-01", "shifted by one field", "")]
+    rows.append(("p3", "2020-03-01", "under a malformed id"))
     posts = write_csv(tmp_path / "posts.csv", ["post_id", "date", "text"], rows)
     stored = ingest.ingest_posts(spark, posts=posts, output=str(tmp_path))
-    expected = [("ok", 1, None), ("no_text", None, "2020-03-01")]
+    expected = [("ok", 1, None), ("no_text", None, "2020-03-01"), ("bad_field", None, "p3")]
     assert_rows(stored.select("status", "post_id", "raw_post_id"), expected)
 
 
@@ -102,10 +105,56 @@ def test_each_file_is_merged_once(spark, tmp_path):
     assert_rows(updates.merge_unigram_files(spark, **job), [])
     deliver(tmp_path, "late.csv", ("x", 10, day(0)), ("y", 5, day(1)))
     updates.merge_unigram_files(spark, **job)
-    stored = updates.daily_counts_table(spark, job["output"]).read()
+    stored = updates.daily_counts(spark, job["output"])
     assert_rows(stored, [(day(0), "x", 13, 2), (day(1), "y", 5, 1)])
 
 
+def test_a_folder_of_parts_in_a_landing_folder_is_merged_as_one_file(spark, tmp_path):
+    for name in ("x.csv", "big.csv/part-0.csv", "big.csv/part-1.csv"):
+        job = deliver(tmp_path, name, ("x", 1, day(0))) | {"unigrams": f"{tmp_path}/in"}
+    updates.merge_unigram_files(spark, **job)
+    assert_rows(updates.daily_counts(spark, job["output"]), [(day(0), "x", 3, 2)])
+
+
+@pytest.fixture
+def uneven_files(tmp_path):
+    """Word counts whose files differ in their columns, with misdated and incomplete rows."""
+    collected = [("ok", 1, day(0), "east"), ("misdated", 2, "soon", "east"), ("nocoll", 9, day(0), "")]
+    collected += [("ok", 50, day(0), ""), ("bad", "NA", day(0), "east"), ("", 1, "", "east")]
+    write_csv(tmp_path / "in" / "collected.csv", [*UNIGRAM_HEADER, "collector"], collected, "\r\n")
+    write_csv(tmp_path / "in" / "narrow.csv", UNIGRAM_HEADER, [("narrow", 3, day(0))])
+    write_csv(tmp_path / "in" / "more" / "fed.csv", ["feed", *UNIGRAM_HEADER], [("", "unfed", 7, day(0))])
+    return f"{tmp_path}/in"
+
+
+def test_raw_ingested_and_merged_counts_give_one_vocabulary(spark, tmp_path, uneven_files):
+    ingest.ingest_unigrams(spark, unigrams=uneven_files, output=str(tmp_path))
+    updates.merge_unigram_files(spark, unigrams=uneven_files, output=str(tmp_path))
+    for source in (uneven_files, f"{tmp_path}/unigrams", f"{tmp_path}/daily_counts"):
+        vocabulary = build_count_vocabulary(spark, unigrams=source, output=f"{tmp_path}/list")
+        assert_rows(vocabulary, [(1, "narrow", 3), (2, "misdated", 2), (3, "ok", 1)])
+
+
+def test_the_null_audit_judges_each_file_by_its_own_header(spark, tmp_path, uneven_files):
+    expected = [("narrow.csv", name, 1, 1, 0, 0) for name in UNIGRAM_HEADER]
+    expected += [("fed.csv", name, 1, 0, 0, 0) for name in UNIGRAM_HEADER]
+    expected += [("fed.csv", "feed", 1, 0, 1, 1)]
+    nulls = {"word1": (1, 0), "n": (0, 0), "date": (1, 0), "collector": (2, 2)}
+    expected += [("collected.csv", name, 6, 3, *counts) for name, counts in nulls.items()]
+    assert_rows(ingest.audit_null_fields(spark, unigrams=uneven_files, output=str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("revision_id", "figure"), [(6, "1,204"), ("r6", 1204)])
+def test_a_malformed_revision_fails_and_the_stored_figure_survives(spark, tmp_path, revision_id, figure):
+    cases = write_csv(tmp_path / "cases.csv", ["area_id", "date", "value"], [(1, 20200301, 5)])
+    updates.merge_case_reports(spark, cases=cases, output=str(tmp_path))
+    header = ["revision_id", "area_id", "date", "value", "revised_at"]
+    revisions = write_csv(tmp_path / "fix.csv", header, [(revision_id, 1, 20200301, figure, day(9))])
+    with pytest.raises(PySparkException, match="fix.csv: .* is '(1,204|r6)'"):
+        updates.merge_case_revisions(spark, revisions=revisions, output=str(tmp_path))
+    assert_rows(read_input(spark, f"{tmp_path}/case_series", layouts.AREA_CASES), [(1, 20200301, 5)])
+
+
 def test_merged_sums_serve_as_input_however_large(spark, tmp_path):
     job = deliver(tmp_path, "a.csv", *[("flood", 999_999_999, day(0))] * 3)
     updates.merge_unigram_files(spark, **job)
@@ -113,17 +162,16 @@ def test_merged_sums_serve_as_input_however_large(spark, tmp_path):
     assert_rows(listed_unigram_counts(stored, ["flood"]), [(day(0), "flood", 2_999_999_997)])
 
 
-@pytest.mark.parametrize("moment", ["1.staged", "1.applied"])
-def test_a_stopped_load_is_neither_lost_nor_doubled(spark, tmp_path, stop_before, moment):
+def test_a_stopped_load_is_neither_lost_nor_doubled(spark, tmp_path, stop_before):
     job = deliver(tmp_path, "a.csv", ("x", 1, day(0)))
     updates.merge_unigram_files(spark, **job)
     deliver(tmp_path, "b.csv", ("x", 10, day(0)))
-    stop_before(moment)
+    stop_before("1.json")
     with pytest.raises(Stopped):
         updates.merge_unigram_files(spark, **job)
     deliver(tmp_path, "c.csv", ("x", 100, day(0)))
     updates.merge_unigram_files(spark, **job)
-    assert_rows(updates.daily_counts_table(spark, job["output"]).read(), [(day(0), "x", 111, 3)])
+    assert_rows(updates.daily_counts(spark, job["output"]), [(day(0), "x", 111, 3)])
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import day, frame
+from tests.support import assert_rows, day, frame
 from wordtide import cluster
 from wordtide.operators.counts import listed_unigram_counts, post_counts
+from wordtide.operators.ranking import most_frequent
 from wordtide.queries import areas, estimates, quality, terms
 from wordtide.sources.dataset import Dataset
 from wordtide.sources.layouts import UNIGRAMS
@@ -83,11 +84,32 @@ def test_daily_leaders_scan_once_and_cut_each_task_to_its_best(spark, odd_folder
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
 
 
+def test_a_long_list_of_leaders_is_ranked_in_heats_first(spark):
+    counts = spark.range(5000).selectExpr("id % 2 AS day", "string(id) AS term", "id AS n")
+    leaders = most_frequent(counts, 1200, by=["day"]).select("rank", "n")
+    assert re.search(r"hashpartitioning\(day#\w+, _w", plan_of(leaders))
+    assert_rows(leaders, [(1 + i // 2, 4999 - i) for i in range(2400)])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [estimates.sampled_term_totals, quality.point_in_time_counts, quality.term_account_concentration],
+)
+def test_rows_are_summed_before_a_shuffle_to_a_large_term_list(spark, odd_folder, monkeypatch, query):
+    expected, session = query(spark, odd_folder).collect(), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", 0)
+    result = query(session, odd_folder)
+    assert re.search(r"LeftSemi(.*\n){1,4}.*HashAggregate", plan_of(result))
+    assert_rows(result, expected)
+
+
 def test_broadcasts_are_limited_by_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", 1000)
     assert cluster.is_small(frame(spark, "term string", [("short",), (None,)]))
     assert not cluster.is_small(frame(spark, "term string", [("long" * 300,)]))
-    assert not cluster.is_small(frame(spark, "terms array<string>", [(["unmeasured"],)]))
+    assert not cluster.is_small(frame(spark, "terms array<string>", [(["long" * 300],)]))
+    assert not cluster.is_small(frame(spark, "bag map<string, int>", [({"unmeasured": 1},)]))
 
 
 def test_only_inputs_with_too_few_tasks_are_spread(spark):

@@ -41,6 +41,7 @@ STATEMENTS = {
     quality.relabel_after_revisions: quality_sql.LABEL_CHANGES,
     selection.select_features: selection_sql.SELECTED_TERMS,
     selection.select_features_train_only: selection_sql.TERMS_SELECTED_ON_TRAINING_DAYS,
+    selection.select_phrases: selection_sql.SELECTED_PHRASES,
     selection.term_f_scores: selection_sql.ALL_TERM_SCORES,
     selection.current_value_f_score: selection_sql.VALUE_SCORE,
     selection.selection_stability: selection_sql.MONTHLY_SELECTIONS,
@@ -63,6 +64,7 @@ STATEMENTS = {
     areas.area_walk_forward_ar1: areas_sql.WALK_FORWARD,
     areas.area_weekday_errors: areas_sql.WEEKDAY_ERRORS,
     areas.area_revision_impact: areas_sql.FIRST_AND_REVISED_LINES,
+    areas.area_as_of_backtest: areas_sql.WEEKLY_FORECASTS_AS_KNOWN,
     areas.area_recursive_forecast: areas_sql.RECURSIVE_FORECASTS,
     areas.area_term_selection: areas_sql.SELECTED_TERMS,
 }

@@ -39,11 +39,14 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
     "query",
     [
         selection.select_features,
+        selection.select_phrases,
+        selection.term_chance_test,
         selection.redundant_terms,
         selection.forward_term_selection,
         selection.lasso_term_weights,
         forecasts.forecast_ar1,
         forecasts.forecast_from_text,
+        forecasts.forecast_text_forest,
         forecasts.compare_models,
         areas.area_ar1_forecast,
         areas.area_text_forecast,

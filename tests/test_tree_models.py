@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.support import assert_rows, day, frame
 from wordtide.models import trees
+from wordtide.plans.areas import forecast_pooled_forest, forecast_pooled_linear
 from wordtide.queries import areas, experiments, forecasts
+from wordtide.queries.study import POSTS_CUTOFF
+from wordtide.sources.dataset import Dataset
+from wordtide.sources.tables import stored_reports
 
 EXAMPLE_SCHEMA = "day date, step int, features array<double>, label bigint, is_test boolean"
 
@@ -91,6 +95,39 @@ def test_pooled_forest_beats_the_mean(spark, folder):
     assert brute.rmse(result.prediction, result.label) < brute.rmse(known.mean(), result.label)
 
 
+@pytest.mark.parametrize("job", [forecast_pooled_linear, forecast_pooled_forest])
+def test_pooled_jobs_report_their_shards_and_test_error(spark, odd_folder, tmp_path, job):
+    data, output = Dataset(spark, odd_folder), str(tmp_path)
+    inputs = {"posts": data.posts, "cases": data.area_cases, "terms": data.feature_terms}
+    result = job(spark, **inputs, output=output, cutoff=POSTS_CUTOFF).toPandas()
+    reports = stored_reports(spark, output)
+    shards = dict(reports["shards"].collect())
+    assert set(shards) == {0, 1, 2, 3}
+    assert sum(shards.values()) == sum(len(t.days) for t, _ in brute.area_examples(odd_folder).values())
+    assert reports["accuracy"].first().rmse == pytest.approx(brute.rmse(result.prediction, result.label))
+
+
+def test_text_forest_fits_its_training_days_within_their_range(spark, folder):
+    terms = brute.term_list(folder, "feature_terms")[:50]
+    examples = brute.examples_of(brute.post_bags(folder), brute.national(folder), terms, minimum=5)
+    train, _ = examples.split(POSTS_CUTOFF)
+    result = forecasts.forecast_text_forest(spark, folder).orderBy("day").toPandas()
+    assert brute.rows(result.day, result.is_test, result.label) == brute.rows(
+        examples.days, examples.days >= POSTS_CUTOFF, examples.labels
+    )
+    assert result.prediction.between(train.labels.min(), train.labels.max()).all()
+    assert brute.rmse(result.prediction[~result.is_test], train.labels) < train.labels.std()
+
+
+def test_splits_are_exact_in_a_long_shard_unless_split_points_limit_them(spark):
+    rows = [(day(i), i, [float(i)], i, False) for i in range(400)]
+    train = frame(spark, EXAMPLE_SCHEMA, rows).withColumn("shard", F.lit(0))
+    tree = trees.random_forest(1).setBootstrap(False)
+    for split_points, n_leaves in [(None, 400), (3, 4)]:
+        fitted = trees.TreeEnsemble.fit(train, tree, split_points=split_points)
+        assert fitted.predict(train).select("prediction").distinct().count() == n_leaves
+
+
 def test_forest_finds_a_planted_signal(spark, planted):
     forests = trees.fit_shards(planted, trees.random_forest(10))
     shares = {row.term: row.importance for row in forests.importances(spark, "abc").collect()}

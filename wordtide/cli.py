@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import wordtide
+from wordtide.models.estimators import ESTIMATORS
 from wordtide.plans import areas, forecast, ingest, runs, selection, serving, updates, vocabulary
 from wordtide.plans.stages import stage_folders
 from wordtide.queries.catalog import Query, all_queries
@@ -25,14 +26,18 @@ COMMANDS: dict[str, Callable] = {
     "ingest-posts": ingest.ingest_posts,
     "ingest-unigrams": ingest.ingest_unigrams,
     "ingest-cases": ingest.ingest_cases,
+    "audit-null-fields": ingest.audit_null_fields,
     "merge-unigrams": updates.merge_unigram_files,
     "merge-reports": updates.merge_case_reports,
     "merge-revisions": updates.merge_case_revisions,
+    "export-table": updates.export_table,
+    "list-unused-folders": updates.list_unused_folders,
     "text-vocabulary": vocabulary.build_text_vocabulary,
     "count-vocabulary": vocabulary.build_count_vocabulary,
     "select": selection.select_terms,
     "select-on-training-days": selection.select_terms_on_training_days,
     "select-by-lasso": selection.select_terms_by_lasso,
+    "select-phrases": selection.select_phrases,
     "examples": forecast.build_examples,
     "forecast-baseline": forecast.forecast_baseline,
     "forecast-linear": forecast.forecast_linear,
@@ -66,12 +71,14 @@ OPTION_HELP = {
     "vocabulary": "term list to choose from: a job's output, or a table of term and term_pos",
     "terms": "term list to use as features: a job's output, or a table of term and term_pos",
     "models": "output folder of the job that fitted the models",
+    "table": "folder of a table that a merge or a stream keeps",
     "dataset": "folder of inputs named <table>.parquet or <table>.csv",
     "output": "folder for the results",
     "size": "length of the term list",
     "vocabulary_size": "length of the vocabulary",
     "term_count": "how many terms, from the top of the list, become features",
     "min_length": "shortest term to count",
+    "min_uses": "a phrase used less often in all is not scored",
     "daily_minimum": "a term used less often on a day counts as unused on it",
     "start": "first day to use, as yyyy-mm-dd",
     "cutoff": "first test day, as yyyy-mm-dd",
@@ -81,7 +88,9 @@ OPTION_HELP = {
     "shards": "number of ensemble members, each trained on its own days",
     "members": "number of models, each trained on its own draw of days",
     "days_ahead": "how many days ahead to look",
-    "tree_count": "trees per forest",
+    "estimator": f"kind of model: {', '.join(ESTIMATORS)}",
+    "tree_count": "trees per ensemble member",
+    "split_points": "quantiles of a feature at which a tree may split",
     "max_depth": "deepest level of a tree",
     "penalty": "weight of the L1 penalty",
     "strict": "fail on a malformed count instead of quarantining its row",

@@ -13,6 +13,9 @@ TEXT_FEATURE_COUNT = 50
 # A term used less often than this on a day counts as unused on that day.
 DAILY_MINIMUM = 5
 
+# A phrase used less often than this on all days together is not scored.
+PHRASE_MIN_USES = 5
+
 # Shares of the input rows that a quick, sampled run keeps.
 POST_SAMPLE = 0.2
 UNIGRAM_SAMPLE = 0.05
@@ -21,13 +24,15 @@ UNIGRAM_SAMPLE = 0.05
 TRAIN_FRACTION = 0.8
 SHARDS = 4
 TREES = 50
+BOOSTED_TREES = 10
+POOLED_SPLIT_POINTS = 255
 LASSO_PENALTY = 0.05
 SEED = 0
 
 # How far projections and the search for early warnings look.
 DAYS_AHEAD = 14
 
-# What one partition of a streamed table spans, and so the least that a batch rewrites.
+# What one partition of a streamed table spans, and so the least that a lookup reads.
 PERIOD = "day"
 
 # Evaluation: relative errors, in percent, that count as a hit, and bins of the ratio histogram.

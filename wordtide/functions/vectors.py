@@ -1,7 +1,6 @@
 """Feature vectors, held as ``array<double>`` columns."""
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +11,18 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def dense_vector(bag: Column, terms: Sequence[str]) -> Column:
-    """The counts that a term-to-count map gives ``terms``, in their order, with 0 where absent."""
-    layout = constant(list(terms), "array<string>")
+def dense_vector(entries: Column, length: int) -> Column:
+    """A vector from an array of ``(pos, n)`` with distinct places from 0; other places hold 0."""
 
-    def counts_in(built: Column) -> Column:
-        return F.transform(layout, lambda term: F.nvl(F.try_element_at(built, term), F.lit(0.0)))
+    def filled(in_order: Column) -> Column:
+        def zeros(before: Column, up_to: Column) -> Column:
+            return F.array_repeat(F.lit(0.0), up_to - F.nvl(F.get(in_order, before).pos + 1, F.lit(0)))
 
-    # Binding the map to a lambda variable keeps Spark from building it anew for every term.
-    return F.transform(F.array(bag), counts_in)[0]
+        runs = F.transform(in_order, lambda e, i: F.array_append(zeros(i - 1, e.pos), e.n * 1.0))
+        return F.concat(F.flatten(runs), zeros(F.size(in_order) - 1, F.lit(length)))
+
+    # Binding the sorted entries to a lambda variable keeps Spark from sorting anew for each of them.
+    return F.transform(F.array(F.sort_array(entries)), filled)[0]
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -63,6 +63,23 @@ def walk_forward(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return apply_line(fitted)
 
 
+def forecast_latest(series: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Per series with labelled days: its line's ``prediction`` from the value of its ``last_day``.
+
+    That is the latest day with a value, and the columns to ``keep`` are that day's too.
+    """
+    latest = [F.max_by(name, "day").alias(name) for name in ("value", *keep)]
+    fitted = (
+        with_next_report(series, by)
+        .where("value IS NOT NULL")
+        .groupBy(*by)
+        .agg(*moments("if(label IS NULL, NULL, value)", "label"), F.expr("max(day) AS last_day"), *latest)
+        .where("n_days > 0")
+        .select(*by, F.expr("n_days AS n_train"), "last_day", "value", *keep, *_line())
+    )
+    return fitted.selectExpr("*", "intercept + slope * value AS prediction")
+
+
 def project(
     series: DataFrame, horizons: int, by: Sequence[str] = (), start: date | None = None
 ) -> DataFrame:
@@ -74,20 +91,11 @@ def project(
         raise ValueError("a projection must look at least one day ahead")
     path = f"""aggregate(
         sequence(1, {horizons}),
-        array(double(last_value)),
+        array(double(value)),
         (path, horizon) -> array_append(path, intercept + slope * element_at(path, -1)))"""
     return (
-        with_next_report(since(series, start), by)
-        .where("value IS NOT NULL")
-        .groupBy(*by)
-        .agg(
-            *moments("if(label IS NULL, NULL, value)", "label"),
-            F.expr("max(day) AS origin"),
-            F.expr("max_by(value, day) AS last_value"),
-        )
-        .where("n_days > 0")
-        .select(*by, "origin", "last_value", *_line())
-        .selectExpr(*by, "origin", f"posexplode({path}) AS (horizon, prediction)")
+        forecast_latest(since(series, start), by)
+        .selectExpr(*by, "last_day", f"posexplode({path}) AS (horizon, prediction)")
         .where("horizon > 0")
-        .selectExpr(*by, "horizon", "date_add(origin, horizon) AS day", "prediction")
+        .selectExpr(*by, "horizon", "date_add(last_day, horizon) AS day", "prediction")
     )

@@ -14,12 +14,16 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 # Among columns of length 1, a direction with a smaller singular value counts as collinear.
 _RANK_TOLERANCE = 1e-12
 
+# The summaries of this many tasks are merged before those of a whole shard are.
+_FAN_IN = 256
+
 _VECTOR = pa.list_(pa.float64())
 _MODEL_FIELDS = [("n_rows", pa.int64()), ("intercept", pa.float64()), ("slopes", _VECTOR)]
 _SUMMARY_FIELDS = [("n_rows", pa.int64()), ("mean", _VECTOR), ("factor", _VECTOR)]
@@ -122,15 +126,28 @@ def fit_histories(examples: DataFrame) -> DataFrame:
     return shards.applyInArrow(fit, from_arrow_schema(schema))
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> _Summary:
+    parts = (
+        _Summary(n_rows.as_py(), mean.values.to_numpy(), factor.values.to_numpy().reshape(-1, len(mean)))
+        for batch in batches
+        for n_rows, mean, factor in zip(batch["n_rows"], batch["mean"], batch["factor"])
+    )
+    return reduce(_Summary.merge, parts)
+
+
 def fit_large_shards(examples: DataFrame) -> DataFrame:
     """One model per ``shard``, for shards of any size.
 
     Each task boils its rows down to one summary per shard where they lie. Only the summaries are
-    shuffled, and they are merged as they stream by.
+    shuffled, and they are merged in two levels as they stream by.
     """
-    summary_schema = _schema(examples, ["shard"], _SUMMARY_FIELDS)
+    summary_schema = _schema(examples, ["shard"], [("branch", pa.int32()), *_SUMMARY_FIELDS])
     model_schema = _schema(examples, ["shard"], _MODEL_FIELDS)
 
+    def packed(summary: _Summary, shard: int, branch: int) -> pa.RecordBatch:
+        keys = {"shard": shard, "branch": branch, "factor": summary.factor.ravel()}
+        return pa.RecordBatch.from_pylist([vars(summary) | keys], summary_schema)
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = {}
         for batch in batches:
@@ -139,27 +156,24 @@ def fit_large_shards(examples: DataFrame) -> DataFrame:
                 part = _Summary.of(rows[shards == shard])
                 summaries[shard] = summaries[shard].merge(part) if shard in summaries else part
         for shard, summary in summaries.items():
-            record = vars(summary) | {"shard": shard, "factor": summary.factor.ravel()}
-            yield pa.RecordBatch.from_pylist([record], summary_schema)
+            yield packed(summary, shard, TaskContext.get().partitionId() // _FAN_IN)
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield packed(_merged(batches), key[0].as_py(), key[1].as_py())
 
     def solve(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts = (
-            _Summary(
-                n_rows.as_py(),
-                mean.values.to_numpy(),
-                factor.values.to_numpy().reshape(-1, len(mean)),
-            )
-            for batch in batches
-            for n_rows, mean, factor in zip(batch["n_rows"], batch["mean"], batch["factor"])
-        )
-        model = {"shard": key[0].as_py()} | reduce(_Summary.merge, parts).solve()
+        model = {"shard": key[0].as_py()} | _merged(batches).solve()
         yield pa.RecordBatch.from_pylist([model], model_schema)
 
     return (
         examples.selectExpr("shard", "features", "label")
         .mapInArrow(summarize, from_arrow_schema(summary_schema))
+        .groupBy("shard", "branch")
+        .applyInArrow(merge, from_arrow_schema(summary_schema))
         .groupBy("shard")
         .applyInArrow(solve, from_arrow_schema(model_schema))
     )

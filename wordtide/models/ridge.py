@@ -32,15 +32,16 @@ def _likeness(counts: DataFrame, days: DataFrame, n_train: int) -> DataFrame:
             yield pa.record_batch({"step": np.arange(n_days, dtype="int32"), "part": list(total)})
 
     value_profile = days.selectExpr("collect_list(struct(step, value AS n)) AS uses")
-    vector_sum = f"""aggregate(collect_list(part), array_repeat(0D, {n_train}),
-        (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
     return (
         term_profiles(counts, days)
         .select("uses")
         .unionByName(value_profile)
         .mapInArrow(add_up, "step int, part array<double>")
+        .selectExpr("step", "posexplode(part) AS (other, product)")
+        .groupBy("step", "other")
+        .agg(F.expr("sum(product) AS product"))
         .groupBy("step")
-        .agg(F.expr(f"{vector_sum} AS likeness"))
+        .agg(F.expr("sort_array(collect_list(struct(other, product))).product AS likeness"))
     )
 
 

@@ -20,28 +20,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.cluster import in_parallel, materialize
-from wordtide.defaults import SEED, SHARDS, TREES
+from wordtide.defaults import BOOSTED_TREES, SEED, SHARDS, TREES
 from wordtide.functions.vectors import constant
 from wordtide.operators.examples import deal_steps
 
 FULLY_GROWN = 30
 
-# Splits are exact in shards of up to this many rows; larger ones split at this many quantiles.
-SPLIT_POINTS = 256
-
 Learner = RandomForestRegressor | GBTRegressor
 
 
 def random_forest(trees: int = TREES, max_depth: int = FULLY_GROWN) -> RandomForestRegressor:
     """Bootstrap trees that may split on every feature, by default as deep as MLlib allows."""
-    return RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, maxBins=SPLIT_POINTS, featureSubsetStrategy="all"
-    )
+    return RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all")
 
 
-def boosted_trees(trees: int = 10, max_depth: int = 3, step_size: float = 0.15) -> GBTRegressor:
+def boosted_trees(
+    trees: int = BOOSTED_TREES, max_depth: int = 3, step_size: float = 0.15
+) -> GBTRegressor:
     """Shallow trees that each correct the squared error of those before them."""
-    return GBTRegressor(maxIter=trees, maxDepth=max_depth, maxBins=SPLIT_POINTS, stepSize=step_size)
+    return GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=step_size)
 
 
 def _task_count(n_rows: int) -> int:
@@ -72,10 +69,18 @@ class TreeEnsemble:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, learner: Learner, seed: int = SEED, key: Sequence[str] = ("day",)
+        cls,
+        train: DataFrame,
+        learner: Learner,
+        seed: int = SEED,
+        key: Sequence[str] = ("day",),
+        split_points: int | None = None,
     ) -> "TreeEnsemble":
         """Fit ``learner`` to each ``shard`` of materialized examples, which ``key`` identifies.
 
+        Trees may split between any two values of a feature, which suits shards that the calendar
+        bounds. For larger ones, ``split_points`` limits them to that many quantiles.
+
         Random draws follow the position of a row, so rows are placed and sorted by their key.
         The same seed then gives the same trees on any cluster. The rows are materialized in that
         order, because Spark may refuse to repeat a lost stage that samples straight from a shuffle.
@@ -94,6 +99,7 @@ class TreeEnsemble:
             )
             own = {
                 learner.featuresCol: "vector",
+                learner.maxBins: max(n_rows, 2) if split_points is None else split_points + 1,
                 learner.predictionCol: f"member_{shard}",
                 learner.seed: seed * 1_000_003 + shard * 10_007,
             }

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.parsing import parse_compact_day
@@ -57,6 +57,29 @@ def row_statuses(posts: DataFrame, unigrams: DataFrame) -> DataFrame:
     )
 
 
+def null_fields(fields: DataFrame, names: Sequence[str], file_name: Column) -> DataFrame:
+    """Per file and column: its rows, its complete rows, and the nulls in that column.
+
+    ``names`` are what the file calls the columns of ``fields``. ``n_only`` counts the rows that lack
+    nothing else, which would be complete without this column.
+    """
+    is_null = [F.isnull(f"`{field}`") for field in fields.columns]
+    n_nulls = sum(flag.cast("int") for flag in is_null)
+    rows = fields.select(file_name.alias("file_name"), "*", n_nulls.alias("n_nulls"))
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("n_nulls") == 0).alias("n_complete"),
+            F.count_if(flag).alias("n_null"),
+            F.count_if(flag & (F.col("n_nulls") == 1)).alias("n_only"),
+        )
+        for name, flag in zip(names, is_null)
+    ]
+    files = rows.groupBy("file_name").agg(F.array(*columns).alias("columns"))
+    return files.select("file_name", F.inline("columns"))
+
+
 def day_coverage(posts: DataFrame, unigrams: DataFrame, reports: DataFrame) -> DataFrame:
     """Per day of any source: its usable rows, and whether its text is lost for lack of a label."""
     sources = [
@@ -114,7 +137,7 @@ def account_concentration(posts: DataFrame, stop_words: DataFrame, terms: Terms)
     """
     uses = term_occurrences(posts.where("user_name IS NOT NULL"), keep=["user_name"])
     return (
-        drop_stop_words(sum_counts(keep_listed(uses, terms), by=["user_name"]), stop_words)
+        drop_stop_words(keep_listed(sum_counts(uses, by=["user_name"]), terms), stop_words)
         .groupBy("term")
         .agg(
             F.expr("sum(n) AS n"),

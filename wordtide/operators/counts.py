@@ -24,9 +24,14 @@ def sum_counts(counts: DataFrame, by: Sequence[str] = ("day",)) -> DataFrame:
 
 
 def keep_listed(counts: DataFrame, terms: Terms) -> DataFrame:
-    """The rows whose term is in a list or in the ``term`` column of a table, matched exactly."""
+    """The rows whose term is in a list or in the ``term`` column of a table, matched exactly.
+
+    Apply it to sums. Spark moves the test below the sum unless the table needs a shuffle, so a very
+    common term is never shuffled row by row.
+    """
     if isinstance(terms, DataFrame):
-        return counts.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+        listed = counts.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+        return listed.select(counts.columns)
     return counts.where(F.col("term").isin(list(terms)))
 
 
@@ -50,7 +55,7 @@ def sum_listed(counts: DataFrame, terms: Terms, by: Sequence[str] = ("day",)) ->
 
 def listed_unigram_counts(unigrams: DataFrame, terms: Terms) -> DataFrame:
     """The daily counts of the listed terms. The rows of other terms are dropped before parsing."""
-    return sum_counts(keep_listed(dated_unigrams(unigrams), terms))
+    return keep_listed(sum_counts(dated_unigrams(unigrams)), terms)
 
 
 def tally_unigrams(unigrams: DataFrame, terms: Terms) -> DataFrame:
@@ -136,17 +141,6 @@ def merge_counts(sources: Mapping[str, DataFrame], by: Sequence[str] = ("day",))
     )
 
 
-def to_bags(counts: DataFrame, by: Sequence[str] = ("day",)) -> DataFrame:
-    """``(by..., bag)`` with a term-to-count map, from counts that are summed and cut to a list.
-
-    The list's length bounds each map. ``n_unlisted`` is the count under the null term, if any.
-    """
-    return counts.groupBy(*by).agg(
-        F.expr("map_from_entries(collect_list(if(term IS NULL, NULL, struct(term, n)))) AS bag"),
-        F.expr("sum(if(term IS NULL, n, 0)) AS n_unlisted"),
-    )
-
-
 def term_spans(counts: DataFrame) -> DataFrame:
     """Per term of summed daily counts: its total, its days, and its peak, the earliest on ties."""
     return counts.groupBy("term").agg(

@@ -47,12 +47,18 @@ def split_summary(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def accuracy(
-    predictions: DataFrame, by: Sequence[str] = (), tolerances: Sequence[int] = TOLERANCES
+    predictions: DataFrame,
+    by: Sequence[str] = (),
+    tolerances: Sequence[int] = TOLERANCES,
+    allowance: float = NOISE,
 ) -> DataFrame:
-    """Error figures, with a count such as ``within_10`` for each tolerance in percent."""
+    """Error figures, with a count such as ``within_10`` for each tolerance in percent.
+
+    An error may exceed a tolerance by ``allowance``, so that rounding does not spoil an exact hit.
+    """
     hits = [
         F.expr(
-            f"count_if(abs(prediction - label) <= abs(double(label)) * {percent} / 100 + {NOISE})"
+            f"count_if(abs(prediction - label) <= abs(double(label)) * {percent} / 100 + {allowance})"
             f" AS within_{percent}"
         )
         for percent in tolerances
@@ -69,12 +75,15 @@ def accuracy(
 
 
 def hit_rates(
-    predictions: DataFrame, by: Sequence[str] = (), tolerances: Sequence[int] = TOLERANCES
+    predictions: DataFrame,
+    by: Sequence[str] = (),
+    tolerances: Sequence[int] = TOLERANCES,
+    allowance: float = 0.0,
 ) -> DataFrame:
     """One row per tolerance ``pct``: how many predictions, and what share, come within it."""
     rows = ", ".join(f"struct({pct} AS pct, within_{pct} AS hits)" for pct in tolerances)
     return (
-        accuracy(predictions, by, tolerances)
+        accuracy(predictions, by, tolerances, allowance)
         .selectExpr(*by, "n_test", f"inline(array({rows}))")
         .selectExpr(*by, "pct", "n_test", "hits", "try_divide(hits, n_test) AS hit_rate")
     )

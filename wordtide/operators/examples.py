@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.cluster import broadcast_if_small, materialize
+from wordtide.cluster import lookup_table
 from wordtide.defaults import DAILY_MINIMUM, SHARDS
-from wordtide.functions.vectors import dense_vector
-from wordtide.operators.counts import post_counts, to_bags, zero_rare
+from wordtide.functions.vectors import constant, dense_vector
+from wordtide.operators.counts import post_counts, zero_rare
 from wordtide.operators.series import with_step
 
 AREA_DAY = ("area_id", "day")
@@ -17,8 +17,18 @@ AREA_DAY = ("area_id", "day")
 def feature_vectors(
     counts: DataFrame, terms: Sequence[str], by: Sequence[str] = ("day",)
 ) -> DataFrame:
-    """``to_bags`` with ``features`` for the bag: the count of each of ``terms``, 0 if absent."""
-    return to_bags(counts, by).withColumn("features", dense_vector(F.col("bag"), terms)).drop("bag")
+    """``(by..., features, n_unlisted)`` from summed counts, in time linear in the list.
+
+    ``features`` counts each of ``terms``, and ``n_unlisted`` is the count under the null term.
+    """
+    layout = counts.sparkSession.tvf.posexplode(constant(list(terms), "array<string>"))
+    entries = F.expr("collect_list(if(pos IS NULL, NULL, struct(pos, n)))")
+    # The list is a literal of the plan, so every task gets it in any case.
+    placed = counts.join(F.broadcast(layout.toDF("pos", "term")), "term", "left")
+    return placed.groupBy(*by).agg(
+        dense_vector(entries, len(terms)).alias("features"),
+        F.expr("sum(if(term IS NULL, n, 0)) AS n_unlisted"),
+    )
 
 
 def with_value_feature(examples: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def deal_steps(train: DataFrame, shards: int = SHARDS) -> DataFrame:
 def deal_days(train: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``deal_steps`` for materialized rows of many areas: all rows of a day share a shard."""
     days = deal_steps(with_step(train.select("day").distinct()), shards)
-    return train.join(broadcast_if_small(materialize(days.drop("step"))), "day")
+    return train.join(lookup_table(days.drop("step")), "day")
 
 
 def deal_evenly(train: DataFrame, shards: int = SHARDS) -> DataFrame:

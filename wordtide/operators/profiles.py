@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from wordtide.cluster import broadcast_if_small
 
-MAX_DAYS = 10_000
-
 
 def term_profiles(counts: DataFrame, days: DataFrame) -> DataFrame:
     """``(term, uses)``: each term's non-zero ``(step, n)`` over ``days``, at most one per day."""
@@ -27,9 +25,7 @@ def term_profiles(counts: DataFrame, days: DataFrame) -> DataFrame:
 
 def day_vectors(days: DataFrame, *columns: str) -> np.ndarray:
     """Each of ``columns`` as a vector in ``step`` order, for tasks to compare profiles with."""
-    rows = days.orderBy("step").select(*columns).limit(MAX_DAYS + 1).collect()
-    if len(rows) > MAX_DAYS:
-        raise ValueError(f"More than {MAX_DAYS} days; give the job a later start day.")
+    rows = days.coalesce(1).sortWithinPartitions("step").select(*columns).collect()
     return np.array(rows, dtype=float).reshape(len(rows), len(columns)).T
 
 

@@ -7,18 +7,29 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.statistics import comparable
 
+# Spark cuts the rows of each task to a rank limit only up to this one.
+_LONGEST_PUSHED_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_HEATS = 64
+
 
 def top_rows(
     frame: DataFrame, order: Sequence[Column], size: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The first ``size`` rows in ``order``, overall or per group, with ``rank`` from 1.
 
-    Spark cuts each task's rows to the best ones before it shuffles them.
+    Spark cuts each task's rows to the best ones before it shuffles them. For a longer list than it
+    does that for, each group is first ranked in heats, so that no task sorts all of one.
     """
+
+    def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.select(rank.alias("rank"), "*").where(f"rank <= {size}")
+
     if not by:
         frame = frame.orderBy(*order).limit(size)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.select(rank.alias("rank"), "*").where(f"rank <= {size}")
+    elif size > int(frame.sparkSession.conf.get(_LONGEST_PUSHED_LIMIT)):
+        frame = best(frame, *by, F.pmod(F.hash(*frame.columns), _HEATS)).drop("rank")
+    return best(frame, *by)
 
 
 def most_frequent(totals: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:

@@ -5,11 +5,15 @@ version does not depend on their order and ignores repeats, so corrections can b
 batches, and merged again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.parsing import parse_compact_day
-from wordtide.operators.series import AREA, by_date
+from wordtide.functions.vectors import constant
+from wordtide.operators.series import AREA, by_date, since
 
 VERSION_SCHEMA = (
     "area_id bigint, day date, reported boolean, first_value bigint, "
@@ -17,8 +21,8 @@ VERSION_SCHEMA = (
 )
 
 
-def report_versions(reports: DataFrame) -> DataFrame:
-    """First reports as versions."""
+def report_versions(reports: DataFrame, *keep: str) -> DataFrame:
+    """First reports as versions, with any columns to ``keep``."""
     return reports.withColumn("day", parse_compact_day("report_date")).selectExpr(
         "area_id",
         "day",
@@ -27,11 +31,12 @@ def report_versions(reports: DataFrame) -> DataFrame:
         "CAST(NULL AS timestamp_ntz) AS revised_at",
         "CAST(NULL AS bigint) AS revision_id",
         "CAST(NULL AS bigint) AS revised_value",
+        *keep,
     )
 
 
-def revision_versions(revisions: DataFrame) -> DataFrame:
-    """Corrections as versions."""
+def revision_versions(revisions: DataFrame, *keep: str) -> DataFrame:
+    """Corrections as versions, with any columns to ``keep``."""
     return revisions.withColumn("day", parse_compact_day("report_date")).selectExpr(
         "area_id",
         "day",
@@ -40,6 +45,7 @@ def revision_versions(revisions: DataFrame) -> DataFrame:
         "revised_at",
         "revision_id",
         "positive_increase AS revised_value",
+        *keep,
     )
 
 
@@ -80,6 +86,48 @@ def first_and_revised(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def reported_sundays(reports: DataFrame, start: date | None = None) -> list[date]:
+    """The Sundays from ``start`` on for which any area has a report."""
+    days = reports.select("report_date").distinct().select(parse_compact_day("report_date").alias("day"))
+    return sorted(row.day for row in since(days, start).where("dayofweek(day) = 1").collect())
+
+
+def series_as_known(
+    reports: DataFrame, revisions: DataFrame, origins: Sequence[date], start: date | None = None
+) -> DataFrame:
+    """``(area_id, origin, day, value, next_final)``: each series as it was known on each origin.
+
+    ``next_final`` is the figure that the area's next day has once everything has arrived. All that
+    arrives for a day between two origins is reduced first, so the calendar bounds an area's rows.
+    """
+    calendar = constant([str(origin) for origin in sorted(origins)], "array<date>")
+    versions = report_versions(reports, "received_at").union(revision_versions(revisions, "received_at"))
+    known_on = F.greatest("day", F.to_date("received_at"))
+    known_from = F.get(F.filter(calendar, lambda origin: origin >= known_on), 0)
+    never = F.lit(date.max)
+    newest = F.max(F.struct(F.isnotnull("revision_id"), "revised_at", "revision_id", "value"))
+    arrivals = (
+        since(with_current_value(versions), start)
+        .groupBy(*AREA, "day", F.coalesce(known_from, never).alias("known_from"))
+        .agg(newest.alias("version"))
+        .repartition(*AREA)
+    )
+
+    same_day = Window.partitionBy(*AREA, "day").orderBy("known_from")
+    ever = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later_days = Window.partitionBy(*AREA).orderBy(-F.unix_date("day"))
+    later_days = later_days.rangeBetween(Window.unboundedPreceding, -1)
+    spells = arrivals.withColumns(
+        {
+            "value": F.max("version").over(same_day)["value"],
+            "known_until": F.coalesce(F.lead("known_from").over(same_day), never),
+            "final": F.max("version").over(ever)["value"],
+        }
+    ).withColumn("next_final", F.last("final").over(later_days))
+    in_force = F.filter(calendar, lambda o: (o >= F.col("known_from")) & (o < F.col("known_until")))
+    return spells.select(*AREA, F.explode(in_force).alias("origin"), "day", "value", "next_final")
+
+
 def label_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     """The labelled days that corrections add, remove or change, with old and new figures.
 

@@ -43,11 +43,11 @@ def estimate_totals(
 ) -> DataFrame:
     """Per vocabulary term: its rows in a sample, and the total that they suggest."""
     sampled = (
-        keep_listed(dated_unigrams(sample_rows(unigrams, fraction, seed)), vocabulary)
+        dated_unigrams(sample_rows(unigrams, fraction, seed))
         .groupBy("term")
         .agg(F.expr("count(*) AS sampled_rows"), F.expr("sum(n) AS n"))
     )
-    return vocabulary.join(sampled, "term", "left").selectExpr(
+    return vocabulary.join(keep_listed(sampled, vocabulary), "term", "left").selectExpr(
         "term",
         "coalesce(sampled_rows, 0) AS sampled_rows",
         f"bigint(rint(coalesce(n, 0) / double({fraction}))) AS estimate",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.cluster import broadcast_if_small, materialize
+from wordtide.cluster import lookup_table, materialize
 from wordtide.defaults import SELECTION_SIZE
 from wordtide.functions.statistics import (
     f_value,
@@ -33,7 +33,7 @@ def days_with_input(days: DataFrame, counts: DataFrame, on: Sequence[str] = ("da
 def term_moments(
     counts: DataFrame, days: DataFrame, by: Sequence[str] = (), on: Sequence[str] = ("day",)
 ) -> DataFrame:
-    """The moment columns of each term's count against ``label``, and its ``active_days``.
+    """The moment columns of each term's count against ``label``, its total and its active days.
 
     ``days`` holds the labelled days to score over, and ``by`` names its columns that divide them
     into separate samples. A term counts as 0 on the days for which ``counts`` lacks it.
@@ -44,9 +44,10 @@ def term_moments(
     targets = targets.selectExpr(*keys, "n_days", "syy", "n_days * double(label) - sum_y AS y")
     return (
         counts.where("term IS NOT NULL")
-        .join(broadcast_if_small(materialize(targets)), list(on))
+        .join(lookup_table(targets), list(on))
         .groupBy(*by, "term")
         .agg(
+            F.expr("sum(n) AS total"),
             F.expr("count_if(n > 0) AS active_days"),
             F.expr("max(n_days) AS n_days"),
             sparse_moment("n", "n").alias("sxx"),
@@ -143,11 +144,11 @@ def agreement(in_text: DataFrame, counted: DataFrame) -> DataFrame:
     """
     in_text, counted = materialize(in_text), materialize(counted)
     shared = days_with_input(in_text.select("day").distinct(), counted)
-    shared = materialize(shared.withColumn("n_days", F.count("*").over(Window.partitionBy())))
+    shared = lookup_table(shared.withColumn("n_days", F.count("*").over(Window.partitionBy())))
     return (
         merge_counts({"x": in_text, "y": counted})
         .where("term IS NOT NULL")
-        .join(broadcast_if_small(shared), "day")
+        .join(shared, "day")
         .groupBy("term")
         .agg(
             F.max("n_days").alias("n_days"),

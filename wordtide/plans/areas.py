@@ -114,15 +114,18 @@ def forecast_pooled_forest(
     shards: int = defaults.SHARDS,
     tree_count: int = defaults.TREES,
     max_depth: int = 5,
+    split_points: int = defaults.POOLED_SPLIT_POINTS,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Train one forest ensemble on the posts and cases of all areas, and forecast each area.
 
-    Depth is limited here, because fully grown trees would be as large as the data.
+    Depth and split points are limited here, because exact, fully grown trees would be as large as
+    the data.
     """
     examples = split_area_examples(spark, posts, stop_words, cases, terms, cutoff, term_count)
     train = deal_evenly(examples.where("NOT is_test"), shards)
-    forests = TreeEnsemble.fit(train, random_forest(tree_count, max_depth), seed, AREA_DAY)
+    learner = random_forest(tree_count, max_depth)
+    forests = TreeEnsemble.fit(train, learner, seed, AREA_DAY, split_points)
     return _store_pooled(forests, train, examples, output)
 
 

@@ -6,11 +6,15 @@ quarantine, whose rows keep their raw fields. A load replaces the previous one,
 again adds no rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators.audits import null_fields
 from wordtide.operators.cleaning import USABLE, classify_posts, classify_unigrams, skipped_rows
 from wordtide.operators.series import AREA, case_series, with_step
+from wordtide.sources.csv_files import delivery_name, scan_csv
 from wordtide.sources.files import Files, base_name, literal_path
 from wordtide.sources.layouts import AREA_CASES, RAW_POSTS, UNIGRAM_FILES
 from wordtide.sources.readers import Source, read_input
@@ -80,6 +84,21 @@ def _file_account(stored: DataFrame) -> DataFrame:
     )
 
 
+def audit_null_fields(spark: SparkSession, *, unigrams: str, output: str) -> DataFrame:
+    """Show which columns of which word-count CSV files cost the vocabulary rows by being empty.
+
+    Each file is judged by its own header, including columns that no job uses.
+    """
+    audits = [
+        null_fields(scan.fields, scan.header.names, delivery_name())
+        for scan in scan_csv(spark, [unigrams])
+    ]
+    # The parts of one delivery may differ in their headers, and so lie in several scans.
+    parts = reduce(DataFrame.unionByName, audits).groupBy("file_name", "column_name")
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_complete", "n_null", "n_only")]
+    return write_table(parts.agg(*sums), output, "null_fields")
+
+
 def ingest_cases(spark: SparkSession, *, cases: Source, output: str) -> DataFrame:
     """Load the areas' case reports, in any order, into ``output/series``, numbered by date."""
     series = case_series(read_input(spark, cases, AREA_CASES), AREA).drop("copies")

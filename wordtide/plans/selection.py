@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from wordtide import defaults
 from wordtide.cluster import materialize
+from wordtide.functions.statistics import r_squared, without_noise
 from wordtide.models import lasso
-from wordtide.operators.cleaning import skipped_rows
+from wordtide.operators.cleaning import dated_posts, skipped_rows
 from wordtide.operators.counts import tally_unigrams, usable_counts, zero_rare
+from wordtide.operators.phrases import phrase_counts
 from wordtide.operators.ranking import best_scoring
 from wordtide.operators.sampling import sample_rows
 from wordtide.operators.scoring import (
     days_with_input,
+    term_moments,
     term_scores,
     train_and_test_scores,
     value_scores,
 )
 from wordtide.operators.series import labelled_days, split_by_fraction
-from wordtide.sources.layouts import DAILY_CASES, UNIGRAMS
-from wordtide.sources.readers import Source, read_input
+from wordtide.sources.layouts import DAILY_CASES, POSTS, UNIGRAMS
+from wordtide.sources.readers import Source, read_input, read_stop_words
 from wordtide.sources.tables import publish, write_reports
 from wordtide.sources.term_lists import read_term_list
 
@@ -33,7 +36,7 @@ def publish_selection(
     ``score`` is the column of ``term_scores`` to rank by. Reports the scores of every term and,
     unranked, of the day's own value.
     """
-    days = days_with_input(days, counts)
+    days = materialize(days_with_input(days, counts))
     scores = materialize(term_scores(counts, days).where(F.isnotnull(score)))
     reports |= {"term_scores": scores, "value_score": value_scores(days)}
     write_reports(counts.sparkSession, output, reports)
@@ -65,6 +68,30 @@ def select_terms(
     return publish_selection(counts, days, output, size, "f_value", skipped_rows=skips)
 
 
+def select_phrases(
+    spark: SparkSession,
+    *,
+    posts: Source,
+    cases: Source,
+    output: str,
+    stop_words: Source | None = None,
+    size: int = defaults.SELECTION_SIZE,
+    min_uses: int = defaults.PHRASE_MIN_USES,
+) -> DataFrame:
+    """Publish the two-word phrases in raw posts whose daily count best follows next-day cases.
+
+    Every phrase is scored, by squared correlation; they are too many for a vocabulary to cover.
+    """
+    rows = read_input(spark, posts, POSTS)
+    days = days_with_input(labelled_days(read_input(spark, cases, DAILY_CASES)), dated_posts(rows))
+    scores = (
+        term_moments(phrase_counts(rows, read_stop_words(spark, stop_words)), days)
+        .where(f"n_days >= 3 AND total >= {min_uses}")
+        .select("term", F.col("total").alias("n"), r_squared().alias("r2"))
+    )
+    return publish(best_scoring(scores.withColumns(without_noise("r2")), "r2", size), output)
+
+
 def counts_and_split_days(
     spark: SparkSession,
     unigrams: Source,

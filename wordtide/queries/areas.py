@@ -142,6 +142,20 @@ def area_revision_impact(spark: SparkSession, folder: str, *, start: date = STAR
     return lines.withColumns(without_noise("slope", "intercept", "train_rmse"))
 
 
+def area_as_of_backtest(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
+    """Each area's baseline forecast every Sunday from what had arrived, beside the final figure.
+
+    Late reports and later corrections are hidden from it, as they would have been in use.
+    """
+    data = Dataset(spark, folder)
+    origins = revisions.reported_sundays(data.area_cases, start)
+    known = revisions.series_as_known(data.area_cases, data.case_revisions, origins, start)
+    forecasts = baseline.forecast_latest(known, [*AREA, "origin"], keep=["next_final"])
+    return forecasts.withColumns(without_noise("prediction")).selectExpr(
+        *AREA, "origin", "n_train", "last_day", "value", "prediction", "next_final AS actual"
+    )
+
+
 def area_recursive_forecast(
     spark: SparkSession, folder: str, *, start: date = START, days_ahead: int = defaults.DAYS_AHEAD
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from wordtide.queries.shared_sql import (
     F_VALUE,
     LINE,
     P_VALUE,
+    REPORT_DAY,
     REVISED_SERIES,
     TOKENS,
     labelled,
@@ -13,6 +14,7 @@ from wordtide.queries.shared_sql import (
     sums,
     zeroed,
 )
+from wordtide.queries.study import START
 
 
 def _rms(difference: str) -> str:
@@ -150,3 +152,28 @@ SELECT area_id,
     row_number() OVER (PARTITION BY area_id ORDER BY round(r2, 9) DESC, term DESC)::INT AS rank,
     term, r2, n_days
 FROM scores QUALIFY rank <= 100"""
+
+WEEKLY_FORECASTS_AS_KNOWN = f"""
+WITH {REVISED_SERIES},
+origins AS (
+    SELECT DISTINCT day AS origin FROM area_series WHERE dayofweek(day) = 0 AND day >= '{START}'),
+arrived AS (
+    SELECT *, {REPORT_DAY} AS day FROM (FROM area_cases UNION ALL BY NAME FROM case_revisions)),
+known AS (
+    SELECT area_id, origin, day, positive_increase AS value
+    FROM arrived JOIN origins ON day <= origin AND received_at::DATE <= origin
+    QUALIFY row_number() OVER (PARTITION BY area_id, origin, day
+        ORDER BY revised_at DESC NULLS LAST, revision_id DESC) = 1),
+lines AS (
+    SELECT area_id, origin, m, {LINE}
+    FROM (SELECT area_id, origin, {sums("value", "label")}
+        FROM ({labelled("known", "PARTITION BY area_id, origin")})
+        WHERE day >= '{START}' GROUP BY area_id, origin)),
+latest AS (
+    SELECT area_id, origin, max(day) AS last_day, arg_max(value, day) AS value
+    FROM known WHERE value IS NOT NULL GROUP BY area_id, origin),
+forecasts AS (FROM lines JOIN latest USING (area_id, origin))
+SELECT f.area_id, origin, m AS n_train, last_day, f.value,
+    {zeroed("intercept + slope * f.value")} AS prediction, final.value AS actual
+FROM forecasts f
+ASOF LEFT JOIN revised_series final ON f.area_id = final.area_id AND last_day < final.day"""

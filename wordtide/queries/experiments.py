@@ -133,12 +133,17 @@ def forecast_ridge(spark: SparkSession, folder: str, *, start: date = START) ->
 
 
 def forecast_boosted_trees(
-    spark: SparkSession, folder: str, *, start: date = START, seed: int = defaults.SEED
+    spark: SparkSession,
+    folder: str,
+    *,
+    start: date = START,
+    tree_count: int = defaults.BOOSTED_TREES,
+    seed: int = defaults.SEED,
 ) -> DataFrame:
     """The ensemble with gradient-boosted trees as its members, on training and test days."""
     examples = split_examples(Dataset(spark, folder), start)
-    predictions = trees.fit_shards(examples, trees.boosted_trees(), seed=seed).predict(examples)
-    return predictions.select("day", "is_test", "value", "label", "prediction")
+    ensemble = trees.fit_shards(examples, trees.boosted_trees(tree_count), seed=seed)
+    return ensemble.predict(examples).select("day", "is_test", "value", "label", "prediction")
 
 
 def forest_term_importance(

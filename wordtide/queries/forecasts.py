@@ -120,6 +120,15 @@ def forecast_from_text_sampled(
     return predictions.select(*_TEXT_FORECAST)
 
 
+def forecast_text_forest(
+    spark: SparkSession, folder: str, *, cutoff: date = POSTS_CUTOFF, seed: int = defaults.SEED
+) -> DataFrame:
+    """The training and test days of four averaged random forests of 50 terms in raw posts."""
+    job = _text_job(spark, folder, "text-forest", cutoff)
+    forecast.forecast_from_text(spark, **job, estimator="forest", seed=seed)
+    return spark.read.parquet(f"{job['output']}/reports/fit_chart")
+
+
 def sharded_ols_coefficients(spark: SparkSession, folder: str, *, start: date = START) -> DataFrame:
     """Publish the linear ensemble of the training days, and list each shard's weights."""
     job = _count_job(spark, folder, "ensemble", start)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators import audits, counts, revisions
 from wordtide.operators.cleaning import dated_unigrams
 from wordtide.sources.dataset import Dataset
-from wordtide.sources.term_lists import read_feature_terms
 
 
 def series_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,15 +36,14 @@ def term_account_concentration(spark: SparkSession, folder: str) -> DataFrame:
     Such a term tells little about the public, and its signal ends when that account falls silent.
     """
     data = Dataset(spark, folder)
-    terms = read_feature_terms(spark, data.feature_terms)
-    return audits.account_concentration(data.posts, data.stop_words, terms)
+    return audits.account_concentration(data.posts, data.stop_words, data.feature_terms)
 
 
 def point_in_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The feature counts known when each day's forecast was due, beside the final ones."""
     data = Dataset(spark, folder)
-    terms = read_feature_terms(spark, data.feature_terms)
-    return counts.counts_known_next_day(counts.keep_listed(dated_unigrams(data.unigrams), terms))
+    known = counts.counts_known_next_day(dated_unigrams(data.unigrams))
+    return counts.keep_listed(known, data.feature_terms)
 
 
 def relabel_after_revisions(spark: SparkSession, folder: str) -> DataFrame:

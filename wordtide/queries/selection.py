@@ -8,6 +8,7 @@ from wordtide import defaults
 from wordtide.cluster import materialize, scratch_path
 from wordtide.models.stepwise import forward_selection
 from wordtide.operators import scoring
+from wordtide.operators.chance import shift_test
 from wordtide.operators.cleaning import dated_unigrams
 from wordtide.operators.counts import (
     sum_counts,
@@ -18,7 +19,7 @@ from wordtide.operators.counts import (
     zero_rare,
 )
 from wordtide.operators.redundancy import closest_terms
-from wordtide.operators.series import case_series, labelled_days, since
+from wordtide.operators.series import case_series, labelled_days, since, with_step
 from wordtide.plans import selection
 from wordtide.queries.study import START
 from wordtide.sources.dataset import Dataset
@@ -66,11 +67,36 @@ def select_features_train_only(
     return selection.select_terms_on_training_days(spark, **inputs, output=output, start=start)
 
 
+def select_phrases(
+    spark: SparkSession, folder: str, *, size: int = defaults.SELECTION_SIZE
+) -> DataFrame:
+    """Publish the 100 two-word phrases of the posts that best predict next-day cases."""
+    data = Dataset(spark, folder)
+    best = selection.select_phrases(
+        spark,
+        posts=data.posts,
+        stop_words=data.stop_words,
+        cases=data.daily_cases,
+        output=scratch_path(spark, "phrases"),
+        size=size,
+    )
+    return best.withColumnRenamed("term", "phrase")
+
+
+def term_chance_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vocabulary terms follow next-day cases better than they follow time-shifted ones."""
+    data = Dataset(spark, folder)
+    counts = _candidate_counts(data)
+    days = scoring.days_with_input(labelled_days(data.daily_cases), counts)
+    return shift_test(counts, materialize(with_step(days)))
+
+
 def term_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The F-test of every word in the corpus, listed in a vocabulary or not."""
     data = Dataset(spark, folder)
-    counts = materialize(zero_rare(sum_counts(dated_unigrams(data.unigrams))))
-    days = scoring.days_with_input(labelled_days(data.daily_cases), counts)
+    rows = dated_unigrams(data.unigrams)
+    counts = zero_rare(sum_counts(rows))
+    days = scoring.days_with_input(labelled_days(data.daily_cases), rows)
     return scoring.term_scores(counts, days).drop("r2")
 
 

@@ -91,3 +91,23 @@ totals AS (
 SELECT term, m AS n_days, sx::BIGINT AS n_text, sy::BIGINT AS n_counted,
     (m * xy - sx * sy) / nullif(sqrt(m * xx - sx * sx) * sqrt(m * yy - sy * sy), 0) AS r
 FROM totals"""
+
+SELECTED_PHRASES = f"""
+WITH {TOKENS}, {NATIONAL_LABELS},
+marked AS (
+    SELECT row_id, pos, day,
+        CASE WHEN length(term) >= 2 AND term NOT IN (FROM stop_words) THEN term END AS word
+    FROM tokens WHERE term != ''),
+phrases AS (
+    SELECT day, word || ' ' || lead(word) OVER (PARTITION BY row_id ORDER BY pos) AS term FROM marked),
+days AS (SELECT * FROM national_labels WHERE day IN (SELECT day FROM texts)),
+uses AS (
+    SELECT day, term, count(*)::HUGEINT AS x FROM phrases
+    WHERE term IS NOT NULL AND day IN (SELECT day FROM days) GROUP BY day, term),
+{_scores(_ALL_DAYS, "uses")},
+common AS (
+    SELECT term AS phrase, n, {zeroed("(sxy * sxy)::DOUBLE / (sxx * syy)::DOUBLE")} AS r2
+    FROM scores JOIN (SELECT term, sum(x)::BIGINT AS n FROM uses GROUP BY term) USING (term)
+    WHERE n >= 5 AND f_value IS NOT NULL)
+SELECT row_number() OVER (ORDER BY round(r2, 9) DESC, phrase DESC)::INT AS rank, *
+FROM common QUALIFY rank <= 100"""
