@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def severity_model(docs: DataFrame, folder: str) -> toxicity.SeverityModel:
     """A model of three grades, from the dataset's toxicity flags for ``docs``."""
     labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet")
-    return toxicity.fit_severity_from_flags(toxicity.labelled_sample(docs, labels, "toxic"))
+    return toxicity.fit_severity(toxicity.labelled_sample(docs, labels, "toxic"), split_worst=True)
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
