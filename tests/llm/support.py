@@ -13,7 +13,8 @@ DOCS = "doc_id long, text string"
 SOURCED_DOCS = "doc_id long, source string, text string"
 
 # Names that operators use for their working columns, and one that needs quoting.
-CLASHING = "row id name key n size count digest terms lines site rest version origin _range a.b".split()
+CLASHING = ["row", "id", "name", "key", "n", "size", "count", "digest", "terms", "lines", "site"]
+CLASHING += ["rest", "version", "origin", "_range", "a.b"]
 
 
 class Prose:

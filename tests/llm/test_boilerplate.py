@@ -32,7 +32,8 @@ def test_a_small_site_keeps_its_lines(spark):
 
 def test_odd_rows_have_their_stated_results(spark, nothing_is_small):
     long = "\n".join(f"line {i}" for i in range(50_000))
-    rows = [(None, None, "\n  Home\t\r\nbody \r\n")] * 2 + [(1, None, "Home\n\nother"), (2, None, "")]
+    rows = [(None, None, "\n  Home\t\r\nbody \r\n")] * 2
+    rows += [(1, None, "Home\n\nother"), (2, None, "")]
     rows += [(3, "long", long), (4, "long", long + "\nend"), (5, "long", None)]
     pages = with_clashing_columns(frame(spark, SOURCED_DOCS, rows))
     result = strip_boilerplate(pages, max_ratio=0.6, min_pages=2)

@@ -24,8 +24,12 @@ def write_dataset(spark, folder, rows, labels) -> str:
 def stages(spark, tmp_path_factory):
     """The rows after each stage, by its name, for a corpus with planted cases and odd rows."""
     prose, folder = Prose(), tmp_path_factory.mktemp("corpus")
-    texts = {i: prose.text(80) + " snarkle" * (i % 5 == 0) + f"\n{FOOTER}" * (i % 2) for i in range(200)}
-    texts |= {201: texts[1], 202: prose.edited(texts[2], 1), 203: None, 204: "", 206: prose.text(50_000)}
+    texts = {
+        i: prose.text(80) + " snarkle" * (i % 5 == 0) + f"\n{FOOTER}" * (i % 2) for i in range(200)
+    }
+    texts |= {
+        201: texts[1], 202: prose.edited(texts[2], 1), 203: None, 204: "", 206: prose.text(50_000)
+    }
     rows = [(i, text, "en", f"site{i % 3}", len(text or "")) for i, text in texts.items()]
     rows += [rows[3], (None, prose.text(30), None, None, None)]
     dataset = write_dataset(spark, folder, rows, [(i, int(i % 5 == 0)) for i in range(120)])

@@ -40,7 +40,9 @@ def test_each_source_arrives_as_the_integral_of_its_schedule(spark, nothing_is_s
     for source, (_, integral) in demand.items():
         own = [row for row in plan if row.document.source == source]
         assert [row.epoch for row in own] == [0] * 200 + [1] * 100
-        assert [integral(row.moment) for row in own] == pytest.approx([(i + 0.5) / 300 for i in range(300)])
+        assert [integral(row.moment) for row in own] == pytest.approx(
+            [(i + 0.5) / 300 for i in range(300)]
+        )
 
 
 def test_schedules_go_round_by_code_point_with_null_last(spark):
@@ -51,9 +53,13 @@ def test_schedules_go_round_by_code_point_with_null_last(spark):
 
 def test_odd_rows_are_taken_as_stated_and_come_in_training_order(spark):
     taken = [(None, None, "two words")] * 2 + [(1, None, "long " * 100_000), (2, "a", "one")]
-    never = [(3, "a", None), (4, "a", " \n"), (5, "empty", ""), (6, "unlisted", "x"), (7, "zero", "x")]
+    never = [
+        (3, "a", None), (4, "a", " \n"), (5, "empty", ""), (6, "unlisted", "x"), (7, "zero", "x")
+    ]
     docs = with_clashing_columns(frame(spark, SOURCED_DOCS, taken + never))
-    listed = [(None, [1.0]), ("a", [5.0, 1.0]), ("empty", [1.0]), ("zero", [0.0]), ("unlisted", None)]
+    listed = [
+        (None, [1.0]), ("a", [5.0, 1.0]), ("empty", [1.0]), ("zero", [0.0]), ("unlisted", None)
+    ]
     plan = plan_curriculum(docs, frame(spark, SCHEDULES, listed), volume=9, max_epochs=2)
     assert plan.where("position IS NULL").count() == len(never)
 
@@ -61,7 +67,9 @@ def test_odd_rows_are_taken_as_stated_and_come_in_training_order(spark):
     assert_extras_kept(mixed)
     assert_rows(mixed.select("doc_id", "source", "text"), taken * 2)
     rows = mixed.collect()
-    assert [row.position for row in rows] == [0, *accumulate(len(words_of(r.text)) for r in rows[:-1])]
+    assert [row.position for row in rows] == [
+        0, *accumulate(len(words_of(r.text)) for r in rows[:-1])
+    ]
 
 
 def test_a_negative_weight_is_refused(spark):
@@ -87,7 +95,9 @@ def test_the_query_meets_reshared_targets_and_repeats_itself(spark, sample_folde
     rows, taken = queries.source_mix(spark, sample_folder).collect(), Counter()
     assert {row.doc_id: row.size for row in rows} == words
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)

@@ -67,7 +67,8 @@ def test_odd_vectors_have_their_stated_results(spark):
     expected = [(row[0], 0, row[0], True) for row in rows]
     rows += [(30, [3e300, 4e300], 1), (31, [3e-300, 4e-300], 1), (None, [3.0, 4.0], 1)]
     rows += [(40, [1.0, 0.0], 2)] * 2
-    expected += [(30, 2, 30, True), (31, 2, 30, False), (None, 2, 30, False)] + [(40, 1, 40, True)] * 2
+    expected += [(30, 2, 30, True), (31, 2, 30, False), (None, 2, 30, False)]
+    expected += [(40, 1, 40, True)] * 2
     assert_rows(classes(spark, rows), expected)
 
 

@@ -30,7 +30,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     expected = classes_of(nodes, lambda i, j: (nodes[i], nodes[j]) in linked)
     edges = frame(spark, "a long, b long", [*links, links[0], (-1, -1), (-2, None)])
     assert_rows(
-        connected_components(edges, "a", "b"), [(n, least) for n, (_, least) in zip(nodes, expected)]
+        connected_components(edges, "a", "b"),
+        [(n, least) for n, (_, least) in zip(nodes, expected)],
     )
 
 

@@ -33,7 +33,7 @@ def brute_force(rows, size, threshold):
 
 @pytest.fixture(scope="module")
 def families():
-    """A large family of close and loose copies, a drifting chain, and texts that share a passage."""
+    """A family of close and loose copies, a drifting chain, and texts that share a passage."""
     prose = Prose(3)
     base, chain, passage = prose.text(400), [prose.text(120)], prose.text(60)
     for _ in range(14):
@@ -57,7 +57,14 @@ def test_classes_and_links_are_exact_over_many_blocks(
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     prose = Prose()
     words, long = prose.words(23), prose.text(100_000)
-    rows = [(0, None), (1, ""), (2, " \t\n"), (3, "Two  WORDS"), (4, "two\x0bwords"), (5, "two\xa0words")]
+    rows = [
+        (0, None),
+        (1, ""),
+        (2, " \t\n"),
+        (3, "Two  WORDS"),
+        (4, "two\x0bwords"),
+        (5, "two\xa0words"),
+    ]
     rows += [(6, "É"), (7, "é"), (8, long), (9, prose.edited(long, 50)), (None, "two words")]
     rows += [(10, " ".join(words)), (11, " ".join(words[:20])), (12, " ".join(words[4:]))]
     rows += [(13, "twice"), (13, "twice"), (13, "another text"), (None, "alone")]
@@ -69,7 +76,9 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
 def test_one_whole_row_of_each_class_stays(spark):
     prose = Prose()
     base = prose.text(200)
-    rows = [(5, base), (3, prose.edited(base, 1)), (None, base), (7, None), (8, None), (None, "lone")]
+    rows = [
+        (5, base), (3, prose.edited(base, 1)), (None, base), (7, None), (8, None), (None, "lone")
+    ]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, DOCS, rows * 2)))
     assert_extras_kept(kept)
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])

@@ -7,7 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import DOCS, Prose, assert_extras_kept, documents, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCS,
+    Prose,
+    assert_extras_kept,
+    documents,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, frame
 from wordtide.llm import queries
 from wordtide.llm.compact_windows import PassageSearch, wide_nodes
@@ -55,9 +62,13 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, no
     ends = [(prose.text(i % 70), prose.text(i % 40)) for i in range(240)]
     rows = cleaned(spark, [f"{a}\n{middle}\n{b}" for middle, (a, b) in zip(middles, ends)])
     kept = [middle if i == 0 or i % 3 else "" for i, middle in enumerate(middles)]
-    assert [row.text for row in rows] == [f"{a}\n{middle}\n{b}" for middle, (a, b) in zip(kept, ends)]
+    assert [row.text for row in rows] == [
+        f"{a}\n{middle}\n{b}" for middle, (a, b) in zip(kept, ends)
+    ]
     assert [row.n_borrowers for row in rows] == [79] + [0] * 239
-    assert {(*span.source_ids, span.similarity) for row in rows for span in row.removed} == {(0, 1.0)}
+    assert {
+        (*span.source_ids, span.similarity) for row in rows for span in row.removed
+    } == {(0, 1.0)}
 
 
 def test_near_repeats_go_and_loose_paraphrases_stay(spark):
@@ -67,19 +78,27 @@ def test_near_repeats_go_and_loose_paraphrases_stay(spark):
     prose = Prose(1)
     passages = [prose.words(94) for _ in range(100)]
     copies = [changed(words, 48 if i < 70 else 12) for i, words in enumerate(passages)]
-    texts = [f"{prose.text(30)} {body} {prose.text(30)}" for body in [*map(" ".join, passages), *copies]]
+    texts = [
+        f"{prose.text(30)} {body} {prose.text(30)}" for body in [*map(" ".join, passages), *copies]
+    ]
     rows = cleaned(spark, texts)
     assert not any(row.removed for row in rows[:100] + rows[170:])
     found = [row for row in rows[100:170] if row.removed]
     assert len(found) >= 68
-    assert all(len(row.text.split()) == 60 and row.removed[0].similarity == 85 / 95 for row in found)
+    assert all(
+        len(row.text.split()) == 60 and row.removed[0].similarity == 85 / 95 for row in found
+    )
 
 
 @pytest.mark.parametrize("search", [PassageSearch(12, 3), PassageSearch(9, 2, 1.0, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_partial_and_repetitive_copies(spark, search):
     prose = Prose(2)
-    parts = [prose.text(prose.random.randrange(2, 9)) for _ in range(14)] + ["la " * 9, "la di " * 7]
-    texts = [" ".join(prose.random.choices(parts, k=prose.random.randrange(1, 8))) for _ in range(300)]
+    parts = [
+        prose.text(prose.random.randrange(2, 9)) for _ in range(14)
+    ] + ["la " * 9, "la di " * 7]
+    texts = [
+        " ".join(prose.random.choices(parts, k=prose.random.randrange(1, 8))) for _ in range(300)
+    ]
     expected = verbatim_repeats(texts, search.min_words)
     assert sum(map(bool, expected)) > 50
     for text, row, repeats in zip(texts, cleaned(spark, texts, search), expected):
@@ -90,13 +109,17 @@ def test_no_verbatim_repeat_is_missed_among_partial_and_repetitive_copies(spark,
 def test_odd_rows_have_their_stated_results(spark):
     prose = Prose()
     passage, inner, long = prose.text(60), prose.text(60), prose.text(100_000)
-    unchanged = [(0, None), (1, ""), (2, passage), (2, passage), (2, f"x {passage}"), (None, passage)]
+    unchanged = [
+        (0, None), (1, ""), (2, passage), (2, passage), (2, f"x {passage}"), (None, passage)
+    ]
     unchanged += [(3, f"{inner} {inner}"), (4, long), (5, "ha " * 20_000)]
     shouted = passage.replace("a", "A").replace(" ", "\n\t")
     rows = [*unchanged, *[(6, f"é😀 {shouted} 😀é")] * 2, (7, long), (8, "ha " * 70)]
     result = remove_repeated_passages(with_clashing_columns(frame(spark, DOCS, rows)))
     assert_extras_kept(result)
-    assert_rows(result.select("doc_id", "text"), [*unchanged, *[(6, "é😀  😀é")] * 2, (7, ""), (8, " ")])
+    assert_rows(
+        result.select("doc_id", "text"), [*unchanged, *[(6, "é😀  😀é")] * 2, (7, ""), (8, " ")]
+    )
 
 
 def test_no_documents_give_no_rows(spark):

@@ -6,7 +6,14 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCS, Prose, assert_extras_kept, documents, plan_of, with_clashing_columns
+from tests.llm.support import (
+    DOCS,
+    Prose,
+    assert_extras_kept,
+    documents,
+    plan_of,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, frame
 from wordtide.llm import queries
 from wordtide.llm.piece_lattice import Vocabulary
@@ -54,7 +61,9 @@ def hand_made_unigram_model(scores: dict[str, float]) -> TokenizerFile:
 def test_the_n_best_are_those_of_exhaustive_search(spark, piece_model):
     prose, vocabulary = Prose(), Vocabulary(piece_model)
     pieces = {surface: i for i, surface in enumerate(vocabulary.surfaces.to_pylist()) if i > 258}
-    texts = ["a", "7", "the the the the", "  Hello,   wörld!\r\n", "привет 你好 𝔘😀", "a" * 70, " " * 40]
+    texts = [
+        "a", "7", "the the the the", "  Hello,   wörld!\r\n", "привет 你好 𝔘😀", "a" * 70, " " * 40
+    ]
     texts += [prose.text(n) for n in range(1, 40)]
     for text, rows in zip(texts, ranked(spark, texts, piece_model, n_best=6)):
         assert [row.score for row in rows] == best_scores(text, vocabulary, pieces, 6)
@@ -77,7 +86,9 @@ def test_a_unigram_model_gives_the_librarys_own_n_best(spark):
 
 
 def test_odd_texts_come_back_exactly(spark, piece_model):
-    texts = [None, "", " ", " lead and trail ", "▁mark", "<s></s><unk><0x41>", "a\x00b\t\n", "ﬁ é é"]
+    texts = [
+        None, "", " ", " lead and trail ", "▁mark", "<s></s><unk><0x41>", "a\x00b\t\n", "ﬁ é é"
+    ]
     texts += [Prose().text(300_000), "x" * 20_000]
     rows = [*enumerate(texts), (None, "nameless"), (None, "nameless")]
     encoded = encode_pieces(with_clashing_columns(frame(spark, DOCS, rows)), piece_model)
@@ -95,16 +106,24 @@ def test_empty_texts_alone_and_no_texts(spark, piece_model):
 
 def test_odd_ids_decode_as_stated(spark, piece_model):
     hello = piece_model.processor().encode("Hello")
-    rows = frame(spark, "ids array<int>", [(None,), ([],), ([1, *hello, 2],), ([*hello, None, 10**6],), ([258],)])
+    rows = frame(
+        spark,
+        "ids array<int>",
+        [(None,), ([],), ([1, *hello, 2],), ([*hello, None, 10**6],), ([258],)],
+    )
     texts = [row[0] for row in rows.select(decode_pieces("ids", piece_model)).collect()]
     assert texts == ["", "", "Hello", "Hello ⁇  ⁇ ", "�"]
 
 
-def test_the_query_encodes_every_document_as_compactly_as_the_library(spark, sample_folder, piece_model):
+def test_the_query_encodes_every_document_as_compactly_as_the_library(
+    spark, sample_folder, piece_model
+):
     docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
     rows = queries.document_pieces(spark, sample_folder).join(docs, "doc_id")
     rows = rows.select("ids", "round_trip", F.coalesce("text", F.lit("")).alias("text")).collect()
     library = piece_model.processor()
     assert len(rows) == docs.count()
     assert all(row.round_trip and library.decode(row.ids) == row.text for row in rows if row.text)
-    assert sum(len(row.ids) for row in rows) < 1.02 * sum(len(library.encode(row.text)) for row in rows)
+    assert sum(len(row.ids) for row in rows) < 1.02 * sum(
+        len(library.encode(row.text)) for row in rows
+    )

@@ -25,7 +25,8 @@ def distance(one: int, other: int) -> int:
 def plain_simhash(text: str | None) -> int:
     votes = [0] * 64
     for term, count in Counter(re.findall(r"[^ \t-\r]+", (text or "").lower())).items():
-        hashed, weight = xxhash.xxh64_intdigest(term.encode(), 42), count.bit_length() * min(len(term), 12)
+        hashed = xxhash.xxh64_intdigest(term.encode(), 42)
+        weight = count.bit_length() * min(len(term), 12)
         for bit in range(64):
             votes[bit] += weight if hashed >> bit & 1 else -weight
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
@@ -34,7 +35,9 @@ def plain_simhash(text: str | None) -> int:
 def test_fingerprints_are_the_weighted_vote_of_whole_texts(spark):
     prose = Prose()
     long = prose.text(30_000)
-    texts = [None, "", " \n", "one", "ab cd", "The the THE\tÉté été 😀 " * 3, long, long, long + " x"]
+    texts = [
+        None, "", " \n", "one", "ab cd", "The the THE\tÉté été 😀 " * 3, long, long, long + " x"
+    ]
     rows = [*enumerate(texts), (None, "nameless"), (3, "shared id")]
     result = simhash.fingerprints(with_clashing_columns(frame(spark, DOCS, rows + rows[:4])))
     assert_rows(result, [(doc_id, plain_simhash(text)) for doc_id, text in rows])

@@ -1,6 +1,5 @@
 """Cached counts equal the libraries' own. All texts are made up."""
 
-import pytest
 import tokenizers
 
 from tests.llm.support import DOCS, Prose, documents, with_clashing_columns
@@ -13,7 +12,9 @@ from wordtide.llm.tokenizer_files import TokenizerFile
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, piece_model):
     def hits_and_cache_size(texts):
         counts = count_tokens(documents(spark, texts), piece_model, str(tmp_path)).orderBy("doc_id")
-        return [row.was_cached for row in counts.collect()], spark.read.parquet(str(tmp_path)).count()
+        return [
+            row.was_cached for row in counts.collect()
+        ], spark.read.parquet(str(tmp_path)).count()
 
     assert hits_and_cache_size(["a b", "a b", "a▁b", None, ""]) == ([False] * 5, 2)
     assert hits_and_cache_size(["a b", "new", "new"]) == ([True, False, False], 3)
@@ -24,7 +25,9 @@ def test_a_hit_is_read_from_the_cache_even_if_it_is_stored_twice(spark, tmp_path
     # A count that is wrong on purpose, so that it can only have come from the cache.
     entry = spark.range(2).selectExpr("unhex(sha2('word', 256)) AS digest", "99L AS n_tokens")
     entry.write.parquet(f"{tmp_path}/tokenizer={piece_model.digest}")
-    assert_rows(count_tokens(documents(spark, ["word"]), piece_model, str(tmp_path)), [(0, 4, 99, True)])
+    assert_rows(
+        count_tokens(documents(spark, ["word"]), piece_model, str(tmp_path)), [(0, 4, 99, True)]
+    )
 
 
 def test_each_tokenizer_has_counts_of_its_own(spark, tmp_path):
@@ -40,8 +43,12 @@ def test_odd_rows_are_counted_whole(spark, tmp_path, piece_model, nothing_is_sma
     texts = [None, "", " ", "▁▁x", "<s>é😀\r\n", Prose().text(100_000)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     encode = piece_model.processor().encode
-    counts = count_tokens(with_clashing_columns(frame(spark, DOCS, rows)), piece_model, str(tmp_path))
-    assert_rows(counts, [(i, len((t or "").encode()), len(encode(t or "")), False) for i, t in rows])
+    counts = count_tokens(
+        with_clashing_columns(frame(spark, DOCS, rows)), piece_model, str(tmp_path)
+    )
+    assert_rows(
+        counts, [(i, len((t or "").encode()), len(encode(t or "")), False) for i, t in rows]
+    )
 
 
 def test_no_documents_give_no_rows_and_no_cache(spark, tmp_path, piece_model):

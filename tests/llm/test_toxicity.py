@@ -1,11 +1,19 @@
 """Ordinal grades on held-out texts. The texts and their rude words are made up for the tests."""
 
 import math
+from pathlib import Path
 from statistics import mean
 
 import pytest
 
-from tests.llm.support import DOCS, Prose, assert_extras_kept, documents, plan_of, with_clashing_columns
+from tests.llm.support import (
+    DOCS,
+    Prose,
+    assert_extras_kept,
+    documents,
+    plan_of,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, frame
 from wordtide.llm import toxicity
 from wordtide.llm.toxicity import SeverityModel
@@ -19,23 +27,30 @@ def test_four_grades_are_learned_with_shared_weights_and_ordered_thresholds(spar
     plain, texts, grades = prose.words(200), [], []
     for _ in range(900):
         rude = prose.random.sample(sorted(RUDENESS), prose.random.choice([0, 0, 0, 1, 1, 2]))
-        texts.append(" ".join(prose.random.sample(plain, 20) + [f"{word.title()}!" for word in rude]))
+        texts.append(
+            " ".join(prose.random.sample(plain, 20) + [f"{word.title()}!" for word in rude])
+        )
         grades.append(min(sum(RUDENESS[word] for word in rude), 3))
     docs, labels = documents(spark, texts), frame(spark, LABELS, list(enumerate(grades))[:700])
     model = toxicity.fit_severity(toxicity.labelled_sample(docs, labels, "level"))
 
-    assert model.grades == (0, 1, 2, 3) and 0 < model.thresholds[0] < model.thresholds[1] < model.thresholds[2]
+    assert model.grades == (0, 1, 2, 3)
+    assert 0 < model.thresholds[0] < model.thresholds[1] < model.thresholds[2]
     held_out = toxicity.with_severity(docs.where("doc_id >= 700"), model).collect()
     assert mean(row.grade == grades[row.doc_id] for row in held_out) > 0.97
     assert mean(abs(row.severity - grades[row.doc_id]) for row in held_out) < 0.1
 
 
 def test_flags_give_three_grades_that_hold_on_unseen_documents(spark, sample_folder):
-    folder = sample_folder.replace("sf0.01", "sf0.1")
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    folder = Path(sample_folder).with_name("sf0.1")
+    docs, labels = (
+        spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")
+    )
     sample = toxicity.labelled_sample(docs, labels.where("doc_id % 4 != 0"), "toxic")
     model = toxicity.fit_severity(sample, split_worst=True)
-    held_out = docs.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS flag"), "doc_id")
+    held_out = docs.join(
+        labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS flag"), "doc_id"
+    )
     rows = toxicity.with_severity(held_out, model).select("flag", "toxic", "grade").collect()
     assert {row.grade for row in rows} == {0, 1, 2}
     # The flags are noisy: about one flagged text in twenty has no offending word at all.

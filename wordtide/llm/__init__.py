@@ -1,4 +1,5 @@
 """Prepare a text corpus for training language models: filter, deduplicate, mix and tokenize it.
 
-The rest of the library does not depend on this package. ``README.md`` beside this file is its guide.
+The rest of the library does not depend on this package. ``README.md`` beside this file is its
+guide.
 """

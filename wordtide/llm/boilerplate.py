@@ -1,4 +1,4 @@
-"""Remove the lines that a site repeats on a large share of its own pages. Built-in functions only."""
+"""Remove the lines that a site repeats on a large share of its pages. Built-in functions only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +55,18 @@ def strip_boilerplate(
     """Every page with its boilerplate lines removed, plus ``n_lines`` and ``n_dropped``.
 
     A line is boilerplate on a host if the pages that contain it, divided by all pages of that host,
-    exceed ``max_ratio``. They must also number ``min_pages``, or a small site would lose everything.
-    Lines end at a line feed and are compared without the white space at their ends. Blank lines stay,
-    and so do the order and the exact form of all lines that are kept.
+    exceed ``max_ratio``. They must also number ``min_pages``, or a small site would lose
+    everything. Lines end at a line feed and are compared without the white space at their ends.
+    Blank lines stay, and so do the order and the exact form of all lines that are kept.
 
-    Only line hashes are shuffled for counting. A host has fewer boilerplate lines than its mean lines
-    a page divided by ``max_ratio``, however many pages it has, so each page gets that list whole.
+    Only line hashes are shuffled for counting. A host has fewer boilerplate lines than its mean
+    lines a page divided by ``max_ratio``, however many pages it has, so each page gets that list
+    whole.
 
     Every row is a page, also a repeated one, and pages without a host form one site. A null text
-    stays null and has no lines; a text of nothing but boilerplate becomes empty. Texts of any length
-    are used whole. Other columns pass through unless a result has their name. No rows give no rows.
+    stays null and has no lines; a text of nothing but boilerplate becomes empty. Texts of any
+    length are used whole. Other columns pass through unless a result has their name. No rows give
+    no rows.
     """
     lists = (
         boilerplate_lines(pages, max_ratio, min_pages, host_col, text_col)

@@ -57,7 +57,8 @@ def parse_turns(formatted: Column) -> Column:
         role = F.substr(turn, F.lit(len(TURN_START) + 1), role_end - len(TURN_START) - 1)
         text = F.substr(turn, role_end + len(ROLE_END))
         return F.struct(
-            _unescaped(role, ROLE_ESCAPES).alias("role"), _unescaped(text, TEXT_ESCAPES).alias("text")
+            _unescaped(role, ROLE_ESCAPES).alias("role"),
+            _unescaped(text, TEXT_ESCAPES).alias("text"),
         )
 
     return F.transform(F.filter(F.split(formatted, TURN_END), lambda turn: turn != ""), parse)
@@ -65,10 +66,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under a window's loss mask, as they were before formatting."""
-    return F.transform(
-        loss_spans,
-        lambda span: _unescaped(F.substr(formatted, span["start"] + 1, span["length"]), TEXT_ESCAPES),
-    )
+    masked = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))
+    return F.transform(masked, lambda text: _unescaped(text, TEXT_ESCAPES))
 
 
 def plan_windows(
@@ -139,7 +138,10 @@ def _in_sections(turns: DataFrame, history: int, section_turns: int) -> DataFram
         return whole
 
     numbered = with_totals_before(
-        turns.join(long, "conversation"), ["conversation"], ["order", "role", "text"], place=F.lit(1)
+        turns.join(long, "conversation"),
+        ["conversation"],
+        ["order", "role", "text"],
+        place=F.lit(1),
     )
     is_system = (F.col("place") == 0) & (F.col("role") == "system")
     last_reader = F.least(F.col("length") - 1, F.when(~is_system, F.col("place") + history))
@@ -158,18 +160,18 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``(conv_id, turn, role, text)`` into windows of at most ``budget`` tokens.
 
-    Windows hold whole turns, and every turn is new in exactly one. A later window repeats the opening
-    system turn, then up to ``history`` earlier turns as far as they fit. The loss covers the texts of
-    new assistant turns only, so nothing is learned twice. A new window also begins every
-    ``section_turns`` turns, which bounds what a task holds of one conversation.
+    Windows hold whole turns, and every turn is new in exactly one. A later window repeats the
+    opening system turn, then up to ``history`` earlier turns as far as they fit. The loss covers
+    the texts of new assistant turns only, so nothing is learned twice. A new window also begins
+    every ``section_turns`` turns, which bounds what a task holds of one conversation.
 
     Columns: ``conv_id``; ``first_turn``, the place from 0 of the first new turn; ``n_repeated`` and
-    ``n_new`` turns; ``text`` with its ``loss_spans`` in code points from 0; ``input_ids`` with their
-    ``loss_mask``; and ``over_budget``, for a turn that is too long to fit and is kept whole.
+    ``n_new`` turns; ``text`` with its ``loss_spans`` in code points from 0; ``input_ids`` with
+    their ``loss_mask``; and ``over_budget``, for a turn that is too long to fit and is kept whole.
 
     A null text or role is empty, and rows without ``conv_id`` are one conversation. Turns without a
-    number come last, ties go by role and text, and repeated rows are separate turns. Other columns are
-    ignored, and no rows give no rows.
+    number come last, ties go by role and text, and repeated rows are separate turns. Other columns
+    are ignored, and no rows give no rows.
     """
     if budget < 1 or not 0 <= history < section_turns:
         raise ValueError("budget must be positive, and history from 0 to below section_turns")

@@ -1,9 +1,9 @@
 """Compact windows of texts, their interval join, and the check of a passage, for use inside tasks.
 
-A run is a fixed number of consecutive shingles, and its min-hash is the least hash among them. In the
-Cartesian tree of a text's hashes, a node is the minimum of its subtree, so all runs that lie in the
-subtree and cover the node share its min-hash. They form one compact window (Peng, Wang and Deng,
-2023). A text of ``n`` shingles has about ``2 n / run`` of them for each hash function.
+A run is a fixed number of consecutive shingles, and its min-hash is the least hash among them. In
+the Cartesian tree of a text's hashes, a node is the minimum of its subtree, so all runs that lie in
+the subtree and cover the node share its min-hash. They form one compact window (Peng, Wang and
+Deng, 2023). A text of ``n`` shingles has about ``2 n / run`` of them for each hash function.
 """
 
 from collections import defaultdict
@@ -51,7 +51,8 @@ class PassageSearch:
 class Collision(NamedTuple):
     """A window, and the first one in the corpus that has its min-hash, in byte offsets.
 
-    The window's runs start from ``start`` up to, but not at, ``until``, and the last ends at ``end``.
+    The window's runs start from ``start`` up to, but not at, ``until``, and the last ends at
+    ``end``.
     """
 
     start: int
@@ -86,7 +87,7 @@ def wide_nodes(hashes: np.ndarray, bounds: np.ndarray, run: int) -> list[np.ndar
 def compact_windows(
     texts: list[bytes], search: PassageSearch
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns ``(key, start, until, end)`` of all windows, and where each text's windows begin."""
+    """The columns ``(key, start, until, end)`` of all windows, and where each text's begin."""
     shingles = [shingle_hashes(text, search.shingle_size) for text in texts]
     bounds = offsets_of([len(hashes) for hashes in shingles])
     shingles = np.concatenate(shingles)
@@ -106,7 +107,8 @@ def compact_windows(
         found.append((text, hashes[root].view(np.int64), *offsets))
     text, *columns = map(np.concatenate, zip(*found))
     by_text = np.argsort(text, kind="stable")
-    return [column[by_text] for column in columns], offsets_of(np.bincount(text, minlength=len(texts)))
+    per_text = np.bincount(text, minlength=len(texts))
+    return [column[by_text] for column in columns], offsets_of(per_text)
 
 
 def agreed_starts(windows: list[Collision], needed: int) -> list[int]:

@@ -29,7 +29,7 @@ def _document_key(id_col: str, source_col: str, text_col: str) -> Column:
 def cycled_schedules(
     docs: DataFrame, patterns: Sequence[Sequence[float]], source_col: str = "source"
 ) -> DataFrame:
-    """``(source, schedule)``: the ``patterns`` in turn, over sources by code point with null last."""
+    """``(source, schedule)``: the ``patterns`` in turn, over sources by code point, null last."""
     sources = stored(docs.select(F.col(source_col).alias("source")).distinct())
     ranked = with_totals_before(sources, [], [F.asc_nulls_last("source")], rank=F.lit(1))
     schedules = F.array(*[F.lit([float(weight) for weight in pattern]) for pattern in patterns])
@@ -63,7 +63,7 @@ def _integrated(schedules: DataFrame, source_col: str) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
-    """Add ``target``: shares by weight, with what exceeds a source's limit shared among the rest."""
+    """Add ``target``: shares by weight, with what exceeds a source's limit left to the rest."""
     weight = F.coalesce(F.element_at("areas", -1), F.lit(0.0))
     limit = F.col("source_size") * float(max_epochs)
     level, n_full = 0.0, -1
@@ -81,7 +81,7 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
 
 
 def _moment_of(share: Column) -> Column:
-    """The moment, from 0 to 1, at which the area under a schedule reaches ``share`` of its total."""
+    """The moment, from 0 to 1, at which ``share`` of the area under a schedule has passed."""
     knots, areas, segments = F.col("knots"), F.col("areas"), F.size("knots") - 1
     area = share * F.element_at(areas, -1)
     segment = F.size(F.filter(F.slice(areas, 2, segments - 1), lambda up_to: up_to < area))
@@ -105,23 +105,25 @@ def plan_curriculum(
     """A row for each time that the mix takes a document, and one for each document never taken.
 
     The sources share ``volume`` times all words by the mean weight of their ``schedules``, which is
-    ``(source, schedule)``, but none gives more than ``max_epochs`` times its own. A source's documents
-    queue in an order drawn from ``seed``, over and over, and are taken whole as long as their middle
-    lies within the target. The words taken therefore miss it by half a document at most.
+    ``(source, schedule)``, but none gives more than ``max_epochs`` times its own. A source's
+    documents queue in an order drawn from ``seed``, over and over, and are taken whole as long as
+    their middle lies within the target. The words taken therefore miss it by half a document at
+    most.
 
     Columns: ``document`` (``id``, ``source``, ``text_hash``), ``rank`` in the queue, ``size`` in
-    words, ``source_size``, ``target``, and, null if it is not taken, ``epoch`` from 0, ``moment`` from
-    0 to 1 and ``position``, the words that come before it in training. No text is shuffled.
+    words, ``source_size``, ``target``, and, null if it is not taken, ``epoch`` from 0, ``moment``
+    from 0 to 1 and ``position``, the words that come before it in training. No text is shuffled.
 
-    Texts of any length are counted whole; null and blank ones have size 0 and are never taken. Null is
-    a source like any other, a source without a schedule gets nothing, and one with several follows
-    the greatest. Repeated rows and null ids are documents of their own. Ties are broken by source and
-    id, so reruns agree. Other columns are ignored, and no rows give no rows.
+    Texts of any length are counted whole; null and blank ones have size 0 and are never taken. Null
+    is a source like any other, a source without a schedule gets nothing, and one with several
+    follows the greatest. Repeated rows and null ids are documents of their own. Ties are broken by
+    source and id, so reruns agree. Other columns are ignored, and no rows give no rows.
     """
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
     size = F.regexp_count(or_empty(text_col), F.lit(WORD)).cast("long").alias("size")
-    sized = stored(docs.select(_document_key(id_col, source_col, text_col), _origin(source_col), size))
+    key = _document_key(id_col, source_col, text_col)
+    sized = stored(docs.select(key, _origin(source_col), size))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = stored(sources.join(_integrated(schedules, source_col), "origin", "left"))
     sources = stored_for_join(_with_targets(sources, volume, max_epochs))
@@ -155,11 +157,11 @@ def in_training_order(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` as often as ``plan`` takes them, with ``epoch`` and ``position``, sorted.
+    """The rows as often as ``plan`` takes them, with their ``epoch``, sorted by ``position``.
 
-    Writing the result gives files whose names and rows are in training order. Of rows that are equal
-    in id, source and text, one stands for all. Other columns pass through unless a result has their
-    name.
+    Writing the result gives files whose names and rows are in training order. Of rows that are
+    equal in id, source and text, one stands for all. Other columns pass through unless a result has
+    their name.
     """
     rows = docs.select(whole_row(), _document_key(id_col, source_col, text_col))
     places = stored(plan.where("position IS NOT NULL").select("document", "epoch", "position"))

@@ -51,8 +51,8 @@ class LatticeIndex:
     """The shape of the hash tables.
 
     The defaults find about 99.7% of the pairs that lie exactly at the threshold, and more of closer
-    ones. ``width`` is the size of a cell in link distances. Each further block makes chance meetings
-    thousands of times rarer at a threshold of 0.98, and takes three times the tables.
+    ones. ``width`` is the size of a cell in link distances. Each further block makes chance
+    meetings thousands of times rarer at a threshold of 0.98, and takes twice the tables.
     """
 
     tables: int = 8
@@ -141,8 +141,8 @@ def cosine_classes(
 
     Vectors that ``index`` brings together link if their cosine, in double precision, is
     ``threshold`` or more. With ``label_col``, only vectors of the same label are compared.
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links
-    lead to, and a row is ``kept`` if that is its own.
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
+    links lead to, and a row is ``kept`` if that is its own.
 
     A vector links with nothing if it is null, empty or zero, holds a null or a value that is not
     finite, or has a null label. Vectors of different lengths never link. Equal vectors always do,

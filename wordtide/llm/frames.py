@@ -50,6 +50,7 @@ def whole_row() -> Column:
 
 def row_with(frame: DataFrame, results: dict[str, Column]) -> DataFrame:
     """Unpack ``whole_row`` and add ``results``, each in place of any column of its name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in frame.select("row.*").columns}
+    names = frame.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name.lower(): result.alias(name) for name, result in results.items()}
     return frame.select(*columns.values())

@@ -69,7 +69,7 @@ def _own_token_counts(texts: DataFrame, shingle_size: int, threshold: Fraction)
 
 
 def _sets(texts: DataFrame, shingle_size: int, threshold: Fraction) -> DataFrame:
-    """``(name, size, digest, item)`` per row; ``item`` lists its tokens if another text may link."""
+    """``(name, size, digest, item)`` per row; ``item`` has its tokens if another text may link."""
 
     @F.arrow_udf("size long, digest binary, item array<long>")
     def describe(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -82,7 +82,8 @@ def _sets(texts: DataFrame, shingle_size: int, threshold: Fraction) -> DataFrame
                     s if len(s) - next(own) >= _least_overlap(len(s), threshold) else s[:0]
                     for s in sets
                 ]
-                fields = [[len(s) for s in sets], pa.array(digests, pa.binary()), _token_lists(hopeful)]
+                sizes = [len(s) for s in sets]
+                fields = [sizes, pa.array(digests, pa.binary()), _token_lists(hopeful)]
                 yield pa.StructArray.from_arrays(fields, ["size", "digest", "item"])
 
     own_counts = stored_for_join(_own_token_counts(texts, shingle_size, threshold))
@@ -94,13 +95,13 @@ def _sets(texts: DataFrame, shingle_size: int, threshold: Fraction) -> DataFrame
 def _shared_tokens(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's size and shared tokens, rarest first, and how many of these its prefix holds."""
     tokens = nodes.select("node", F.explode("item").alias("token"))
-    frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
+    frequencies = tokens.groupBy("token").count().where("count > 1")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     shared = tokens.join(stored_for_join(frequencies), "token").groupBy("node")
     shared = shared.agg(by_rarity.alias("tokens"))
 
     top, bottom = threshold.as_integer_ratio()
-    sets = nodes.select("node", "copies", F.size("item").cast("long").alias("size")).where("size > 0")
+    sets = nodes.selectExpr("node", "copies", "bigint(size(item)) AS size").where("size > 0")
     return stored(
         sets.join(shared, "node")
         .selectExpr(
@@ -146,7 +147,8 @@ def _overlaps(left: _Block, at_left: np.ndarray, right: _Block, at_right: np.nda
     counts = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
     for start in range(0, len(common), _SLAB_TOKENS):
         slab = common[start : start + _SLAB_TOKENS]
-        counts += (left.incidence(at_left, slab) @ right.incidence(at_right, slab).T).astype(np.int64)
+        product = left.incidence(at_left, slab) @ right.incidence(at_right, slab).T
+        counts += product.astype(np.int64)
     return counts
 
 
@@ -209,10 +211,10 @@ def jaccard_classes(
 ) -> DataFrame:
     """``(id, n_shingles, component_id, n_links)`` for every row of ``docs``.
 
-    A document is the set of its shingles of ``shingle_size`` words, known by 64-bit hashes; a shorter
-    text is one shingle. Two documents link if their Jaccard similarity is ``threshold`` or more.
-    ``n_links`` counts the other rows linked directly, and ``component_id`` is the smallest id that
-    links lead to. The number of ``orders`` changes the work, never the result.
+    A document is the set of its shingles of ``shingle_size`` words, known by 64-bit hashes; a
+    shorter text is one shingle. Two documents link if their Jaccard similarity is ``threshold`` or
+    more. ``n_links`` counts the other rows linked directly, and ``component_id`` is the smallest id
+    that links lead to. The number of ``orders`` changes the work, never the result.
 
     Texts of any length are used whole. A null, empty or blank text has no shingles and no links.
     Rows are compared by text alone, so repeated rows link to each other, and rows with a null or

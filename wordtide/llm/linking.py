@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.components import connected_components
 from wordtide.llm.frames import stored, stored_for_join
 
-# A block holds about this many values (tokens, or components of vectors) and this many nodes at most.
+# A block holds up to about this many values (tokens, or components of vectors) and nodes.
 BLOCK_VALUES = 1 << 17
 BLOCK_NODES = 1 << 9
 
@@ -25,7 +25,8 @@ HalfwayTest = Callable[[Column, Column], Column]
 
 def row_name(row_id: Column, *tie_breakers: Column) -> Column:
     """What decides which row leads its class: the smallest id, with null after all others."""
-    return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), *tie_breakers).alias("name")
+    unnamed = row_id.isNull().alias("unnamed")
+    return F.struct(unnamed, row_id.alias("id"), *tie_breakers).alias("name")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _with_core(members: DataFrame, is_halfway: HalfwayTest) -> DataFrame:
 
 
 def _tiles(members: DataFrame, parts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The pairs of blocks ``(left, right)`` to compare; ``right`` is null for a block with itself."""
+    """The pairs of blocks ``(left, right)`` to compare; ``right`` is null within one block."""
     slot = F.pmod(F.xxhash64("node"), F.col("slots"))
     blocks = stored(
         members.join(parts.select("group", "core", "slots"), ["group", "core"])
@@ -136,9 +137,9 @@ def find_links(
 
     ``items`` has ``node``, ``copies``, ``item`` and ``values``, the item's size. ``postings`` has
     ``key``, ``node`` and ``home``: two nodes are candidates if they share a key that is the home of
-    either. ``compare`` gives the link matrix of two arrays of items, and ``is_halfway`` tells whether
-    two items are within half the link distance, which must be a metric. In the result, a node is
-    connected to each of its roots, and its ``links`` add up to the rows linked to it.
+    either. ``compare`` gives the link matrix of two arrays of items, and ``is_halfway`` tells
+    whether two items are within half the link distance, which must be a metric. In the result, a
+    node is connected to each of its roots, and its ``links`` add up to the rows linked to it.
     """
     groups, meetings = _groups(postings)
     load = F.greatest(F.col("values") / BLOCK_VALUES, F.lit(1 / BLOCK_NODES)).alias("load")

@@ -29,8 +29,8 @@ _SCORE_STEP = 2.0**-20
 class Vocabulary:
     """The pieces of a SentencePiece model with byte fallback: their bytes, scores and a trie.
 
-    A unigram model's scores are log-probabilities and are used as they are. A BPE model has only the
-    order of its merges, so a piece gets the probability that Zipf's law gives its rank.
+    A unigram model's scores are log-probabilities and are used as they are. A BPE model has only
+    the order of its merges, so a piece gets the probability that Zipf's law gives its rank.
     """
 
     def __init__(self, tokenizer: TokenizerFile) -> None:
@@ -153,7 +153,7 @@ class Lattice:
         return paths, regrets
 
     def incoming(self, words: np.ndarray) -> dict[int, list[tuple]]:
-        """For each node of ``words``, its edges as ``(start, piece, gain, best score at start)``."""
+        """The edges into each node of ``words``: ``(start, piece, gain, best score at start)``."""
         wanted = np.zeros(len(self._first), bool)
         wanted[words] = True
         chosen = np.flatnonzero(wanted[self._word_at][self._ends])

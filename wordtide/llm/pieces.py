@@ -49,7 +49,7 @@ def _least_certain(regrets: np.ndarray, n: int) -> np.ndarray:
 def _alternatives(
     lattice: Lattice, incoming: dict, words: np.ndarray, starts: np.ndarray, best_score: float
 ) -> Iterator[dict]:
-    """The other segmentations of a text that differ only in ``words``, whose ids are at ``starts``."""
+    """A text's other segmentations that differ only in ``words``, whose ids are at ``starts``."""
     if not len(words):
         return
     best = [lattice.paths[word].values.to_numpy().tolist() for word in words]
@@ -112,9 +112,9 @@ def encode_pieces(
     always the one that applying its merges in order would give.
 
     Texts of any length are encoded whole. A null or empty text has no ids, score 0 and no
-    alternatives. Of tied segmentations the best is the one whose last differing piece is longer. Each
-    row is encoded alone, without a shuffle, so repeated rows and null ids change nothing. Other
-    columns pass through unless a result has their name. No rows give no rows.
+    alternatives. Of tied segmentations the best is the one whose last differing piece is longer.
+    Each row is encoded alone, without a shuffle, so repeated rows and null ids change nothing.
+    Other columns pass through unless a result has their name. No rows give no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
@@ -130,7 +130,7 @@ def encode_pieces(
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """Spell out the result of ``encode_pieces``: a row per ``rank``, from 1, with its own ``ids``."""
+    """Spell out the result of ``encode_pieces``: a row per ``rank``, from 1, with its ``ids``."""
 
     def apply(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["at"] + edit["n_replaced"] + 1, F.size(ids))

@@ -19,7 +19,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 
-# Weights at the start and the end of training, dealt to the sources in turn. Their means are 3, 1, 2.
+# Weights at the start and end of training, given to the sources in turn. Their means are 3, 1, 2.
 MIX_SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (1.5, 2.5))
 # The mix holds this many times the words of the corpus, and each document this often at most.
 MIX_VOLUME = 1.5
@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the dataset, dealt out over all cores if it is one file of one row group."""
     path = f"{folder}/{name}.parquet"
     rows = spark.read.parquet(path)
-    if len(rows._jdf.inputFiles()) == 1 and file_listing(spark, path).first().length < _ROW_GROUP_BYTES:
+    is_one_file = len(rows._jdf.inputFiles()) == 1
+    if is_one_file and file_listing(spark, path).first().length < _ROW_GROUP_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
@@ -74,7 +75,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
-    """Every document's tokens, and whether they exceed the context; by default from an empty cache."""
+    """Every document's tokens, and whether they exceed the context; by default with a new cache."""
     counts = count_tokens(
         read_table(spark, folder, "documents"),
         TokenizerFile.read(PIECE_MODEL),

@@ -1,7 +1,8 @@
 """DuckDB statements of the results in ``queries`` that SQL can state."""
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
-WITH pages AS MATERIALIZED (SELECT row_number() OVER () AS page, doc_id, source, text FROM documents),
+WITH pages AS MATERIALIZED (
+    SELECT row_number() OVER () AS page, doc_id, source, text FROM documents),
 lines AS (
     SELECT *, trim(line, E' \t\r\x0B\x0C') AS content
     FROM (SELECT page, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
@@ -14,7 +15,8 @@ boilerplate AS (
     WHERE content != '' AND n >= 5 AND n / total > 0.02),
 stripped AS (
     SELECT page,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (b.content IS NULL), '') AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (b.content IS NULL), '')
+               AS text,
            count(*) AS n_lines,
            count(b.content) AS n_dropped
     FROM lines

@@ -26,7 +26,7 @@ def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` words, in order. Fewer words make one run, and none none."""
+    """The hash of every run of ``size`` words, in order. A text of fewer words is one run."""
     words = text.lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     shingles = hashes

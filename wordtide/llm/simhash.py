@@ -100,9 +100,9 @@ def as_hex(fingerprint: Column) -> Column:
 def table_masks(radius: int, blocks: int) -> list[int]:
     """The bits that each table is keyed by, as signed 64-bit masks.
 
-    Differences in ``radius`` bits leave all but ``radius`` blocks untouched, so there is a table for
-    each choice of that many. Masking those blocks gives the same buckets as permuting them to the
-    front and sorting.
+    Differences in ``radius`` bits leave all but ``radius`` blocks untouched, so there is a table
+    for each choice of that many. Masking those blocks gives the same buckets as permuting them to
+    the front and sorting.
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("radius must not be negative, and blocks must exceed it and be at most 64")
@@ -120,7 +120,7 @@ def _distinct(prints: DataFrame, id_col: str) -> DataFrame:
 
 
 def _matches(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Rows of ``distinct`` with lists of others ``near`` them; each match is in exactly one list."""
+    """Rows of ``distinct`` with lists of others ``near`` them; each match is in just one list."""
     masks = F.array(*[F.lit(mask).cast("long") for mask in table_masks(radius, blocks)])
     entries = distinct.select("*", F.explode(masks).alias("mask"))
     entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))

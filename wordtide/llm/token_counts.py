@@ -16,7 +16,7 @@ _CACHE_SCHEMA = "digest binary, n_tokens long"
 
 
 def _normalised(text: Column, tokenizer: TokenizerFile) -> Column:
-    """One form for texts that the tokenizer cannot tell apart; anything more would change counts."""
+    """One form for texts that the tokenizer cannot tell apart; any more would change counts."""
     text = or_empty(text)
     if tokenizer.library == "sentencepiece":
         normalize, spaced = tokenizer.processor().normalize, "  a  b "
@@ -62,8 +62,9 @@ def count_tokens(
     appended. A row depends on its key alone, so a stopped or repeated run can at worst add a row
     twice, which does no harm.
 
-    Texts of any length are encoded whole, without special tokens, and null counts as empty. Repeated
-    rows and null ids each get their row. Other columns are ignored, and no rows give no rows.
+    Texts of any length are encoded whole, without special tokens, and null counts as empty.
+    Repeated rows and null ids each get their row. Other columns are ignored, and no rows give no
+    rows.
     """
     spark = docs.sparkSession
     folder = f"{cache.rstrip('/')}/tokenizer={tokenizer.digest}"

@@ -16,7 +16,9 @@ import tokenizers
 _LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers", ".tiktoken": "tiktoken"}
 
 # How text is cut before byte pairs are merged; rank files do not hold a pattern of their own.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RANK_FILE_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
@@ -24,7 +26,7 @@ SPACE_MARK = "▁"
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a ``.model``, ``.json`` or ``.tiktoken`` file, and the library that reads it."""
+    """The content of a ``.model``, ``.json`` or ``.tiktoken`` file, and the library for it."""
 
     library: str
     content: bytes = field(repr=False)

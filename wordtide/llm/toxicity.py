@@ -11,7 +11,12 @@ from itertools import accumulate, pairwise
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Interaction, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Interaction,
+    VectorAssembler,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +97,8 @@ def labelled_sample(
 ) -> DataFrame:
     """The features and ``grade`` of at most ``max_rows`` labelled documents, chosen by hash.
 
-    Grades are whole numbers, the lowest for clean text. Labels with a null id or grade, or without a
-    document, are ignored. An id counts once, with its worst grade and the last of its texts.
+    Grades are whole numbers, the lowest for clean text. Labels with a null id or grade, or without
+    a document, are ignored. An id counts once, with its worst grade and the last of its texts.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     grades = (
@@ -111,8 +116,9 @@ def labelled_sample(
 
 
 def _telling_terms(sample: DataFrame, clean_grade: int, max_terms: int) -> dict[str, float]:
-    """The terms that a G-test ties most clearly to toxic texts, and how far, up to 1, each leans."""
-    uses = sample.selectExpr("array_distinct(terms) AS terms", f"int(grade > {clean_grade}) AS toxic")
+    """The terms that a G-test ties most clearly to toxic texts, each with its lean, up to 1."""
+    toxic = (F.col("grade") > clean_grade).cast("int").alias("toxic")
+    uses = sample.select(F.array_distinct("terms").alias("terms"), toxic)
     (usual,) = uses.selectExpr("try_divide(sum(size(terms) * toxic), sum(size(terms)))").first()
     if usual in (None, 0, 1):
         return {}
@@ -139,8 +145,8 @@ def _fit(
     """Fit all cumulative splits at once, as one logistic regression with a row per text and split.
 
     A split's rows carry a marker for each threshold passed, so the splits share the weights of the
-    terms and differ only in their intercepts (Li and Lin, 2007). Counts are scaled by a term's lean,
-    so the penalty bears hardest on doubtful terms (Wang and Manning, 2012).
+    terms and differ only in their intercepts (Li and Lin, 2007). Counts are scaled by a term's
+    lean, so the penalty bears hardest on doubtful terms (Wang and Manning, 2012).
     """
     n_steps = len(grades) - 2
     n_rows = sample.count() * (n_steps + 1)
@@ -162,7 +168,8 @@ def _fit(
     slopes = fitted.coefficients.toArray().tolist()
     rises = [max(-slope * _STEP_SCALE, 0.0) for slope in slopes[:n_steps]]
     weights = {term: slope * lean for (term, lean), slope in zip(leans.items(), slopes[n_steps:])}
-    return SeverityModel(tuple(grades), tuple(accumulate(rises, initial=-fitted.intercept)), weights)
+    thresholds = accumulate(rises, initial=-fitted.intercept)
+    return SeverityModel(tuple(grades), tuple(thresholds), weights)
 
 
 def fit_severity(
@@ -170,11 +177,11 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit the model to a ``labelled_sample`` with any number of grades.
 
-    It gets up to ``max_terms`` terms, and ``penalty`` is the price of their squared weights. A sample
-    with one grade always predicts it, and an empty one predicts grade 0.
+    It gets up to ``max_terms`` terms, and ``penalty`` is the price of their squared weights. A
+    sample with one grade always predicts it, and an empty one predicts grade 0.
 
-    ``split_worst`` is for labels that only flag toxic texts. Those that a first fit scores above their
-    median are moved up a grade, and the result is a second fit, to clean, mild and severe.
+    ``split_worst`` is for labels that only flag toxic texts. Those that a first fit scores above
+    their median are moved up a grade, and the result is a second fit, to clean, mild and severe.
     """
     (grades,) = sample.agg(F.array_sort(F.collect_set("grade"))).first()
     if len(grades) < 2:
@@ -200,12 +207,12 @@ def with_severity(
 ) -> DataFrame:
     """Add ``severity``, ``grade``, ``p_toxic`` and ``toxic`` to every row, without a shuffle.
 
-    ``severity`` is the expected grade and ``grade`` the median one. ``p_toxic`` is the chance of any
-    grade above the lowest, and a text is ``toxic`` if that exceeds ``cutoff``; a tie is clean.
+    ``severity`` is the expected grade and ``grade`` the median one. ``p_toxic`` is the chance of
+    any grade above the lowest, and a text is ``toxic`` if that exceeds ``cutoff``; a tie is clean.
 
-    Texts of any length are scored whole. A null or empty text has no terms, and scores like any text
-    without offending ones. Each row is scored alone, so repeated rows and null ids change nothing.
-    Other columns pass through unless a result has their name. No rows give no rows.
+    Texts of any length are scored whole. A null or empty text has no terms, and scores like any
+    text without offending ones. Each row is scored alone, so repeated rows and null ids change
+    nothing. Other columns pass through unless a result has their name. No rows give no rows.
     """
     score = evaluated_once(
         text_terms(F.col(text_col)), lambda terms: model.weight_of(terms) * _length_factor(terms)
