@@ -1,9 +1,9 @@
 """From raw documents to token ids in training order.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given. Nulls, empty
-and very long texts, repeated rows and further columns are treated as each operator describes, and an
-empty table stays empty.
+that the stage before it kept. All but the last return the columns that they were given. Nulls,
+empty and very long texts, repeated rows and further columns are treated as each operator describes,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
