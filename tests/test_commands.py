@@ -166,7 +166,9 @@ def test_the_raw_text_forecast_takes_its_estimator_by_name(spark, run, tmp_path,
 
 def test_the_lasso_publishes_its_weighted_terms_heaviest_first(spark, inputs, tmp_path):
     signal = [100] + [100 + 3 * counts[2] + 9 * counts[3] for counts in USES[:-1]]
-    job = {"unigrams": inputs["unigrams"], "vocabulary": inputs["terms"], "output": f"{tmp_path}/list"}
+    job = {
+        "unigrams": inputs["unigrams"], "vocabulary": inputs["terms"], "output": f"{tmp_path}/list"
+    }
     weights = select_terms_by_lasso(spark, cases=write_cases(tmp_path / "cases.csv", signal), **job)
     assert weights.count() == 4 and read_feature_terms(spark, job["output"]) == ["lunch", "match"]
 
@@ -178,7 +180,9 @@ def single_uses(tmp_path_factory):
     uses = [(day(i), word) for i, n in enumerate(USES) for word in np.repeat(WORDS, n)] * 20
     return {
         "posts": write_csv(folder / "posts.csv", ["date", "text"], uses),
-        "unigrams": write_csv(folder / "words.csv", ["date", "word1", "n"], [(*u, 1) for u in uses]),
+        "unigrams": write_csv(
+            folder / "words.csv", ["date", "word1", "n"], [(*u, 1) for u in uses]
+        ),
     }
 
 

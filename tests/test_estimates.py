@@ -130,16 +130,24 @@ def with_sampled_table(spark, folder, name, fraction, seed, copy) -> str:
 
 
 def test_sampled_selection_is_the_exact_one_of_the_unscaled_sample(spark, sample_folder, tmp_path):
-    sampled = with_sampled_table(spark, sample_folder, "unigrams", defaults.UNIGRAM_SAMPLE, 3, tmp_path)
+    sampled = with_sampled_table(
+        spark, sample_folder, "unigrams", defaults.UNIGRAM_SAMPLE, 3, tmp_path
+    )
     ranking = selection.select_features_sampled(spark, sample_folder, seed=3)
     assert ranking.count() == 100
     assert_matches_sql(ranking, selection_sql.SELECTED_TERMS, sampled)
 
 
-def test_sampled_text_forecast_is_the_exact_one_of_the_unscaled_sample(spark, sample_folder, tmp_path):
+def test_sampled_text_forecast_is_the_exact_one_of_the_unscaled_sample(
+    spark, sample_folder, tmp_path
+):
     sampled = with_sampled_table(spark, sample_folder, "posts", defaults.POST_SAMPLE, 3, tmp_path)
     terms = brute.term_list(sampled, "feature_terms")[:50]
-    examples = brute.examples_of(brute.post_bags(sampled), brute.national(sampled), terms, minimum=5)
+    examples = brute.examples_of(
+        brute.post_bags(sampled), brute.national(sampled), terms, minimum=5
+    )
     train, test = examples.split(POSTS_CUTOFF)
     result = forecasts.forecast_from_text_sampled(spark, sample_folder, seed=3)
-    assert_rows(result.select("day", "prediction"), brute.rows(test.days, brute.predictions(train, test)))
+    assert_rows(
+        result.select("day", "prediction"), brute.rows(test.days, brute.predictions(train, test))
+    )

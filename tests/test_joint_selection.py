@@ -116,7 +116,8 @@ def test_chance_shares_equal_trying_every_shift(spark, folder):
     counts = days.features[:, varying]
     counts = (counts - counts.mean(axis=0)) / counts.std(axis=0)
     label = (days.labels - days.labels.mean()) / days.labels.std()
-    scores = np.array([np.roll(label, -shift) @ counts / len(label) for shift in range(len(label))]) ** 2
+    shifted = np.array([np.roll(label, -shift) for shift in range(len(label))])
+    scores = (shifted @ counts / len(label)) ** 2
     bar = scores[0] - 1e-9
     shares = (scores >= bar).mean(axis=0), (scores.max(axis=1, keepdims=True) >= bar).mean(axis=0)
     names = np.array(terms, dtype=object)[varying]

@@ -119,11 +119,15 @@ def test_a_folder_of_parts_in_a_landing_folder_is_merged_as_one_file(spark, tmp_
 @pytest.fixture
 def uneven_files(tmp_path):
     """Word counts whose files differ in their columns, with misdated and incomplete rows."""
-    collected = [("ok", 1, day(0), "east"), ("misdated", 2, "soon", "east"), ("nocoll", 9, day(0), "")]
+    collected = [
+        ("ok", 1, day(0), "east"), ("misdated", 2, "soon", "east"), ("nocoll", 9, day(0), "")
+    ]
     collected += [("ok", 50, day(0), ""), ("bad", "NA", day(0), "east"), ("", 1, "", "east")]
     write_csv(tmp_path / "in" / "collected.csv", [*UNIGRAM_HEADER, "collector"], collected, "\r\n")
     write_csv(tmp_path / "in" / "narrow.csv", UNIGRAM_HEADER, [("narrow", 3, day(0))])
-    write_csv(tmp_path / "in" / "more" / "fed.csv", ["feed", *UNIGRAM_HEADER], [("", "unfed", 7, day(0))])
+    write_csv(
+        tmp_path / "in" / "more" / "fed.csv", ["feed", *UNIGRAM_HEADER], [("", "unfed", 7, day(0))]
+    )
     return f"{tmp_path}/in"
 
 
@@ -141,18 +145,26 @@ def test_the_null_audit_judges_each_file_by_its_own_header(spark, tmp_path, unev
     expected += [("fed.csv", "feed", 1, 0, 1, 1)]
     nulls = {"word1": (1, 0), "n": (0, 0), "date": (1, 0), "collector": (2, 2)}
     expected += [("collected.csv", name, 6, 3, *counts) for name, counts in nulls.items()]
-    assert_rows(ingest.audit_null_fields(spark, unigrams=uneven_files, output=str(tmp_path)), expected)
+    assert_rows(
+        ingest.audit_null_fields(spark, unigrams=uneven_files, output=str(tmp_path)), expected
+    )
 
 
 @pytest.mark.parametrize(("revision_id", "figure"), [(6, "1,204"), ("r6", 1204)])
-def test_a_malformed_revision_fails_and_the_stored_figure_survives(spark, tmp_path, revision_id, figure):
+def test_a_malformed_revision_fails_and_the_stored_figure_survives(
+    spark, tmp_path, revision_id, figure
+):
     cases = write_csv(tmp_path / "cases.csv", ["area_id", "date", "value"], [(1, 20200301, 5)])
     updates.merge_case_reports(spark, cases=cases, output=str(tmp_path))
     header = ["revision_id", "area_id", "date", "value", "revised_at"]
-    revisions = write_csv(tmp_path / "fix.csv", header, [(revision_id, 1, 20200301, figure, day(9))])
+    revisions = write_csv(
+        tmp_path / "fix.csv", header, [(revision_id, 1, 20200301, figure, day(9))]
+    )
     with pytest.raises(PySparkException, match="fix.csv: .* is '(1,204|r6)'"):
         updates.merge_case_revisions(spark, revisions=revisions, output=str(tmp_path))
-    assert_rows(read_input(spark, f"{tmp_path}/case_series", layouts.AREA_CASES), [(1, 20200301, 5)])
+    assert_rows(
+        read_input(spark, f"{tmp_path}/case_series", layouts.AREA_CASES), [(1, 20200301, 5)]
+    )
 
 
 def test_merged_sums_serve_as_input_however_large(spark, tmp_path):

@@ -93,9 +93,15 @@ def test_a_long_list_of_leaders_is_ranked_in_heats_first(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [estimates.sampled_term_totals, quality.point_in_time_counts, quality.term_account_concentration],
+    [
+        estimates.sampled_term_totals,
+        quality.point_in_time_counts,
+        quality.term_account_concentration,
+    ],
 )
-def test_rows_are_summed_before_a_shuffle_to_a_large_term_list(spark, odd_folder, monkeypatch, query):
+def test_rows_are_summed_before_a_shuffle_to_a_large_term_list(
+    spark, odd_folder, monkeypatch, query
+):
     expected, session = query(spark, odd_folder).collect(), spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", 0)

@@ -105,3 +105,9 @@ def test_a_table_refuses_other_settings_than_its_own(spark, tmp_path):
     sums_table(spark, tmp_path).apply(0, counts_of(spark, (0, "a", 1)))
     with pytest.raises(ValueError, match="other settings"):
         sums_table(spark, tmp_path, "month").read()
+
+
+def test_a_table_does_not_start_afresh_over_plain_parquet(spark, tmp_path):
+    counts_of(spark, (0, "a", 1)).write.mode("append").partitionBy("day").parquet(str(tmp_path))
+    with pytest.raises(FileExistsError, match="no commit lists"):
+        sums_table(spark, tmp_path).apply(0, counts_of(spark, (0, "a", 1)))

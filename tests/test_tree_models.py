@@ -103,8 +103,12 @@ def test_pooled_jobs_report_their_shards_and_test_error(spark, odd_folder, tmp_p
     reports = stored_reports(spark, output)
     shards = dict(reports["shards"].collect())
     assert set(shards) == {0, 1, 2, 3}
-    assert sum(shards.values()) == sum(len(t.days) for t, _ in brute.area_examples(odd_folder).values())
-    assert reports["accuracy"].first().rmse == pytest.approx(brute.rmse(result.prediction, result.label))
+    assert sum(shards.values()) == sum(
+        len(t.days) for t, _ in brute.area_examples(odd_folder).values()
+    )
+    assert reports["accuracy"].first().rmse == pytest.approx(
+        brute.rmse(result.prediction, result.label)
+    )
 
 
 def test_text_forest_fits_its_training_days_within_their_range(spark, folder):

@@ -33,7 +33,8 @@ def parse_or_fail(field: Column, data_type: str, name: str, origin: Column) -> C
     Null has a meaning of its own, such as a withdrawn figure, so a typo must not turn into it.
     """
     problem = F.format_string(f"%s: {name} is '%s', which is not a {data_type}", origin, field)
-    return F.coalesce(try_parse(field, data_type), F.when(F.trim(field) != "", F.raise_error(problem)))
+    unless_blank = F.when(F.trim(field) != "", F.raise_error(problem))
+    return F.coalesce(try_parse(field, data_type), unless_blank)
 
 
 def parse_compact_day(column: str) -> Column:

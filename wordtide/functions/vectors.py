@@ -16,12 +16,13 @@ def dense_vector(entries: Column, length: int) -> Column:
 
     def filled(in_order: Column) -> Column:
         def zeros(before: Column, up_to: Column) -> Column:
-            return F.array_repeat(F.lit(0.0), up_to - F.nvl(F.get(in_order, before).pos + 1, F.lit(0)))
+            filled_so_far = F.nvl(F.get(in_order, before).pos + 1, F.lit(0))
+            return F.array_repeat(F.lit(0.0), up_to - filled_so_far)
 
         runs = F.transform(in_order, lambda e, i: F.array_append(zeros(i - 1, e.pos), e.n * 1.0))
         return F.concat(F.flatten(runs), zeros(F.size(in_order) - 1, F.lit(length)))
 
-    # Binding the sorted entries to a lambda variable keeps Spark from sorting anew for each of them.
+    # Binding the sorted entries to a lambda variable keeps Spark from sorting anew for each one.
     return F.transform(F.array(F.sort_array(entries)), filled)[0]
 
 

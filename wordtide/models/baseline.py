@@ -63,17 +63,20 @@ def walk_forward(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return apply_line(fitted)
 
 
-def forecast_latest(series: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def forecast_latest(
+    series: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """Per series with labelled days: its line's ``prediction`` from the value of its ``last_day``.
 
     That is the latest day with a value, and the columns to ``keep`` are that day's too.
     """
-    latest = [F.max_by(name, "day").alias(name) for name in ("value", *keep)]
+    latest = [F.max("day").alias("last_day")]
+    latest += [F.max_by(name, "day").alias(name) for name in ("value", *keep)]
     fitted = (
         with_next_report(series, by)
         .where("value IS NOT NULL")
         .groupBy(*by)
-        .agg(*moments("if(label IS NULL, NULL, value)", "label"), F.expr("max(day) AS last_day"), *latest)
+        .agg(*moments("if(label IS NULL, NULL, value)", "label"), *latest)
         .where("n_days > 0")
         .select(*by, F.expr("n_days AS n_train"), "last_day", "value", *keep, *_line())
     )

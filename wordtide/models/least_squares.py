@@ -128,7 +128,9 @@ def fit_histories(examples: DataFrame) -> DataFrame:
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> _Summary:
     parts = (
-        _Summary(n_rows.as_py(), mean.values.to_numpy(), factor.values.to_numpy().reshape(-1, len(mean)))
+        _Summary(
+            n_rows.as_py(), mean.values.to_numpy(), factor.values.to_numpy().reshape(-1, len(mean))
+        )
         for batch in batches
         for n_rows, mean, factor in zip(batch["n_rows"], batch["mean"], batch["factor"])
     )

@@ -60,8 +60,8 @@ def row_statuses(posts: DataFrame, unigrams: DataFrame) -> DataFrame:
 def null_fields(fields: DataFrame, names: Sequence[str], file_name: Column) -> DataFrame:
     """Per file and column: its rows, its complete rows, and the nulls in that column.
 
-    ``names`` are what the file calls the columns of ``fields``. ``n_only`` counts the rows that lack
-    nothing else, which would be complete without this column.
+    ``names`` are what the file calls the columns of ``fields``. ``n_only`` counts the rows that
+    lack nothing else, which would be complete without this column.
     """
     is_null = [F.isnull(f"`{field}`") for field in fields.columns]
     n_nulls = sum(flag.cast("int") for flag in is_null)

@@ -30,9 +30,9 @@ def _shifted_scores(block: pa.RecordBatch, label: np.ndarray) -> tuple[pa.Array,
 def shift_test(counts: DataFrame, days: DataFrame) -> DataFrame:
     """``(term, r2, p_term, p_any)`` of the terms that vary over materialized, numbered ``days``.
 
-    ``p_term`` is the share of all shifts at which the term scores at least its true ``r2``. ``p_any``
-    is the share at which any term does, which allows for how many were tried. There are no rows for
-    a constant label or fewer than three days.
+    ``p_term`` is the share of all shifts at which the term scores at least its true ``r2``.
+    ``p_any`` is the share at which any term does, which allows for how many were tried. There are
+    no rows for a constant label or fewer than three days.
     """
     labels = day_vectors(days, "label")
     if labels.size < 3 or not np.ptp(labels):

@@ -58,8 +58,8 @@ def accuracy(
     """
     hits = [
         F.expr(
-            f"count_if(abs(prediction - label) <= abs(double(label)) * {percent} / 100 + {allowance})"
-            f" AS within_{percent}"
+            f"count_if(abs(prediction - label) <= abs(double(label)) * {percent} / 100"
+            f" + {allowance}) AS within_{percent}"
         )
         for percent in tolerances
     ]

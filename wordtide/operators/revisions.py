@@ -88,7 +88,8 @@ def first_and_revised(reports: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def reported_sundays(reports: DataFrame, start: date | None = None) -> list[date]:
     """The Sundays from ``start`` on for which any area has a report."""
-    days = reports.select("report_date").distinct().select(parse_compact_day("report_date").alias("day"))
+    dates = reports.select("report_date").distinct()
+    days = dates.select(parse_compact_day("report_date").alias("day"))
     return sorted(row.day for row in since(days, start).where("dayofweek(day) = 1").collect())
 
 
@@ -101,7 +102,8 @@ def series_as_known(
     arrives for a day between two origins is reduced first, so the calendar bounds an area's rows.
     """
     calendar = constant([str(origin) for origin in sorted(origins)], "array<date>")
-    versions = report_versions(reports, "received_at").union(revision_versions(revisions, "received_at"))
+    versions = report_versions(reports, "received_at")
+    versions = versions.unionByName(revision_versions(revisions, "received_at"))
     known_on = F.greatest("day", F.to_date("received_at"))
     known_from = F.get(F.filter(calendar, lambda origin: origin >= known_on), 0)
     never = F.lit(date.max)

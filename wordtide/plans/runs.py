@@ -1,7 +1,7 @@
 """The whole chain, from raw input over vocabulary and selection to a forecast, as restartable runs.
 
-Stages talk only through what they store. Each run returns its stored predictions, or nothing if
-it was asked for one earlier ``stage``. With a ``fraction``, a run works on a sample of its text rows;
+Stages talk only through what they store. Each run returns its stored predictions, or nothing if it
+was asked for one earlier ``stage``. With a ``fraction``, a run works on a sample of its text rows;
 counts are not scaled back up before the daily minimum applies.
 """
 
@@ -103,7 +103,7 @@ def run_from_counts(
         examples = materialize(split_by_fraction(examples, train_fraction))
         store_forecast(examples, linear.forecast(examples, shards), folder, shards)
 
-    stages.run("counts", count, unigrams=fingerprint(spark, unigrams), sample=_sample(fraction, seed))
+    stages.run("counts", count, inputs=fingerprint(spark, unigrams), sample=_sample(fraction, seed))
     stages.run("vocabulary", rank, size=vocabulary_size)
     stages.run(
         "selection", select, cases=fingerprint(spark, cases), size=term_count, minimum=daily_minimum

@@ -24,8 +24,8 @@ from wordtide.sources.tables import no_rows, write_table
 def daily_counts_table(spark: SparkSession, output: str) -> DatedTable:
     """The table that ``merge_unigram_files`` keeps.
 
-    ``n_complete`` is the part of ``n`` that a vocabulary counts. As that ignores dates, the counts of
-    misdated rows are kept too, under a null day.
+    ``n_complete`` is the part of ``n`` that a vocabulary counts. As that ignores dates, the counts
+    of misdated rows are kept too, under a null day.
     """
     schema = "day date, term string, n bigint, n_files bigint, n_complete bigint"
     return DatedTable(spark, f"{output}/daily_counts", schema, ["day", "term"], "sum")

@@ -99,7 +99,8 @@ marked AS (
         CASE WHEN length(term) >= 2 AND term NOT IN (FROM stop_words) THEN term END AS word
     FROM tokens WHERE term != ''),
 phrases AS (
-    SELECT day, word || ' ' || lead(word) OVER (PARTITION BY row_id ORDER BY pos) AS term FROM marked),
+    SELECT day, word || ' ' || lead(word) OVER (PARTITION BY row_id ORDER BY pos) AS term
+    FROM marked),
 days AS (SELECT * FROM national_labels WHERE day IN (SELECT day FROM texts)),
 uses AS (
     SELECT day, term, count(*)::HUGEINT AS x FROM phrases

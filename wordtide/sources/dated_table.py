@@ -46,8 +46,8 @@ class Part(NamedTuple):
 def _outgrown(parts: Sequence[Part], n_rows: int) -> list[Part]:
     """The newest parts that a change of ``n_rows`` takes in, as they are not much larger than it.
 
-    Each part is then over twice the size of the next. A period has logarithmically many, and a row is
-    rewritten logarithmically often, however the changes come.
+    Each part is then over twice the size of the next. A period has logarithmically many, and a row
+    is rewritten logarithmically often, however the changes come.
     """
     taken = []
     for part in reversed(parts):
@@ -63,8 +63,8 @@ class DatedTable:
     """A table with one row per ``key``, partitioned by the day, week or month of its ``day``.
 
     ``rule`` says what becomes of the other columns when a key comes again: the latest row replaces
-    them, or an aggregate function combines them. Without a ``period`` the table needs no ``day``. One
-    job at a time may write.
+    them, or an aggregate function combines them. Without a ``period`` the table needs no ``day``.
+    One job at a time may write.
     """
 
     spark: SparkSession
@@ -85,7 +85,7 @@ class DatedTable:
         return self._current_rows(self._parts())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with one of ``keys``, which are stored rows of ``day`` and key columns.
+        """The rows that agree with one of ``keys``: stored rows of ``day`` and key columns.
 
         Only the periods of those days are listed and read.
         """
@@ -106,8 +106,8 @@ class DatedTable:
     def apply(self, change: int, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Merge in ``rows``, one per key, as change number ``change``, unless that has been done.
 
-        Numbers must rise. If the job stops before the commit, the table is as it was. Under the rule
-        ``latest``, the rows for which ``deleted`` holds remove their key.
+        Numbers must rise. If the job stops before the commit, the table is as it was. Under the
+        rule ``latest``, the rows for which ``deleted`` holds remove their key.
         """
         if change < self.next_change():
             return
@@ -137,7 +137,7 @@ class DatedTable:
 
         Those of a change that may still be under way are not among them.
         """
-        used = {f"{p.folder}/{self._column}={at}" for at, parts in self._parts().items() for p in parts}
+        used = set(self._folders(self._parts()))
         under_way = f"_parts/part={self.next_change():012d}"
         stored = self._files.matches(f"{literal_path(self.path)}/_parts/*/*=*")
         names = {path: "/".join(path.split("/")[-3:]) for path in stored}
@@ -179,6 +179,8 @@ class DatedTable:
     def _parts(self) -> dict[str, list[Part]]:
         """The parts of each period, oldest first."""
         commit = _newest_commit(self._files, self.path)
+        if not commit and self._files.last_match(f"{literal_path(self.path)}/[^_.]*"):
+            raise FileExistsError(f"{self.path} holds data that no commit lists; use a new output")
         if commit and commit["settings"] != self._settings:
             raise ValueError(f"{self.path} was created with other settings: {commit['settings']}")
         return {at: list(map(Part._make, parts)) for at, parts in commit.get("parts", {}).items()}
@@ -187,12 +189,11 @@ class DatedTable:
         counts = rows.groupBy(self._period_start).count().collect()
         return {str(start or _UNDATED): n_rows for start, n_rows in counts}
 
+    def _folders(self, parts: Mapping[str, Sequence[Part]]) -> list[str]:
+        return [f"{part.folder}/{self._column}={at}" for at, own in parts.items() for part in own]
+
     def _scan(self, parts: Mapping[str, Sequence[Part]]) -> DataFrame:
-        paths = [
-            literal_path(f"{self.path}/{part.folder}/{self._column}={period}")
-            for period, own in parts.items()
-            for part in own
-        ]
+        paths = [literal_path(f"{self.path}/{folder}") for folder in self._folders(parts)]
         if not paths:
             return self._empty
         stored = self._empty.withColumns({"part": F.lit(""), self._column: self._period_start})
@@ -218,7 +219,7 @@ class DatedTable:
     def _write(
         self, rows: DataFrame, taken: Mapping[str, Sequence[Part]], whole: list[str], folder: str
     ) -> None:
-        """Store ``rows`` with the parts ``taken`` in. Periods written ``whole`` need no deletions."""
+        """Store ``rows`` and the parts ``taken``. Periods written ``whole`` need no deletions."""
         if compacted := [period for period, parts in taken.items() if parts]:
             meeting = rows.where(self._is_in(compacted)).unionByName(self._scan(taken))
             rows = rows.where(~self._is_in(compacted)).unionByName(self._combined(meeting))

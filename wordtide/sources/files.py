@@ -47,7 +47,7 @@ class Files:
         return next(self.matches_backwards(pattern), None)
 
     def data_files(self, pattern: str) -> Iterator[str]:
-        """The visible, non-empty files that a glob matches, or that lie below folders it matches."""
+        """The visible, non-empty files that a glob matches, or that lie below its folders."""
         system, location = self._locate(pattern)
 
         def below(entries: Iterable[JavaObject]) -> Iterator[str]:

@@ -2,7 +2,8 @@
 
 An input is a DataFrame or a path. A folder of Parquet files, or a path or glob that ends in
 ``.parquet``, is read as Parquet, and any other as headered CSV. Columns are always found by name
-and given their declared types, so the tables that ingest, merge and stream jobs store are inputs too.
+and given their declared types, so the tables that ingest, merge and stream jobs store are inputs
+too.
 """
 
 from pyspark.ml.feature import StopWordsRemover

@@ -17,9 +17,11 @@ def read_term_list(spark: SparkSession, source: Source) -> DataFrame:
 def read_feature_terms(spark: SparkSession, source: Source, first: int | None = None) -> list[str]:
     """The terms of a list in order, or its ``first`` ones, as the layout of a dense feature vector.
 
-    A model holds a weight for each of them, so the list is as large as the model, whatever the input.
+    A model holds a weight for each of them, so the list is as large as the model, whatever the
+    input.
     """
     terms = read_term_list(spark, source).select("term_pos", "term")
     if first is not None:
         terms = terms.orderBy("term_pos", "term").limit(first)
-    return [row.term for row in terms.coalesce(1).sortWithinPartitions("term_pos", "term").collect()]
+    in_order = terms.coalesce(1).sortWithinPartitions("term_pos", "term")
+    return [row.term for row in in_order.collect()]

@@ -35,7 +35,12 @@ def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
 
 
 def stream_table(
-    spark: SparkSession, output: str, name: str, schema: str, key: Sequence[str], rule: str = "latest"
+    spark: SparkSession,
+    output: str,
+    name: str,
+    schema: str,
+    key: Sequence[str],
+    rule: str = "latest",
 ) -> DatedTable:
     """A table of the stream in ``output``, partitioned by the ``period`` that it pinned."""
     period = Files(spark).read_marker(f"{output}/{_SETTINGS_FILE}").get("period", PERIOD)

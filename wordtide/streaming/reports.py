@@ -141,8 +141,8 @@ def follow_area_examples(
         _, linked = in_parallel(session, call, [add_posts, add_reports])
         recounted, relinked = (t.changed_by(number).select(*AREA_DAY) for t in (counts, linked))
         keys = materialize(recounted.union(relinked).distinct())
-        examples = with_area_vectors(linked.read_matching(keys), counts.read_matching(keys), features)
-        examples = examples.withColumnRenamed("n_posts", "n_rows")
+        days, sums = linked.read_matching(keys), counts.read_matching(keys)
+        examples = with_area_vectors(days, sums, features).withColumnRenamed("n_posts", "n_rows")
         examples_table(session, output).apply(number, examples, F.expr(_UNLABELLED))
 
     reports = read_stream(spark, cases, AREA_CASES, files_per_batch)

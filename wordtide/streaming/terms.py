@@ -103,8 +103,9 @@ def follow_forecasts(
     A day after the ensemble's training days is forecast once it has a value and a listed term.
     With ``labelled_only`` it also needs a label, which replays a test period as it unfolded.
 
-    The counts so far are stored, and the cases are read anew at each start, batch and poll, so either
-    input may come last. A restart takes up a retrained ensemble, as long as that has the same terms.
+    The counts so far are stored, and the cases are read anew at each start, batch and poll, so
+    either input may come last. A restart takes up a retrained ensemble, as long as that has the
+    same terms.
     """
     ensemble, features, last_trained = linear.load(spark, models)
     pin_settings(spark, output, terms=sorted(features))
