@@ -29,7 +29,7 @@ from wordtide.llm.compact_windows import (
     similar_stretches,
 )
 from wordtide.llm.expressions import evaluated_once
-from wordtide.llm.frames import row_with, stored, stored_for_join, whole_row
+from wordtide.llm.frames import row_with, stored, whole_row
 from wordtide.llm.shingles import list_column, text_batches
 
 # A document is its id and a hash of its text, which tells apart rows that share an id.
@@ -66,12 +66,12 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy("key")
         .agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
     )
-    shared = stored_for_join(owners.where("source_id < last_id").drop("last_id"))
+    shared = stored(owners.where("source_id < last_id").drop("last_id"))
     windows = stored(packed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOW))).join(shared, "key"))
 
     place = F.struct(*[F.col(name).alias(f"source_{name}") for name in ("version", "start", "end")])
     firsts = windows.where("id = source_id").groupBy("key").agg(F.min(place).alias("first"))
-    paired = windows.join(stored_for_join(firsts.select("key", "first.*")), "key")
+    paired = windows.join(stored(firsts.select("key", "first.*")), "key")
     return paired.where("id != source_id OR version != source_version OR start != source_start")
 
 
@@ -129,7 +129,7 @@ def _verify(document: dict, search: PassageSearch) -> tuple[list[dict], np.ndarr
 
 def _findings(texts: DataFrame, leads: DataFrame, search: PassageSearch) -> DataFrame:
     """Fetch the source passage of every candidate, and verify it against the document."""
-    candidates = stored_for_join(leads.select(*_DOCUMENT, F.inline("candidates")))
+    candidates = leads.select(*_DOCUMENT, F.inline("candidates"))
     passage = F.expr("substring(text, source_start + 1, source_end - source_start) AS passage")
     sources = stored(
         texts.toDF(*_SOURCE, "text")
@@ -156,7 +156,7 @@ def _merged_spans(findings: DataFrame) -> DataFrame:
     """The verified passages and the later copies of undecided runs, joined where they overlap."""
     runs = findings.where("run_hash IS NOT NULL").drop("source_id", "similarity")
     owners = runs.groupBy("run_hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
-    shared = stored_for_join(owners.where("source_id < last").drop("last"))
+    shared = stored(owners.where("source_id < last").drop("last"))
     copies = runs.join(shared, "run_hash").where("source_id < id").withColumn("similarity", F.lit(1.0))
     spans = findings.where("run_hash IS NULL").unionByName(copies)
 
@@ -176,6 +176,17 @@ def _merged_spans(findings: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(spans: DataFrame) -> DataFrame:
+    """Per ``id``, in one table so that texts are joined once: its ``spans`` and ``n_borrowers``."""
+    span = F.struct("start", "end", "source_ids", "similarity").alias("span")
+    removals = spans.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("version", span))).alias("spans")
+    )
+    loans = spans.select(F.col("id").alias("borrower"), F.explode("source_ids").alias("id"))
+    lenders = loans.groupBy("id").agg(F.count_distinct("borrower").alias("n_borrowers"))
+    return stored(removals.join(lenders, "id", "full"))
+
+
 def _without(text: Column, spans: Column) -> Column:
     """The text without the bytes in ``spans``, which are in order and apart."""
 
@@ -212,15 +223,9 @@ def remove_repeated_passages(
     leads = _leads(_collisions(texts, search), search)
     spans = stored(_merged_spans(_findings(texts, leads, search)))
 
-    span = F.struct("start", "end", "source_ids", "similarity")
-    removals = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("removed"))
-    loans = spans.select(F.col("id").alias("borrower"), F.explode("source_ids").alias("id"))
-    lenders = loans.groupBy("id").agg(F.count_distinct("borrower").alias("n_borrowers"))
-    rows = (
-        docs.select(whole_row(), *name)
-        .join(stored_for_join(lenders), "id", "left")
-        .join(stored_for_join(removals), _DOCUMENT, "left")
-    )
+    rows = docs.select(whole_row(), *name).join(_outcomes(spans), "id", "left")
+    own = F.filter("spans", lambda found: found["version"] == F.col("version"))
+    rows = rows.withColumn("removed", own["span"])
     results = {
         text_col: _without(F.col(f"row.{text_col}"), F.col("removed")),
         "removed": F.coalesce("removed", F.array()),
