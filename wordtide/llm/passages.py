@@ -10,7 +10,7 @@
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,8 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
     )
     shared = stored(owners.where("source_id < last_id").drop("last_id"))
-    windows = stored(packed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOW))).join(shared, "key"))
+    windows = packed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOW)))
+    windows = stored(windows.join(shared, "key"))
 
     place = F.struct(*[F.col(name).alias(f"source_{name}") for name in ("version", "start", "end")])
     firsts = windows.where("id = source_id").groupBy("key").agg(F.min(place).alias("first"))
@@ -100,13 +101,13 @@ def _leads(collisions: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _verify(document: dict, search: PassageSearch) -> tuple[list[dict], np.ndarray]:
-    """A document's verified passages, and its undecided runs as ``(id, version, start, end, hash)``."""
+    """Verified passages, and undecided runs as rows of ``(id, version, start, end, hash)``."""
     own, run = Excerpt(document["text"], 0, search), search.run
     name = document["id"], document["version"]
 
     def runs(excerpt: Excerpt, owner: tuple[int, int], at: np.ndarray) -> np.ndarray:
-        columns = excerpt.starts[at], excerpt.ends[at + run - 1], excerpt.run_hashes[at].view(np.int64)
-        return np.column_stack([np.tile(owner, (len(at), 1)), *columns])
+        owners, hashes = np.tile(owner, (len(at), 1)), excerpt.run_hashes[at].view(np.int64)
+        return np.column_stack([owners, excerpt.starts[at], excerpt.ends[at + run - 1], hashes])
 
     run_starts = own.starts[: len(own.run_hashes)]
     in_doubt = np.searchsorted(document["doubts"], run_starts, side="right") % 2 == 1
@@ -117,9 +118,11 @@ def _verify(document: dict, search: PassageSearch) -> tuple[list[dict], np.ndarr
         high = np.searchsorted(own.ends, candidate["end"], side="right")
         originals = first_places(own.run_hashes[low : high - run + 1], source.run_hashes)
         in_doubt[low : high - run + 1] &= originals < 0
-        for first, last, likeness in similar_stretches(own.shingles[low:high], source.shingles, search):
+        stretches = similar_stretches(own.shingles[low:high], source.shingles, search)
+        for first, last, similarity in stretches:
             span = own.starts[low + first], own.ends[low + last]
-            passages.append(dict(zip(_FINDINGS.names, (*name, *span, candidate["source_id"], None, likeness))))
+            finding = *name, *span, candidate["source_id"], None, similarity
+            passages.append(dict(zip(_FINDINGS.names, finding)))
             originals[first : last - run + 2] = -1
         if len(loose := np.flatnonzero(originals >= 0)):
             source_name = candidate["source_id"], candidate["source_version"]
@@ -143,7 +146,7 @@ def _findings(texts: DataFrame, leads: DataFrame, search: PassageSearch) -> Data
             for start in range(0, len(batch), _BATCH_ROWS):
                 documents = batch.slice(start, _BATCH_ROWS).to_pylist()
                 passages, runs = zip(*(_verify(document, search) for document in documents))
-                yield pa.RecordBatch.from_pylist([p for found in passages for p in found], _FINDINGS)
+                yield pa.RecordBatch.from_pylist(list(chain(*passages)), _FINDINGS)
                 *places, hashes = np.concatenate(runs).T
                 unknown = pa.nulls(len(hashes))
                 yield pa.record_batch([*places, unknown, hashes, unknown], schema=_FINDINGS)
@@ -157,7 +160,8 @@ def _merged_spans(findings: DataFrame) -> DataFrame:
     runs = findings.where("run_hash IS NOT NULL").drop("source_id", "similarity")
     owners = runs.groupBy("run_hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
     shared = stored(owners.where("source_id < last").drop("last"))
-    copies = runs.join(shared, "run_hash").where("source_id < id").withColumn("similarity", F.lit(1.0))
+    copies = runs.join(shared, "run_hash").where("source_id < id")
+    copies = copies.withColumn("similarity", F.lit(1.0))
     spans = findings.where("run_hash IS NULL").unionByName(copies)
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
@@ -193,7 +197,9 @@ def _without(text: Column, spans: Column) -> Column:
     def kept(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
         ends = F.array_append(spans["start"], F.length(data).cast("long"))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.array_join(parts, "")
 
     return F.when(spans.isNull(), text).otherwise(evaluated_once(text.cast("binary"), kept))
@@ -213,9 +219,9 @@ def remove_repeated_passages(
     ``search.min_words`` is removed, ignoring white space and the case of ``A-Z``; near repeats are
     found with the chance that ``search`` gives. Ids must be whole numbers.
 
-    Texts of any length are searched whole. Null, empty and short texts, and rows with a null id, stay
-    as they are. So do repeats within a document, or between rows that share an id, such as repeated
-    rows. Other columns pass through unless a result has their name. No rows give no rows.
+    Texts of any length are searched whole. Null, empty and short texts, and rows with a null id,
+    stay as they are. So do repeats within a document, or between rows that share an id, such as
+    repeated rows. Other columns pass through unless a result has their name. No rows give no rows.
     """
     name = F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")
     texts = docs.select(*name, F.col(text_col).cast("binary").alias("text"))
