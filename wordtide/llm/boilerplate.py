@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.expressions import count_at_most
-from wordtide.llm.frames import row_with, stored_for_join, whole_row
+from wordtide.llm.frames import row_with, stored, stored_for_join, whole_row
 
 # White space that does not make two lines differ when it stands at their ends.
 _PADDING = " \t\r\x0b\x0c"
@@ -68,14 +68,12 @@ def strip_boilerplate(
     length are used whole. Other columns pass through unless a result has their name. No rows give
     no rows.
     """
-    lists = (
-        boilerplate_lines(pages, max_ratio, min_pages, host_col, text_col)
-        .groupBy("site")
-        .agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
-    )
+    # Storing the lines first leaves Spark free to split a hot host in the join that finds them.
+    lines = stored(boilerplate_lines(pages, max_ratio, min_pages, host_col, text_col))
+    lists = lines.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("listed"))
 
     def unless_listed(line: Column, line_hash: Column) -> Column:
-        listed = F.col("boilerplate")
+        listed = F.col("listed")
         nearest = F.get(listed, count_at_most(listed, line_hash) - 1)
         return F.when(nearest == line_hash, None).otherwise(line)
 

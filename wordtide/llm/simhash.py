@@ -126,11 +126,13 @@ def _matches(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
     entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
     sizes = entries.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
     sizes = sizes.select("mask", "key", F.ceil(F.col("n") / CHUNK_SIZE).alias("chunks"))
-    chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
+    chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).alias("chunk")
+    # Grouping by one struct makes Spark deal out a bucket's chunks instead of keeping it together.
     chunks = stored(
         entries.join(stored_for_join(sizes), ["mask", "key"])
-        .groupBy("mask", "key", "chunks", chunk.alias("chunk"))
+        .groupBy(F.struct("mask", "key", "chunks", chunk).alias("place"))
         .agg(F.collect_list(F.struct(*distinct.columns)).alias("members"))
+        .select("place.*", "members")
     )
 
     partners = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
