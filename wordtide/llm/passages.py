@@ -94,8 +94,9 @@ def _leads(collisions: DataFrame, search: PassageSearch) -> DataFrame:
             leads.append((candidates, agreed_starts(windows, losing)))
         return pa.array(leads, _LEADS)
 
-    windows = F.collect_list(F.struct("key", *Collision._fields)).alias("windows")
-    by_document = collisions.distinct().groupBy(*_DOCUMENT).agg(windows)
+    # A set drops the windows of repeated rows. A distinct would keep hot keys from being split.
+    windows = F.collect_set(F.struct("key", *Collision._fields)).alias("windows")
+    by_document = collisions.groupBy(*_DOCUMENT).agg(windows)
     leads = by_document.select(*_DOCUMENT, join_intervals("id", "windows").alias("leads"))
     return stored(leads.select(*_DOCUMENT, "leads.*")).where("size(candidates) + size(doubts) > 0")
 
