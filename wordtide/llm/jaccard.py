@@ -97,7 +97,7 @@ def _shared_tokens(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     tokens = nodes.select("node", F.explode("item").alias("token"))
     frequencies = tokens.groupBy("token").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    shared = tokens.join(stored_for_join(frequencies), "token").groupBy("node")
+    shared = tokens.join(stored(frequencies), "token").groupBy("node")
     shared = shared.agg(by_rarity.alias("tokens"))
 
     top, bottom = threshold.as_integer_ratio()
