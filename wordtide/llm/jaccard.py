@@ -93,12 +93,15 @@ def _sets(texts: DataFrame, shingle_size: int, threshold: Fraction) -> DataFrame
 
 
 def _shared_tokens(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's size and shared tokens, rarest first, and how many of these its prefix holds."""
+    """Each set's size and shared tokens, rarest first, and how many of these its prefix holds.
+
+    From here on a token is a number that rises with its frequency, so plain sorting orders a set.
+    """
     tokens = nodes.select("node", F.explode("item").alias("token"))
-    frequencies = tokens.groupBy("token").count().where("count > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    shared = tokens.join(stored(frequencies), "token").groupBy("node")
-    shared = shared.agg(by_rarity.alias("tokens"))
+    by_rarity = tokens.groupBy("token").count().where("count > 1").orderBy("count", "token")
+    ranks = stored(by_rarity.select("token", F.monotonically_increasing_id().alias("rank")))
+    shared = tokens.join(ranks, "token").groupBy("node")
+    shared = shared.agg(F.sort_array(F.collect_list("rank")).alias("tokens"))
 
     top, bottom = threshold.as_integer_ratio()
     sets = nodes.selectExpr("node", "copies", "bigint(size(item)) AS size").where("size > 0")
