@@ -1,12 +1,35 @@
-"""Prefix sums over groups that are too large for one task."""
+"""Prefix sums over groups that are too large for one task, and the order of stored rows."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.frames import stored
 
+# Spark names a file by the task that wrote it, and then by its number among that task's files.
+_FILE_NUMBERS = {"part": r"^part-(\d+)", "file": r"[-.]c(\d+)\."}
+
+
+def stored_place(rows: DataFrame) -> Column:
+    """``(part, file, row)``, which sorts the rows of a Parquet table as they were written.
+
+    Spark reads the largest files first and packs several into a task, so a sorted table comes back
+    in another order. This restores it without a column in the table. Rows that are not read from
+    Parquet are numbered as they come, with their partition as ``part``.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        rows.select(origin["row_index"])
+    except AnalysisException:
+        numbers = [F.spark_partition_id(), F.lit(0), F.monotonically_increasing_id()]
+    else:
+        numbers = [F.regexp_extract(origin["file_name"], p, 1) for p in _FILE_NUMBERS.values()]
+        numbers.append(origin["row_index"])
+    names = [*_FILE_NUMBERS, "row"]
+    return F.struct(*[number.try_cast("long").alias(name) for number, name in zip(numbers, names)])
+
 
 def with_totals_before(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column
