@@ -13,6 +13,7 @@ from wordtide.cluster import scratch_path
 from wordtide.llm.boilerplate import strip_boilerplate
 from wordtide.llm.curriculum import in_training_order
 from wordtide.llm.jaccard import drop_near_duplicates
+from wordtide.llm.ordering import stored_place
 from wordtide.llm.pieces import encode_pieces
 from wordtide.llm.queries import PIECE_MODEL, mix_plan, read_table, severity_model
 from wordtide.llm.tokenizer_files import TokenizerFile
@@ -50,8 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best segmentations, having checked that the best decodes to it."""
-    return encode_pieces(docs, TokenizerFile.read(PIECE_MODEL)).drop("text")
+    """Replace each text by its best segmentations, having checked that the best decodes to it.
+
+    Sorting the result by ``training_order`` gives the rows as the mix placed them.
+    """
+    placed = docs.withColumn("training_order", stored_place(docs))
+    return encode_pieces(placed, TokenizerFile.read(PIECE_MODEL)).drop("text")
 
 
 STAGES = [
