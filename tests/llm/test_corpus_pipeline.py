@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -40,6 +41,8 @@ def stages(spark, tmp_path_factory):
         stage(spark, docs, dataset).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         results[name] = docs.collect()
+    mixed_files = sorted((folder / "source_mix").glob("part-*"))
+    results["mixed_ids"] = [i for f in mixed_files for i in pq.read_table(f)["doc_id"].to_pylist()]
     return results
 
 
@@ -78,6 +81,25 @@ def test_every_mixed_row_is_encoded(stages, piece_model):
     assert decoded == Counter((row.doc_id, row.text) for row in stages["source_mix"])
 
 
+def test_the_result_can_be_read_in_the_order_of_the_mix(stages):
+    in_order = sorted(stages["piece_encoding"], key=lambda row: row.training_order)
+    assert [row.doc_id for row in in_order] == stages["mixed_ids"]
+
+
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_the_order_survives_many_files_of_rising_size(spark, tmp_path, is_stored):
+    prose = Prose()
+    docs = frame(spark, "doc_id long, text string", [(i, prose.text(5 * i)) for i in range(60)])
+    docs = docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    docs = docs.selectExpr("*", "'extra' AS _metadata", "'extra' AS training_order")
+    if is_stored:
+        docs.write.option("maxRecordsPerFile", 5).parquet(f"{tmp_path}/mixed")
+        docs = spark.read.parquet(f"{tmp_path}/mixed")
+        assert [row.doc_id for row in docs.collect()] != list(range(60))
+    encoded = corpus_pipeline.encode_documents(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in encoded.orderBy("training_order").collect()] == list(range(60))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_dataset(spark, tmp_path, [], []))
     assert "ids" in result.columns and result.collect() == []
