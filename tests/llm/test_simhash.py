@@ -93,3 +93,9 @@ def test_no_documents_give_no_rows(spark):
 def test_tables_need_more_blocks_than_the_radius():
     with pytest.raises(ValueError, match="blocks must exceed"):
         simhash.table_masks(radius=3, blocks=3)
+
+
+def test_fractional_weights_vote_like_whole_ones(spark):
+    docs = documents(spark, [None, "a tie", "one one two three", Prose().text(300)])
+    whole = simhash.fingerprints(docs, weight=lambda term, count: count)
+    assert_rows(simhash.fingerprints(docs, weight=lambda term, count: count / 4), whole)

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from wordtide.llm.expressions import WORD, evaluated_once, or_empty, total
 from wordtide.llm.frames import row_with, stored, stored_for_join, whole_row
@@ -45,6 +46,13 @@ def _term_counts(terms: Column) -> Column:
     return evaluated_once(edges, runs)
 
 
+def _weight_in_favour(bit: int, kind: DataType) -> str:
+    """A term's ``weight`` if its ``hash`` has the bit, else 0. A mask needs no overflow check."""
+    if isinstance(kind, IntegralType):
+        return f"weight & shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1})"
+    return f"weight * (shiftright(hash, {bit}) & 1)"
+
+
 def fingerprints(
     docs: DataFrame,
     keep: Sequence[str] = ("doc_id",),
@@ -74,8 +82,9 @@ def fingerprints(
         F.xxhash64("term").alias("hash"),
         F.coalesce(weight(F.col("term"), F.col("count")), F.lit(0)).alias("weight"),
     )
+    kind = votes.schema["weight"].dataType
     bits = [
-        f"if(sum(weight * (2 * (shiftright(hash, {bit}) & 1) - 1)) > 0, shiftleft(1L, {bit}), 0L)"
+        f"if(2 * sum({_weight_in_favour(bit, kind)}) > sum(weight), shiftleft(1L, {bit}), 0L)"
         for bit in range(BITS)
     ]
     tallied = votes.groupBy("row", "text_hash").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
