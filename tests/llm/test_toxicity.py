@@ -60,8 +60,8 @@ def test_flags_give_three_grades_that_hold_on_unseen_documents(spark, sample_fol
 
 def test_scores_follow_the_cumulative_link_on_odd_rows(spark):
     model = SeverityModel((0, 1, 3), (1.0, 4.0), {"snarkle": 0.5, "blorg-": 200.0})
-    # 150 words halve a score, and 79,950 divide it by 40. Four uses of a term count.
-    scores = {None: 0, "": 0, "Snarkle " * 150: 1, f"{Prose().text(79_949)} blorgish": 5}
+    # 150 words halve a score, and 400 or more divide it by 3. Four uses of a term count.
+    scores = {None: 0, "": 0, "Snarkle " * 150: 1, f"{Prose().text(79_949)} blorgish": 200 / 3}
     rows = [(None, text) for text in scores] * 2
     docs = with_clashing_columns(frame(spark, DOCS, rows))
     scored = toxicity.with_severity(docs, model)
@@ -70,11 +70,33 @@ def test_scores_follow_the_cumulative_link_on_odd_rows(spark):
     for row in scored.collect():
         mild, severe = (1 / (1 + math.exp(t - scores[row.text])) for t in model.thresholds)
         assert (row.p_toxic, row.severity) == pytest.approx((mild, mild + 2 * severe))
-        assert (row.toxic, row.grade) == ((True, 3) if scores[row.text] == 5 else (False, 0))
+        assert (row.toxic, row.grade) == ((True, 3) if scores[row.text] == 200 / 3 else (False, 0))
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns and kept.count() == 6
 
 
+def test_texts_keep_their_verdict_when_extended_at_equal_density(spark):
+    model = SeverityModel((0, 1), (2.0,), {"snarkle": 2.0})
+    prose = Prose()
+    rude, mild = prose.words(48) + ["snarkle"] * 2, prose.words(499) + ["snarkle"]
+    lengths = (500, 20_000, 200_000)
+    texts = [rude] + [words * (n // len(words)) for words in (rude, mild) for n in lengths]
+    docs = documents(spark, map(" ".join, texts))
+    rows = toxicity.with_severity(docs, model).select("doc_id", "toxic")
+    assert_rows(rows, [(i, i < 4) for i in range(7)])
+    assert_rows(toxicity.drop_toxic(docs, model).select("doc_id"), [(4,), (5,), (6,)])
+
+
+def test_a_rude_passage_scores_the_same_anywhere_in_a_long_text(spark):
+    model = SeverityModel((0, 1, 3), (1.0, 4.0), {"snarkle": 6.0, "blorg-": 9.0})
+    prose = Prose()
+    plain, passage = prose.words(1_111), ["snarkle", *prose.words(198), "blorgish"]
+    texts = [" ".join(plain[:at] + passage + plain[at:]) for at in (0, 199, 201, 399, 1_001, 1_111)]
+    mild, severe = (1 / (1 + math.exp(t - 5)) for t in model.thresholds)
+    for row in toxicity.with_severity(documents(spark, texts), model).collect():
+        assert (row.p_toxic, row.severity) == pytest.approx((mild, mild + 2 * severe))
+
+
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = frame(spark, DOCS, [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, LABELS, [(1, 0), (1, 2), (2, 1), (3, None), (None, 1), (9, 1)])

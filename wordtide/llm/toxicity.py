@@ -1,8 +1,9 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
-A text's score is the sum of the weights of its terms, scaled down by its length. The chance that it
-is worse than grade ``k`` is ``logistic(score - threshold[k])``, so all thresholds share the weights
-(McCullagh, 1980).
+A text is read in overlapping windows that cover it, and scores as its worst one: the sum of the
+weights of the window's terms, scaled down by the window's length. The chance that it is worse than
+grade ``k`` is ``logistic(score - threshold[k])``, so all thresholds share the weights (McCullagh,
+1980).
 """
 
 from collections.abc import Sequence
@@ -25,9 +26,11 @@ from wordtide.llm.frames import row_with, stored, whole_row
 
 _LETTERS = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 5
-# Further uses of a term add nothing, so one doubtful word cannot condemn a text by repetition.
+# Uses are capped and diluted within this many words, so a score does not fade as its text grows.
+_WINDOW_WORDS = 400
+# Further uses in a window add nothing, so one doubtful word cannot condemn a text by repetition.
 _SATURATION = 4
-# The length, in terms, from which a text begins to dilute its offending ones.
+# The length, in terms, from which a window begins to dilute its offending ones.
 _SHORT_TEXT = 100
 # The G statistic that a term needs to enter the fit; chance exceeds it once in a thousand times.
 _LEAST_EVIDENCE = 10.83
@@ -57,7 +60,8 @@ def _literal_array(values: Sequence[str | float], kind: str) -> Column:
 
 
 def _length_factor(terms: Column) -> Column:
-    return 1 / F.sqrt(1 + F.size(terms) / _SHORT_TEXT)
+    """What scales down each window of a text. A word gives two terms."""
+    return 1 / F.sqrt(1 + F.least(F.size(terms), F.lit(2 * _WINDOW_WORDS)) / _SHORT_TEXT)
 
 
 def _among(terms: Column, known: Sequence[str]) -> Column:
@@ -69,6 +73,34 @@ def _among(terms: Column, known: Sequence[str]) -> Column:
     return evaluated_once(F.sort_array(F.filter(terms, lambda t: t.isin(*known))), unsaturated)
 
 
+def _weight_of(uses: Column, weights: dict[str, float]) -> Column:
+    """The sum of the weights of ``uses``, which all have one."""
+    table = F.map_from_arrays(
+        _literal_array(list(weights), "string"), _literal_array(list(weights.values()), "double")
+    )
+    return F.aggregate(uses, F.lit(0.0), lambda score, term: score + table[term])
+
+
+def _worst_window(terms: Column, weights: dict[str, float]) -> Column:
+    """The ``weight`` of the heaviest window of some ``text_terms``, and its ``uses`` that count.
+
+    Windows overlap by half, and the last is moved back to end with the text, so all are as long.
+    """
+    n_words, step = F.shiftright(F.size(terms), 1), _WINDOW_WORDS // 2
+    length = F.least(n_words, F.lit(_WINDOW_WORDS))
+    last = n_words - length
+
+    def weighed(uses: Column) -> Column:
+        return F.struct(_weight_of(uses, weights).alias("weight"), uses.alias("uses"))
+
+    def window(start: Column) -> Column:
+        first = F.least(start, last) + 1
+        words, stems = F.slice(terms, first, length), F.slice(terms, first + n_words, length)
+        return evaluated_once(_among(F.concat(words, stems), list(weights)), weighed)
+
+    return F.array_max(F.transform(F.sequence(F.lit(0), last + step - 1, F.lit(step)), window))
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of terms."""
@@ -77,14 +109,9 @@ class SeverityModel:
     thresholds: tuple[float, ...]
     weights: dict[str, float]
 
-    def weight_of(self, terms: Column) -> Column:
-        """The sum of the weights of ``terms``."""
-        weights = F.map_from_arrays(
-            _literal_array(list(self.weights), "string"),
-            _literal_array(list(self.weights.values()), "double"),
-        )
-        present = _among(terms, list(self.weights))
-        return F.aggregate(present, F.lit(0.0), lambda score, term: score + weights[term])
+    def score_of(self, terms: Column) -> Column:
+        """The score of the worst window of some ``text_terms``."""
+        return _worst_window(terms, self.weights)["weight"] * _length_factor(terms)
 
 
 def labelled_sample(
@@ -178,7 +205,8 @@ def fit_severity(
     """Fit the model to a ``labelled_sample`` with any number of grades.
 
     It gets up to ``max_terms`` terms, and ``penalty`` is the price of their squared weights. A
-    sample with one grade always predicts it, and an empty one predicts grade 0.
+    sample with one grade always predicts it, and an empty one predicts grade 0. Terms are chosen
+    from whole texts, and each text is fitted by the window whose terms lean most towards toxic.
 
     ``split_worst`` is for labels that only flag toxic texts. Those that a first fit scores above
     their median are moved up a grade, and the result is a second fit, to clean, mild and severe.
@@ -187,13 +215,13 @@ def fit_severity(
     if len(grades) < 2:
         return SeverityModel(tuple(grades or [0]), (), {})
     leans = _telling_terms(sample, grades[0], max_terms)
-    sample = stored(sample.withColumn("terms", _among(F.col("terms"), list(leans))))
+    sample = stored(sample.withColumn("terms", _worst_window(F.col("terms"), leans)["uses"]))
     model = _fit(sample, grades, leans, penalty)
     if not split_worst:
         return model
 
     worst = grades[-1]
-    score = model.weight_of(F.col("terms")) * F.col("length_factor")
+    score = _weight_of(F.col("terms"), model.weights) * F.col("length_factor")
     scored = stored(sample.withColumn("score", F.when(F.col("grade") == worst, score)))
     median, highest = scored.agg(F.median("score"), F.max("score")).first()
     if median == highest:
@@ -210,13 +238,12 @@ def with_severity(
     ``severity`` is the expected grade and ``grade`` the median one. ``p_toxic`` is the chance of
     any grade above the lowest, and a text is ``toxic`` if that exceeds ``cutoff``; a tie is clean.
 
-    Texts of any length are scored whole. A null or empty text has no terms, and scores like any
-    text without offending ones. Each row is scored alone, so repeated rows and null ids change
-    nothing. Other columns pass through unless a result has their name. No rows give no rows.
+    A text of any length is read whole, and is as bad as its worst window of 400 words. A null or
+    empty text has no terms, and scores like any text without offending ones. Each row is scored
+    alone, so repeated rows and null ids change nothing. Other columns pass through unless a result
+    has their name. No rows give no rows.
     """
-    score = evaluated_once(
-        text_terms(F.col(text_col)), lambda terms: model.weight_of(terms) * _length_factor(terms)
-    )
+    score = evaluated_once(text_terms(F.col(text_col)), model.score_of)
     scored = docs.select(whole_row(), score.alias("score"))
     worse = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds]
     severity, grade = F.lit(float(model.grades[0])), F.lit(model.grades[0])
