@@ -1,6 +1,7 @@
 """Repeated passages against brute force. All texts are made up."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -32,6 +33,20 @@ def verbatim_repeats(texts: list[str], length: int) -> list[set[int]]:
     return repeats
 
 
+def near_repeats(variants: list[list[str]]) -> list[set[int]]:
+    """For each variant of one text, the words in any passage that is close to an earlier one's."""
+    shingles = [list(zip(*(words[k:] for k in range(5)))) for words in variants]
+    repeats = [set() for _ in variants]
+    for (_, source), (i, own) in combinations(enumerate(shingles), 2):
+        shared = [at for at, shingle in enumerate(own) if shingle == source[at]]
+        for first, last in combinations(shared, 2):
+            if len(words := range(first, last + 5)) >= 50:
+                ours, theirs = set(own[first : last + 1]), set(source[first : last + 1])
+                if len(ours & theirs) / len(ours | theirs) >= 0.8:
+                    repeats[i].update(words)
+    return repeats
+
+
 def removed_words(text: str | None, spans) -> set[int]:
     starts = [word.start() for word in re.finditer(rb"\S+", (text or "").encode())]
     return {i for span in spans for i, start in enumerate(starts) if span.start <= start < span.end}
@@ -90,6 +105,28 @@ def test_near_repeats_go_and_loose_paraphrases_stay(spark):
     )
 
 
+@pytest.mark.parametrize("block_windows", [1024, 2])
+def test_near_repeats_of_later_variants_go(spark, nothing_is_small, monkeypatch, block_windows):
+    def changed(words, places):
+        return [prose.text(1) if i in places else word for i, word in enumerate(words)]
+
+    monkeypatch.setattr("wordtide.llm.passages.BLOCK_WINDOWS", block_windows)
+    prose, texts, expected = Prose(3), [], []
+    # The second kind of repeat is similar enough only as a whole, which no single window holds.
+    kinds = [(60, {15, 45}, {30}), (94, {10, 30, 55, 75}, range(44, 49))]
+    for length, loosely, closely in kinds * 20:
+        template = prose.words(length)
+        variants = [changed(template, loosely) for _ in range(4)]
+        variants.append(changed(variants[2], closely))
+        texts += map(" ".join, variants)
+        expected += near_repeats(variants)
+    assert [bool(places) for places in expected] == [False, False, False, False, True] * 40
+
+    rows = cleaned(spark, texts)
+    assert [removed_words(text, row.removed) for text, row in zip(texts, rows)] == expected
+    assert all(span.source_ids == [row.doc_id - 2] for row in rows for span in row.removed)
+
+
 @pytest.mark.parametrize("search", [PassageSearch(12, 3), PassageSearch(9, 2, 1.0, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_partial_and_repetitive_copies(spark, search):
     prose = Prose(2)

@@ -28,6 +28,7 @@ class PassageSearch:
     similarity of ``threshold`` or more with those of its source. It is verified if one of its runs
     has the source's min-hash under ``min_agreeing`` of the ``n_hashes`` hash functions. With the
     defaults, that holds for 97% of the shortest passages at the threshold, and more of all others.
+    Text that stays is then compared with every earlier window that shares even one min-hash.
     """
 
     min_words: int = 50
@@ -47,6 +48,11 @@ class PassageSearch:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_size + 1
 
+    @property
+    def widest_step(self) -> int:
+        """How far a passage may go from one shared shingle to the next: it skips half a run."""
+        return self.run // 2 + 1
+
 
 class Collision(NamedTuple):
     """A window, and the first one in the corpus that has its min-hash, in byte offsets.
@@ -177,7 +183,7 @@ def similar_stretches(
         if not len(hits) or hits[-1] - hits[0] + 1 < search.run:
             continue
         gaps = np.diff(hits)
-        if gaps.max(initial=0) <= search.run // 2 + 1:
+        if gaps.max(initial=0) <= search.widest_step:
             low = min(places[hits].min(), len(source) - search.run)
             theirs = set(source[low : max(places[hits].max() + 1, low + search.run)].tolist())
             ours = set(shingles[hits[0] : hits[-1] + 1].tolist())

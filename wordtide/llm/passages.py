@@ -7,10 +7,13 @@
    compared.
 4. A source may itself not come first under enough hashes. Runs that this leaves undecided are
    matched by their own hash, so that no verbatim repeat is ever missed.
+5. The first holder of a min-hash may be too loose a variant where a later one is close. So each
+   window that still has text is compared with all distinct earlier windows of its min-hash, in
+   blocks of bounded size. Where two match, the whole regions around them are compared.
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,12 @@ from wordtide.llm.compact_windows import (
     similar_stretches,
 )
 from wordtide.llm.expressions import evaluated_once
-from wordtide.llm.frames import row_with, stored, whole_row
+from wordtide.llm.frames import row_with, stored, stored_for_join, whole_row
 from wordtide.llm.shingles import list_column, text_batches
+from wordtide.llm.variants import further_passages, tile_matches
+
+# A block holds about this many windows of one min-hash, and a task compares two blocks at a time.
+BLOCK_WINDOWS = 1 << 10
 
 # A document is its id and a hash of its text, which tells apart rows that share an id.
 _DOCUMENT = ["id", "version"]
@@ -46,12 +53,18 @@ _FINDINGS = pa.schema(
     dict.fromkeys([*_DOCUMENT, "start", "end", "source_id", "run_hash"], pa.int64())
     | {"similarity": pa.float64()}
 )
+# Two regions, and the passages that a window of each has shown them to share.
+_PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
+_REGIONS = [*_DOCUMENT, *_CANDIDATE.names]
+_MATCHES = pa.schema(dict.fromkeys(_REGIONS, pa.int64()) | {"found": pa.list_(_PASSAGE)})
+# Results that a task hands back at once.
+_RESULT_ROWS = 10_000
 # Documents whose passages a task verifies at once.
 _BATCH_ROWS = 256
 
 
-def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash several documents have, each with the first such window."""
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash several documents have, the first of which is ``source_id``."""
 
     @F.arrow_udf("key array<long>, start array<int>, until array<int>, end array<int>")
     def windows_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,8 +81,11 @@ def _collisions(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     shared = stored(owners.where("source_id < last_id").drop("last_id"))
     windows = packed.select(*_DOCUMENT, F.inline(F.arrays_zip(*_WINDOW)))
-    windows = stored(windows.join(shared, "key"))
+    return stored(windows.join(shared, "key"))
+
 
+def _collisions(windows: DataFrame) -> DataFrame:
+    """Each window with the first one that has its min-hash."""
     place = F.struct(*[F.col(name).alias(f"source_{name}") for name in ("version", "start", "end")])
     firsts = windows.where("id = source_id").groupBy("key").agg(F.min(place).alias("first"))
     paired = windows.join(stored(firsts.select("key", "first.*")), "key")
@@ -156,31 +172,143 @@ def _findings(texts: DataFrame, leads: DataFrame, search: PassageSearch) -> Data
     return stored(suspects.mapInArrow(verify, from_arrow_schema(_FINDINGS)))
 
 
-def _merged_spans(findings: DataFrame) -> DataFrame:
-    """The verified passages and the later copies of undecided runs, joined where they overlap."""
+def _repeats(findings: DataFrame) -> DataFrame:
+    """The verified passages and the later copies of undecided runs."""
     runs = findings.where("run_hash IS NOT NULL").drop("source_id", "similarity")
     owners = runs.groupBy("run_hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
     shared = stored(owners.where("source_id < last").drop("last"))
     copies = runs.join(shared, "run_hash").where("source_id < id")
     copies = copies.withColumn("similarity", F.lit(1.0))
-    spans = findings.where("run_hash IS NULL").unionByName(copies)
+    return _as_spans(findings.where("run_hash IS NULL").unionByName(copies))
+
+
+def _union_of(arrays: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
+
 
+def _as_spans(passages: DataFrame) -> DataFrame:
+    sources = F.array("source_id").alias("source_ids")
+    return passages.select(*_DOCUMENT, "start", "end", sources, "similarity")
+
+
+def _chained(intervals: DataFrame) -> DataFrame:
+    """Add ``span``, a number that the intervals of a document share if overlaps connect them."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-        .withColumn("span", F.count_if("opens").over(in_order))
+    marked = intervals.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
+    return marked.withColumn("span", F.count_if("opens").over(in_order)).drop("opens")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans, joined where they overlap."""
+    return stored(
+        _chained(spans)
         .groupBy(*_DOCUMENT, "span")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.array_sort(F.collect_set("source_id")).alias("source_ids"),
+            _union_of("source_ids"),
             F.min("similarity").alias("similarity"),
         )
         .drop("span")
     )
 
 
+def _contested(windows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Per document, the ``windows`` that are ``open`` or precede an open one of their min-hash.
+
+    A window is open if it still has text and an earlier document has its min-hash. Its region, from
+    ``low`` to ``high``, is the chain of shared windows that it lies in.
+    """
+    start, end = F.col("start"), F.col("end")
+    region = Window.partitionBy(*_DOCUMENT, "span")
+    gone = F.exists("removed", lambda span: (span["start"] <= start) & (span["end"] >= end))
+    marks = {
+        "low": F.min("start").over(region),
+        "high": F.max("end").over(region),
+        "open": (F.col("id") > F.col("source_id")) & ~F.coalesce(gone, F.lit(False)),
+        "removed": F.filter("removed", lambda span: (span["start"] < end) & (span["end"] > start)),
+    }
+    marked = stored(_chained(windows).join(removals, _DOCUMENT, "left").withColumns(marks))
+    lasts = stored_for_join(marked.where("open").groupBy("key").agg(F.max("id").alias("last_id")))
+    window = F.struct("key", "start", "end", *marks)
+    needed = marked.join(lasts, "key").where("open OR id < last_id")
+    return stored(needed.groupBy(*_DOCUMENT).agg(F.collect_set(window).alias("windows")))
+
+
+def _tiles(texts: DataFrame, contested: DataFrame) -> DataFrame:
+    """The distinct ``windows``, with their texts, of every two blocks of one min-hash."""
+
+    def with_passage(window: Column) -> Column:
+        passage = F.substring("text", window["start"] + 1, window["end"] - window["start"])
+        return window.withField("passage", passage)
+
+    windows = texts.join(contested, _DOCUMENT).select(
+        *_DOCUMENT, F.inline(F.transform("windows", with_passage))
+    )
+    # The first of equal windows serves as the source for all, but each open one needs its result.
+    place = [*_DOCUMENT, "start"]
+    distinct = stored(
+        windows.groupBy("key", "passage", F.when(F.col("open"), F.struct(*place)))
+        .agg(F.min(F.struct(*place, "low", "high", "open", "removed")).alias("first"))
+        .select("key", "passage", "first.*")
+    )
+    sizes = distinct.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_WINDOWS).alias("n_blocks"))
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    blocks = "block", "other_block"
+    return (
+        distinct.join(stored_for_join(sizes.where("n_blocks > 1")), "key", "left")
+        .withColumn("block", F.pmod(F.xxhash64(*place), n_blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .groupBy("key", F.least(*blocks), F.greatest(*blocks))
+        .agg(F.collect_list(F.struct(*distinct.columns[1:], *blocks)).alias("windows"))
+        .select("windows")
+    )
+
+
+def _batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batched(rows, _RESULT_ROWS):
+        yield pa.RecordBatch.from_struct_array(pa.array(batch, pa.struct(schema)))
+
+
+def _variant_repeats(
+    texts: DataFrame, windows: DataFrame, spans: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages beyond ``spans`` that repeat any earlier holder of one of their min-hashes."""
+
+    def region_of(window: dict) -> tuple:
+        return window["id"], window["version"], window["low"], window["high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (tile.as_py() for batch in batches for tile in batch["windows"])
+        rows = (
+            (*region_of(window), *region_of(source), found)
+            for tile in tiles
+            for window, source, found in tile_matches(tile, search)
+        )
+        return _batches_of(rows, _MATCHES)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair.as_py() for batch in batches for pair in batch.to_struct_array())
+        rows = (
+            (pair["id"], pair["version"], start, end, pair["source_id"], None, similarity)
+            for pair in pairs
+            for start, end, similarity in further_passages(pair, search)
+        )
+        return _batches_of(rows, _FINDINGS)
+
+    removed = F.collect_list(F.struct("start", "end")).alias("removed")
+    removals = spans.groupBy(*_DOCUMENT).agg(removed)
+    tiles = _tiles(texts, _contested(windows, removals))
+    matches = tiles.mapInArrow(compare, from_arrow_schema(_MATCHES))
+    matches = matches.groupBy(*_REGIONS).agg(_union_of("found")).join(removals, _DOCUMENT, "left")
+    for side, name in (("source_", _SOURCE), ("", _DOCUMENT)):
+        passage = F.expr(f"substring(text, {side}start + 1, {side}end - {side}start)")
+        matches = texts.toDF(*name, "text").join(stored_for_join(matches), name)
+        matches = matches.withColumn(f"{side}passage", passage).drop("text")
+    return _as_spans(matches.mapInArrow(verify, from_arrow_schema(_FINDINGS)))
+
+
 def _outcomes(spans: DataFrame) -> DataFrame:
     """Per ``id``, in one table so that texts are joined once: its ``spans`` and ``n_borrowers``."""
     span = F.struct("start", "end", "source_ids", "similarity").alias("span")
@@ -227,8 +355,10 @@ def remove_repeated_passages(
     name = F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")
     texts = docs.select(*name, F.col(text_col).cast("binary").alias("text"))
     texts = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    leads = _leads(_collisions(texts, search), search)
-    spans = stored(_merged_spans(_findings(texts, leads, search)))
+    windows = _shared_windows(texts, search)
+    leads = _leads(_collisions(windows), search)
+    spans = _merged(_repeats(_findings(texts, leads, search)))
+    spans = _merged(spans.unionByName(_variant_repeats(texts, windows, spans, search)))
 
     rows = docs.select(whole_row(), *name).join(_outcomes(spans), "id", "left")
     own = F.filter("spans", lambda found: found["version"] == F.col("version"))
