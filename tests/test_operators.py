@@ -1,6 +1,6 @@
 """Operators on small cases worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from wordtide import cluster
 from wordtide.models import baseline, linear
 from wordtide.models.least_squares import fit_groups, fit_large_shards
 from wordtide.operators import counts, evaluation, examples, ranking, scoring, series, vocabulary
+from wordtide.operators.revisions import series_as_known
 
 COUNTS = "day date, term string, n bigint"
 REPORTS = "report_date bigint, positive_increase bigint"
@@ -154,3 +155,21 @@ def test_ratio_histogram_equals_numpys(spark, predicted):
     filled, edges = (array.tolist() for array in np.histogram(np.array(predicted) / 8))
     expected = zip(range(1, 11), edges, edges[1:], filled)
     assert_rows(evaluation.ratio_histogram(predictions), expected)
+
+
+def test_a_series_as_known_is_labelled_by_the_next_day_that_has_arrived(spark):
+    def on(number):
+        return datetime.combine(day(number), time(12))
+
+    figure = "area_id long, report_date long, positive_increase long, received_at timestamp_ntz"
+    arrivals = [(0, 10, 0), (1, 11, 9), (2, 12, 2), (3, 13, 3)]
+    reports = frame(spark, figure, [(1, compact(day(d)), n, on(at)) for d, n, at in arrivals])
+    withdrawal = (1, compact(day(2)), None, on(10), 7, on(10))
+    revisions = frame(spark, f"{figure}, revision_id long, revised_at timestamp_ntz", [withdrawal])
+    known = series_as_known(reports, revisions, [day(-7), day(0), day(7), day(14)])
+    expected = [(0, 0, 10, None), (7, 0, 10, 12), (7, 2, 12, 13), (7, 3, 13, None)]
+    expected += [(14, 0, 10, 11), (14, 1, 11, None), (14, 2, None, 13), (14, 3, 13, None)]
+    assert_rows(
+        known.select("origin", "day", "value", "label"),
+        [(day(origin), day(d), value, label) for origin, d, value, label in expected],
+    )

@@ -76,6 +76,13 @@ def test_copies_collapse_before_the_first_of_only_two_shuffles(spark, odd_folder
     assert not any("Join" in operator for operator in operators)
 
 
+def test_a_series_is_neither_sorted_nor_shuffled_once_repeated_per_origin(spark, odd_folder):
+    operators = operators_from_the_scan(areas.area_as_of_backtest(spark, odd_folder))
+    repeated = operators[operators.index("Generate") :]
+    assert "HashAggregate" in repeated
+    assert not [name for name in repeated if re.search("Sort|Exchange|Window|ObjectHash", name)]
+
+
 def test_daily_leaders_scan_once_and_cut_each_task_to_its_best(spark, odd_folder):
     leaders = terms.daily_top_terms(spark, odd_folder)
     leaders.collect()

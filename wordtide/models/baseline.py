@@ -64,16 +64,17 @@ def walk_forward(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def forecast_latest(
-    series: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+    series: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (), labelled: bool = False
 ) -> DataFrame:
     """Per series with labelled days: its line's ``prediction`` from the value of its ``last_day``.
 
-    That is the latest day with a value, and the columns to ``keep`` are that day's too.
+    That is the latest day with a value, and the columns to ``keep`` are that day's too. A series
+    that is ``labelled`` already, as by ``with_next_report``, is summed up without being sorted.
     """
     latest = [F.max("day").alias("last_day")]
     latest += [F.max_by(name, "day").alias(name) for name in ("value", *keep)]
     fitted = (
-        with_next_report(series, by)
+        (series if labelled else with_next_report(series, by))
         .where("value IS NOT NULL")
         .groupBy(*by)
         .agg(*moments("if(label IS NULL, NULL, value)", "label"), *latest)

@@ -96,10 +96,12 @@ def reported_sundays(reports: DataFrame, start: date | None = None) -> list[date
 def series_as_known(
     reports: DataFrame, revisions: DataFrame, origins: Sequence[date], start: date | None = None
 ) -> DataFrame:
-    """``(area_id, origin, day, value, next_final)``: each series as it was known on each origin.
+    """``(area_id, origin, day, value, next_final, label)``: each series as known on each origin.
 
-    ``next_final`` is the figure that the area's next day has once everything has arrived. All that
-    arrives for a day between two origins is reduced first, so the calendar bounds an area's rows.
+    ``label`` is the value of the next day known by then, and ``next_final`` the figure that the
+    area's next day has once everything has arrived. All that arrives for a day between two origins
+    is reduced first, so the calendar bounds an area's rows. These are put in order once, and each
+    origin picks from them, so the far more numerous rows of the result need no sort.
     """
     calendar = constant([str(origin) for origin in sorted(origins)], "array<date>")
     versions = report_versions(reports, "received_at")
@@ -126,8 +128,19 @@ def series_as_known(
             "final": F.max("version").over(ever)["value"],
         }
     ).withColumn("next_final", F.last("final").over(later_days))
-    in_force = F.filter(calendar, lambda o: (o >= F.col("known_from")) & (o < F.col("known_until")))
-    return spells.select(*AREA, F.explode(in_force).alias("origin"), "day", "value", "next_final")
+
+    figures, origin = ["day", "value", "next_final"], F.col("origin")
+    history = F.sort_array(F.collect_list(F.struct(*figures, "known_from", "known_until")))
+    in_force = F.filter("spells", lambda s: (s.known_from <= origin) & (origin < s.known_until))
+    columns = [F.col("series")[name].alias(name) for name in figures]
+    labels = F.slice("series.value", 2, F.size("series")).alias("label")
+    return (
+        spells.groupBy(*AREA)
+        .agg(history.alias("spells"))
+        .withColumn("origin", F.explode(calendar))
+        .select(*AREA, "origin", in_force.alias("series"))
+        .select(*AREA, "origin", F.inline(F.arrays_zip(*columns, labels)).alias(*figures, "label"))
+    )
 
 
 def label_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:

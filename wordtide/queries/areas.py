@@ -150,7 +150,7 @@ def area_as_of_backtest(spark: SparkSession, folder: str, *, start: date = START
     data = Dataset(spark, folder)
     origins = revisions.reported_sundays(data.area_cases, start)
     known = revisions.series_as_known(data.area_cases, data.case_revisions, origins, start)
-    forecasts = baseline.forecast_latest(known, [*AREA, "origin"], keep=["next_final"])
+    forecasts = baseline.forecast_latest(known, [*AREA, "origin"], ["next_final"], labelled=True)
     return forecasts.withColumns(without_noise("prediction")).selectExpr(
         *AREA, "origin", "n_train", "last_day", "value", "prediction", "next_final AS actual"
     )
