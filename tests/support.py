@@ -2,6 +2,9 @@
 
 import csv
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -43,6 +46,22 @@ def write_csv(path: Path, header, rows, line_end: str = "\n") -> str:
     return str(path)
 
 
+@contextmanager
+def counting_tasks(spark) -> Iterator[list[int]]:
+    """A list that afterwards holds the number of tasks of every stage that ran in here."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    counts += [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def tuples(rows) -> list[tuple]:
     """The rows of a DataFrame or a list as tuples, in an order that float noise cannot change."""
     if isinstance(rows, DataFrame):

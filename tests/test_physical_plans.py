@@ -1,11 +1,12 @@
 """Properties of the plans that small inputs would never show but large ones depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, day, frame
+from tests.support import assert_rows, counting_tasks, day, frame
 from wordtide import cluster
 from wordtide.operators.counts import listed_unigram_counts, post_counts
 from wordtide.operators.ranking import most_frequent
@@ -117,6 +118,20 @@ def test_rows_are_summed_before_a_shuffle_to_a_large_term_list(
     assert_rows(result, expected)
 
 
+def test_terms_per_area_take_more_tasks_as_the_input_outgrows_them(spark, odd_folder, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    settings = session.conf.getAll
+    with counting_tasks(session) as few:
+        expected = areas.area_term_selection(session, odd_folder).collect()
+    size = Path(odd_folder, "posts.parquet").stat().st_size
+    monkeypatch.setattr(cluster, "SMALL_TASK_BYTES", size // 20, raising=False)
+    with counting_tasks(session) as many:
+        assert_rows(areas.area_term_selection(session, odd_folder), expected)
+    assert sum(n >= 20 for n in many) >= sum(n >= 20 for n in few) + 3
+    assert session.conf.getAll == settings
+
+
 def test_broadcasts_are_limited_by_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", 1000)
     assert cluster.is_small(frame(spark, "term string", [("short",), (None,)]))
