@@ -5,9 +5,10 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, frame, write_csv
+from tests.support import assert_rows, counting_tasks, frame, write_csv
 from wordtide.plans.stages import fingerprint
-from wordtide.sources import layouts, term_lists
+from wordtide.sources import files, layouts, term_lists
+from wordtide.sources.csv_files import Header
 from wordtide.sources.readers import read_input, read_stop_words
 from wordtide.sources.tables import publish
 
@@ -48,6 +49,36 @@ def test_thousands_of_files_may_each_have_their_own_header(spark, tmp_path):
     assert_rows(cases, [(20200301, value) for value in range(2001)])
 
 
+def test_small_files_are_listed_and_opened_by_a_few_tasks(spark, tmp_path, monkeypatch):
+    n_files = 40 * spark.sparkContext.defaultParallelism
+    for word in range(n_files):
+        write_csv(tmp_path / f"{word}.csv" / "part-0.csv", ["word"], [(word,)])
+    for one_by_one in ("head", "data_files"):
+        monkeypatch.setattr(files.Files, one_by_one, lambda *_: pytest.fail("went file by file"))
+    with counting_tasks(spark) as stages:
+        words = read_stop_words(spark, str(tmp_path))
+    assert 0 < sum(stages) < n_files / 2
+    assert_rows(words, [(str(word),) for word in range(n_files)])
+
+
+def test_tasks_find_the_files_and_headers_that_opening_each_finds(spark, tmp_path, monkeypatch):
+    mark, wide = b"\xef\xbb\xbf", b"x" * 8191
+    starts = [b"a,b\r1,2\r", b"a,b\r", b"a,b", b"\r\n\na\r\n1", b"\n", b"", b" \na\n", b"\xff\n"]
+    starts += [mark + b"\n\xc3\xa9\r\n", mark + b"\n", wide + b"\r\n1", b"large\r\n" + 3 * wide]
+    contents = {f"{i} %20[+].csv": start for i, start in enumerate(starts)}
+    contents |= dict.fromkeys(["_a=1/b.csv", "c/_d.csv", "c/.e/f.csv", "c/g=1/h.txt"], b"word\n")
+    folder, listing = tmp_path / "_store" / "landing", files.Files(spark)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    (folder / "c" / "_spark_metadata").mkdir()
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 20_000)
+    for pattern in (str(folder), f"{folder}/*", f"{folder}/c"):
+        heads = files.file_heads(spark, [pattern])
+        expected = {path: Header.of(listing, path) for path in listing.data_files(pattern)}
+        assert expected and {path: Header.parse(head) for path, head in heads.items()} == expected
+
+
 def test_a_folder_and_its_glob_include_folders_of_parts(spark, tmp_path):
     for path in ("x.csv", "big.csv/part-0.csv", "big.csv/_temporary/part-1.csv"):
         write_csv(tmp_path / path, ["word"], [(path,)])
