@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,10 +18,12 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import assert_rows, frame
+from wordtide.llm import passages as repeated_passages
 from wordtide.llm import queries
-from wordtide.llm.compact_windows import PassageSearch, wide_nodes
+from wordtide.llm.compact_windows import PassageSearch, similar_stretches, wide_nodes
+from wordtide.llm.excerpts import Excerpts
 from wordtide.llm.passages import remove_repeated_passages
-from wordtide.llm.shingles import offsets_of
+from wordtide.llm.shingles import offsets_of, shingle_hashes
 
 
 def verbatim_repeats(texts: list[str], length: int) -> list[set[int]]:
@@ -127,6 +130,55 @@ def test_near_repeats_of_later_variants_go(spark, nothing_is_small, monkeypatch,
     assert all(span.source_ids == [row.doc_id - 2] for row in rows for span in row.removed)
 
 
+def variants_of(prose: Prose, words: list[str], count: int, edits: int) -> list[str]:
+    """Copies of a text, each with some words dropped, replaced or put in."""
+    variants = [list(words) for _ in range(count)]
+    for variant in variants * edits:
+        at = prose.random.randrange(len(variant))
+        variant[at : at + 1] = prose.words(prose.random.randrange(3))
+    return list(map(" ".join, variants))
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(12, 3), PassageSearch(1, 1)])
+def test_pairs_checked_together_have_the_passages_that_each_has_alone(search):
+    prose = Prose(4)
+    parts = [prose.words(20) for _ in range(8)] + [["la"] * 120, ["la", "di"] * 9]
+    texts = variants_of(prose, prose.words(200), 10, 4)
+    for _ in range(6):
+        texts += variants_of(prose, sum(prose.random.choices(parts, k=9), []), 5, 2)
+    texts = [text.encode() for text in [*texts, "la " * 200, "la " * 9 + prose.text(60)]]
+    kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    columns = [pa.array(texts), pa.array([0] * len(texts)), pa.nulls(len(texts), kind)]
+    rows = pa.StructArray.from_arrays(columns, ["passage", "start", "removed"])
+    excerpts = Excerpts(rows, search)
+    source, own = np.divmod(np.arange(len(texts) ** 2), len(texts))
+
+    shingles = [shingle_hashes(text, search.shingle_size) for text in texts]
+    expected = [
+        (pair, excerpts.bounds[i] + first, excerpts.bounds[i] + last + 1, similarity)
+        for pair, (i, j) in enumerate(zip(own, source))
+        for first, last, similarity in similar_stretches(shingles[i], shingles[j], search)
+    ]
+    assert sum(similarity < 1 for *_, similarity in expected) > 100
+    assert sorted(excerpts.compare(own, source)[1].tolist()) == sorted(expected)
+
+
+def test_a_loose_family_is_compared_without_a_copy_of_its_texts_per_pair(spark, monkeypatch):
+    def measured(texts, matches, removals):
+        regions = region_texts(texts, matches, removals)
+        sizes.append((matches.count(), regions.count(), matches.select("lot").distinct().count()))
+        return regions
+
+    prose, sizes, region_texts = Prose(5), [], repeated_passages._region_texts
+    monkeypatch.setattr(repeated_passages, "_region_texts", measured)
+    texts = variants_of(prose, prose.words(300), 40, 12)
+    in_one_lot = cleaned(spark, texts)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 20_000)
+    assert cleaned(spark, texts) == in_one_lot
+    (n_pairs, n_texts, _), (n_split_pairs, _, n_lots) = sizes
+    assert n_pairs == n_split_pairs > 10 * n_texts and n_lots > 20
+
+
 @pytest.mark.parametrize("search", [PassageSearch(12, 3), PassageSearch(9, 2, 1.0, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_partial_and_repetitive_copies(spark, search):
     prose = Prose(2)

@@ -29,8 +29,13 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """The hash of every run of ``size`` words, in order. A text of fewer words is one run."""
     words = text.lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return shingles_of(hashes, size)
+
+
+def shingles_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    """``shingle_hashes`` from the hashes of the words."""
     shingles = hashes
-    for offset in range(1, min(size, len(words))):
+    for offset in range(1, min(size, len(hashes))):
         shingles = shingles[:-1] * np.uint64(_GOLDEN) + hashes[offset:]
     return scrambled(shingles)
 

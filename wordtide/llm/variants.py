@@ -1,108 +1,132 @@
 """Compare windows with all earlier holders of their min-hash, for use inside tasks.
 
-A set of holders is the bits of one integer, so those that could remove nothing more from a window
-are ruled out together and not pair by pair.
+All windows of a batch meet their next few holders together. A window leaves once even all of its
+remaining holders, taken as one, could remove nothing more from it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from itertools import accumulate, compress
-from operator import and_, itemgetter, or_
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from wordtide.llm.compact_windows import Excerpt, PassageSearch, similar_stretches
-from wordtide.llm.shingles import shingle_hashes
+from wordtide.llm.compact_windows import PassageSearch
+from wordtide.llm.excerpts import BATCH_SHINGLES, Excerpts, slices_of, spread_out
+from wordtide.llm.shingles import list_column, offsets_of
 
 # The start and end of a passage in bytes, and its similarity to its source.
-Passage = tuple[int, int, float]
+PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 
+# A window meets this many holders at first, and four times as many at each further step.
+_FIRST_HOLDERS = 8
 
-def _may_remove_more(hits: list[int], kept: np.ndarray, search: PassageSearch) -> bool:
-    """Whether shared shingles at ``hits`` can be a run of a passage that takes in a ``kept`` one.
+
+def _taking_in(stretches: np.ndarray, kept: bytearray) -> np.ndarray:
+    """The stretches that have a ``kept`` shingle."""
+    n_kept = offsets_of(np.frombuffer(kept, bool))
+    return stretches[n_kept[stretches["high"]] > n_kept[stretches["low"]]]
+
+
+def _promising(chains: np.ndarray, kept: bytearray, search: PassageSearch) -> np.ndarray:
+    """The chains that can be a run of a passage that takes in a ``kept`` shingle.
 
     Some run of every passage lacks at most twice the share of shingles that the whole may lack.
     """
-    least = (2 * search.threshold - 1) * search.run
-    if not hits or len(hits) < least or not kept[hits[0] : hits[-1] + 1].any():
-        return False
-    stretches = np.split(hits, np.flatnonzero(np.diff(hits) > search.widest_step) + 1)
-    return any(
-        len(at) >= least and at[-1] - at[0] + 1 >= search.run and kept[at[0] : at[-1] + 1].any()
-        for at in stretches
-    )
-
-
-def _sources_of(
-    window: dict, holders: list[int], shingles: list[np.ndarray], search: PassageSearch
-) -> Iterator[tuple[int, list[Passage]]]:
-    """Try, earliest first, the ``holders`` of a window's shingles until none can remove more."""
-    kept = np.ones(len(holders), bool)
-    if not _may_remove_more([at for at, held in enumerate(holders) if held], kept, search):
-        return
-    own = Excerpt(window["passage"], window["start"], search)
-    for span in window["removed"] or ():
-        kept &= (own.starts[: len(kept)] < span["start"]) | (own.ends > span["end"])
-    onwards = list(accumulate(reversed(holders), or_))[::-1]
-    around = list(map(and_, accumulate(holders, or_), onwards))
-
-    untried, tried = reduce(or_, compress(around, kept), 0), []
-    while untried:
-        bit = untried & -untried
-        hits = [at for at, held in enumerate(holders) if held & bit]
-        if not _may_remove_more(hits, kept, search):
-            # Only a holder of some shingle that this one lacks can do better.
-            untried &= reduce(or_, (held for held in holders if not held & bit), 0)
+    dense = chains["score"] >= (2 * search.threshold - 1) * search.run
+    return _taking_in(chains[dense & (chains["high"] - chains["low"] >= search.run)], kept)
+
+
+def _take(chains: np.ndarray, passages: np.ndarray, kept: bytearray) -> Iterator[tuple]:
+    """Pair after pair, the passages that still have a shingle to strike from ``kept``."""
+    passages = sorted(_taking_in(passages, kept).tolist())
+    pairs = np.ascontiguousarray(chains["pair"])
+    for pair, group in groupby(passages, itemgetter(0)):
+        if not (new := [passage for passage in group if 1 in kept[passage[1] : passage[2]]]):
             continue
-        untried ^= bit
-        source, found = bit.bit_length() - 1, []
-        for first, last, similarity in similar_stretches(own.shingles, shingles[source], search):
-            if kept[first : last + 1].any():
-                found.append((own.starts[first], own.ends[last], similarity))
-                kept[first : last + 1] = False
-                untried &= reduce(or_, compress(around, kept), 0)
-        tried.append((source, hits, found))
-    for source, hits, found in tried:
-        if found or _may_remove_more(hits, kept, search):
-            yield source, found
-
-
-def tile_matches(
-    windows: list[dict], search: PassageSearch
-) -> Iterator[tuple[dict, dict, list[Passage]]]:
-    """``(window, source, passages)`` where a source removes more, or may do so given more context.
-
-    Each ``open`` window meets those of a smaller id whose ``block`` is its ``other_block``.
+        own = chains[pairs.searchsorted(pair) : pairs.searchsorted(pair + 1)].tolist()
+        if any(1 in kept[low:high] for _, low, high, _ in own):
+            for _, low, high, _ in new:
+                kept[low:high] = bytes(high - low)
+            yield from new
+
+
+def _with_holders(tiles: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """All windows, earliest first in each block, and the range of those that each has to meet."""
+    windows, tile = tiles.flatten(), tiles.value_parent_indices().to_numpy()
+    names = "id", "version", "start", "block", "other_block"
+    ids, version, start, block, other = (windows.field(name).to_numpy() for name in names)
+    rank = np.unique(ids, return_inverse=True)[1]
+    ours, theirs = (2 * tile + (block > other)) << 32, (2 * tile + (other > block)) << 32
+    order = np.lexsort([start, version, ours | rank])
+    low, high = np.searchsorted((ours | rank)[order], [theirs[order], (theirs | rank)[order]])
+    return windows.take(order), low, high
+
+
+def tile_matches(tiles: pa.ListArray, search: PassageSearch) -> list[pa.Array]:
+    """Columns of a window's region, its source's, and the passages that the two windows share.
+
+    Each ``open`` window meets those of a smaller id in its tile whose ``block`` is its
+    ``other_block``. One is a source if it removes more than those before it, or may do so given
+    more context.
+    """
+    windows, first, last = _with_holders(tiles)
+    texts, n = Excerpts(windows, search), len(windows)
+    kept = bytearray((texts.ends > texts.gone_until).tobytes())
+    waiting = np.flatnonzero(windows.field("open").to_numpy(zero_copy_only=False))
+    hopes, found, step = [], [], _FIRST_HOLDERS
+    while len(waiting):
+        counts = np.minimum(last[waiting] - first[waiting], step)
+        sources = spread_out(first[waiting], first[waiting] + counts)
+        names = np.sort(sources * n + np.repeat(waiting, counts))
+        for part in slices_of(texts.sizes[names % n], BATCH_SHINGLES):
+            chains, passages = texts.compare(names[part] % n, names[part] // n)
+            hopes.append(_promising(chains, kept, search))
+            for stretches in (hopes[-1], passages):
+                stretches["pair"] = names[part][stretches["pair"]]
+            found += _take(hopes[-1], passages, kept)
+        first, step = first + step, 4 * step
+        waiting = waiting[first[waiting] < last[waiting]]
+        at_best = texts.shared_with_any(waiting, first[waiting], last[waiting])
+        waiting = waiting[np.unique(_promising(at_best, kept, search)["pair"])]
+
+    found.sort()
+    finders = np.array([pair for pair, *_ in found], np.int64)
+    names = np.unique(np.concatenate([finders, *(_taking_in(h, kept)["pair"] for h in hopes)]))
+    passages = [(texts.starts[low], texts.ends[high - 1], score) for _, low, high, score in found]
+    offsets = np.append(np.searchsorted(finders, names), len(found))
+    region = [windows.field(name).cast(pa.int64()) for name in ("id", "version", "low", "high")]
+    regions = [column.take(side) for side in (names % n, names // n) for column in region]
+    return [*regions, list_column(pa.array(passages, PASSAGE), offsets)]
+
+
+def further_passages(
+    matches: pa.Table, regions: pa.Table, search: PassageSearch
+) -> Iterator[tuple[int, int, int, float]]:
+    """``(match, start, end, similarity)`` of the new passages in pairs of distinct ``regions``.
+
+    Those of the two whole regions come first, and then those ``found`` in their windows.
     """
-    windows = sorted(windows, key=itemgetter("id", "version", "start"))
-    shingles = [shingle_hashes(window["passage"], search.shingle_size) for window in windows]
-    blocks, earlier = defaultdict(dict), 0
-    for place, window in enumerate(windows):
-        if window["id"] != windows[place - 1]["id"]:
-            earlier = (1 << place) - 1
-        hashes = shingles[place].tolist()
-        if window["open"]:
-            others = blocks[window["other_block"]]
-            holders = [others.get(shingle, 0) & earlier for shingle in hashes]
-            for source, found in _sources_of(window, holders, shingles, search):
-                yield window, windows[source], found
-        block, bit = blocks[window["block"]], 1 << place
-        for shingle in hashes:
-            block[shingle] = block.get(shingle, 0) | bit
-
-
-def further_passages(match: dict, search: PassageSearch) -> Iterator[Passage]:
-    """The passages of two whole regions, then those ``found`` in their windows, that are new."""
-    own = Excerpt(match["passage"], match["start"], search)
-    source = shingle_hashes(match["source_passage"], search.shingle_size)
-    passages = [
-        (own.starts[first], own.ends[last], similarity)
-        for first, last, similarity in similar_stretches(own.shingles, source, search)
-    ]
-    passages += map(itemgetter("start", "end", "similarity"), match["found"])
-    removed = [(span["start"], span["end"]) for span in match["removed"] or ()]
-    for start, end, similarity in passages:
-        if not any(low <= start and end <= high for low, high in removed):
-            removed.append((start, end))
-            yield start, end, similarity
+
+    def names_in(table: pa.Table, side: str = "") -> pd.MultiIndex:
+        columns = [table[side + name].to_numpy() for name in ("id", "version", "start")]
+        return pd.MultiIndex.from_arrays(columns)
+
+    texts, names = Excerpts(regions.to_struct_array().combine_chunks(), search), names_in(regions)
+    own, source = (names.get_indexer(names_in(matches, side)) for side in ("", "source_"))
+    order, taken = np.argsort(source), defaultdict(list)
+    for part in slices_of(texts.sizes[own[order]], BATCH_SHINGLES):
+        _, new = texts.compare(own[order[part]], source[order[part]])
+        new = new[texts.ends[new["high"] - 1] > texts.gone_until[new["low"]]]
+        columns = order[part][new["pair"]], texts.starts[new["low"]], texts.ends[new["high"] - 1]
+        for match, start, end, similarity in zip(*(c.tolist() for c in (*columns, new["score"]))):
+            taken[match].append((start, end))
+            yield match, start, end, similarity
+    found = matches["found"].combine_chunks()
+    for match, passage in zip(found.value_parent_indices().tolist(), found.flatten().tolist()):
+        start, end = passage["start"], passage["end"]
+        if not any(low <= start and end <= high for low, high in taken[match]):
+            taken[match].append((start, end))
+            yield match, start, end, passage["similarity"]
