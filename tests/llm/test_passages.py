@@ -179,6 +179,55 @@ def test_a_loose_family_is_compared_without_a_copy_of_its_texts_per_pair(spark,
     assert n_pairs == n_split_pairs > 10 * n_texts and n_lots > 20
 
 
+def filled_forms(prose: Prose, count: int) -> list[str]:
+    """Copies of one form whose filled-in words keep any two just short of a repeat."""
+    form = prose.words(60)
+    return [
+        " ".join(prose.text(1) if i in (15, 45) else word for i, word in enumerate(form))
+        for _ in range(count)
+    ]
+
+
+def test_the_matches_of_a_loose_family_grow_with_its_size_and_not_its_pairs(spark, monkeypatch):
+    def measured(tiles, search):
+        found = matches(tiles, search)
+        counts.append(found.count())
+        return found
+
+    counts, matches = [], repeated_passages._matches
+    monkeypatch.setattr(repeated_passages, "_matches", measured)
+    texts = filled_forms(Prose(6), 200)
+    for family in (texts[:50], texts):
+        assert [row.text for row in cleaned(spark, family)] == family
+    assert 0 < counts[1] < 5 * counts[0]
+
+
+def test_no_stored_table_holds_more_text_than_the_corpus(spark, monkeypatch):
+    def measured(table):
+        table = stored(table)
+        for name in [name for name, kind in table.dtypes if kind == "binary"]:
+            sizes.append(sum(len(row[name]) for row in table.select(name).collect()))
+        return table
+
+    sizes, stored = [], repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", measured)
+    texts = filled_forms(Prose(7), 20)
+    cleaned(spark, texts)
+    assert 0 < max(sizes) <= sum(len(text.encode()) for text in texts)
+
+
+def test_crowded_windows_lose_none_of_their_sources(spark, nothing_is_small, monkeypatch):
+    prose = Prose(8)
+    texts = variants_of(prose, prose.words(300), 40, 9) + variants_of(prose, prose.words(90), 30, 3)
+    monkeypatch.setattr(repeated_passages, "BLOCK_WINDOWS", 16)
+    monkeypatch.setattr(repeated_passages, "NAMED_SOURCES", len(texts) ** 2)
+    pair_by_pair = cleaned(spark, texts)
+    assert sum(len(span.source_ids) > 1 for row in pair_by_pair for span in row.removed) > 20
+    monkeypatch.setattr(repeated_passages, "NAMED_SOURCES", 0)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 40_000)
+    assert cleaned(spark, texts) == pair_by_pair
+
+
 @pytest.mark.parametrize("search", [PassageSearch(12, 3), PassageSearch(9, 2, 1.0, 3, 3)])
 def test_no_verbatim_repeat_is_missed_among_partial_and_repetitive_copies(spark, search):
     prose = Prose(2)

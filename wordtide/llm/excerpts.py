@@ -91,27 +91,30 @@ class Excerpts:
         held &= first < len(self._by_code)
         return self._chains(pair[held], at[held], at[held] + 1)[0]
 
-    def compare(self, own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def chains(self, own: np.ndarray, source: np.ndarray) -> np.ndarray:
+        """The chains that ``compare`` gives, without its search for passages."""
+        return self._chains(*self._pieces(own, self._places(own, source))[:3])[0]
+
+    def compare(
+        self, own: np.ndarray, source: np.ndarray, n_kept: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The chains and the ``similar_stretches`` of pairs, which are best ordered by ``source``.
 
         A chain is a longest stretch that never skips half a run. It is made of pieces, in which
-        shingles follow one another in both excerpts.
+        shingles follow one another in both excerpts. Given ``n_kept``, the number of kept shingles
+        before each place, only passages that have one of them are returned.
         """
-        offsets, places = offsets_of(self.sizes[own]), self._places(own, source)
-        held, edges = places >= 0, np.ones(len(places) + 1, bool)
-        edges[1:-1] = np.diff(places) != 1
-        edges[offsets] = True
-        first, last = np.flatnonzero(held & edges[:-1]), np.flatnonzero(held & edges[1:])
-        pair = np.repeat(np.arange(len(own)), np.diff(np.searchsorted(first, offsets)))
-        shift = (self.bounds[own] - offsets[:-1])[pair]
-        low, high = first + shift, last + shift + 1
-        their_low, their_high = places[first], places[last] + 1
+        places = self._places(own, source)
+        pair, low, high, their_low, shift = self._pieces(own, places)
+        their_high = their_low + high - low
         steps = np.maximum(low[1:] - high[:-1] + 1, np.abs(their_low[1:] - their_high[:-1] + 1))
         chains, cuts = self._chains(pair, low, high)
 
         run, n_held = self.search.run, offsets_of(high - low)
         found, a, b = [chains[:0]], cuts[:-1], cuts[1:]
         while (long := high[b - 1] - low[a] >= run).any():
+            if n_kept is not None:
+                long &= n_kept[high[b - 1]] > n_kept[low[a]]
             a, b = a[long], b[long]
             pieces, heads = spread_out(a, b), offsets_of(b - a)[:-1]
             latest = self.bounds[source[pair[a]] + 1] - run
@@ -119,7 +122,7 @@ class Excerpts:
             end = np.maximum(np.maximum.reduceat(their_high[pieces], heads), start + run)
             ours, at = self._repeats_in(low[a], high[b - 1])
             twice = np.bincount(np.append(ours, self._repeats_in(start, end)[0]), minlength=len(a))
-            held_twice = np.bincount(ours[held[at - shift[a][ours]]], minlength=len(a))
+            held_twice = np.bincount(ours[places[at - shift[a][ours]] >= 0], minlength=len(a))
             shared = n_held[b] - n_held[a] - held_twice
             similarity = shared / (high[b - 1] - low[a] + end - start - twice - shared)
             close = similarity >= self.search.threshold
@@ -153,6 +156,17 @@ class Excerpts:
             table[theirs] = _NOWHERE
         return places
 
+    def _pieces(self, own: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each piece's pair, range, start in the source, and shift from ``places`` to its range."""
+        offsets = offsets_of(self.sizes[own])
+        held, edges = places >= 0, np.ones(len(places) + 1, bool)
+        edges[1:-1] = np.diff(places) != 1
+        edges[offsets] = True
+        first, last = np.flatnonzero(held & edges[:-1]), np.flatnonzero(held & edges[1:])
+        pair = np.repeat(np.arange(len(own)), np.diff(np.searchsorted(first, offsets)))
+        shift = (self.bounds[own] - offsets[:-1])[pair]
+        return pair, first + shift, last + shift + 1, places[first], shift
+
     def _chains(
         self, pair: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

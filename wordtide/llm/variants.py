@@ -2,6 +2,9 @@
 
 All windows of a batch meet their next few holders together. A window leaves once even all of its
 remaining holders, taken as one, could remove nothing more from it.
+
+A window with a few possible sources names them. One with more is crowded: it names its block of
+holders instead, and the task that compares their regions picks the same sources from that block.
 """
 
 from collections import defaultdict
@@ -12,36 +15,49 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wordtide.llm.compact_windows import PassageSearch
-from wordtide.llm.excerpts import BATCH_SHINGLES, Excerpts, slices_of, spread_out
+from wordtide.llm.excerpts import BATCH_SHINGLES, STRETCH, Excerpts, slices_of, spread_out
 from wordtide.llm.shingles import list_column, offsets_of
 
 # The start and end of a passage in bytes, and its similarity to its source.
 PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
+# A window and a block of its min-hash. If it is crowded, ``kept`` marks the shingles it still has.
+WINDOW = pa.struct(
+    dict.fromkeys(["key", "block", "start", "end"], pa.int64()) | {"kept": pa.binary()}
+)
 
 # A window meets this many holders at first, and four times as many at each further step.
 _FIRST_HOLDERS = 8
+# Pairs of a crowd that a task lists at once, and how many of them the text of a window counts as.
+_BATCH_PAIRS = 1 << 18
+_PAIRS_PER_TEXT = 1 << 7
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
 
+def _counted(kept: bytearray) -> np.ndarray:
+    """The number of ``kept`` shingles before each place."""
+    return offsets_of(np.frombuffer(kept, bool))
 
-def _taking_in(stretches: np.ndarray, kept: bytearray) -> np.ndarray:
-    """The stretches that have a ``kept`` shingle."""
-    n_kept = offsets_of(np.frombuffer(kept, bool))
+
+def _taking_in(stretches: np.ndarray, n_kept: np.ndarray) -> np.ndarray:
+    """The stretches that have a kept shingle."""
     return stretches[n_kept[stretches["high"]] > n_kept[stretches["low"]]]
 
 
-def _promising(chains: np.ndarray, kept: bytearray, search: PassageSearch) -> np.ndarray:
-    """The chains that can be a run of a passage that takes in a ``kept`` shingle.
+def _promising(chains: np.ndarray, n_kept: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The chains that can be a run of a passage that takes in a kept shingle.
 
     Some run of every passage lacks at most twice the share of shingles that the whole may lack.
     """
     dense = chains["score"] >= (2 * search.threshold - 1) * search.run
-    return _taking_in(chains[dense & (chains["high"] - chains["low"] >= search.run)], kept)
+    return _taking_in(chains[dense & (chains["high"] - chains["low"] >= search.run)], n_kept)
 
 
 def _take(chains: np.ndarray, passages: np.ndarray, kept: bytearray) -> Iterator[tuple]:
     """Pair after pair, the passages that still have a shingle to strike from ``kept``."""
-    passages = sorted(_taking_in(passages, kept).tolist())
+    passages = sorted(passages.tolist())
     pairs = np.ascontiguousarray(chains["pair"])
     for pair, group in groupby(passages, itemgetter(0)):
         if not (new := [passage for passage in group if 1 in kept[passage[1] : passage[2]]]):
@@ -65,68 +81,174 @@ def _with_holders(tiles: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.n
     return windows.take(order), low, high
 
 
-def tile_matches(tiles: pa.ListArray, search: PassageSearch) -> list[pa.Array]:
-    """Columns of a window's region, its source's, and the passages that the two windows share.
+def _named_and_crowded(pairs: np.ndarray, own: np.ndarray, few: int) -> tuple[np.ndarray, ...]:
+    """All pairs of the ``own`` windows that have ``few``, and the first of each other window."""
+    _, first, window, counts = np.unique(
+        own, return_index=True, return_inverse=True, return_counts=True
+    )
+    crowded = counts > few
+    return pairs[~crowded[window]], np.sort(pairs[first[crowded]])
+
+
+def tile_matches(tiles: pa.ListArray, search: PassageSearch, few: int) -> list[pa.Array]:
+    """Columns of a window's region, its source's, their shared passages, and crowded windows.
 
     Each ``open`` window meets those of a smaller id in its tile whose ``block`` is its
     ``other_block``. One is a source if it removes more than those before it, or may do so given
-    more context.
+    more context. A window with more than ``few`` of the second kind is crowded: it is listed in the
+    row of the first one, and ``further_spans`` finds the others.
     """
     windows, first, last = _with_holders(tiles)
     texts, n = Excerpts(windows, search), len(windows)
     kept = bytearray((texts.ends > texts.gone_until).tobytes())
     waiting = np.flatnonzero(windows.field("open").to_numpy(zero_copy_only=False))
-    hopes, found, step = [], [], _FIRST_HOLDERS
+    hopes, found, step, n_kept = [np.empty(0, STRETCH)], [], _FIRST_HOLDERS, _counted(kept)
     while len(waiting):
         counts = np.minimum(last[waiting] - first[waiting], step)
         sources = spread_out(first[waiting], first[waiting] + counts)
         names = np.sort(sources * n + np.repeat(waiting, counts))
         for part in slices_of(texts.sizes[names % n], BATCH_SHINGLES):
-            chains, passages = texts.compare(names[part] % n, names[part] // n)
-            hopes.append(_promising(chains, kept, search))
+            chains, passages = texts.compare(names[part] % n, names[part] // n, n_kept)
+            hopes.append(_promising(chains, n_kept, search))
             for stretches in (hopes[-1], passages):
                 stretches["pair"] = names[part][stretches["pair"]]
-            found += _take(hopes[-1], passages, kept)
+            if len(passages):
+                found += _take(hopes[-1], passages, kept)
+                n_kept = _counted(kept)
         first, step = first + step, 4 * step
         waiting = waiting[first[waiting] < last[waiting]]
         at_best = texts.shared_with_any(waiting, first[waiting], last[waiting])
-        waiting = waiting[np.unique(_promising(at_best, kept, search)["pair"])]
+        waiting = waiting[np.unique(_promising(at_best, n_kept, search)["pair"])]
 
     found.sort()
     finders = np.array([pair for pair, *_ in found], np.int64)
-    names = np.unique(np.concatenate([finders, *(_taking_in(h, kept)["pair"] for h in hopes)]))
+    hoped = np.unique(_taking_in(np.concatenate(hopes), n_kept)["pair"])
+    named, crowded = _named_and_crowded(hoped, hoped % n, few)
+    names = np.unique(np.concatenate([finders, named, crowded]))
+
+    def by_pair(values: pa.Array, pairs: np.ndarray) -> pa.ListArray:
+        return list_column(values, np.append(np.searchsorted(pairs, names), len(pairs)))
+
+    def fields_at(at: np.ndarray, *fields: str) -> list[pa.Array]:
+        return [windows.field(field).take(at).cast(pa.int64()) for field in fields]
+
     passages = [(texts.starts[low], texts.ends[high - 1], score) for _, low, high, score in found]
-    offsets = np.append(np.searchsorted(finders, names), len(found))
-    region = [windows.field(name).cast(pa.int64()) for name in ("id", "version", "low", "high")]
-    regions = [column.take(side) for side in (names % n, names // n) for column in region]
-    return [*regions, list_column(pa.array(passages, PASSAGE), offsets)]
+    masks = [kept[texts.bounds[at] : texts.bounds[at + 1]] for at in crowded % n]
+    crowd = *fields_at(crowded % n, "key", "other_block", "start", "end"), pa.array(masks, "binary")
+    return [
+        *fields_at(names % n, "id", "version", "low", "high"),
+        *fields_at(names // n, "id", "version", "low", "high"),
+        by_pair(pa.array(passages, PASSAGE), finders),
+        by_pair(pa.StructArray.from_arrays(crowd, fields=list(WINDOW)), crowded),
+    ]
+
+
+def _rows_in(regions: pa.Table, matches: pa.Table, side: str) -> np.ndarray:
+    """Which of the ``regions`` each match has on one ``side``."""
+
+    def names_in(table: pa.Table, prefix: str) -> pd.MultiIndex:
+        columns = [table[prefix + name].to_numpy() for name in ("id", "version", "start")]
+        return pd.MultiIndex.from_arrays(columns)
+
+    return names_in(regions, "").get_indexer(names_in(matches, side))
 
 
-def further_passages(
-    matches: pa.Table, regions: pa.Table, search: PassageSearch
-) -> Iterator[tuple[int, int, int, float]]:
-    """``(match, start, end, similarity)`` of the new passages in pairs of distinct ``regions``.
+def _crowd_side(regions: pa.Table, matches: pa.Table, side: str) -> pd.DataFrame:
+    """The windows of the matches that have only this ``side``, each placed in its ``region``."""
+    rows = matches.filter(pc.field(f"{side}id").is_valid() & pc.field("windows").is_valid())
+    lists = rows["windows"].combine_chunks()
+    region = _rows_in(regions, rows, side)[lists.value_parent_indices().to_numpy()]
+    windows = pa.RecordBatch.from_struct_array(lists.flatten()).to_pandas()
+    windows[["start", "end"]] -= regions["start"].to_numpy()[region, None]
+    windows = windows.assign(region=region, id=regions["id"].to_numpy()[region])
+    return windows.sort_values(["key", "block", "id"])
 
-    Those of the two whole regions come first, and then those ``found`` in their windows.
+
+def _window_texts(windows: pd.DataFrame, passages: list[bytes], search: PassageSearch) -> Excerpts:
+    """The windows, cut from the ``passages`` of their regions."""
+    places = windows[["region", "start", "end"]].to_numpy()
+    texts = pa.array([passages[region][start:end] for region, start, end in places.tolist()])
+    columns = texts, pa.array(places[:, 1]), pa.nulls(len(texts), _SPANS)
+    return Excerpts(pa.StructArray.from_arrays(columns, ["passage", "start", "removed"]), search)
+
+
+def _relate_crowds(
+    related: np.ndarray, matches: pa.Table, regions: pa.Table, search: PassageSearch
+) -> None:
+    """Set ``related[source, own]`` for the regions of crowded windows and of their sources.
+
+    Regions that are related already need no further pair of windows to show it.
     """
+    crowded, holders = (_crowd_side(regions, matches, side) for side in ("", "source_"))
+    windows, n = pd.concat([crowded, holders], ignore_index=True), len(crowded)
+    block = windows.groupby(["key", "block"]).ngroup().to_numpy() << 32
+    order = block | np.unique(windows["id"], return_inverse=True)[1]
+    first, last = n + np.searchsorted(order[n:], [block[:n], order[:n]])
+    new_texts = 1 + np.minimum(last - first, np.diff(last, prepend=n))
+    region, passages = windows["region"].to_numpy(), regions["passage"].to_pylist()
+    for batch in slices_of(last - first + _PAIRS_PER_TEXT * new_texts, _BATCH_PAIRS):
+        own = np.repeat(np.arange(batch.start, batch.stop), last[batch] - first[batch])
+        source = spread_out(first[batch], last[batch])
+        unknown = np.flatnonzero(~related[region[source], region[own]])
+        if not len(unknown):
+            continue
+        unknown = unknown[np.argsort(source[unknown])]
+        used, numbers = np.unique(np.append(own[unknown], source[unknown]), return_inverse=True)
+        own, source = np.split(numbers, 2)
+        texts = _window_texts(windows.iloc[used], passages, search)
+        n_kept = _counted(bytearray().join(windows["kept"].iloc[used[used < n]]))
+        for part in slices_of(texts.sizes[own], BATCH_SHINGLES):
+            hoped = _promising(texts.chains(own[part], source[part]), n_kept, search)["pair"]
+            related[region[used[source[part][hoped]]], region[used[own[part][hoped]]]] = True
 
-    def names_in(table: pa.Table, side: str = "") -> pd.MultiIndex:
-        columns = [table[side + name].to_numpy() for name in ("id", "version", "start")]
-        return pd.MultiIndex.from_arrays(columns)
 
-    texts, names = Excerpts(regions.to_struct_array().combine_chunks(), search), names_in(regions)
-    own, source = (names.get_indexer(names_in(matches, side)) for side in ("", "source_"))
-    order, taken = np.argsort(source), defaultdict(list)
-    for part in slices_of(texts.sizes[own[order]], BATCH_SHINGLES):
-        _, new = texts.compare(own[order[part]], source[order[part]])
+def _further_passages(matches: pa.Table, regions: pa.Table, search: PassageSearch) -> np.ndarray:
+    """The new passages in bytes, whose ``pair`` is ``source * len(regions) + own``.
+
+    Those of two whole regions come first, and then those ``found`` in their windows.
+    """
+    n, named = len(regions), matches.filter(pc.field("windows").is_null())
+    names = _rows_in(regions, named, "source_") * n + _rows_in(regions, named, "")
+    related = np.zeros((n, n), bool)
+    related.flat[names] = True
+    _relate_crowds(related, matches, regions, search)
+
+    texts = Excerpts(regions.to_struct_array().combine_chunks(), search)
+    pairs, passages, taken = np.flatnonzero(related), [], defaultdict(list)
+    for part in slices_of(texts.sizes[pairs % n], BATCH_SHINGLES):
+        _, new = texts.compare(pairs[part] % n, pairs[part] // n)
         new = new[texts.ends[new["high"] - 1] > texts.gone_until[new["low"]]]
-        columns = order[part][new["pair"]], texts.starts[new["low"]], texts.ends[new["high"] - 1]
-        for match, start, end, similarity in zip(*(c.tolist() for c in (*columns, new["score"]))):
-            taken[match].append((start, end))
-            yield match, start, end, similarity
-    found = matches["found"].combine_chunks()
-    for match, passage in zip(found.value_parent_indices().tolist(), found.flatten().tolist()):
+        new["pair"] = pairs[part][new["pair"]]
+        new["low"], new["high"] = texts.starts[new["low"]], texts.ends[new["high"] - 1]
+        passages.append(new)
+        for pair, start, end, _ in new[np.isin(new["pair"], names)].tolist():
+            taken[pair].append((start, end))
+    found, others = named["found"].combine_chunks(), []
+    finders = names[found.value_parent_indices().to_numpy()]
+    for pair, passage in zip(finders.tolist(), found.flatten().tolist()):
         start, end = passage["start"], passage["end"]
-        if not any(low <= start and end <= high for low, high in taken[match]):
-            taken[match].append((start, end))
-            yield match, start, end, passage["similarity"]
+        if not any(low <= start and end <= high for low, high in taken[pair]):
+            taken[pair].append((start, end))
+            others.append((pair, start, end, passage["similarity"]))
+    return np.concatenate([*passages, np.array(others, STRETCH)])
+
+
+def further_spans(matches: pa.Table, regions: pa.Table, search: PassageSearch) -> list:
+    """Columns ``(id, version, start, end, source_ids, similarity)`` of what the matches remove.
+
+    Passages of one of the distinct ``regions`` are joined where they overlap.
+    """
+    n, passages = len(regions), _further_passages(matches, regions, search)
+    passages = passages[np.lexsort([passages["low"], passages["pair"] % n])]
+    source, own = np.divmod(passages["pair"], n)
+    reach = np.maximum.accumulate(np.append(-1, own << 32 | passages["high"]))
+    opens = (own << 32 | passages["low"]) > reach[:-1]
+    heads = np.flatnonzero(opens)
+    span, source = np.divmod(np.unique((np.cumsum(opens) - 1) * n + source), n)
+    return [
+        *regions.select(["id", "version"]).take(own[heads]).columns,
+        passages["low"][heads],
+        np.maximum.reduceat(passages["high"], heads),
+        list_column(regions["id"].to_numpy()[source], offsets_of(np.bincount(span))),
+        np.minimum.reduceat(passages["score"], heads),
+    ]
