@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, counting_tasks, day, frame
+from tests.support import assert_matches_sql, assert_rows, counting_tasks, day, frame
 from wordtide import cluster
+from wordtide.operators import scoring
 from wordtide.operators.counts import listed_unigram_counts, post_counts
 from wordtide.operators.ranking import most_frequent
-from wordtide.queries import areas, estimates, quality, terms
+from wordtide.queries import areas, areas_sql, estimates, quality, terms
 from wordtide.sources.dataset import Dataset
 from wordtide.sources.layouts import UNIGRAMS
 from wordtide.sources.readers import read_input
@@ -132,6 +133,40 @@ def test_terms_per_area_take_more_tasks_as_the_input_outgrows_them(spark, odd_fo
     assert session.conf.getAll == settings
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, cluster.BROADCAST_BYTES])
+def test_terms_per_area_are_scored_where_one_shuffle_put_their_counts(
+    spark, odd_folder, monkeypatch, broadcast_bytes
+):
+    session, stored = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(cluster, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(
+        areas, "materialize", lambda rows: stored.append(rows) or cluster.materialize(rows)
+    )
+    assert_matches_sql(
+        areas.area_term_selection(session, odd_folder), areas_sql.SELECTED_TERMS, odd_folder
+    )
+    plan = plan_of(stored[-1])
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert {re.sub(r"#\d+L?", "", key) for key in keys} == {"area_id, lot", "area_id"}
+    assert "ShuffledHashJoin" in plan
+
+
+def test_a_busy_area_is_scored_in_several_tasks_over_all_its_days(spark):
+    busy = [(1, day(d), f"t{t:03}", d + 1) for d in range(3) for t in range(200)]
+    quiet = [(2, day(0), "rare", 1), (3, day(0), "unlabelled", 1), (None, day(0), "nowhere", 1)]
+    marks = [(area, day(d), None, 1) for area in (1, 2, 3, None) for d in range(4)]
+    counts = frame(spark, "area_id long, day date, term string, n long", busy + quiet + marks)
+    labels = [(area, day(d), n) for area in (1, 2, None) for d, n in enumerate([1, 2, 3, 0, 9])]
+    days = frame(spark, "area_id long, day date, label long", labels)
+    expected = [(1, 1, "t199", 1.0, 4), (1, 2, "t198", 1.0, 4), (2, 1, "rare", 1 / 15, 4)]
+    assert_rows(scoring.best_terms_per_series(counts, days, ["area_id"], 2), expected)
+    assert_rows(scoring.best_terms_per_series(counts.limit(0), days, ["area_id"]), [])
+
+    dealt, _ = scoring._in_lots(counts, days, ["area_id"])
+    assert max(dealt.rdd.glom().map(len).collect()) < len(busy) * 0.6
+
+
 def test_broadcasts_are_limited_by_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_BYTES", 1000)
     assert cluster.is_small(frame(spark, "term string", [("short",), (None,)]))

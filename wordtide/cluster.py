area_term_selection: score terms where one shuffle by area puts them

Symptom: Selecting terms per area shuffled five times the bytes it read, and broadcast the labelled days, which grow with the areas.
Evidence: On 0.06 GB, 322 MB were shuffled: 127 MB of partial moments that barely combined, 40 MB for the ranking, and 77 MB to move the days and their keys from one partitioning to the next.
Fix: Partition the summed counts by area once, and join the days, take the moments and cut to the best terms in place. A busy area is divided by term over several tasks, and a task holds only its own areas' days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 800 s, shuffle 4.53 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 4878 -> 3546 s, shuffle 31.98 -> 16.11 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 944 -> 753 s, shuffle 4.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 244 -> 168 MB.

@@ -22,6 +22,7 @@ SMALL_TASK_BYTES = 8 * 1024 * 1024
 
 _TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,6 +79,18 @@ def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """Have joins in here leave rows where they are if these are partitioned by some of the keys."""
+    with configured(spark, {_JOINS_NEED_ALL_KEYS: False}):
+        yield
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session now gives a shuffle."""
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession

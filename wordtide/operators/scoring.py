@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.cluster import lookup_table, materialize
+from wordtide.cluster import lookup_table, materialize, materialize_and_measure, shuffle_partitions
 from wordtide.defaults import SELECTION_SIZE
 from wordtide.functions.statistics import (
     f_value,
@@ -31,20 +31,26 @@ def days_with_input(days: DataFrame, counts: DataFrame, on: Sequence[str] = ("da
 
 
 def term_moments(
-    counts: DataFrame, days: DataFrame, by: Sequence[str] = (), on: Sequence[str] = ("day",)
+    counts: DataFrame,
+    days: DataFrame,
+    by: Sequence[str] = (),
+    on: Sequence[str] = ("day",),
+    partitioned: bool = False,
 ) -> DataFrame:
     """The moment columns of each term's count against ``label``, its total and its active days.
 
     ``days`` holds the labelled days to score over, and ``by`` names its columns that divide them
-    into separate samples. A term counts as 0 on the days for which ``counts`` lacks it.
+    into separate samples. A term counts as 0 on the days for which ``counts`` lacks it. If
+    ``counts`` are ``partitioned`` by sample, a task holds only the days of its own samples.
     """
     keys = list(dict.fromkeys([*by, *on]))
     # The label is centred over all days, so days without the term add nothing to its products.
     targets = days.select(*keys, "label", *moments("label", "label", Window.partitionBy(*by)))
     targets = targets.selectExpr(*keys, "n_days", "syy", "n_days * double(label) - sum_y AS y")
+    targets = lookup_table(targets)
     return (
         counts.where("term IS NOT NULL")
-        .join(lookup_table(targets), list(on))
+        .join(targets.hint("shuffle_hash") if partitioned else targets, list(on))
         .groupBy(*by, "term")
         .agg(
             F.expr("sum(n) AS total"),
@@ -90,13 +96,40 @@ def train_and_test_scores(counts: DataFrame, split_days: DataFrame) -> DataFrame
     )
 
 
+def _in_lots(counts: DataFrame, days: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``counts`` and ``days`` with a ``lot``, and the counts partitioned by series and lot.
+
+    A series is one lot, unless it holds over twice a partition's share of the counts. Then its
+    terms are divided over several, each of which gets all its days.
+    """
+    n_partitions = shuffle_partitions(counts.sparkSession)
+    sizes, figures = materialize_and_measure(counts.groupBy(*by).count(), total=F.sum("count"))
+    share = (figures["total"] or 1) / n_partitions
+    n_lots = F.ceil(F.col("count") / (2 * share))
+    # Fewer series than there are partitions can exceed a partition's share.
+    large = F.broadcast(sizes.select(*by, n_lots.alias("n_lots")).where("n_lots > 1"))
+
+    def with_lot(rows: DataFrame, lot: str) -> DataFrame:
+        return rows.join(large, list(by), "left").selectExpr(*rows.columns, f"{lot} AS lot")
+
+    counts = with_lot(counts, "pmod(hash(term), nvl(n_lots, 1))")
+    days = with_lot(days, "explode(sequence(0, nvl(n_lots, 1) - 1))")
+    return counts.repartition(n_partitions, *by, "lot"), days
+
+
 def best_terms_per_series(
     counts: DataFrame, days: DataFrame, by: Sequence[str], size: int = SELECTION_SIZE
 ) -> DataFrame:
-    """Per series with three days of input or more: its terms of highest squared correlation."""
-    on = [*by, "day"]
+    """Per series with three days of input or more: its terms of highest squared correlation.
+
+    ``counts`` are stored sums in which every day with input has a null term, as in ``post_counts``.
+    Under ``joins_in_place`` they are shuffled once, for the join, the moments and the cut of each
+    lot to its best terms.
+    """
+    days = days_with_input(days, counts.where("term IS NULL"), [*by, "day"])
+    counts, days = _in_lots(counts, days, by)
     scores = (
-        term_moments(counts, days_with_input(days, counts, on), by, on)
+        term_moments(counts, days, by=[*by, "lot"], on=[*by, "lot", "day"], partitioned=True)
         .where("n_days >= 3")
         .select(*by, "term", r_squared().alias("r2"), "n_days")
         .withColumns(without_noise("r2"))

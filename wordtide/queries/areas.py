@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide import defaults
-from wordtide.cluster import materialize, scratch_path, small_tasks
+from wordtide.cluster import joins_in_place, materialize, scratch_path, small_tasks
 from wordtide.functions.statistics import without_noise
 from wordtide.models import baseline, linear
 from wordtide.operators import evaluation, revisions, scoring, sketches
@@ -170,7 +170,7 @@ def area_term_selection(
 ) -> DataFrame:
     """Per area, the vocabulary terms in its own posts that best predict its next-day cases."""
     data = Dataset(spark, folder)
-    with small_tasks(spark, data.posts, data.area_cases):
+    with small_tasks(spark, data.posts, data.area_cases), joins_in_place(spark):
         counts = vocabulary_post_counts(data.posts, data.stop_words, data.candidate_terms, AREA_DAY)
         days = labelled_days(data.area_cases, AREA)
         return materialize(scoring.best_terms_per_series(materialize(counts), days, AREA, size))
