@@ -220,6 +220,32 @@ def test_examples_wait_for_whichever_side_is_late(spark, deliver, output, stop_b
     assert_rows(examples_after([(1, day(0), "mask")]), expected)
 
 
+def test_examples_read_a_batch_once_and_only_periods_with_both_sides(
+    spark, deliver, output, monkeypatch
+):
+    features = frame(spark, "term string, term_pos bigint", [("mask", 1)])
+    partitions_read, read_matching = set(), DatedTable.read_matching
+
+    def recording(table, keys):
+        rows = read_matching(table, keys)
+        partitions_read.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DatedTable, "read_matching", recording)
+    posts = [(1, day(0), "mask")] * 2 + [(1, day(0), "!"), (1, day(9), "mask")]
+    posts += [(1, day(0), None), (None, day(0), "mask"), (1, "never", "mask")]
+    cases = [report(1, 0, 5)] * 2 + [report(1, 1, 6), report(1, 2, None), report(None, 0, 7)]
+    globs = {"posts": deliver("posts", *posts), "cases": deliver("cases", *cases)}
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stream = reports.follow_area_examples(spark, **globs, terms=features, output=output)
+    stream.awaitTermination()
+
+    assert_rows(reports.examples_table(spark, output).read(), [(1, day(0), 3, [2], 5, 6)])
+    n_read = sum(batch.numInputRows for batch in stream.recentProgress)
+    assert (n_read, partitions_read) == (len(posts) + len(cases), {f"day={day(0)}"})
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_streamed_forecasts_end_as_the_batch_ones(spark, tmp_path, odd_folder, output):
     data, models = Dataset(spark, odd_folder), f"{tmp_path}/models"
     train_ensemble(

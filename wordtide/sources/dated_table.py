@@ -7,7 +7,7 @@ they never see half a change. No stored file is ever altered.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal, NamedTuple
@@ -93,12 +93,20 @@ class DatedTable:
         rows = self._current_rows({p: parts for p, parts in self._parts().items() if p in periods})
         return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
-    def changed_by(self, change: int) -> DataFrame:
-        """The rows that a committed change wrote. Sums among them may be partial."""
+    def changed_by(self, change: int, periods: Container[str] | None = None) -> DataFrame:
+        """The rows that a committed change wrote, to any period or to one of ``periods``.
+
+        Sums among them may be partial.
+        """
         commit = self._files.read_marker(self._marker(change))
-        own = {period: [Part(commit["folder"], 0)] for period in commit["periods"]}
+        wanted = [period for period in commit["periods"] if periods is None or period in periods]
+        own = {period: [Part(commit["folder"], 0)] for period in wanted}
         return self._scan(own).where(F.col("_change") == change).select(self._columns)
 
+    def periods(self) -> set[str]:
+        """The periods for which rows are stored. None of those is read."""
+        return set(self._parts())
+
     def next_change(self) -> int:
         """The number after that of the newest committed change."""
         return _newest_commit(self._files, self.path).get("change", -1) + 1

@@ -24,7 +24,7 @@ from wordtide.sources.layouts import AREA_CASES, AREA_POSTS
 from wordtide.sources.readers import Source, read_stop_words, read_stream
 from wordtide.sources.tables import published_path, read_published
 from wordtide.sources.term_lists import read_feature_terms
-from wordtide.streaming.batches import for_each_batch, pin_settings, stream_table
+from wordtide.streaming.batches import for_each_batch, pin_settings, read_once, stream_table
 from wordtide.streaming.links import LINK_SCHEMA, link_reports
 
 _UNLABELLED = "value IS NULL OR label IS NULL"
@@ -126,20 +126,25 @@ def follow_area_examples(
     pin_settings(spark, output, period=checked_period(period), terms=features)
     count_schema = "area_id bigint, day date, term string, n bigint"
     count_key = (*AREA_DAY, "term")
+    used = ["area_id", "post_date", "text", "report_date", "positive_increase", "is_report"]
 
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         counts = stream_table(session, output, "post_counts", count_schema, count_key, "sum")
 
         def add_posts() -> None:
-            arrived = post_counts(batch, read_stop_words(session, stop_words), features, AREA_DAY)
+            arrived = post_counts(rows, read_stop_words(session, stop_words), features, AREA_DAY)
             counts.apply(number, arrived)
 
         def add_reports() -> DatedTable:
-            return link_reports(case_series(batch.where("is_report"), AREA), output, number)
-
-        _, linked = in_parallel(session, call, [add_posts, add_reports])
-        recounted, relinked = (t.changed_by(number).select(*AREA_DAY) for t in (counts, linked))
+            return link_reports(case_series(rows.where("is_report"), AREA), output, number)
+
+        with read_once(batch.where("is_report OR area_id IS NOT NULL").select(used)) as rows:
+            _, linked = in_parallel(session, call, [add_posts, add_reports])
+        # An example needs both sides, so a period that only one has reached is not read back.
+        shared = counts.periods() & linked.periods()
+        recounted = counts.changed_by(number, shared).select(*AREA_DAY)
+        relinked = linked.changed_by(number, shared).select(*AREA_DAY)
         keys = materialize(recounted.union(relinked).distinct())
         days, sums = linked.read_matching(keys), counts.read_matching(keys)
         examples = with_area_vectors(days, sums, features).withColumnRenamed("n_posts", "n_rows")
